@@ -1,0 +1,64 @@
+"""Counting repeated rows once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+WORD_BITS = 6
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Like `distinct` for rows whose doubles follow from their other columns.
+
+    Doubles are carried along instead of grouped by, because grouping turns -0.0 into 0.0.
+    """
+    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind != "double"])
+
+
+def distinct_atoms(atoms: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per atom of a structure: its key and the given columns."""
+    return drop_copies(atoms.select("structure_id", "atom_pos", *columns))
+
+
+def distinct_topology_atoms(topology_atoms: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per atom of a topology: its key and the given columns."""
+    return drop_copies(topology_atoms.select("topology_id", "atom_pos", *columns))
+
+
+def word_of(position: str) -> Column:
+    """Which 64-bit word of a bitmap holds a position."""
+    return F.shiftright(position, WORD_BITS)
+
+
+def _shifted(bits: int, position: str) -> Column:
+    offset = F.col(position).bitwiseAND(2**WORD_BITS - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), offset)
+
+
+def bit_of(position: str) -> Column:
+    """The position's bit within its word."""
+    return _shifted(1, position)
+
+
+def bits_up_to(position: str) -> Column:
+    """The position's bit and all lower ones."""
+    return F.bitwise_not(_shifted(~1, position))
+
+
+def count_atoms(atoms: DataFrame, keys: Sequence[str], **subsets: Column) -> DataFrame:
+    """Per group, the exact number of distinct atom positions (`n_atoms`) and the first of them.
+
+    Each keyword adds the count of the positions that meet its condition. Positions are merged into
+    bitmap words before the shuffle, which absorbs copies and moves up to 64 atoms as one row.
+    """
+    subsets = {"n_atoms": F.lit(True), **subsets}
+    bit = bit_of("atom_pos")
+    words = atoms.groupBy(*keys, word_of("atom_pos").alias("word")).agg(
+        *(F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in subsets.items()),
+        F.min("atom_pos").alias("first_pos"),
+    )
+    return words.groupBy(*keys).agg(
+        *(F.sum(F.bit_count(name)).alias(name) for name in subsets),
+        F.min("first_pos").alias("first_pos"),
+    )

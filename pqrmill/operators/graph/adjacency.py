@@ -1,0 +1,70 @@
+"""A batch of small graphs as arrays."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from pqrmill.operators.groups import map_groups, route_by_size
+
+
+class Adjacency:
+    """Whole graphs side by side. Nodes are indexed in the order of (graph, node).
+
+    Link `i` is row `i` of `links` and runs from node `source[i]` to node `target[i]`. Row `n` of
+    `nodes` is the first link that leaves node `n`.
+    """
+
+    def __init__(self, links: pd.DataFrame):
+        self.links = links.sort_values(["graph", "node", "neighbour"], ignore_index=True)
+        is_first = ~self.links.duplicated(["graph", "node"]).to_numpy()
+        self.nodes = self.links[is_first].reset_index(drop=True)
+        self.start = np.flatnonzero(is_first)
+        self.degree = np.diff(self.start, append=len(links))
+        self.source = np.cumsum(is_first) - 1
+        # Sorting by the other end lists the reverse of every link in the same order.
+        reverse = np.lexsort((self.links.node, self.links.neighbour, self.links.graph))
+        self.target = self.source[reverse]
+
+    def per_node(self, **columns: np.ndarray) -> pd.DataFrame:
+        return self.nodes[["graph", "node"]].assign(**columns)
+
+    def ids(self, indexes: np.ndarray) -> np.ndarray:
+        return self.nodes.node.to_numpy()[indexes]
+
+    def roots(self) -> np.ndarray:
+        """For each node, the smallest node it is connected to."""
+        root = np.arange(len(self.nodes))
+        while (root[self.source] != root[self.target]).any():
+            np.minimum.at(root, root[self.source], root[self.target])
+            while (root != root[root]).any():
+                root = root[root]
+        return root
+
+    def waves(self, frontier: np.ndarray) -> Iterator[np.ndarray]:
+        """Search breadth first: per step, the links into new nodes, ordered by their source."""
+        seen = np.zeros(len(self.nodes), bool)
+        while len(frontier):
+            seen[frontier] = True
+            counts = self.degree[frontier]
+            offsets = self.start[frontier] - (np.cumsum(counts) - counts)
+            leaving = np.repeat(offsets, counts) + np.arange(counts.sum())
+            wave = leaving[~seen[self.target[leaving]]]
+            yield wave
+            frontier = np.unique(self.target[wave])
+
+
+def solve_graphs(
+    links: DataFrame,
+    in_task: Callable[[Adjacency], pd.DataFrame],
+    by_joins: Callable[[DataFrame], DataFrame],
+    schema: str,
+    task_links: int,
+) -> DataFrame:
+    """Apply `in_task` to graphs of at most `task_links` links and `by_joins` to the others."""
+
+    def in_batches(small: DataFrame) -> DataFrame:
+        return map_groups(small, ["graph"], lambda batch: in_task(Adjacency(batch)), schema)
+
+    return route_by_size(links, "graph", task_links, in_batches, by_joins)

@@ -1,0 +1,58 @@
+"""Connected components."""
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pqrmill.operators.graph import TASK_LINKS
+from pqrmill.operators.graph.adjacency import Adjacency, solve_graphs
+from pqrmill.operators.groups import lookup_join
+from pqrmill.storage import materialize
+
+
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS, seed: int = 0) -> DataFrame:
+    """(`graph`, `node`, `component`), where a component goes by its smallest node.
+
+    `seed` steers how large graphs are contracted and has no effect on the result.
+    """
+    return solve_graphs(
+        links,
+        _in_task,
+        lambda large: _by_contraction(large, task_links, seed),
+        "graph bigint, node bigint, component bigint",
+        task_links,
+    )
+
+
+def _in_task(graphs: Adjacency) -> pd.DataFrame:
+    return graphs.per_node(component=graphs.ids(graphs.roots()))
+
+
+def _by_contraction(links: DataFrame, task_links: int, seed: int) -> DataFrame:
+    """Merge every node into the one of lowest hash around it, then solve the smaller graphs.
+
+    Each contraction removes a fixed share of the nodes on average, even on a long chain
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    key = ["graph", "node"]
+    options = links.select(*key, F.explode(F.array("node", "neighbour")).alias("option"))
+    leaders = materialize(
+        options.groupBy(*key).agg(
+            F.min_by("option", F.xxhash64("option", F.lit(seed))).alias("leader")
+        )
+    )
+    contracted = (
+        links.transform(lookup_join, leaders, key)
+        .transform(lookup_join, leaders.toDF("graph", "neighbour", "other"), ["graph", "neighbour"])
+        .where(F.col("leader") != F.col("other"))
+        .select("graph", F.col("leader").alias("node"), F.col("other").alias("neighbour"))
+        .distinct()
+    )
+    merged = connected_components(contracted, task_links, seed + 1).toDF("graph", "leader", "label")
+    labelled = materialize(
+        lookup_join(leaders, merged, ["graph", "leader"], "left").select(
+            *key, F.coalesce("label", "leader").alias("label")
+        )
+    )
+    smallest = labelled.groupBy("graph", "label").agg(F.min("node").alias("component"))
+    return lookup_join(labelled, smallest, ["graph", "label"]).select(*key, "component")

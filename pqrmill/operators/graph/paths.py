@@ -1,0 +1,101 @@
+"""Breadth-first searches: distances to the nearest source, and sums along shortest paths."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pqrmill.operators.copies import drop_copies
+from pqrmill.operators.graph import TASK_LINKS
+from pqrmill.operators.graph.adjacency import Adjacency, solve_graphs
+from pqrmill.operators.graph.components import connected_components
+from pqrmill.operators.groups import lookup_join, union_all
+from pqrmill.storage import materialize
+
+
+def nearest_sources(
+    links: DataFrame, sources: DataFrame, task_links: int = TASK_LINKS
+) -> DataFrame:
+    """(`graph`, `node`, `depth`, `source`) for the nodes from which one of `sources` is reached.
+
+    `depth` counts the links to the nearest source, and `source` is the smallest at that depth.
+    """
+    flagged = sources.select("graph", "node", F.lit(True).alias("is_source"))
+    links = lookup_join(links, flagged, ["graph", "node"], "left").fillna(False)
+
+    def in_task(graphs: Adjacency) -> pd.DataFrame:
+        is_source = graphs.nodes.is_source.to_numpy()
+        depth = np.where(is_source, 0, -1)
+        nearest = np.where(is_source, np.arange(len(depth)), len(depth) - 1)
+        for steps, wave in enumerate(graphs.waves(np.flatnonzero(is_source)), 1):
+            depth[graphs.target[wave]] = steps
+            np.minimum.at(nearest, graphs.target[wave], nearest[graphs.source[wave]])
+        return graphs.per_node(depth=depth, source=graphs.ids(nearest))[depth >= 0]
+
+    def by_joins(large: DataFrame) -> DataFrame:
+        starts = large.where("is_source").select(
+            "graph", "node", F.lit(0).cast("long").alias("depth"), F.col("node").alias("source")
+        )
+        onward = [(F.col("depth") + 1).alias("depth"), F.col("source")]
+        return _flood(large, starts.distinct(), onward, prefer="source")
+
+    schema = "graph bigint, node bigint, depth bigint, source bigint"
+    return solve_graphs(links, in_task, by_joins, schema, task_links)
+
+
+def sums_from_roots(
+    links: DataFrame, weights: Sequence[str], keep: Sequence[str] = (), task_links: int = TASK_LINKS
+) -> DataFrame:
+    """(`graph`, `node`, `root`, *weights): the links' weights summed from the root to each node.
+
+    A component's root is its smallest node. The path to a node leads through the smallest of its
+    neighbours that are one link nearer the root. Weights are doubles and may differ by direction.
+    The `keep` columns are doubles that describe a link's `node`; they are handed through.
+    """
+    weights = list(weights)
+
+    def in_task(graphs: Adjacency) -> pd.DataFrame:
+        roots, steps = graphs.roots(), graphs.links[weights].to_numpy()
+        sums = np.zeros((len(roots), len(weights)))
+        for wave in graphs.waves(np.unique(roots)):
+            reached, first = np.unique(graphs.target[wave], return_index=True)
+            sums[reached] = sums[graphs.source[wave[first]]] + steps[wave[first]]
+        summed = graphs.per_node(root=graphs.ids(roots), **dict(zip(weights, sums.T)))
+        return summed.join(graphs.nodes[list(keep)])
+
+    def by_joins(large: DataFrame) -> DataFrame:
+        components = connected_components(large.select("graph", "node", "neighbour"), task_links)
+        starts = (
+            components.where(F.col("node") == F.col("component"))
+            .withColumnRenamed("component", "root")
+            .withColumns({f"sum_{name}": F.lit(0.0) for name in weights})
+        )
+        onward = [(F.col(f"sum_{name}") + F.col(name)).alias(f"sum_{name}") for name in weights]
+        reached = _flood(large, starts, [F.col("root"), *onward], prefer="node")
+        summed = reached.withColumnsRenamed({f"sum_{name}": name for name in weights})
+        return summed.join(drop_copies(large.select("graph", "node", *keep)), ["graph", "node"])
+
+    doubles = "".join(f", {name} double" for name in (*weights, *keep))
+    schema = f"graph bigint, node bigint, root bigint{doubles}"
+    return solve_graphs(links, in_task, by_joins, schema, task_links)
+
+
+def _flood(links: DataFrame, starts: DataFrame, onward: Sequence[Column], prefer: str) -> DataFrame:
+    """Spread the values of `starts` one link per step; `onward` says what a link passes on.
+
+    A node keeps the first offer it gets, or of several the one with the least `prefer`. Links are
+    undirected, so only the last two waves can hold nodes that must not be entered again.
+    """
+    key = ["graph", "node"]
+    waves = [materialize(starts)]
+    while not waves[-1].isEmpty():
+        offers = (
+            lookup_join(links, waves[-1], key)
+            .groupBy("graph", "neighbour")
+            .agg(F.min_by(F.struct(*onward), prefer).alias("offer"))
+            .select("graph", F.col("neighbour").alias("node"), "offer.*")
+        )
+        waves.append(materialize(offers.join(union_all(waves[-2:]), key, "left_anti")))
+    return union_all(waves)

@@ -1,0 +1,67 @@
+"""Colour refinement: the classes of nodes that their surroundings cannot tell apart."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pqrmill.operators.graph import TASK_LINKS
+from pqrmill.operators.graph.adjacency import Adjacency, solve_graphs
+from pqrmill.operators.groups import lookup_join
+from pqrmill.storage import materialize
+
+
+def refine_colours(links: DataFrame, colours: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """Split the classes in `colours` until nodes of a class have equal neighbours in each class.
+
+    Input and result are (`graph`, `node`, `colour`) with integer colours; in the result a class
+    goes by its smallest node. Neighbourhoods are compared by sums of hashes, 128 bits in all.
+    """
+    coloured = lookup_join(links, colours, ["graph", "node"])
+    schema = "graph bigint, node bigint, colour bigint"
+    return solve_graphs(coloured, _in_task, _by_joins, schema, task_links)
+
+
+def _first_alike(*features: np.ndarray) -> np.ndarray:
+    """For each index, the smallest index at which all the features are the same."""
+    order = np.lexsort(features)
+    differs = np.any([np.diff(feature[order]) != 0 for feature in features], axis=0)
+    starts_class = np.append(True, differs)
+    first = np.empty_like(order)
+    first[order] = order[starts_class][np.cumsum(starts_class) - 1]
+    return first
+
+
+def _in_task(graphs: Adjacency) -> pd.DataFrame:
+    colour = _first_alike(graphs.nodes.graph.to_numpy(), graphs.nodes.colour.to_numpy())
+    while True:
+        hashes = (pd.util.hash_array(2 * colour + salt) for salt in (1, 2))
+        surroundings = (np.add.reduceat(each[graphs.target], graphs.start) for each in hashes)
+        refined = _first_alike(colour, *surroundings)
+        if (refined == colour).all():
+            return graphs.per_node(colour=graphs.ids(colour))
+        colour = refined
+
+
+def _by_joins(links: DataFrame) -> DataFrame:
+    key, signature = ["graph", "node"], ["graph", "colour", "sum_1", "sum_2"]
+    sums = [
+        F.sum(F.xxhash64("colour", F.lit(salt)).cast("decimal(20, 0)")).alias(f"sum_{salt}")
+        for salt in (1, 2)
+    ]
+    colours, n_classes = links.select(*key, "colour").distinct(), 0
+    while True:
+        seen_from_afar = colours.withColumnRenamed("node", "neighbour")
+        nodes = materialize(
+            lookup_join(links.drop("colour"), seen_from_afar, ["graph", "neighbour"])
+            .groupBy(*key)
+            .agg(*sums)
+            .join(colours, key)
+        )
+        classes = nodes.groupBy(*signature).agg(F.min("node").alias("refined"))
+        colours = lookup_join(nodes, classes, signature).select(
+            *key, F.col("refined").alias("colour")
+        )
+        n_before, n_classes = n_classes, classes.count()
+        if n_classes == n_before:
+            return colours

@@ -1,0 +1,113 @@
+"""The smallest ring through every link."""
+
+import itertools
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pqrmill.operators.graph import TASK_LINKS
+from pqrmill.operators.graph.adjacency import Adjacency, solve_graphs
+from pqrmill.operators.groups import lookup_join, union_all
+from pqrmill.storage import materialize
+
+
+def ring_sizes(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """(`graph`, `low`, `high`, `ring_size`) per undirected link; the size is null outside rings.
+
+    A search grows from both ends of the link without using it. It stops when the two sides meet
+    or one of them runs out, so it stays near the link in a network and at the tip of a side chain.
+    """
+    schema = "graph bigint, low bigint, high bigint, ring_size bigint"
+    return solve_graphs(links, _in_task, _by_joins, schema, task_links)
+
+
+def _in_task(graphs: Adjacency) -> pd.DataFrame:
+    around = [set(targets.tolist()) for targets in np.split(graphs.target, graphs.start[1:])]
+    for tip in np.flatnonzero(graphs.degree == 1).tolist():
+        while len(around[tip]) == 1:
+            inner = around[tip].pop()
+            around[inner].remove(tip)
+            tip = inner
+    upward = graphs.source < graphs.target
+    pairs = zip(graphs.source[upward].tolist(), graphs.target[upward].tolist())
+    known: dict[int, int | None] = {}
+
+    def size_through(a: int, b: int) -> int | None:
+        if b not in around[a]:
+            return None
+        if a in known or b in known:
+            return known.get(a, known.get(b))
+        size = _search(around, a, b)
+        # The links of an unbranched stretch lie on the same rings.
+        for behind, node in ((a, b), (b, a)):
+            while len(around[node]) == 2 and node not in known:
+                known[node] = size
+                behind, node = node, sum(around[node]) - behind
+        return size
+
+    sizes = pd.array([size_through(a, b) for a, b in pairs], "Int64")
+    ends = graphs.links[upward].rename(columns={"node": "low", "neighbour": "high"})
+    return ends.assign(ring_size=sizes)
+
+
+def _search(around: list[set[int]], a: int, b: int) -> int | None:
+    near, far = around[a] - {b}, around[b] - {a}
+    if near & far:
+        return 3
+    seen = near | far | {a, b}
+    for size in itertools.count(4):
+        near, far = sorted((near, far), key=len)
+        reached = set().union(*(around[node] for node in near))
+        if reached & far:
+            return size
+        near = reached - seen
+        if not near:
+            return None
+        seen |= near
+
+
+def _by_joins(links: DataFrame) -> DataFrame:
+    """Run all searches at once. A row says how far a node is from the two ends of one link."""
+    search = ["graph", "low", "high"]
+    node, neighbour = F.col("node"), F.col("neighbour")
+    from_low, from_high = F.col("from_low"), F.col("from_high")
+    low, high = F.least(node, neighbour), F.greatest(node, neighbour)
+    reached = links.select(
+        "graph",
+        low.alias("low"),
+        high.alias("high"),
+        "node",
+        F.when(node < neighbour, 0).alias("from_low"),
+        F.when(node > neighbour, 0).alias("from_high"),
+    )
+    finished = []
+    for depth in itertools.count(1):
+        frontier = reached.where((from_low == depth - 1) | (from_high == depth - 1))
+        steps = (
+            lookup_join(frontier, links, ["graph", "node"])
+            .where((low != F.col("low")) | (high != F.col("high")))
+            .select(
+                *search,
+                neighbour.alias("node"),
+                F.when(from_low == depth - 1, depth).alias("from_low"),
+                F.when(from_high == depth - 1, depth).alias("from_high"),
+            )
+        )
+        reached = materialize(
+            reached.unionByName(steps)
+            .groupBy(*search, "node")
+            .agg(F.min(from_low).alias("from_low"), F.min(from_high).alias("from_high"))
+        )
+        ring_size = (F.min(from_low + from_high) + 1).cast("long")
+        both_grow = (F.count_if(from_low == depth) > 0) & (F.count_if(from_high == depth) > 0)
+        states = reached.groupBy(*search).agg(
+            ring_size.alias("ring_size"), (ring_size.isNull() & both_grow).alias("running")
+        )
+        finished.append(states.where(~F.col("running")).drop("running"))
+        running = states.where("running")
+        if running.isEmpty():
+            return union_all(finished)
+        recent = reached.where(F.coalesce(from_low, from_high) >= depth - 1)
+        reached = lookup_join(recent, running, search, "left_semi")

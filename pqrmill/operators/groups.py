@@ -1,0 +1,90 @@
+"""Joins and per-group work that stay balanced when one key holds a large share of all rows."""
+
+import functools
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pqrmill.storage import materialize
+
+_KEY_COPY = "_key_copy"
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys of which a few may be shared by very many `rows`.
+
+    Spark broadcasts `lookup` if it is small. Otherwise adaptive execution splits the hot keys over
+    many tasks, but only when both sides come straight from a shuffle and no later step counts on
+    the join's partitioning. A lookup aggregated by the join keys, or a grouping by them afterwards,
+    would silently turn that off. Joining on an additional copy of one key rules out both, since no
+    other step is ever partitioned by that copy.
+    """
+    copy = F.col(keys[0])
+    return (
+        rows.withColumn(_KEY_COPY, copy)
+        .join(lookup.withColumn(_KEY_COPY, copy), [*keys, _KEY_COPY], how)
+        .drop(_KEY_COPY)
+    )
+
+
+def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows in each row's group, without bringing any group together."""
+    rows = materialize(rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(name))
+    return lookup_join(rows, sizes, keys).select(*rows.columns, name)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def route_by_size(
+    rows: DataFrame,
+    key: str,
+    task_rows: int,
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Send groups of at most `task_rows` rows through `small` and all others through `large`.
+
+    Both must compute the same result: `small` may hold a group in one task, `large` may not.
+    """
+    rows = materialize(rows)
+    oversized = rows.groupBy(key).count().where(F.col("count") > task_rows).select(key)
+    if oversized.isEmpty():
+        return small(rows)
+    oversized = materialize(oversized)
+    return small(lookup_join(rows, oversized, [key], "left_anti")).unionByName(
+        large(materialize(lookup_join(rows, oversized, [key], "left_semi")))
+    )
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    solve: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Apply `solve` to batches of whole groups, sorted by key. Groups must be of bounded size.
+
+    Unlike `applyInPandas`, one call sees many small groups and can treat them in one array step.
+    """
+    keys = list(keys)
+
+    def solve_whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = None
+        for batch in batches:
+            batch = pd.concat([unfinished, batch], ignore_index=True)
+            in_last_group = (batch[keys] == batch[keys].iloc[-1]).all(axis=1)
+            unfinished = batch[in_last_group]
+            if not in_last_group.all():
+                yield solve(batch[~in_last_group])
+        if unfinished is not None:
+            yield solve(unfinished.reset_index(drop=True))
+
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInPandas(solve_whole_groups, schema)

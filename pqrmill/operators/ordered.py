@@ -1,0 +1,93 @@
+"""Running totals and fill-forward over sequences that are too long for one task.
+
+A window over a whole file or run would put all of it into one task. Here each sequence is cut into
+chunks, the window runs inside a chunk, and what earlier chunks contribute comes from a summary
+that has one row per chunk.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pqrmill.storage import materialize
+
+CHUNK_BITS = 13
+_CHUNK = "_chunk"
+
+
+def chunk_of(position: str) -> Column:
+    """Number the stretches of 8,192 successive positions."""
+    return F.shiftright(position, CHUNK_BITS)
+
+
+def running_by_position(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    sums: Mapping[str, Column],
+    latest: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Accumulate along a unique, roughly consecutive integer such as a line number.
+
+    Each entry of `sums` becomes a column with the total up to and including the row, and each entry
+    of `latest` one with the last value that is not null. Keys must not be null.
+    """
+    chunked = rows.withColumn(_CHUNK, chunk_of(position))
+    return _accumulate(chunked, keys, [position], sums, latest or {})
+
+
+def running_by_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
+    """Running totals in any unique sort order; chunks are cut at sampled, balanced bounds."""
+    ranges = rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
+    # Stored, because the bounds would be sampled anew for every further reading.
+    return _accumulate(materialize(ranges), keys, order, sums, {})
+
+
+def _accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    latest: Mapping[str, Column],
+) -> DataFrame:
+    rows = rows.withColumns({**sums, **latest})
+    summaries = rows.groupBy(*keys, _CHUNK).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        *(
+            F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name)
+            for name in latest
+        ),
+    )
+    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    # First chunks inherit nothing, so only the rare long sequences have rows here.
+    inherited = (
+        summaries.select(
+            *keys,
+            _CHUNK,
+            F.count("*").over(earlier).alias("_n_earlier"),
+            F.struct(
+                *(F.sum(name).over(earlier).alias(name) for name in sums),
+                *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
+            ).alias("_earlier"),
+        )
+        .where(F.col("_n_earlier") > 0)
+        .drop("_n_earlier")
+    )
+    so_far = (
+        Window.partitionBy(*keys, _CHUNK)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {name: F.sum(name).over(so_far) + F.zeroifnull(f"_earlier.{name}") for name in sums}
+    filled = {
+        name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"_earlier.{name}")
+        for name in latest
+    }
+    return (
+        rows.join(inherited, [*keys, _CHUNK], "left")
+        .withColumns({**totals, **filled})
+        .drop(_CHUNK, "_earlier")
+    )

@@ -14,8 +14,9 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def strip(text: Column, characters: str = BLANKS) -> Column:
-    return F.btrim(text, F.lit(characters))
+def strip(text: Column) -> Column:
+    """Remove blanks from both ends. Text without tabs takes Spark's much faster plain trim."""
+    return F.when(text.contains("\t"), F.btrim(text, F.lit(BLANKS))).otherwise(F.trim(text))
 
 
 def as_text(text: Column) -> Column:
@@ -57,7 +58,7 @@ def quoted_parts(text: Column) -> Column:
 
 def clean_label(text: Column) -> Column:
     """The runs of ASCII letters and digits, joined by single underscores."""
-    return strip(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), "_")
+    return F.btrim(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit("_"))
 
 
 def with_extension(path: Column, extension: str) -> Column:

@@ -14,7 +14,7 @@ AXES = ("x", "y", "z")
 
 def settle(value: Column) -> Column:
     """Keep nine decimals, so that floating-point noise never decides a comparison."""
-    return F.when(F.abs(value) < 1e9, F.rint(value * 1e9) / 1e9).otherwise(value)
+    return F.rint(value * 1e9) / 1e9
 
 
 def has_position() -> Column:

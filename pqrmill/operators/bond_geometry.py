@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import is_finite
 from pqrmill.functions.vectors import AXES, Vector, settle
-from pqrmill.operators.copies import drop_copies
+from pqrmill.operators.columns import with_columns_once
 from pqrmill.operators.graph.paths import sums_from_roots
 from pqrmill.operators.groups import lookup_join
 
@@ -68,35 +68,40 @@ def bond_angle_stats(angles: DataFrame) -> DataFrame:
 def torsion_states(dihedrals: DataFrame, trans_from: float = 120.0) -> DataFrame:
     """Per topology and dihedral name, how often it is trans, gauche plus and gauche minus."""
     first, middle, last = _step("ai", "aj"), _step("aj", "ak"), _step("ak", "ah")
-    near, far = Vector.named("near_"), Vector.named("far_")
-    state = (
-        F.when(settle(near.angle(far)) > trans_from, "trans")
-        .when(settle(first.dot(far)) >= 0, "plus")
-        .otherwise("minus")
-    )
-    counts = [F.count_if(F.col("state") == s).alias(f"n_{s}") for s in ("trans", "plus", "minus")]
+    near, far = first.cross(middle), middle.cross(last)
+    measures = {
+        "least_normal": settle(F.least(near.length(), far.length())),
+        "angle": settle(near.angle(far)),
+        "side": settle(first.dot(far)),
+    }
+    is_trans, is_plus = F.col("angle") > trans_from, F.col("side") >= 0
     return (
-        dihedrals.select("*", *first.cross(middle).alias("near_"), *middle.cross(last).alias("far_"))
-        .where((settle(near.length()) > 0) & (settle(far.length()) > 0))
-        .withColumn("state", state)
+        with_columns_once(dihedrals, measures)
+        .where(F.col("least_normal") > 0)
         .groupBy("topology_id", "name")
-        .agg(*counts)
+        .agg(
+            F.count_if(is_trans).alias("n_trans"),
+            F.count_if(~is_trans & is_plus).alias("n_plus"),
+            F.count_if(~is_trans & ~is_plus).alias("n_minus"),
+        )
     )
 
 
-def periodic(manifest: DataFrame) -> DataFrame:
-    """The manifest rows of structures that have a periodic box."""
-    return manifest.where(is_finite("box_edge") & (F.col("box_edge") > 0))
+def single_bonds(terms: DataFrame) -> DataFrame:
+    """The bonds, with each pair of atoms under only the first of its term numbers."""
+    ends = (F.least("ai", "aj").alias("ai"), F.greatest("ai", "aj").alias("aj"))
+    bonds = terms.where(F.col("kind") == "bond").groupBy("topology_id", "kind", *ends)
+    return bonds.agg(F.min("term_no").alias("term_no"))
 
 
 def unwrap_molecules(bonds: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The atoms of the placed bonds, moved by whole box edges so that no molecule is cut.
+    """The atoms of placed single bonds, moved by whole box edges so that no molecule is cut.
 
     The first atom of each molecule stays, and every other follows the atom before it on a shortest
     path from there.
     """
     edge = F.col("box_edge")
-    boxes = periodic(manifest).select("structure_id", "box_edge")
+    boxes = manifest.where(is_finite(edge) & (edge > 0)).select("structure_id", "box_edge")
     shifts = [f"shift_{axis}" for axis in AXES]
 
     def link(start: str, end: str) -> Column:
@@ -113,7 +118,7 @@ def unwrap_molecules(bonds: DataFrame, manifest: DataFrame) -> DataFrame:
         "box_edge",
         F.inline(F.array(link("ai", "aj"), link("aj", "ai"))),
     )
-    atoms = sums_from_roots(drop_copies(links), shifts, keep=["box_edge", *AXES])
+    atoms = sums_from_roots(links, shifts, keep=["box_edge", *AXES])
     shift = Vector.named("shift_")
     whole = Vector(*(F.round(at + by * edge, 6) for at, by in zip(Vector.named(), shift)))
     return atoms.select(

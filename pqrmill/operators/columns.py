@@ -1,0 +1,15 @@
+"""Keeping costly columns from being computed more than once."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions on which later steps filter.
+
+    Spark copies a projection into every filter that follows it; it cannot do so past a generator.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))

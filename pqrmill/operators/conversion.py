@@ -71,51 +71,48 @@ class Conversion:
 
 @dataclass
 class Parameters:
-    """Parsed topology and force-field text, ready to convert any number of structures."""
-
-    topology_records: DataFrame
-    topology_files: DataFrame
-    forcefield_records: DataFrame
-    forcefield_files: DataFrame
-
-    @classmethod
-    def read(
-        cls, itp_lines: DataFrame, forcefield_lines: DataFrame, stop_at_blank: bool = False
-    ) -> "Parameters":
-        records = store_records(itp.read_atom_records(itp_lines))
-        return cls(
-            records,
-            file_summaries(itp_lines, records, "topology_id"),
-            forcefield.read_records(forcefield_lines, stop_at_blank),
-            forcefield_lines.select("forcefield_id").distinct(),
-        )
+    """Topology and force-field text, parsed once to convert any number of structures."""
 
+    itp_lines: DataFrame
+    forcefield_lines: DataFrame
+    stop_at_blank: bool = False
 
-@dataclass
-class TextConversion:
-    """The conversion of structure text, where an unreadable line also refuses its structure."""
-
-    pdb_lines: DataFrame
-    manifest: DataFrame
-    parameters: Parameters
-    particle: Particle = AMINE_SILICA
-    layout: str = "standard"
+    @cached_property
+    def topology_records(self) -> DataFrame:
+        return store_records(itp.atom_records(itp.tag_lines(self.itp_lines)))
 
     @cached_property
-    def _records(self) -> DataFrame:
-        return store_records(pdb.read_records(self.pdb_lines, self.layout))
+    def topology_atoms(self) -> DataFrame:
+        return itp.atoms(self.topology_records)
 
     @cached_property
-    def _ligands(self) -> DataFrame:
-        return materialize(intact_ligands(self._atoms, self.particle))
+    def forcefield_records(self) -> DataFrame:
+        return store_records(forcefield.read_records(self.forcefield_lines, self.stop_at_blank))
+
 
-    @property
-    def _atoms(self) -> DataFrame:
-        return pdb.atoms(self._records)
+class TextConversion:
+    """The conversion of structure text, where an unreadable line also refuses its structure."""
 
-    @property
-    def _topology_atoms(self) -> DataFrame:
-        return itp.atoms(self.parameters.topology_records)
+    def __init__(
+        self,
+        pdb_lines: DataFrame,
+        manifest: DataFrame,
+        parameters: Parameters,
+        particle: Particle = AMINE_SILICA,
+        layout: str = "standard",
+    ):
+        self.pdb_lines = pdb_lines
+        self.manifest = manifest
+        self.parameters = parameters
+        self.particle = particle
+        self._records, self._topology_atoms, self._entries = side_by_side(
+            pdb_lines.sparkSession,
+            lambda: store_records(pdb.read_records(pdb_lines, layout)),
+            lambda: parameters.topology_atoms,
+            lambda: forcefield.entries(parameters.forcefield_records),
+        )
+        self._atoms = pdb.atoms(self._records)
+        self._ligands = materialize(intact_ligands(self._atoms, particle))
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -123,10 +120,12 @@ class TextConversion:
         verdicts = screen_structures(
             self._atoms, self._ligands, self.manifest, self._topology_atoms, self.particle
         )
-        topologies = self.parameters.topology_files.select(
-            "topology_id", (F.col("n_bad") > 0).alias("bad_topology")
-        )
-        forcefields = self.parameters.forcefield_files.withColumn("has_forcefield", F.lit(True))
+        topologies = file_summaries(
+            self.parameters.itp_lines, self.parameters.topology_records, "topology_id"
+        ).select("topology_id", (F.col("n_bad") > 0).alias("bad_topology"))
+        forcefields = self.parameters.forcefield_lines.select(
+            "forcefield_id", F.lit(True).alias("has_forcefield")
+        ).distinct()
         structures = (
             file_summaries(self.pdb_lines, self._records, "structure_id")
             .join(verdicts, "structure_id", "left")
@@ -166,8 +165,7 @@ class TextConversion:
         charged = assign_charges(
             self._atoms, self._ligands, self.converted(), self._topology_atoms, self.particle
         )
-        entries = forcefield.entries(self.parameters.forcefield_records)
-        sized = assign_radii(charged, entries, self.particle)
+        sized = assign_radii(charged, self._entries, self.particle)
         return sized.select("structure_id", "atom_pos", *PQR_COLUMNS)
 
     def pqr_lines(self) -> DataFrame:

@@ -6,24 +6,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_BITS = 6
+PACK_BITS = 8
+CHUNK, PACKED = "_chunk", "_packed"
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """Like `distinct` for rows whose doubles follow from their other columns.
+def pack_rows(rows: DataFrame, keys: Sequence[str], position: str, bits: int) -> DataFrame:
+    """One row per key and chunk of `2 ** bits` positions, with the chunk's distinct rows in order.
 
-    Doubles are carried along instead of grouped by, because grouping turns -0.0 into 0.0.
+    Rows at the same position must be copies, which bounds the size of a pack. Copies collapse
+    before the shuffle, and neighbouring rows stay together, so later steps aggregate them early.
+    Unlike `distinct`, this also keeps the sign of -0.0.
     """
-    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind != "double"])
+    values = (name for name in rows.columns if name not in (*keys, position))
+    return (
+        # Stated here once, so that all readers of the packs can share one shuffle.
+        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .groupBy(*keys, F.shiftright(position, bits).alias(CHUNK))
+        .agg(F.sort_array(F.collect_set(F.struct(position, *values))).alias(PACKED))
+    )
+
+
+def distinct_rows(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Each row once, given that rows equal in `keys` and the integer `position` are copies."""
+    return pack_rows(rows, keys, position, PACK_BITS).select(*keys, F.inline(PACKED))
 
 
 def distinct_atoms(atoms: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per atom of a structure: its key and the given columns."""
-    return drop_copies(atoms.select("structure_id", "atom_pos", *columns))
+    """One row per atom of a structure: its key and the given columns, or else all."""
+    chosen = atoms.select("structure_id", "atom_pos", *columns) if columns else atoms
+    return distinct_rows(chosen, ["structure_id"], "atom_pos")
+
+
+def distinct_topology_atoms(atoms: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per atom of a topology: its key and the given columns, or else all."""
+    chosen = atoms.select("topology_id", "atom_pos", *columns) if columns else atoms
+    return distinct_rows(chosen, ["topology_id"], "atom_pos")
 
 
-def distinct_topology_atoms(topology_atoms: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per atom of a topology: its key and the given columns."""
-    return drop_copies(topology_atoms.select("topology_id", "atom_pos", *columns))
+def distinct_terms(terms: DataFrame) -> DataFrame:
+    return distinct_rows(terms, ["topology_id", "kind"], "term_no")
 
 
 def word_of(position: str) -> Column:

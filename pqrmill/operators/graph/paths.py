@@ -7,13 +7,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.operators.copies import drop_copies
 from pqrmill.operators.graph import TASK_LINKS
 from pqrmill.operators.graph.adjacency import Adjacency, solve_graphs
 from pqrmill.operators.graph.components import connected_components
 from pqrmill.operators.groups import lookup_join, union_all
 from pqrmill.storage import materialize
 
+NODE = ["graph", "node"]
+
 
 def nearest_sources(
     links: DataFrame, sources: DataFrame, task_links: int = TASK_LINKS
@@ -23,7 +24,7 @@ def nearest_sources(
     `depth` counts the links to the nearest source, and `source` is the smallest at that depth.
     """
     flagged = sources.select("graph", "node", F.lit(True).alias("is_source"))
-    links = lookup_join(links, flagged, ["graph", "node"], "left").fillna(False)
+    links = lookup_join(links, flagged, NODE, "left").fillna(False)
 
     def in_task(graphs: Adjacency) -> pd.DataFrame:
         is_source = graphs.nodes.is_source.to_numpy()
@@ -75,7 +76,7 @@ def sums_from_roots(
         onward = [(F.col(f"sum_{name}") + F.col(name)).alias(f"sum_{name}") for name in weights]
         reached = _flood(large, starts, [F.col("root"), *onward], prefer="node")
         summed = reached.withColumnsRenamed({f"sum_{name}": name for name in weights})
-        return summed.join(drop_copies(large.select("graph", "node", *keep)), ["graph", "node"])
+        return summed.join(large.select(*NODE, *keep).dropDuplicates(NODE), NODE)
 
     doubles = "".join(f", {name} double" for name in (*weights, *keep))
     schema = f"graph bigint, node bigint, root bigint{doubles}"
@@ -88,14 +89,13 @@ def _flood(links: DataFrame, starts: DataFrame, onward: Sequence[Column], prefer
     A node keeps the first offer it gets, or of several the one with the least `prefer`. Links are
     undirected, so only the last two waves can hold nodes that must not be entered again.
     """
-    key = ["graph", "node"]
     waves = [materialize(starts)]
     while not waves[-1].isEmpty():
         offers = (
-            lookup_join(links, waves[-1], key)
+            lookup_join(links, waves[-1], NODE)
             .groupBy("graph", "neighbour")
             .agg(F.min_by(F.struct(*onward), prefer).alias("offer"))
             .select("graph", F.col("neighbour").alias("node"), "offer.*")
         )
-        waves.append(materialize(offers.join(union_all(waves[-2:]), key, "left_anti")))
+        waves.append(materialize(offers.join(union_all(waves[-2:]), NODE, "left_anti")))
     return union_all(waves)

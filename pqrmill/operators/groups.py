@@ -23,7 +23,7 @@ def lookup_join(
     would silently turn that off. Joining on an additional copy of one key rules out both, since no
     other step is ever partitioned by that copy.
     """
-    copy = F.col(keys[0])
+    copy = F.col(keys[-1])
     return (
         rows.withColumn(_KEY_COPY, copy)
         .join(lookup.withColumn(_KEY_COPY, copy), [*keys, _KEY_COPY], how)

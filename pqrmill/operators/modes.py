@@ -14,46 +14,54 @@ from pyspark.sql import functions as F
 from pqrmill.functions.numbers import zero_below
 from pqrmill.functions.vectors import AXES
 from pqrmill.operators.groups import lookup_join, map_groups
-from pqrmill.operators.superposition import Trajectories, superpose
+from pqrmill.operators.superposition import superpose
 from pqrmill.storage import materialize
 
 N_MODES = 3
 # The longest side of a Gram matrix that one task is given.
-GRAM_SIDE = 2_000
+GRAM_SIDE = 1_500
 # Slabs have about this many entries along the long side.
-SLAB_LENGTH = 1_024
+SLAB_LENGTH = 512
 # Subspace iteration follows more directions than it reports, which makes it converge sooner.
 BLOCK = 16
+MAX_PASSES = 10_000
 # Variances below this many square angstroms are reported as 0.
 NOISE = 1e-6
+FRAME_KEY = ["run_id", "structure_id"]
 COLUMN_KEY = ["run_id", "coordinate"]
+MODE_KEY = ["run_id", "mode_no"]
 
 
-def _displacements(trajectories: Trajectories) -> DataFrame:
+def _displacements(cores: DataFrame) -> DataFrame:
     """The matrix entries: how far each coordinate of each frame is from its mean over the run."""
-    entries = materialize(
-        superpose(trajectories.cores, trajectories.first)
+    entries = (
+        materialize(superpose(cores, cores.where("is_first")).select(*cores.columns))
         .select("*", F.posexplode(F.array(*AXES)).alias("axis", "value"))
         .withColumn("coordinate", F.col("atom_pos") * 3 + F.col("axis"))
-        .select(*COLUMN_KEY, "structure_id", "n_frames", "n_atoms", "value")
+        .withColumn("n_columns", F.col("n_atoms") * 3)
+        .select(*COLUMN_KEY, "structure_id", "n_frames", "n_columns", "value")
     )
     means = entries.groupBy(*COLUMN_KEY).agg(F.avg("value").alias("mean"))
     centred = lookup_join(entries, means, COLUMN_KEY)
     return centred.withColumn("value", F.col("value") - F.col("mean")).drop("mean")
 
 
-def _multiply(entries: DataFrame, vectors: DataFrame, onto: str, width: int) -> DataFrame:
-    """The matrix, or its transpose, times `width` vectors given as an array column `weights`."""
-    along = "coordinate" if onto == "structure_id" else "structure_id"
+def _multiply(entries: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """Turn `width` vectors over the columns into vectors over the frames, or the other way about.
+
+    The vectors' values are side by side in the array column `weights`.
+    """
+    along, onto = (COLUMN_KEY, FRAME_KEY)
+    if "structure_id" in vectors.columns:
+        along, onto = onto, along
     sums = F.array(*(F.sum(F.col("value") * F.col("weights")[k]) for k in range(width)))
-    joined = lookup_join(entries, vectors.select("run_id", along, "weights"), ["run_id", along])
-    return joined.groupBy("run_id", onto).agg(sums.alias("weights"))
+    return lookup_join(entries, vectors, along).groupBy(*onto).agg(sums.alias("weights"))
 
 
 def _slab_grams(slabs: pd.DataFrame) -> pd.DataFrame:
     grams = []
     for (run_id, by_frame, _), slab in slabs.groupby(["run_id", "by_frame", "slab"]):
-        (rows, _), (columns, ids) = pd.factorize(slab["long"]), pd.factorize(slab.short, sort=True)
+        (rows, _), (columns, ids) = pd.factorize(slab.long), pd.factorize(slab.short, sort=True)
         matrix = np.zeros((rows.max() + 1, len(ids)))
         matrix[rows, columns] = slab.value
         i, j = np.tril_indices(len(ids))
@@ -74,30 +82,25 @@ def _leading_eigenvectors(grams: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(leading)
 
 
-def _directions_by_gram(entries: DataFrame) -> DataFrame:
-    n_frames, n_columns = F.col("n_frames"), F.col("n_atoms") * 3
-    by_frame = n_frames < n_columns
+def _unit_vectors_by_gram(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The leading singular vectors along each run's short side: over frames, and over columns."""
+    by_frame = F.col("n_frames") < F.col("n_columns")
     short = F.when(by_frame, F.col("structure_id")).otherwise(F.col("coordinate"))
     long = F.when(by_frame, F.col("coordinate")).otherwise(F.col("structure_id"))
-    slab = F.pmod(F.xxhash64(long), F.ceil(F.greatest(n_frames, n_columns) / SLAB_LENGTH))
-    slabs = entries.select("run_id", "value", by_frame, short, long, slab).toDF(
-        "run_id", "value", "by_frame", "short", "long", "slab"
-    )
-    schema = "run_id bigint, by_frame boolean"
+    slab = F.pmod(F.xxhash64(long), F.ceil(F.greatest("n_frames", "n_columns") / SLAB_LENGTH))
+    place = {"by_frame": by_frame, "short": short, "long": long, "slab": slab}
+    slabs = entries.withColumns(place).select("run_id", "value", *place)
+    gram_schema = "run_id bigint, by_frame boolean, i bigint, j bigint, value double"
     grams = (
-        map_groups(slabs, ["run_id", "slab"], _slab_grams, f"{schema}, i long, j long, value double")
+        map_groups(slabs, ["run_id", "slab"], _slab_grams, gram_schema)
         .groupBy("run_id", "by_frame", "i", "j")
         .agg(F.sum("value").alias("value"))
     )
-    vectors = materialize(
-        map_groups(
-            grams, ["run_id"], _leading_eigenvectors, f"{schema}, short long, weights array<double>"
-        )
-    )
-    of_frames = vectors.where("by_frame").withColumnRenamed("short", "structure_id")
-    of_columns = vectors.where(~F.col("by_frame")).withColumnRenamed("short", "coordinate")
-    return _multiply(entries, of_frames, "coordinate", N_MODES).unionByName(
-        of_columns.drop("by_frame")
+    vector_schema = "run_id bigint, by_frame boolean, short bigint, weights array<double>"
+    vectors = materialize(map_groups(grams, ["run_id"], _leading_eigenvectors, vector_schema))
+    return (
+        vectors.where("by_frame").drop("by_frame").toDF(*FRAME_KEY, "weights"),
+        vectors.where("NOT by_frame").drop("by_frame").toDF(*COLUMN_KEY, "weights"),
     )
 
 
@@ -114,16 +117,19 @@ def _dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
-def _directions_by_iteration(entries: DataFrame, max_passes: int = 1_000) -> DataFrame:
+def _unit_vectors_by_iteration(entries: DataFrame) -> DataFrame:
+    """The leading singular vectors over the columns."""
     noise = F.array(*(F.xxhash64("coordinate", F.lit(k)) / 2.0**63 for k in range(BLOCK)))
     block = entries.select(*COLUMN_KEY).distinct().withColumn("weights", noise)
     whiten = F.pandas_udf(_whiten, "sizes array<double>, mix array<array<double>>")
     gram_row = F.array(*(F.sum(F.col("col") * F.col("weights")[k]) for k in range(BLOCK)))
     gram = F.flatten(F.sort_array(F.collect_list(F.struct("pos", "row")))["row"])
+    mixed = F.transform("mix", lambda mix: _dot("weights", mix)).alias("weights")
+    changes = F.zip_with("sizes", "before", lambda now, before: F.abs(now - before))
+    moving = F.array_max(changes) > 1e-11 * F.col("sizes")[0]
     previous = None
-    for _ in range(max_passes):
-        scores = _multiply(entries, block, "structure_id", BLOCK)
-        image = materialize(_multiply(entries, scores, "coordinate", BLOCK))
+    for _ in range(MAX_PASSES):
+        image = materialize(_multiply(entries, _multiply(entries, block, BLOCK), BLOCK))
         shapes = materialize(
             image.select("*", F.posexplode("weights"))
             .groupBy("run_id", "pos")
@@ -132,52 +138,55 @@ def _directions_by_iteration(entries: DataFrame, max_passes: int = 1_000) -> Dat
             .agg(whiten(gram).alias("shape"))
             .select("run_id", "shape.*")
         )
-        mixed = F.transform("mix", lambda mix: _dot("weights", mix)).alias("weights")
         block = lookup_join(image, shapes, ["run_id"]).select(*COLUMN_KEY, mixed)
-        changes = F.zip_with("sizes", "before", lambda now, before: F.abs(now - before))
-        moving = F.array_max(changes) > 1e-11 * F.col("sizes")[0]
         if previous is not None and shapes.join(previous, "run_id").where(moving).isEmpty():
             return block.withColumn("weights", F.slice("weights", 1, N_MODES))
         previous = shapes.select("run_id", F.col("sizes").alias("before"))
-    raise RuntimeError(f"the modes have not settled after {max_passes} passes")
+    raise RuntimeError(f"the modes have not settled after {MAX_PASSES} passes")
 
 
-def motion_modes(
-    trajectories: Trajectories, gram_side: int = GRAM_SIDE
-) -> tuple[DataFrame, DataFrame]:
-    """The three main modes of each run: their variances, and their unit directions per atom."""
-    entries = materialize(_displacements(trajectories))
-    has_short_side = F.least("n_frames", F.col("n_atoms") * 3) <= gram_side
-    vectors = _directions_by_gram(entries.where(has_short_side))
-    if not entries.where(~has_short_side).isEmpty():
-        vectors = vectors.unionByName(_directions_by_iteration(entries.where(~has_short_side)))
-    vectors = materialize(vectors)
+def _per_mode(vectors: DataFrame) -> DataFrame:
+    exploded = vectors.select("*", F.posexplode("weights").alias("index", "weight"))
+    return exploded.withColumn("mode_no", (F.col("index") + 1).cast("long"))
 
-    def per_mode(rows: DataFrame) -> DataFrame:
-        exploded = rows.select("*", F.posexplode("weights").alias("index", "weight"))
-        return exploded.withColumn("mode_no", (F.col("index") + 1).cast("long"))
 
-    mode, weight = ["run_id", "mode_no"], F.col("weight")
-    # A direction is only fixed up to its sign; its largest part is made positive.
-    scale = F.sqrt(F.sum(weight**2)) * F.signum(F.max_by(weight, F.abs(weight)))
-    scales = per_mode(vectors).groupBy(*mode).agg(scale.alias("scale"))
-    scores = per_mode(_multiply(entries, vectors, "structure_id", N_MODES))
+def _variances(entries: DataFrame, images: DataFrame) -> DataFrame:
+    """A mode's variance is how far the matrix stretches its unit vector; `images` are the results."""
     totals = entries.groupBy("run_id", "n_frames").agg(F.sum(F.col("value") ** 2).alias("total"))
-    along = F.try_divide("along", F.col("scale") ** 2)
-    variance = zero_below(F.coalesce(along / F.col("n_frames"), F.lit(0.0)), NOISE)
-    variances = materialize(
-        scores.groupBy(*mode)
-        .agg(F.sum(weight**2).alias("along"))
-        .join(scales, mode)
+    variance = zero_below(F.col("squares") / F.col("n_frames"), NOISE)
+    share = F.when(variance > 0, F.col("squares") / F.col("total")).otherwise(0.0)
+    return (
+        _per_mode(images)
+        .groupBy(*MODE_KEY)
+        .agg(F.sum(F.col("weight") ** 2).alias("squares"))
         .join(totals, "run_id")
-        .withColumn("variance", variance)
-        .withColumn("share", F.when(F.col("variance") > 0, along / F.col("total")).otherwise(0.0))
+        .select(*MODE_KEY, "n_frames", variance.alias("variance"), share.alias("share"))
     )
-    axis = F.pmod("coordinate", F.lit(3))
+
+
+def _atom_directions(vectors: DataFrame, variances: DataFrame) -> DataFrame:
+    """Vectors over the columns as unit directions per atom; zero for a mode without variance."""
+    parts, weight, axis = _per_mode(vectors), F.col("weight"), F.pmod("coordinate", F.lit(3))
+    # A direction is only fixed up to its sign; its largest part is made positive.
+    scale = F.sqrt(F.sum(weight**2)) * F.signum(F.max_by(weight, F.abs(weight)))
+    scales = parts.groupBy(*MODE_KEY).agg(scale.alias("scale")).join(variances, MODE_KEY)
     unit = F.when(F.col("variance") > 0, weight / F.col("scale")).otherwise(0.0)
-    directions = (
-        lookup_join(per_mode(vectors), variances, mode)
-        .groupBy(*mode, ((F.col("coordinate") - axis) / 3).cast("long").alias("atom_pos"))
+    return (
+        lookup_join(parts, scales, MODE_KEY)
+        .groupBy(*MODE_KEY, ((F.col("coordinate") - axis) / 3).cast("long").alias("atom_pos"))
         .agg(*(F.max(F.when(axis == i, unit)).alias(f"d{name}") for i, name in enumerate(AXES)))
     )
-    return variances.select(*mode, "n_frames", "variance", "share"), directions
+
+
+def motion_modes(cores: DataFrame, gram_side: int = GRAM_SIDE) -> tuple[DataFrame, DataFrame]:
+    """The three main modes of comparable cores: their variances, and their directions per atom."""
+    entries = materialize(_displacements(cores))
+    has_short_side = (F.col("n_frames") <= gram_side) | (F.col("n_columns") <= gram_side)
+    over_frames, over_columns = _unit_vectors_by_gram(entries.where(has_short_side))
+    if not (large := entries.where(~has_short_side)).isEmpty():
+        over_columns = over_columns.unionByName(_unit_vectors_by_iteration(large))
+    to_columns = materialize(_multiply(entries, over_frames, N_MODES))
+    to_frames = _multiply(entries, over_columns, N_MODES)
+    images = to_columns.unionByName(to_frames, allowMissingColumns=True)
+    variances = materialize(_variances(entries, images))
+    return variances, _atom_directions(to_columns.unionByName(over_columns), variances)

@@ -1,8 +1,8 @@
-"""Running totals and fill-forward over sequences that are too long for one task.
+"""Numbering, running totals and fill-forward over sequences that are too long for one task.
 
 A window over a whole file or run would put all of it into one task. Here each sequence is cut into
-chunks, the window runs inside a chunk, and what earlier chunks contribute comes from a summary
-that has one row per chunk.
+chunks, the work is done inside a chunk, and what earlier chunks contribute comes from a summary
+that has one row per chunk. Keys must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,17 +10,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pqrmill.operators.copies import CHUNK, PACKED, pack_rows
 from pqrmill.storage import materialize
 
-CHUNK_BITS = 13
-_CHUNK = "_chunk"
+CHUNK_BITS = 12
 
 
 def chunk_of(position: str) -> Column:
-    """Number the stretches of 8,192 successive positions."""
+    """Number the stretches of 4,096 successive positions."""
     return F.shiftright(position, CHUNK_BITS)
 
 
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], position: str, name: str, start: int
+) -> DataFrame:
+    """Drop copies and count off each key's rows along an integer such as a line number."""
+    packs = pack_rows(rows, keys, position, CHUNK_BITS)
+    sizes = packs.select(*keys, CHUNK, F.size(PACKED).alias(name))
+    number = (F.zeroifnull(f"_earlier.{name}") + F.col("_index") + start).alias(name)
+    return (
+        packs.join(_inherited(sizes, keys, [name], []), [*keys, CHUNK], "left")
+        .select(*keys, "_earlier", F.posexplode(PACKED).alias("_index", "_row"))
+        .select(*keys, "_row.*", number)
+    )
+
+
 def running_by_position(
     rows: DataFrame,
     keys: Sequence[str],
@@ -28,24 +42,40 @@ def running_by_position(
     sums: Mapping[str, Column],
     latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Accumulate along a unique, roughly consecutive integer such as a line number.
+    """Drop copies and accumulate along an integer such as a line number.
 
     Each entry of `sums` becomes a column with the total up to and including the row, and each entry
-    of `latest` one with the last value that is not null. Keys must not be null.
+    of `latest` one with the last value that is not null.
     """
-    chunked = rows.withColumn(_CHUNK, chunk_of(position))
-    return _accumulate(chunked, keys, [position], sums, latest or {})
+    chunked = pack_rows(rows, keys, position, CHUNK_BITS).select(*keys, CHUNK, F.inline(PACKED))
+    return _accumulate(chunked.select(*rows.columns, CHUNK), keys, [position], sums, latest or {})
 
 
 def running_by_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
     """Running totals in any unique sort order; chunks are cut at sampled, balanced bounds."""
-    ranges = rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
+    ranges = rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
     # Stored, because the bounds would be sampled anew for every further reading.
     return _accumulate(materialize(ranges), keys, order, sums, {})
 
 
+def _inherited(
+    summaries: DataFrame, keys: Sequence[str], sums: Sequence[str], latest: Sequence[str]
+) -> DataFrame:
+    """Per chunk, a struct `_earlier` of what the chunks before it amount to.
+
+    First chunks inherit nothing, so only the rare long sequences have rows here.
+    """
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.struct(
+        F.count("*").over(before).alias("n_chunks"),
+        *(F.sum(name).over(before).alias(name) for name in sums),
+        *(F.last(name, ignorenulls=True).over(before).alias(name) for name in latest),
+    )
+    return summaries.select(*keys, CHUNK, earlier.alias("_earlier")).where("_earlier.n_chunks > 0")
+
+
 def _accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -54,30 +84,15 @@ def _accumulate(
     latest: Mapping[str, Column],
 ) -> DataFrame:
     rows = rows.withColumns({**sums, **latest})
-    summaries = rows.groupBy(*keys, _CHUNK).agg(
+    summaries = rows.groupBy(*keys, CHUNK).agg(
         *(F.sum(name).alias(name) for name in sums),
         *(
             F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name)
             for name in latest
         ),
     )
-    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    # First chunks inherit nothing, so only the rare long sequences have rows here.
-    inherited = (
-        summaries.select(
-            *keys,
-            _CHUNK,
-            F.count("*").over(earlier).alias("_n_earlier"),
-            F.struct(
-                *(F.sum(name).over(earlier).alias(name) for name in sums),
-                *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
-            ).alias("_earlier"),
-        )
-        .where(F.col("_n_earlier") > 0)
-        .drop("_n_earlier")
-    )
     so_far = (
-        Window.partitionBy(*keys, _CHUNK)
+        Window.partitionBy(*keys, CHUNK)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -87,7 +102,8 @@ def _accumulate(
         for name in latest
     }
     return (
-        rows.join(inherited, [*keys, _CHUNK], "left")
+        rows.join(_inherited(summaries, keys, list(sums), list(latest)), [*keys, CHUNK], "left")
         .withColumns({**totals, **filled})
-        .drop(_CHUNK, "_earlier")
+        .select(*rows.columns)
+        .drop(CHUNK)
     )

@@ -1,10 +1,6 @@
-"""Least-squares superposition of cores: deformation from the first frame, and the mean core.
-
-Spark reduces each frame to a 3 x 3 matrix of sums; only those matrices reach NumPy.
-"""
+"""Least-squares superposition of cores: deformation from the first frame, and the mean core."""
 
 import itertools
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,7 +10,7 @@ from pyspark.sql import functions as F
 from pqrmill.functions.numbers import zero_below
 from pqrmill.functions.vectors import AXES, Vector, has_position
 from pqrmill.operators.copies import distinct_atoms
-from pqrmill.operators.groups import lookup_join, union_all, with_group_size
+from pqrmill.operators.groups import lookup_join, map_groups, union_all, with_group_size
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.storage import materialize
 
@@ -23,14 +19,27 @@ ATOM_KEY = ["run_id", "atom_pos"]
 FEWEST_ATOMS = 3
 # Distances below this many angstroms are reported as 0.
 NOISE = 0.001
+# A mean has settled once no atom moves further than this, or than doubles can resolve at its size.
+TOLERANCE = 1e-7
+RESOLUTION = 1e-13
+MAX_PASSES = 100_000
+TASK_ATOMS = 250_000
+MEAN_KEY = [*ATOM_KEY, "atom_name", "n_frames"]
+MEAN_SCHEMA = (
+    "run_id bigint, atom_pos bigint, atom_name string, n_frames bigint, "
+    "x double, y double, z double, rmsf double"
+)
+
+
+def _kabsch(covariances: np.ndarray) -> np.ndarray:
+    """For each 3 x 3 covariance of target and own coordinates, the best proper rotation."""
+    left, _, right = np.linalg.svd(np.nan_to_num(covariances, posinf=0, neginf=0))
+    left[:, :, 2] *= np.sign(np.linalg.det(left @ right))[:, None]
+    return left @ right
 
 
 def _best_rotations(covariances: pd.Series) -> pd.Series:
-    """Kabsch's solution for each covariance: the rotation without mirroring, row by row."""
-    matrices = np.nan_to_num(np.stack(covariances).reshape(-1, 3, 3), posinf=0, neginf=0)
-    left, _, right = np.linalg.svd(matrices)
-    left[:, :, 2] *= np.sign(np.linalg.det(left @ right))[:, None]
-    return pd.Series(list((left @ right).reshape(-1, 9)))
+    return pd.Series(list(_kabsch(np.stack(covariances).reshape(-1, 3, 3)).reshape(-1, 9)))
 
 
 def _covariance() -> Column:
@@ -77,22 +86,13 @@ def frame_rmsd(atoms: DataFrame, frames: DataFrame, particle: Particle = AMINE_S
     )
 
 
-@dataclass
-class Trajectories:
-    """The frames of each run whose cores can be compared atom by atom.
-
-    `cores` holds their atoms, each frame centred at the origin, with the run's `n_frames` and
-    `n_atoms`. `first` holds the first of them as `target_x`, `target_y` and `target_z`.
-    """
-
-    cores: DataFrame
-    first: DataFrame
-
-
 def comparable_cores(
     atoms: DataFrame, frames: DataFrame, fewest_frames: int, particle: Particle = AMINE_SILICA
-) -> Trajectories:
-    """Keep the fully placed cores that have the same atoms as the first such core of their run."""
+) -> DataFrame:
+    """The fully placed cores that have the same atoms as the first such core of their run.
+
+    Each is centred at the origin. Rows carry the run's `n_frames` and `n_atoms`, and `is_first`.
+    """
     cores = materialize(_frame_cores(atoms, frames, particle))
     placed = materialize(
         cores.groupBy("structure_id", "run_id", "frame_no")
@@ -108,61 +108,93 @@ def comparable_cores(
         .groupBy("structure_id")
         .agg(F.count("*").alias("n_atoms"))
     )
-    first_sizes = placed.groupBy("run_id").agg(F.min_by("n_atoms", "frame_no").alias("n_atoms"))
+    firsts = placed.groupBy("run_id").agg(
+        F.min_by("n_atoms", "frame_no").alias("n_atoms"), F.min("frame_no").alias("first_no")
+    )
     alike = lookup_join(
-        placed.join(matches, ["structure_id", "n_atoms"]), first_sizes, ["run_id", "n_atoms"]
+        placed.join(matches, ["structure_id", "n_atoms"]), firsts, ["run_id", "n_atoms"]
     )
     kept = with_group_size(alike, ["run_id"], "n_frames").where(F.col("n_frames") >= fewest_frames)
-    centred = materialize(
+    return materialize(
         lookup_join(cores.drop("run_id", "frame_no"), kept, ["structure_id"]).select(
             "structure_id",
             *ATOM_KEY,
             "atom_name",
             "n_frames",
             "n_atoms",
+            (F.col("frame_no") == F.col("first_no")).alias("is_first"),
             *(Vector.named() - Vector.named("centre_")).alias(),
         )
     )
-    return Trajectories(centred, materialize(_first_cores(centred, kept)))
 
 
 def superpose(cores: DataFrame, targets: DataFrame) -> DataFrame:
-    """Rotate centred cores onto their run's centred target, whose columns are added."""
-    paired = lookup_join(cores, targets.select(*ATOM_KEY, *Vector.named("target_")), ATOM_KEY)
+    """Rotate centred cores onto their run's centred target, which is added as `target_x` etc."""
+    targets = targets.select(*ATOM_KEY, *Vector.named().alias("target_"))
+    paired = lookup_join(cores, targets, ATOM_KEY)
     rotations = paired.groupBy("structure_id").agg(_rotation(_covariance()).alias("rotation"))
     rows = (Vector(*(F.col("rotation")[3 * i + j] for j in range(3))) for i in range(3))
     turned = {axis: row.dot(Vector.named()) for axis, row in zip(AXES, rows)}
     return lookup_join(paired, rotations, ["structure_id"]).withColumns(turned).drop("rotation")
 
 
-def mean_cores(
-    trajectories: Trajectories, tolerance: float = 1e-7, max_passes: int = 1_000
-) -> DataFrame:
-    """Per run and core atom, its mean position and its fluctuation `rmsf` about that.
-
-    Superposing and averaging alternate until no mean atom moves by more than `tolerance`. A run
-    that has settled takes no part in later passes.
-    """
-    targets, settled = trajectories.first, []
+def _means_in_task(runs: pd.DataFrame) -> pd.DataFrame:
+    means = []
+    for _, run in runs.sort_values(["structure_id", "atom_pos"]).groupby("run_id"):
+        first = run[run.is_first]
+        cores = run[list(AXES)].to_numpy().reshape(-1, len(first), 3)
+        mean = first[list(AXES)].to_numpy()
+        for _ in range(MAX_PASSES):
+            turned = cores @ _kabsch(mean.T @ cores).transpose(0, 2, 1)
+            previous, mean = mean, turned.mean(axis=0)
+            moved, reach = (np.linalg.norm(at, axis=1).max() for at in (mean - previous, mean))
+            if not moved > max(TOLERANCE, RESOLUTION * reach):
+                break
+        else:
+            raise RuntimeError(f"a mean core has not settled after {MAX_PASSES} passes")
+        rmsf = np.sqrt(turned.var(axis=0).sum(axis=1))
+        means.append(first[MEAN_KEY].assign(**dict(zip(AXES, mean.T)), rmsf=rmsf))
+    return pd.concat(means)
+
+
+def _means_by_joins(cores: DataFrame) -> DataFrame:
+    """A run that has settled takes no part in later passes."""
+    targets, settled = cores.where("is_first"), []
     mean = Vector(*map(F.avg, AXES))
     previous = Vector(*map(F.first, Vector.named("target_")))
-    for _ in range(max_passes):
+    limit = F.greatest(F.lit(TOLERANCE), RESOLUTION * F.max(Vector.named().length()))
+    for _ in range(MAX_PASSES):
         means = materialize(
-            superpose(trajectories.cores, targets)
-            .groupBy(*ATOM_KEY, "atom_name", "n_frames")
+            superpose(cores, targets)
+            .groupBy(*MEAN_KEY)
             .agg(
                 *mean.alias(),
-                zero_below(mean.length(), NOISE).alias("centre_distance"),
-                zero_below(F.sqrt(sum(map(F.var_pop, AXES))), NOISE).alias("rmsf"),
+                F.sqrt(sum(map(F.var_pop, AXES))).alias("rmsf"),
                 (mean - previous).length().alias("moved"),
             )
         )
-        # Far from the origin, doubles cannot resolve the tolerance.
-        limit = F.greatest(F.lit(tolerance), 1e-13 * F.max("centre_distance"))
-        moving = means.groupBy("run_id").agg((F.max("moved") > limit).alias("moving")).where("moving")
-        if moving.isEmpty():
-            return union_all([*settled, means]).drop("moved")
+        runs = means.groupBy("run_id").agg((F.max("moved") > limit).alias("moving"))
+        moving = runs.where("moving")
         settled.append(lookup_join(means, moving, ["run_id"], "left_anti"))
-        unsettled = lookup_join(means, moving, ["run_id"], "left_semi")
-        targets = unsettled.select(*ATOM_KEY, *Vector.named().alias("target_"))
-    raise RuntimeError(f"the mean cores have not settled after {max_passes} passes")
+        if moving.isEmpty():
+            return union_all(settled).drop("moved")
+        targets = lookup_join(means, moving, ["run_id"], "left_semi")
+    raise RuntimeError(f"a mean core has not settled after {MAX_PASSES} passes")
+
+
+def mean_cores(cores: DataFrame, task_atoms: int = TASK_ATOMS) -> DataFrame:
+    """Per run and atom of comparable cores, its mean position and its fluctuation `rmsf`.
+
+    Superposing and averaging alternate until the mean stands still. Runs of at most `task_atoms`
+    atoms in all do that inside one task; for longer ones every pass is a Spark job.
+    """
+    fits_task = F.col("n_frames") * F.col("n_atoms") <= task_atoms
+    means = map_groups(cores.where(fits_task), ["run_id"], _means_in_task, MEAN_SCHEMA)
+    if not cores.where(~fits_task).isEmpty():
+        means = means.unionByName(_means_by_joins(cores.where(~fits_task)))
+    return means.select(
+        *MEAN_KEY,
+        *AXES,
+        zero_below(Vector.named().length(), NOISE).alias("centre_distance"),
+        zero_below(F.col("rmsf"), NOISE).alias("rmsf"),
+    )

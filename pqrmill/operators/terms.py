@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed
 from pqrmill.functions.vectors import AXES, has_position
+from pqrmill.operators.copies import distinct_terms
 from pqrmill.operators.groups import lookup_join
 from pqrmill.storage import materialize
 
@@ -18,9 +19,9 @@ def arity() -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind, n) for kind, n in ARITY.items()))
 
 
-def distinct_terms(terms: DataFrame, *columns: str) -> DataFrame:
-    """One row per bond, angle or dihedral: its key, its atom numbers and the given columns."""
-    return terms.where(F.col("kind").isin(*ARITY)).select(*TERM_KEY, *SLOTS, *columns).distinct()
+def listed_terms(terms: DataFrame) -> DataFrame:
+    """The bonds, angles and dihedrals, once each."""
+    return distinct_terms(terms.where(F.col("kind").isin(*ARITY)))
 
 
 def resolve_terms(terms: DataFrame, topology_atoms: DataFrame, n_slots: int = 4) -> DataFrame:
@@ -65,7 +66,7 @@ def name_terms(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
 def term_defects(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     """The terms that name unknown or ambiguous atoms, use one twice, or repeat an earlier term."""
     numbers = F.slice(F.array(*SLOTS), 1, arity())
-    checked = resolve_terms(distinct_terms(terms), topology_atoms).select(
+    checked = resolve_terms(listed_terms(terms.drop("typ")), topology_atoms).select(
         *TERM_KEY,
         F.least(numbers, F.reverse(numbers)).alias("numbers"),
         F.coalesce(
@@ -105,7 +106,7 @@ def place_terms(
     """
     slots = SLOTS[: ARITY[kind]]
     all_differ = F.size(F.array_distinct(F.array(*slots))) == len(slots)
-    of_kind = distinct_terms(terms.where((F.col("kind") == kind) & all_differ))
+    of_kind = distinct_terms(terms.where((F.col("kind") == kind) & all_differ).drop("typ"))
     resolved = materialize(
         resolve_terms(of_kind, topology_atoms, len(slots))
         .where(F.isnull("unresolved"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from pqrmill.functions.numbers import total
 from pqrmill.functions.text import as_decimal
 from pqrmill.functions.vectors import AXES
+from pqrmill.operators.columns import with_columns_once
 from pqrmill.operators.groups import lookup_join
 from pqrmill.sources import itp, pdb
-from pqrmill.sources.records import any_null, with_fields
+from pqrmill.sources.records import any_null
 
 # The column headers that strict readers allow as comments in each topology section.
 SHORT_BOND_HEADER = "ai aj typ cmt name"
@@ -37,12 +38,12 @@ def shifted_readings(pdb_lines: DataFrame) -> DataFrame:
     # The layouts can only disagree where a character follows directly on a coordinate field.
     borders = (F.substring("line", pdb.STANDARD_LAYOUT[axis][1] + 1, 1) for axis in AXES)
     suspects = pdb_lines.where((F.trim(F.concat(*borders)) != "") & pdb.is_atom_line())
-    records = pdb.parse_fields(pdb.distinct_lines(suspects)).where(F.isnull("reason"))
+    records = pdb.parse_fields(suspects.drop("sent_at").distinct()).where(F.isnull("reason"))
     effect = F.when(any_null(shifted), "unreadable").when(
         F.array(*AXES) != F.array(*shifted), "changed"
     )
     return (
-        with_fields(records, shifted)
+        with_columns_once(records, shifted)
         .select("structure_id", "line_no", effect.alias("effect"), *AXES, *shifted)
         .where(F.isnotnull("effect"))
     )

@@ -7,9 +7,14 @@ from pqrmill.operators.terms import place_terms
 from pqrmill.sources.corpus import Corpus
 
 
-def _placed(kind: str, corpus: Corpus) -> DataFrame:
-    tables = ("bonded_terms", "topology_atoms", "structure_atoms", "job_manifest")
-    return place_terms(kind, *(corpus[name] for name in tables))
+def _placed(kind: str, corpus: Corpus, terms: DataFrame | None = None) -> DataFrame:
+    return place_terms(
+        kind,
+        corpus["bonded_terms"] if terms is None else terms,
+        corpus["topology_atoms"],
+        corpus["structure_atoms"],
+        corpus["job_manifest"],
+    )
 
 
 def broken_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +40,8 @@ def torsion_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make molecules whole again that the periodic box has cut."""
     corpus = Corpus(spark, data_dir)
-    return bond_geometry.unwrap_molecules(_placed("bond", corpus), corpus["job_manifest"])
+    bonds = _placed("bond", corpus, bond_geometry.single_bonds(corpus["bonded_terms"]))
+    return bond_geometry.unwrap_molecules(bonds, corpus["job_manifest"])
 
 
 def steric_clashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def topology_line_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topology_atoms_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the atoms sections of all topology files, with their charges and types."""
-    return itp.atoms(itp.read_atom_records(Corpus(spark, data_dir)["itp_lines"]))
+    return itp.atoms(itp.atom_records(_tagged_lines(spark, data_dir)))
 
 
 def atom_types_scan(spark: SparkSession, data_dir: str) -> DataFrame:

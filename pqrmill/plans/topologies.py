@@ -15,7 +15,7 @@ def term_names(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Terms with unknown or ambiguous atoms go to the quarantine table `unresolved_terms`.
     """
     corpus = Corpus(spark, data_dir)
-    listed = terms.distinct_terms(corpus["bonded_terms"], "typ")
+    listed = terms.listed_terms(corpus["bonded_terms"])
     named = materialize(terms.name_terms(listed, corpus["topology_atoms"]))
     unresolved = named.where(F.isnotnull("unresolved")).withColumnRenamed("unresolved", "reason")
     Output(corpus, output_dir).write("unresolved_terms", unresolved.drop("name"))

@@ -49,10 +49,10 @@ def mean_structure(spark: SparkSession, data_dir: str, output_dir: str | None =
     Runs need two comparable frames. The mean coordinates are written to `mean_cores`.
     """
     corpus = Corpus(spark, data_dir)
-    runs = superposition.comparable_cores(
+    cores = superposition.comparable_cores(
         *_atoms_and_frames(corpus), fewest_frames=2, particle=corpus.particle
     )
-    means = Output(corpus, output_dir).write("mean_cores", superposition.mean_cores(runs))
+    means = Output(corpus, output_dir).write("mean_cores", superposition.mean_cores(cores))
     return means.drop(*AXES)
 
 
@@ -64,9 +64,9 @@ def core_motion_modes(
     Runs need five comparable frames. Each mode's direction per atom is written to `mode_directions`.
     """
     corpus = Corpus(spark, data_dir)
-    runs = superposition.comparable_cores(
+    cores = superposition.comparable_cores(
         *_atoms_and_frames(corpus), fewest_frames=5, particle=corpus.particle
     )
-    variances, directions = modes.motion_modes(runs)
+    variances, directions = modes.motion_modes(cores)
     Output(corpus, output_dir).write("mode_directions", directions)
     return variances

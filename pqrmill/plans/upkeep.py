@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import finite, total
 from pqrmill.operators import manifests
+from pqrmill.operators.copies import distinct_atoms, distinct_terms, distinct_topology_atoms
 from pqrmill.sinks.archive import Archive
 from pqrmill.sinks.commits import CommitLog
 from pqrmill.sinks.tables import Output
@@ -38,7 +39,8 @@ def structure_archive_upsert(
     records = store_records(pdb.read_records(lines))
     accepted, refused = _judge_deliveries(file_summaries(lines, records, key))
     output.write_all(refused_deliveries=refused, rejects=pdb.rejects(records))
-    archive = Archive(spark, output.path("structure_archive"), key, atoms=corpus["structure_atoms"])
+    seed = distinct_atoms(corpus["structure_atoms"])
+    archive = Archive(spark, output.path("structure_archive"), key, atoms=seed)
     archive.merge(accepted, atoms=pdb.atoms(records))
     return archive.read("atoms")
 
@@ -59,8 +61,13 @@ def topology_archive_upsert(
     output.write_all(
         refused_deliveries=refused, rejects=itp.rejects(text.atom_records, text.term_records)
     )
-    seeds = {"atoms": corpus["topology_atoms"], "terms": corpus["bonded_terms"]}
-    archive = Archive(spark, output.path("topology_archive"), key, **seeds)
+    archive = Archive(
+        spark,
+        output.path("topology_archive"),
+        key,
+        atoms=distinct_topology_atoms(corpus["topology_atoms"]),
+        terms=distinct_terms(corpus["bonded_terms"]),
+    )
     archive.merge(
         accepted,
         atoms=itp.atoms(text.atom_records),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrmill.operators.copies import drop_copies
 from pqrmill.operators.groups import lookup_join, union_all
 from pqrmill.sinks.commits import COMMIT, CommitLog
 
@@ -27,8 +26,9 @@ class Archive:
         key, log = self._key, self._log
         if not log.commits():
             with log.commit():
-                log.write_all(**{name: drop_copies(rows) for name, rows in self._seeds.items()})
-        seeded = union_all(rows.select(key) for rows in self._seeds.values()).distinct()
+                log.write_all(**self._seeds)
+        stored = union_all(log.history(name).select(key, COMMIT) for name in self._seeds)
+        seeded = stored.where(F.col(COMMIT) == 0).select(key).distinct()
         origins = (
             accepted.select(key)
             .join(seeded.withColumn("origin", F.lit("replaced")), key, "left")

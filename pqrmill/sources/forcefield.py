@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.text import as_decimal, strip
+from pqrmill.operators.columns import with_columns_once
 from pqrmill.operators.groups import lookup_join
-from pqrmill.sources.records import any_null, bad_lines, good_records, with_fields, with_reason
+from pqrmill.sources.records import any_null, bad_lines, good_records, with_reason
 
 FIELDS = ("resname", "atom_name", "charge", "radius", "atom_type")
 NUMBERS = ("charge", "radius")
@@ -35,7 +36,7 @@ def read_records(lines: DataFrame, stop_at_blank: bool = False) -> DataFrame:
     fields |= {name: as_decimal(strip(fields[name])) for name in NUMBERS}
     data_lines = lines.where((F.length(text) > 1) & ~text.startswith("#")).distinct()
     too_short = F.size(pieces) < len(FIELDS)
-    return with_reason(with_fields(data_lines, fields), too_short, any_null(NUMBERS))
+    return with_reason(with_columns_once(data_lines, fields), too_short, any_null(NUMBERS))
 
 
 def entries(records: DataFrame) -> DataFrame:

@@ -14,17 +14,11 @@ from pqrmill.functions.text import (
     split_tokens,
     strip,
 )
+from pqrmill.operators.columns import with_columns_once
 from pqrmill.operators.groups import union_all
-from pqrmill.operators.ordered import running_by_position
+from pqrmill.operators.ordered import number_rows, running_by_position
 from pqrmill.operators.terms import SLOTS, arity, name_terms
-from pqrmill.sources.records import (
-    any_null,
-    bad_lines,
-    good_records,
-    store_records,
-    with_fields,
-    with_reason,
-)
+from pqrmill.sources.records import any_null, bad_lines, good_records, store_records, with_reason
 from pqrmill.sources.schemas import columns_of
 from pqrmill.storage import materialize
 
@@ -70,13 +64,13 @@ def tag_lines(lines: DataFrame) -> DataFrame:
         .when(text.startswith("#"), "directive")
         .otherwise("data")
     )
-    is_header = F.col("line_kind") == "header"
+    is_header = text.startswith("[")
     header_name = strip(F.regexp_extract(line, r"\[([^\]]*)", 1))
     is_marker = line.contains(IMPROPER_MARKER) & F.array_contains(
         split_tokens(line), IMPROPER_MARKER
     )
     tagged = running_by_position(
-        lines.where(text != "").distinct().withColumn("line_kind", line_kind),
+        lines.where(text != ""),
         ["topology_id"],
         "line_no",
         sums={"block_no": is_header.cast("long")},
@@ -85,8 +79,8 @@ def tag_lines(lines: DataFrame) -> DataFrame:
             "improper": F.when(is_header, False).when(is_marker, True),
         },
     )
-    in_dihedrals = F.col("section").eqNullSafe("dihedrals")
-    return tagged.withColumn("improper", in_dihedrals & F.col("improper"))
+    improper = F.col("section").eqNullSafe("dihedrals") & F.col("improper")
+    return tagged.withColumns({"line_kind": line_kind, "improper": improper})
 
 
 def tag_comments(lines: DataFrame) -> DataFrame:
@@ -101,31 +95,22 @@ def section_lines(tagged: DataFrame, line_kind: str, *sections: str) -> DataFram
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
-    return with_fields(lines, {"tokens": split_tokens(F.col("line"))})
+    return with_columns_once(lines, {"tokens": split_tokens(F.col("line"))})
 
 
 def _parse(data_lines: DataFrame, fields: Fields) -> DataFrame:
     values = {
         name: parse(F.get("tokens", index)) for index, (name, parse) in enumerate(fields.items())
     }
-    records = with_fields(with_tokens(data_lines), values)
+    records = with_columns_once(with_tokens(data_lines), values)
     return with_reason(records, F.size("tokens") < len(fields), any_null(fields)).drop("tokens")
 
 
 def atom_records(tagged: DataFrame) -> DataFrame:
     """One row per data line of the atoms sections, good or bad, with its `atom_pos`."""
-    numbered = running_by_position(
-        section_lines(tagged, "data", "atoms"),
-        ["topology_id"],
-        "line_no",
-        sums={"atom_pos": F.lit(1)},
-    )
-    return _parse(numbered.withColumn("atom_pos", F.col("atom_pos") - 1), ATOM_FIELDS)
-
-
-def read_atom_records(lines: DataFrame) -> DataFrame:
-    """The atom records alone, without keeping the lines of any other section."""
-    return atom_records(materialize(section_lines(tag_lines(lines), "data", "atoms")))
+    data_lines = section_lines(tagged, "data", "atoms").select("topology_id", "line_no", "line")
+    numbered = number_rows(data_lines, ["topology_id"], "line_no", "atom_pos", start=0)
+    return _parse(numbered, ATOM_FIELDS)
 
 
 def atom_type_records(tagged: DataFrame) -> DataFrame:
@@ -139,12 +124,12 @@ def molecule_records(tagged: DataFrame) -> DataFrame:
 def term_records(tagged: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     """One row per bond, angle or proper dihedral, good or bad, named after its atoms."""
     kind = F.coalesce(*(F.when(F.col("section") == s, k) for s, k in TERM_KINDS.items()))
-    numbered = running_by_position(
-        section_lines(tagged, "data", *TERM_KINDS).where(~F.col("improper")),
-        ["topology_id", "section"],
-        "line_no",
-        sums={"term_no": F.lit(1)},
-    ).withColumn("kind", kind)
+    data_lines = (
+        section_lines(tagged, "data", *TERM_KINDS)
+        .where(~F.col("improper"))
+        .select("topology_id", kind.alias("kind"), "line_no", "line")
+    )
+    numbered = number_rows(data_lines, ["topology_id", "kind"], "line_no", "term_no", start=1)
     values = {
         slot: F.when(arity() > index, as_integer(F.get("tokens", index)))
         for index, slot in enumerate(SLOTS)
@@ -152,7 +137,7 @@ def term_records(tagged: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     values["typ"] = as_integer(F.get("tokens", arity()))
     n_numbers = sum(F.isnotnull(name).cast("int") for name in values)
     records = with_reason(
-        with_fields(with_tokens(numbered), values),
+        with_columns_once(with_tokens(numbered), values),
         too_short=F.size("tokens") <= arity(),
         bad_number=n_numbers <= arity(),
     )

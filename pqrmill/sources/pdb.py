@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.text import as_decimal, as_integer, strip
 from pqrmill.functions.vectors import AXES
-from pqrmill.operators.ordered import running_by_position
-from pqrmill.sources.records import any_null, bad_lines, good_records, with_fields, with_reason
+from pqrmill.operators.columns import with_columns_once
+from pqrmill.operators.ordered import number_rows
+from pqrmill.sources.records import any_null, bad_lines, good_records, with_reason
 from pqrmill.sources.schemas import columns_of
 
 # First and last character column of each field, counted from 1.
@@ -33,6 +34,7 @@ SHIFTED_LAYOUT = STANDARD_LAYOUT | {
 }
 LAYOUTS = {"standard": STANDARD_LAYOUT, "shifted": SHIFTED_LAYOUT}
 ATOM_FIELDS = tuple(STANDARD_LAYOUT)
+ATOM_ONLY_FIELDS = ("occupancy", "temperature")
 # An atom line must reach to the end of z; strict readers want ATOM lines of one exact length.
 SHORTEST_LINE = 54
 STRICT_LENGTH = 78
@@ -56,32 +58,22 @@ def field_text(name: str, layout: str = "standard") -> Column:
     return strip(F.substring("line", first, last - first + 1))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("structure_id", "line_no", "line").distinct()
-
-
 def parse_fields(lines: DataFrame, layout: str = "standard") -> DataFrame:
     """Row for row: add the atom fields and `reason` to atom lines. Also works on a stream."""
-    fields = {name: field_text(name, layout) for name in ATOM_FIELDS}
-    fields["atom_id"] = as_integer(fields["atom_id"])
-    for axis in AXES:
-        fields[axis] = as_decimal(fields[axis])
-    hetero = F.col("line").rlike(r"\A[ \t]*HETATM")
-    for name in ("occupancy", "temperature"):
-        fields[name] = F.when(~hetero, as_decimal(fields[name]))
-    too_short = F.length("line") < SHORTEST_LINE
-    return with_reason(with_fields(lines, fields), too_short, any_null(["atom_id", *AXES]))
+    cut = lines.withColumns({name: field_text(name, layout) for name in ATOM_FIELDS})
+    needed = {"atom_id": as_integer(F.col("atom_id"))}
+    needed |= {axis: as_decimal(F.col(axis)) for axis in AXES}
+    is_hetero = F.col("line").rlike(r"\A[ \t]*HETATM")
+    optional = {name: F.when(~is_hetero, as_decimal(F.col(name))) for name in ATOM_ONLY_FIELDS}
+    records = with_columns_once(cut, needed).withColumns(optional)
+    return with_reason(records, F.length("line") < SHORTEST_LINE, any_null(needed))
 
 
 def read_records(lines: DataFrame, layout: str = "standard") -> DataFrame:
     """One row per atom line, good or bad, with its fields and its place among the file's atoms."""
-    numbered = running_by_position(
-        distinct_lines(lines.where(is_atom_line())),
-        ["structure_id"],
-        "line_no",
-        sums={"atom_pos": F.lit(1)},
-    )
-    return parse_fields(numbered.withColumn("atom_pos", F.col("atom_pos") - 1), layout)
+    atom_lines = lines.where(is_atom_line()).select("structure_id", "line_no", "line")
+    numbered = number_rows(atom_lines, ["structure_id"], "line_no", "atom_pos", start=0)
+    return parse_fields(numbered, layout)
 
 
 def atoms(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import functools
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,6 @@ TOO_SHORT = "too_short"
 BAD_NUMBER = "bad_number"
 
 
-def with_fields(lines: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """Add parsed columns so that each is computed once.
-
-    Spark copies a projection into every filter that follows it; it cannot do so with a generator.
-    """
-    parsed = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return lines.select("*", F.inline(F.array(parsed)))
-
-
 def any_null(names: Iterable[str]) -> Column:
     return functools.reduce(operator.or_, map(F.isnull, names))
 

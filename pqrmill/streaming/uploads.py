@@ -178,7 +178,7 @@ def stream_pqr_conversion(
     """
     corpus = Corpus(spark, data_dir)
     log = open_log(corpus, output_dir, "pqr_conversion")
-    parameters = Parameters.read(corpus["itp_lines"], corpus["forcefield_lines"])
+    parameters = Parameters(corpus["itp_lines"], corpus["forcefield_lines"])
 
     def store(batch: DataFrame) -> None:
         progress = _track_progress(log, log.write("lines", batch))

@@ -57,7 +57,10 @@ def _newton_pass(points: DataFrame, fits: DataFrame) -> DataFrame:
         "step_a": ((h_ab * g_b - h_bb * g_a) / determinant, F.col("step_a") / 2),
         "step_b": ((h_ab * g_a - h_aa * g_b) / determinant, F.col("step_b") / 2),
     }
-    updated = (F.when(better, yes).otherwise(no).alias(name) for name, (yes, no) in outcomes.items())
+    updated = (
+        F.when(better, taken).otherwise(halved).alias(name)
+        for name, (taken, halved) in outcomes.items()
+    )
     return tried.select("topology_id", *updated)
 
 

@@ -84,14 +84,18 @@ def charged_patches(
 ) -> DataFrame:
     """Each protonated amine group with its patch: all it can reach in steps of at most `reach`."""
     amines = materialize(amine_groups(atoms, particle).where(F.col("state") == PROTONATED))
+    # Groups on top of each other count as one spot, or a pile of them would be linked pair by pair.
+    place = ["structure_id", *AXES]
+    spots = amines.groupBy(*place).agg(F.min("atom_pos").alias("spot"))
     links = (
-        close_pairs(amines, amines, reach)
-        .where(F.col("atom_pos") != F.col("site_atom_pos"))
-        .select("structure_id", "atom_pos", "site_atom_pos")
+        close_pairs(spots, spots, reach)
+        .where(F.col("spot") != F.col("site_spot"))
+        .select("structure_id", "spot", "site_spot")
         .toDF("graph", "node", "neighbour")
     )
-    patches = connected_components(links).toDF("structure_id", "atom_pos", "patch")
-    members = amines.join(patches, ["structure_id", "atom_pos"], "left").select(
-        "structure_id", "atom_pos", "residue_number", F.coalesce("patch", "atom_pos").alias("patch")
+    components = connected_components(links).toDF("structure_id", "spot", "patch")
+    patches = spots.join(components, ["structure_id", "spot"], "left")
+    members = lookup_join(amines, patches, place).select(
+        "structure_id", "atom_pos", "residue_number", F.coalesce("patch", "spot").alias("patch")
     )
     return with_group_size(members, ["structure_id", "patch"], "patch_size")

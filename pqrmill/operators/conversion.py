@@ -21,7 +21,7 @@ from pqrmill.operators.screening import (
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.sources import forcefield, itp, pdb
 from pqrmill.sources.records import file_summaries, store_records
-from pqrmill.storage import materialize
+from pqrmill.storage import materialize, side_by_side
 
 CONVERTED = "converted"
 

@@ -1,8 +1,8 @@
 """Finding the topology atom that each atom of a disordered core really is.
 
 Names give the first guess, and bond lengths put it to the test. From the atoms that pass, the
-match grows outward: an open topology atom goes to the one unclaimed atom of its element that lies
-within bonding distance of most of its matched neighbours.
+match grows outward: an open topology atom goes to the unclaimed atom that lies within bonding
+distance of most of its matched neighbours, and a matching element settles a draw.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -61,8 +61,11 @@ def _confirm(guesses: DataFrame, placed: DataFrame, bonds: DataFrame) -> DataFra
 
 
 def _clear_favourites(votes: DataFrame, chooser: str, choice: str) -> DataFrame:
-    """For each `chooser`, the `choice` with the most votes, unless several have as many."""
-    highest, lowest = (F.max_by(choice, F.struct("count", sign * F.col(choice))) for sign in (1, -1))
+    """For each `chooser`, the `choice` that leads by votes and then by element, if one does."""
+    highest, lowest = (
+        F.max_by(choice, F.struct("count", "same_element", sign * F.col(choice)))
+        for sign in (1, -1)
+    )
     favourite = F.when(highest == lowest, highest).alias(choice)
     return votes.groupBy("structure_id", chooser).agg(favourite)
 
@@ -74,11 +77,12 @@ def _grow(matched: DataFrame, placed: DataFrame, slots: DataFrame, bonds: DataFr
         .join(matched, SLOT, "left_anti")
         .join(slots.select(*SLOT, "topology_element"), SLOT)
     )
-    other_element = F.col("topology_element") != F.col("site_element")
+    same_element = F.col("topology_element").eqNullSafe(F.col("site_element"))
     votes = (
         close_pairs(wanted, placed.join(matched, ATOM, "left_anti"), LONGEST_BOND)
-        .where((F.col("distance") >= SHORTEST_BOND) & ~other_element.eqNullSafe(True))
-        .groupBy(*SLOT, F.col("site_atom_pos").alias("atom_pos"))
+        .where(F.col("distance") >= SHORTEST_BOND)
+        .withColumn("same_element", same_element)
+        .groupBy(*SLOT, F.col("site_atom_pos").alias("atom_pos"), "same_element")
         .count()
     )
     return (
@@ -99,8 +103,7 @@ def repair_cores(
 
     `evidence` is `name` (same name, sound bonds), `geometry` (found by its neighbours), `name_only`
     (same name, but bonds that cannot confirm it), `extra` (an atom without a partner) or `missing`
-    (a topology atom without one). A structure is `rescued` if every atom has a partner; putting its
-    atoms at `topology_pos` with `atomnr` as their id then makes its core fit.
+    (a topology atom without one). A structure is `rescued` if every atom has a partner.
     """
     found = lookup_join(atoms.where(particle.is_core()), misaligned, ["structure_id"])
     element = _element("atom_symbol").alias("element")
@@ -137,3 +140,27 @@ def repair_cores(
     )
     rescued = F.bool_and(F.isnotnull("atom_pos") & F.isnotnull("topology_pos")).alias("rescued")
     return lookup_join(pairs, pairs.groupBy("structure_id").agg(rescued), ["structure_id"])
+
+
+def reorder_atoms(atoms: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The atoms of the rescued structures, ready for conversion.
+
+    Core atoms take the position, number and name of their partners. All other atoms keep their
+    order and follow the core.
+    """
+    rescued = pairs.where("rescued")
+    ends = rescued.groupBy("structure_id").agg(F.max("topology_pos").alias("core_end"))
+    own = distinct_atoms(lookup_join(atoms, ends, ["structure_id"]))
+    starts = own.groupBy("structure_id").agg(F.min("atom_pos").alias("start"))
+    behind_core = F.col("core_end") + 1 + (F.col("atom_pos") - F.col("start"))
+    mended = {
+        "atom_pos": F.coalesce("topology_pos", behind_core),
+        "atom_id": F.coalesce("atomnr", "atom_id"),
+        "atom_name": F.coalesce("topology_name", "atom_name"),
+    }
+    return (
+        lookup_join(own, starts, ["structure_id"])
+        .join(rescued.drop("atom_name"), ATOM, "left")
+        .withColumns(mended)
+        .select(*atoms.columns)
+    )

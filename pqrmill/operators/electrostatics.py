@@ -61,7 +61,7 @@ def solver_box(sized: DataFrame, spacing: float = 0.5, margin: float = 10.0) ->
 
 
 def radial_charge_profile(charged: DataFrame) -> DataFrame:
-    """Per structure and one-angstrom shell around the core's centre, its own and enclosed charge."""
+    """Per structure and one-angstrom shell about the core's centre, the charge in and inside it."""
     atoms = materialize(distinct_atoms(charged.where(has_position()), "state", "charge", *AXES))
     centres = (
         atoms.where(F.col("state") == CORE)

@@ -10,7 +10,9 @@ from pqrmill.operators.groups import lookup_join
 from pqrmill.storage import materialize
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS, seed: int = 0) -> DataFrame:
+def connected_components(
+    links: DataFrame, task_links: int = TASK_LINKS, seed: int = 0
+) -> DataFrame:
     """(`graph`, `node`, `component`), where a component goes by its smallest node.
 
     `seed` steers how large graphs are contracted and has no effect on the result.

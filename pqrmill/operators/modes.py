@@ -151,7 +151,7 @@ def _per_mode(vectors: DataFrame) -> DataFrame:
 
 
 def _variances(entries: DataFrame, images: DataFrame) -> DataFrame:
-    """A mode's variance is how far the matrix stretches its unit vector; `images` are the results."""
+    """Each mode's variance, from the length of its unit vector's image under the matrix."""
     totals = entries.groupBy("run_id", "n_frames").agg(F.sum(F.col("value") ** 2).alias("total"))
     variance = zero_below(F.col("squares") / F.col("n_frames"), NOISE)
     share = F.when(variance > 0, F.col("squares") / F.col("total")).otherwise(0.0)

@@ -89,7 +89,8 @@ def exclusion_pairs(topology_atoms: DataFrame, terms: DataFrame, max_bonds: int
     for n_bonds in range(2, max_bonds + 1):
         onward = lookup_join(walks[-1], links, ["graph", "node"])
         onward = onward.where(F.col("neighbour") != F.col("behind"))
-        walks.append(onward.select("graph", "start", behind, ahead, F.lit(n_bonds).alias("n_bonds")))
+        length = F.lit(n_bonds).alias("n_bonds")
+        walks.append(onward.select("graph", "start", behind, ahead, length))
     return (
         union_all(walks)
         .where(F.col("start") < F.col("node"))

@@ -59,7 +59,8 @@ def _frame_cores(atoms: DataFrame, frames: DataFrame, particle: Particle) -> Dat
 
 def _first_cores(cores: DataFrame, frames: DataFrame) -> DataFrame:
     """The atoms of each run's first frame among `frames`, as the target for the others."""
-    firsts = frames.groupBy("run_id").agg(F.min_by("structure_id", "frame_no").alias("structure_id"))
+    first = F.min_by("structure_id", "frame_no").alias("structure_id")
+    firsts = frames.groupBy("run_id").agg(first)
     first_atoms = lookup_join(cores, firsts.select("structure_id"), ["structure_id"])
     return first_atoms.select(*ATOM_KEY, "atom_name", *Vector.named().alias("target_"))
 

@@ -122,7 +122,9 @@ def place_terms(
     ]
     roles = resolved.select("topology_id", "term_no", F.inline(F.array(*ends)))
     located = lookup_join(
-        atoms.where(has_position()), manifest.select("structure_id", "topology_id"), ["structure_id"]
+        atoms.where(has_position()),
+        manifest.select("structure_id", "topology_id"),
+        ["structure_id"],
     )
     coordinates = [
         F.max(F.when(F.col("slot") == index, F.col(axis))).alias(f"{slot}_{axis}")

@@ -29,7 +29,8 @@ TOLERANCE = 0.001
 def odd_length_lines(pdb_lines: DataFrame) -> DataFrame:
     """The ATOM lines that do not have the one length that strict readers accept."""
     length = F.length("line").cast("long").alias("line_length")
-    return pdb_lines.where(pdb.has_odd_length()).select("structure_id", "line_no", length).distinct()
+    odd = pdb_lines.where(pdb.has_odd_length())
+    return odd.select("structure_id", "line_no", length).distinct()
 
 
 def shifted_readings(pdb_lines: DataFrame) -> DataFrame:

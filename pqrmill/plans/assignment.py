@@ -59,16 +59,21 @@ def alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def core_order_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the core atoms of misaligned structures to their topology by name, bonds and geometry."""
+def core_order_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rescue misaligned structures by matching their core atoms through names, bonds and geometry.
+
+    Returns the pairs of structure and topology atoms with the evidence for each. The structures
+    that could be rescued are written to `structure_atoms`, in an order that converts.
+    """
     corpus = Corpus(spark, data_dir)
-    return core_repair.repair_cores(
-        corpus["structure_atoms"],
-        _misaligned(corpus),
-        corpus["topology_atoms"],
-        corpus["bonded_terms"],
-        corpus.particle,
+    atoms, terms = corpus["structure_atoms"], corpus["bonded_terms"]
+    pairs = core_repair.repair_cores(
+        atoms, _misaligned(corpus), corpus["topology_atoms"], terms, corpus.particle
     )
+    Output(corpus, output_dir).write("structure_atoms", core_repair.reorder_atoms(atoms, pairs))
+    return pairs
 
 
 def assign_charges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def declared_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def atom_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the atom types used in each topology file, and their masses, against its definitions."""
+    """Check the atom types and masses used in each topology file against its definitions."""
     lines = _topology_sections(spark, data_dir, "atoms", "atomtypes")
     return text_audits.atom_type_usage(
         itp.atoms(itp.atom_records(lines)), itp.atom_types(itp.atom_type_records(lines))

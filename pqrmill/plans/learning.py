@@ -112,7 +112,7 @@ def ligand_conformer_clusters(
 
 
 def titration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a titration curve per topology and find the pH at which half its ligands are protonated."""
+    """Fit a titration curve per topology and find the pH that protonates half of its ligands."""
     corpus = Corpus(spark, data_dir)
     ligands = intact_ligands(corpus["structure_atoms"], corpus.particle)
     return titration.fit_curves(titration.titration_points(ligands, corpus["job_manifest"]))

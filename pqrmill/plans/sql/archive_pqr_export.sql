@@ -1,17 +1,10 @@
 -- The size and checksum of each archived structure's PQR file.
--- uses: assign_radii
-WITH printed AS (
-    SELECT *, list_transform([x, y, z, charge, radius],
-        lambda number: if(isfinite(number), number, 'nan'::DOUBLE)) AS numbers
-    FROM assign_radii
-), files AS (
-    SELECT structure_id, count(*) + 2 AS n_lines, string_agg(
-        printf(E'ATOM  %5s %-4s %-3s %1s %5s %8.3f%8.3f%8.3f %7.4f %6.4f\n',
-            coalesce(atom_id::VARCHAR, 'nan'), atom_name, residue_name, chain_id, residue_number,
-            numbers[1], numbers[2], numbers[3], numbers[4], numbers[5]),
-        '' ORDER BY chain_id, if(chain_id = 'B', residue_number, ''), atom_pos
-    ) || E'TER\nEND\n' AS text
-    FROM printed
+-- uses: archive_pqr_lines
+WITH files AS (
+    SELECT structure_id, count(*) + 2 AS n_lines,
+        string_agg(line, E'\n' ORDER BY chain_id, if(chain_id = 'B', residue_number, ''), atom_pos)
+            || E'\nTER\nEND\n' AS text
+    FROM archive_pqr_lines
     GROUP BY ALL
 )
 SELECT structure_id, n_lines, strlen(text) AS n_bytes, sha256(text) AS sha256 FROM files

@@ -7,7 +7,8 @@ WITH lacking AS (
     ANTI JOIN charge_templates USING (topology_id, state)
     WHERE state <> 'dropped'
 )
-SELECT atoms.*, topology_id, forcefield_id, if(residue_name = 'COR', 'core', ligands.state) AS state,
+SELECT atoms.*, topology_id, forcefield_id,
+    if(residue_name = 'COR', 'core', ligands.state) AS state,
     CASE WHEN residue_name NOT IN ('COR', 'APT') THEN 'other_residue'
         WHEN residue_name = 'APT' AND ligands.state = 'dropped' THEN 'wrong_size'
         WHEN topology_id IS NULL OR topology_id NOT IN (SELECT topology_id FROM topology_atoms)

@@ -7,10 +7,12 @@ WITH cut AS (
     WHERE regexp_matches(line, '^[ \t]*(ATOM|HETATM)')
 ), parsed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]{1,18}') THEN fields[1]::BIGINT END AS atom_id,
+        CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]{1,18}')
+            THEN fields[1]::BIGINT END AS atom_id,
         list_transform(fields, lambda field: CASE
             WHEN regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                AND isfinite(TRY_CAST(field AS DOUBLE)) THEN TRY_CAST(field AS DOUBLE) END) AS numbers,
+                AND isfinite(TRY_CAST(field AS DOUBLE))
+                    THEN TRY_CAST(field AS DOUBLE) END) AS numbers,
         trim(line, E' \t') LIKE 'ATOM%' AS is_atom
     FROM cut
 )

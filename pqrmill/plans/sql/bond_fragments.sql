@@ -10,5 +10,6 @@ WITH RECURSIVE reach AS (
     SELECT *, count(*) OVER (PARTITION BY topology_id, fragment) AS fragment_size
     FROM (SELECT topology_id, atomnr, min(start) AS fragment FROM reach GROUP BY ALL)
 )
-SELECT *, rank() OVER (PARTITION BY topology_id ORDER BY fragment_size DESC, fragment) = 1 AS is_main
+SELECT *,
+    rank() OVER (PARTITION BY topology_id ORDER BY fragment_size DESC, fragment) = 1 AS is_main
 FROM sized

@@ -1,6 +1,7 @@
 -- Each core atom with its nearest ligand atom along the bonds.
 -- uses: bond_links
-WITH RECURSIVE reached (topology_id, atomnr, depth, nearest_atomnr) USING KEY (topology_id, atomnr) AS (
+WITH RECURSIVE reached (topology_id, atomnr, depth, nearest_atomnr)
+    USING KEY (topology_id, atomnr) AS (
     SELECT DISTINCT topology_id, atomnr, 0::BIGINT, atomnr FROM topology_atoms WHERE resname = 'APT'
     UNION ALL
     SELECT link.topology_id, link.neighbour, min(wave.depth) + 1, min(wave.nearest_atomnr)

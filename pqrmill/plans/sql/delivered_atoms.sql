@@ -12,7 +12,8 @@ WITH atoms AS (
 ), charged AS (
     SELECT *,
         residue_name = 'APT' AND NOT EXISTS (
-            SELECT 1 FROM templates t WHERE t.topology_id = atoms.topology_id AND t.size = atoms.size
+            SELECT 1 FROM templates t
+                WHERE t.topology_id = atoms.topology_id AND t.size = atoms.size
         ) AS lacks_template,
         CASE WHEN residue_name = 'COR' THEN (
             SELECT CASE WHEN count(DISTINCT t.charge) = 1 THEN min(t.charge) END

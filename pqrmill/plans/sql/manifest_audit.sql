@@ -2,7 +2,8 @@
 -- uses: current_files
 WITH inputs AS (
     SELECT structure_id, unnest(['pdb', 'itp', 'ff']) AS role,
-        unnest(['.pdb', '.itp', '.DAT']) AS ending, unnest([pdb_file, itp_file, ff_file]) AS file_path
+        unnest(['.pdb', '.itp', '.DAT']) AS ending,
+        unnest([pdb_file, itp_file, ff_file]) AS file_path
     FROM job_manifest
 )
 SELECT structure_id, role, if(file_path IS NULL, 'no_path', 'missing') AS problem, file_path

@@ -5,7 +5,8 @@ WITH readings AS (
         list_transform([line[31:39], line[40:47], line[48:55]], lambda field: trim(field, E' \t')),
         lambda field: CASE
             WHEN regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                AND isfinite(TRY_CAST(field AS DOUBLE)) THEN TRY_CAST(field AS DOUBLE) END) AS shifted
+                AND isfinite(TRY_CAST(field AS DOUBLE))
+                    THEN TRY_CAST(field AS DOUBLE) END) AS shifted
     FROM atom_line_fields
     WHERE reason IS NULL
 )

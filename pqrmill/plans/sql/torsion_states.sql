@@ -14,7 +14,8 @@ WITH steps AS (
     WHERE round(sqrt(array_inner_product(near, near)), 9) > 0
         AND round(sqrt(array_inner_product(far, far)), 9) > 0
 )
-SELECT topology_id, array_to_string(names, '-') AS name, count(*) FILTER (state = 'trans') AS n_trans,
+SELECT topology_id, array_to_string(names, '-') AS name,
+    count(*) FILTER (state = 'trans') AS n_trans,
     count(*) FILTER (state = 'plus') AS n_plus, count(*) FILTER (state = 'minus') AS n_minus
 FROM states
 GROUP BY ALL

@@ -61,7 +61,7 @@ def core_motion_modes(
 ) -> DataFrame:
     """Find the three main collective motions of each run's core and how much they explain.
 
-    Runs need five comparable frames. Each mode's direction per atom is written to `mode_directions`.
+    Runs need five comparable frames. The directions per atom are written to `mode_directions`.
     """
     corpus = Corpus(spark, data_dir)
     cores = superposition.comparable_cores(

@@ -31,5 +31,6 @@ def _with_prerequisites(name: str) -> dict[str, str]:
 
 def load(name: str) -> str:
     """One self-contained query for the statement."""
-    tables = (f"{used} AS MATERIALIZED (\n{text})" for used, text in _with_prerequisites(name).items())
+    texts = _with_prerequisites(name)
+    tables = (f"{table} AS MATERIALIZED (\n{text})" for table, text in texts.items())
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"

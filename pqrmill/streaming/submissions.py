@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pqrmill.operators import manifests
 from pqrmill.operators.groups import lookup_join
-from pqrmill.sinks.commits import COMMIT
+from pqrmill.sinks.commits import COMMIT, CommitLog
 from pqrmill.sources.corpus import Corpus
 from pqrmill.storage import materialize
 from pqrmill.streaming.runner import drain, open_log
@@ -38,7 +38,12 @@ def stream_manifest_state(
     def store(batch: DataFrame) -> None:
         changed = materialize(batch)
         structures = changed.where(manifests.is_known_edit()).select(
-            "structure_id", "change_id", "changed_at", deleted.alias("deleted"), *values, "n_changes"
+            "structure_id",
+            "change_id",
+            "changed_at",
+            deleted.alias("deleted"),
+            *values,
+            "n_changes",
         )
         unknown = manifests.unknown_edits(changed.drop("n_changes"))
         log.write_all(structures=structures, unknown_edits=unknown)
@@ -47,6 +52,35 @@ def stream_manifest_state(
     return log.upserted("structures", ["structure_id"])
 
 
+def _first_sightings(log: CommitLog, paths: DataFrame) -> DataFrame:
+    """For each of the paths, its earliest `modified_at` and the commit that brought it."""
+    wanted = paths.select("file_path").distinct()
+    sightings = lookup_join(log.history("sightings"), wanted, ["file_path"])
+    first = F.min(F.struct("modified_at", COMMIT)).alias("first")
+    return sightings.groupBy("file_path").agg(first).select("file_path", "first.*")
+
+
+def _affected_structures(log: CommitLog, needs: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The structures that are new, or need a file that is new or now known to be older."""
+    news = _first_sightings(log, sightings).where(F.col(COMMIT) == log.open_commit)
+    waiting = lookup_join(log.appended("needs"), news, ["file_path"], "left_semi")
+    return needs.unionByName(waiting).select("structure_id").distinct()
+
+
+def _releases(log: CommitLog, structures: DataFrame) -> DataFrame:
+    """Those of the structures that have all their inputs, and since when."""
+    needs = materialize(lookup_join(log.appended("needs"), structures, ["structure_id"]))
+    ready_at = F.greatest("submitted_at", F.max("modified_at"))
+    wait = F.unix_micros("ready_at") - F.unix_micros("submitted_at")
+    return (
+        lookup_join(needs, _first_sightings(log, needs), ["file_path"])
+        .groupBy("structure_id", "submitted_at")
+        .agg(ready_at.alias("ready_at"), F.count_distinct("role").alias("n_inputs"))
+        .where(F.col("n_inputs") == len(manifests.INPUT_EXTENSIONS))
+        .select("structure_id", "ready_at", wait.alias("wait_micros"))
+    )
+
+
 def stream_input_readiness(
     spark: SparkSession,
     data_dir: str,
@@ -66,23 +100,11 @@ def stream_input_readiness(
 
     def store(batch: DataFrame) -> None:
         is_need = F.isnotnull("structure_id")
-        log.write_all(
+        new = log.write_all(
             needs=batch.where(is_need).select(*needs.columns),
             sightings=batch.where(~is_need).select("file_path", "modified_at"),
         )
-        first_seen = F.min(F.struct("modified_at", COMMIT)).alias("first_seen")
-        files = log.history("sightings").groupBy("file_path").agg(first_seen)
-        ready_at = F.greatest("submitted_at", F.max("first_seen.modified_at"))
-        is_news = F.max(F.greatest(COMMIT, f"first_seen.{COMMIT}")) == log.open_commit
-        has_all = F.size(F.collect_set("role")) == len(manifests.INPUT_EXTENSIONS)
-        released = (
-            lookup_join(log.history("needs"), files, ["file_path"])
-            .groupBy("structure_id", "submitted_at")
-            .agg(ready_at.alias("ready_at"), (has_all & is_news).alias("to_release"))
-            .where("to_release")
-        )
-        wait = (F.unix_micros("ready_at") - F.unix_micros("submitted_at")).alias("wait_micros")
-        log.write("released", released.select("structure_id", "ready_at", wait))
+        log.write("released", _releases(log, _affected_structures(log, **new)))
 
     drain(needs.unionByName(sightings, allowMissingColumns=True), log, store)
     return log.upserted("released", ["structure_id"])

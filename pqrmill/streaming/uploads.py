@@ -58,7 +58,8 @@ def hourly_quality(lines: DataFrame) -> DataFrame:
         (is_atom & F.isnotnull("reason")).alias("n_bad"),
         pdb.has_odd_length().alias("n_odd_length"),
     )
-    per_file = lines.select(hour, "structure_id").dropDuplicates().withColumn("n_files", F.lit(True))
+    files = lines.select(hour, "structure_id").dropDuplicates()
+    per_file = files.select("hour_start", F.lit(True).alias("n_files"))
     counts = ("n_lines", "n_files", "n_atom_lines", "n_bad", "n_odd_length")
     return (
         per_line.unionByName(per_file, allowMissingColumns=True)

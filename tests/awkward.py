@@ -10,7 +10,7 @@ import random
 from tests.build import add_rows, read_rows
 
 SPREAD = 701
-NUMBERS = ["-0.000", "0.0005", "-0.0004", "0.0625", "1e2", "+.5", "7.", "1.5d", "0x1p3", "1e999", "٣"]
+NUMBERS = "-0.000 0.0005 -0.0004 0.0625 1e2 +.5 7. 1.5d 0x1p3 1e999 ٣".split()
 CHARGES = ["0.00005", "-0.00005", "0.00015", "0.99995", "1e23", "+1", "0.03125", "123456.78905"]
 TOPOLOGY_LINES = [
     "[",
@@ -26,14 +26,22 @@ TOPOLOGY_LINES = [
     "; ai aj funct r k name",
     "; ai aj typ cmt name",
     "\t; Total charge : 1e0",
-    "1 2 1 ",
+    "1 2 1\u2028",
     "+1 02 3 4 5",
     "1 1 1 1 1",
-    " ",
+    "\u00a0",
+]
+FORCEFIELD_LINES = [
+    "",
+    " \t ",
+    "x",
+    "é",
+    "\tAPT\tN\t 0 \t 1.5 \tT",
+    "APT\t\t0\t1.1\tT",
+    "a\tb\t0\t1\t",
 ]
-FORCEFIELD_LINES = ["", " \t ", "x", "é", "\tAPT\tN\t 0 \t 1.5 \tT", "APT\t\t0\t1.1\tT", "a\tb\t0\t1\t"]
 PATHS = [None, "", ".", "a.b/c", ".pdb", "a.pdb\n", "ü 1.PDB", "a..pdb", "dir.pdb/"]
-NOTES = [None, "", '"', '""""', '"a\nb" "c"', '"a b"', "_", "é.é", "𝒳1𝒳2", "a\n"]
+NOTES = [None, "", '"', '""""', '"a\nb" "c"', '"a\u2028b"', "_", "é.é", "𝒳1𝒳2", "a\n"]
 NAMES = ["", " ", "N", "C1", "é", "𝒳", "LONGNAME"]
 RESIDUE_NUMBERS = ["", "07", "+7", "-3", "7\n", "٣", "9" * 18, "9" * 19, "～", "𝒳"]
 COORDINATES = [None, math.nan, math.inf, -math.inf, -0.0, 0.0005, 12345.6785, -4e6]

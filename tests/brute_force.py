@@ -115,7 +115,8 @@ def sliced_volume(centres: np.ndarray, radii: np.ndarray, step: float = 0.15) ->
     line = np.unique(grid[hit] @ [1e7, 1], return_inverse=True)[1]
     # Laying the lines end to end makes this one union of intervals.
     middle = centres[ball, 2] + line * (np.ptp(centres[:, 2]) + 3 * radii.max())
-    return _covered_lengths(middle - np.sqrt(squares[hit]), middle + np.sqrt(squares[hit])) * step**2
+    half = np.sqrt(squares[hit])
+    return _covered_lengths(middle - half, middle + half) * step**2
 
 
 def _above(value: float, noise: float) -> float:
@@ -152,7 +153,8 @@ def _offers(rules: list[tuple], residue: str, atom: str):
             captured = (match.groups("") or [""])[0]
             offered = [(number, new) for number, *_, old, new in aliases if old == atom]
             for alias_no, new_atom in offered or [(0, None)]:
-                yield rule_no, alias_no, new_residue and new_residue.replace("$group", captured), new_atom
+                residue_alias = new_residue and new_residue.replace("$group", captured)
+                yield rule_no, alias_no, residue_alias, new_atom
 
 
 def _names_in_use(data_dir):
@@ -226,7 +228,7 @@ def unwrap_molecules(data_dir):
 
 
 def _runs(data_dir) -> dict:
-    """Per run, its frames in order: structure, frame number, and core points by position and name."""
+    """Per run, its frames in order: structure, number, and core points by position and name."""
     query = """
         SELECT run_id, structure_id, frame_no,
             list(((atom_pos, atom_name), point) ORDER BY atom_pos) FILTER (residue_name = 'COR')
@@ -239,7 +241,8 @@ def frame_rmsd(data_dir):
     for run, frames in _runs(data_dir).items():
         first = frames[0][2]
         for structure, frame_no, core in frames:
-            pairs = np.array([(at, first[key]) for key, at in core.items() if at and first.get(key)])
+            shared = [key for key in core if core[key] and first.get(key)]
+            pairs = np.array([(core[key], first[key]) for key in shared])
             rmsd = None
             if len(pairs) >= 3:
                 target = pairs[:, 1] - pairs[:, 1].mean(axis=0)

@@ -37,6 +37,10 @@ def read_rows(folder, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 
 
+def stored(folder, table: str, *columns: str) -> list[tuple]:
+    return [tuple(row[name] for name in columns) for row in read_rows(folder, table)]
+
+
 def rows_of(frame, *columns: str) -> list[tuple]:
     """A DataFrame's rows as tuples, sorted with nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
@@ -48,7 +52,7 @@ def job(structure_id: int, **values) -> dict:
     return {"structure_id": structure_id, **defaults, **values}
 
 
-def atom(structure_id: int, pos: int, name: str, point, residue="COR", number="1", **values) -> dict:
+def atom(structure_id, pos, name, point, residue="COR", number="1", **values) -> dict:
     return {
         "structure_id": structure_id,
         "atom_pos": pos,

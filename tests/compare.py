@@ -18,7 +18,8 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(table)
     return database
 
 

@@ -65,7 +65,8 @@ MINI 3
 [ dihedrals ] ; impropers
 3 6 9 12 9 ; stale
 """
-FORCEFIELD = "# made up\nCOR\tSI\t9.0\t2.1\tU1\nCOR\tOB\t9.0\t1.7\tU2\n\nALA\tHN3\t9.0\t0.5\tHX\n" + "".join(
+FORCEFIELD = "# made up\nCOR\tSI\t9.0\t2.1\tU1\nCOR\tOB\t9.0\t1.7\tU2\n\nALA\tHN3\t9.0\t0.5\tHX\n"
+FORCEFIELD += "".join(
     f"APT\t{name}\t9.0\t{dict(C=2.175, H=1.32, N=1.85)[name[0]]}\tX\n"
     for name in build.LIGAND_NAMES[:12]
 )
@@ -111,4 +112,4 @@ def parameters() -> dict[str, list[dict]]:
 
 
 def structures(texts: dict[int, str]) -> list[dict]:
-    return [row for number, text in texts.items() for row in build.lines("structure_id", number, text)]
+    return [row for item in texts.items() for row in build.lines("structure_id", *item)]

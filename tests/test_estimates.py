@@ -39,7 +39,8 @@ def test_bond_length_quantiles_have_the_right_ranks(spark, awkward_dir):
 def test_charge_model_beats_the_mean_of_the_type(spark, sample_dir, tmp_path):
     predictions = learning.charge_model(spark, sample_dir, tmp_path)
 
-    atoms = Corpus(spark, sample_dir)["topology_atoms"].select("topology_id", "atom_pos", "atomtype")
+    corpus = Corpus(spark, sample_dir)
+    atoms = corpus["topology_atoms"].select("topology_id", "atom_pos", "atomtype")
     rows = predictions.join(atoms.distinct(), ["topology_id", "atom_pos"], "full").toPandas()
     training, held_out = rows[~rows.held_out], rows[rows.held_out]
     by_type = held_out.atomtype.map(training.groupby("atomtype").charge.mean())
@@ -60,7 +61,9 @@ def test_a_saved_type_model_types_unseen_topologies(spark, sample_dir, tmp_path)
     corpus = Corpus(spark, sample_dir)
     untyped = corpus["topology_atoms"].where("topology_id % 5 = 4").drop("atomtype")
     again = environments.predict_types(
-        environments.describe_by_elements(untyped.selectExpr("*", "'?' AS atomtype"), corpus["bonded_terms"]),
+        environments.describe_by_elements(
+            untyped.selectExpr("*", "'?' AS atomtype"), corpus["bonded_terms"]
+        ),
         spark.read.parquet(str(tmp_path / "atom_type_model.parquet")),
     )
     columns = ("topology_id", "atom_pos", "predicted")
@@ -80,7 +83,9 @@ def test_held_out_data_teaches_nothing(spark, tmp_path):
         tmp_path,
         topology_atoms=[build.topology_atom(pos, "A", 4, charge=0.5) for pos in range(3)],
         bonded_terms=build.bonds([(1, 2)], 4),
-        structure_atoms=[atom(9, i, name, (i, 0, 0), "APT") for i, name in enumerate(build.LIGAND_NAMES)],
+        structure_atoms=[
+            atom(9, pos, name, (pos, 0, 0), "APT") for pos, name in enumerate(build.LIGAND_NAMES)
+        ],
     )
     assert rows_of(learning.charge_model(spark, data), "predicted") == [(0.0,)] * 3
     assert rows_of(learning.atom_type_model(spark, data), "predicted") == [(None,)] * 3
@@ -92,7 +97,8 @@ def torsion_features(points: np.ndarray) -> np.ndarray:
     """Cosine and sine of the angle between two outer bonds as seen along the bond between them."""
     axis = points[:, 2] - points[:, 1]
     axis /= np.linalg.norm(axis, axis=1, keepdims=True)
-    near, far = np.cross(axis, points[:, 0] - points[:, 1]), np.cross(axis, points[:, 3] - points[:, 2])
+    near = np.cross(axis, points[:, 0] - points[:, 1])
+    far = np.cross(axis, points[:, 3] - points[:, 2])
     pairs = np.stack([(near * far).sum(axis=1), (np.cross(near, far) * axis).sum(axis=1)], axis=1)
     return pairs / np.linalg.norm(pairs, axis=1, keepdims=True)
 
@@ -113,7 +119,7 @@ def test_conformer_clusters_are_tight_and_stable(spark, sample_dir, tmp_path):
     means = np.array([features[labels == cluster].mean(axis=0) for cluster in range(9)])
     gaps = ((features[:, None] - means) ** 2).sum(axis=2)
     assert np.mean(gaps.argmin(axis=1) == labels) >= 0.99
-    assert ((features - means[labels]) ** 2).sum() <= 0.15 * features.var(axis=0).sum() * len(labels)
+    assert ((features - means[labels]) ** 2).sum(axis=1).mean() <= 0.15 * features.var(axis=0).sum()
     sizes = {row["cluster"]: row["size"] for row in read_rows(tmp_path, "conformer_centres")}
     assert sizes == dict(enumerate(np.bincount(labels)))
     assert rows_of(learning.ligand_conformer_clusters(spark, sample_dir)) == clustered

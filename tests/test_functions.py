@@ -50,12 +50,15 @@ def test_repeatable_sum_ignores_the_order_of_rows(spark):
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (text.as_integer, {"+07": 7, "-3": -3, "1.0": None, "7\n": None, "٣": None, "9" * 19: None}),
-        (text.as_decimal, {"1.": 1, "-.5e1": -5, ".": None, "1.5d": None, "nan": None, "1e999": None}),
+        (text.as_integer, {"+07": 7, "-3": -3} | dict.fromkeys(["1.0", "7\n", "٣", "9" * 19])),
+        (text.as_decimal, {"1.": 1, "-.5e1": -5} | dict.fromkeys([".", "1.5d", "nan", "1e999"])),
         (text.split_tokens, {" 1\t 1 ; a ;b ... :": ["1", "1", "a", ";b"], ";": []}),
         (text.quoted_parts, {'a "b" "" "c': ["b", ""], '"a\nb" "c\r"': [" "]}),
         (text.clean_label, {"--Si (core) #1!": "Si_core_1", "é_": "", None: None}),
-        (lambda path: text.with_extension(path, "pqr"), {"./r.1/a": "./r.1/a.pqr", "a.b.c": "a.b.pqr"}),
+        (
+            lambda path: text.with_extension(path, "pqr"),
+            {"./r.1/a": "./r.1/a.pqr", "a.b.c": "a.b.pqr"},
+        ),
         (lambda name: text.pad(name, -3), {"𝒳": "𝒳  ", "long": "long", "": "   "}),
     ],
 )

@@ -35,7 +35,7 @@ LONG |= {5: cycle(*range(300)), 6: cycle(*random.Random(0).sample(range(300), 30
 @pytest.fixture(params=[(LONG, TASK_LINKS), (SHORT, 2)], ids=["in_tasks", "by_joins"])
 def case(request, spark):
     graphs = {graph: neighbours(pairs) for graph, pairs in request.param[0].items()}
-    rows = [(g, node, other) for g, around in graphs.items() for node in around for other in around[node]]
+    rows = [(g, a, b) for g, around in graphs.items() for a in around for b in around[a]]
     links = spark.createDataFrame(rows, "graph bigint, node bigint, neighbour bigint")
     return graphs, links, request.param[1]
 

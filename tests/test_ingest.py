@@ -11,6 +11,8 @@ from tests import mini
 from tests.build import add_rows, atom, job, read_rows, rows_of
 from tests.expected import assert_as_expected
 
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}
+
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
     texts = {"long.txt": [f"line {n}" * (n % 4) for n in range(5_000)], "short.txt": ["only"]}
@@ -19,10 +21,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_pat
     texts["packed.txt.gz"] = texts["long.txt"]
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress((tmp_path / "long.txt").read_bytes()))
 
-    with settings({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(TINY_SPLITS):
         numbered = rows_of(files.read_lines(spark, str(tmp_path)))
 
-    assert numbered == [(name, *line) for name in sorted(texts) for line in enumerate(texts[name], 1)]
+    assert numbered == sorted((name, *line) for name in texts for line in enumerate(texts[name], 1))
 
 
 def test_topology_files_become_six_tables_and_a_rerun_adds_nothing(spark, tmp_path):
@@ -31,7 +33,8 @@ def test_topology_files_become_six_tables_and_a_rerun_adds_nothing(spark, tmp_pa
     (data / "12.itp").write_text(mini.ITP)
 
     for _ in range(2):
-        assert rows_of(ingest.topology_ingest(spark, data, output)) == [(12, 27, 2, 1, 2, 1, 2, 1, 1, 1)]
+        counts = ingest.topology_ingest(spark, data, output)
+        assert rows_of(counts) == [(12, 27, 2, 1, 2, 1, 2, 1, 1, 1)]
 
     def names(table):
         return [row["name"] for row in sorted(read_rows(output, table), key=lambda r: r["term_no"])]
@@ -50,8 +53,10 @@ def test_topology_files_become_six_tables_and_a_rerun_adds_nothing(spark, tmp_pa
 )
 def test_full_coordinate_fields(spark, tmp_path, layout, expected):
     line = mini.atom_line(1, "O1", "COR", 1)
-    (tmp_path / "1.pdb").write_text("\n".join(line.replace("  -0.500", y) for y in ("-100.000", "1000.000")))
-    assert rows_of(ingest.structure_ingest(spark, tmp_path, layout=layout), "atom_pos", "y") == expected
+    lines = (line.replace("  -0.500", y) for y in ("-100.000", "1000.000"))
+    (tmp_path / "1.pdb").write_text("\n".join(lines))
+    atoms = ingest.structure_ingest(spark, tmp_path, layout=layout)
+    assert rows_of(atoms, "atom_pos", "y") == expected
 
 
 def test_the_manifest_is_audited_against_the_files_of_the_folder(spark, tmp_path):
@@ -76,11 +81,12 @@ NAMING_FILES = [
     "<a><residue/><residue><name>Q<!-- c -->A|X</name><name>no</name><atom/></residue></a>",
     '<a x="1"><residue><name y="2"> QA\n</name><useresname>$group&amp;</useresname></residue></a>',
     "<a><residue><name>(Q</name></residue><residue><name>Q)(A</name></residue></a>",
-    "<a><g><residue><name>QA</name></residue></g><residue><name></name><name>QA</name></residue></a>",
+    "<a><g><residue><name>QA</name></residue></g><residue><name/><name>QA</name></residue></a>",
     "<a><residue><name>(X)?QA</name><exclud>XQA</exclud><useresname>$group</useresname>"
     "<atom><name><![CDATA[O]]></name></atom><atom><name>O</name><useatomname>P</useatomname></atom>"
     "</residue></a>",
-    '<?xml version="1.0"?><!DOCTYPE a [<!ENTITY q "QA">]><a><residue><name>&q;</name></residue></a>',
+    '<?xml version="1.0"?><!DOCTYPE a [<!ENTITY q "QA">]>'
+    "<a><residue><name>&q;</name></residue></a>",
     "<a/>",
     "<a><residue><name>QA</name></residue>",
     "<a><residue><name>QA</name></residue></a>junk",
@@ -116,4 +122,5 @@ def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path):
 
     cli.main(["forcefield_ingest", data, *options])
 
-    assert len(read_rows(tmp_path, "result")) == len(read_rows(tmp_path / "out", "forcefield_entries")) == 15
+    assert len(read_rows(tmp_path, "result")) == 15
+    assert len(read_rows(tmp_path / "out", "forcefield_entries")) == 15

@@ -22,7 +22,8 @@ def results(spark, corpora, request):
     def run(name, corpus):
         return JOBS[name](spark, corpora[corpus]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["corpus"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

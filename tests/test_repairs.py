@@ -1,10 +1,12 @@
 """Jobs that mend structures: canonical names, and the order of core atoms."""
 
+from collections import Counter
+
 import pytest
 
 from pqrmill.plans import assignment, naming
 from tests import build
-from tests.build import add_rows, atom, job, rows_of
+from tests.build import add_rows, atom, job, read_rows, rows_of, stored
 
 RULES = """<rules>
 <residue><name>WAT</name><useresname>POOR</useresname></residue>
@@ -76,5 +78,18 @@ def test_core_atoms_find_their_true_places(repaired, number, damage):
     assert {row.rescued for row in rows} == {not damage.startswith("atom_")}
 
 
+def test_rescued_structures_keep_all_atoms_and_convert(spark, sample_dir, tmp_path):
+    assignment.core_order_repair(spark, sample_dir, tmp_path)
+    rescued = Counter(number for (number,) in stored(tmp_path, "structure_atoms", "structure_id"))
+    before = set(stored(sample_dir, "structure_atoms", "structure_id", "atom_pos"))
+    assert rescued and rescued == Counter(number for number, _ in before if number in rescued)
+
+    for table in ("job_manifest", "topology_atoms"):
+        add_rows(tmp_path, **{table: read_rows(sample_dir, table)})
+    fates = assignment.atom_accounting(spark, tmp_path).groupBy("fate").sum("n_atoms")
+    counts = dict(fates.collect())
+    assert "core_mismatch" not in counts and sum(counts.values()) == rescued.total()
+
+
 def test_a_sound_core_is_left_alone(repaired):
     assert {row.structure_id for row in repaired} == set(range(len(DAMAGED_CORES)))

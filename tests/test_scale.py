@@ -47,7 +47,8 @@ def test_running_values_equal_those_of_one_big_window(spark):
 
 def test_running_totals_in_text_order_span_many_ranges(spark, settings):
     rows = hot_rows(spark).withColumn("text", F.col("id").cast("string"))
-    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("text")))
+    in_text_order = Window.partitionBy("key").orderBy("text")
+    expected = rows.withColumn("rank", F.row_number().over(in_text_order))
     with settings(AS_IF_LARGE):
         ranked = rows_of(running_by_order(rows, ["key"], ["text"], {"rank": F.lit(1)}))
     assert ranked == rows_of(expected)
@@ -57,7 +58,10 @@ def test_groups_reach_their_function_whole_across_batch_borders(spark, settings)
     rows = hot_rows(spark, 3_000)
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
         sizes = map_groups(
-            rows, ["key"], lambda batch: batch.groupby("key", as_index=False).size(), "key long, size long"
+            rows,
+            ["key"],
+            lambda batch: batch.groupby("key", as_index=False).size(),
+            "key long, size long",
         )
         assert rows_of(sizes) == rows_of(rows.groupBy("key").count())
 

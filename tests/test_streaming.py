@@ -27,7 +27,7 @@ STREAMED_TABLES = {
 
 
 class Stops:
-    """Stands in for `create_marker`: stops once just after commit 0 and once just before commit 1."""
+    """In place of `create_marker`: stops once just after commit 0 and once just before commit 1."""
 
     def __init__(self):
         self.create_marker = commits.create_marker
@@ -72,7 +72,9 @@ def outcomes(spark, awkward_dir, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(commits, "create_marker", Stops())
         return {
-            name: pool.submit(run_with_stops, spark, name, awkward_dir, tmp_path_factory.mktemp(name))
+            name: pool.submit(
+                run_with_stops, spark, name, awkward_dir, tmp_path_factory.mktemp(name)
+            )
             for name in STREAMED_TABLES
         }
 

@@ -5,5 +5,5 @@ FROM atom_line_fields WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'itp', * FROM topology_rejects
 UNION ALL
-SELECT 'ff', forcefield_id, line_no, reason, line FROM forcefield_line_fields
-    WHERE reason IS NOT NULL
+SELECT 'ff', forcefield_id, line_no, reason, line
+FROM forcefield_line_fields WHERE reason IS NOT NULL

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from pqrmill.session import build_session
+from pqrmill.storage import CHECKPOINT_SETTING
 from tests import awkward
 
 
@@ -20,9 +21,10 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,6 +1,7 @@
 """The building blocks that keep work spread out and safe from the loss of an executor."""
 
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import Window
@@ -82,8 +83,9 @@ def test_dropping_copies_keeps_the_sign_of_zero(spark):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = storage.materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+    assert files and all(urlsplit(file).path.startswith(urlsplit(named).path) for file in files)
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

@@ -20,7 +20,7 @@ def steric_clashes(atoms: DataFrame, limit: float = 1.2) -> DataFrame:
         F.col("residue_number") != F.col("site_residue_number")
     )
     return (
-        close_pairs(placed, placed, limit, edge=4 * limit)
+        close_pairs(placed, placed, limit, edge=6 * limit)
         .where((F.col("atom_pos") < F.col("site_atom_pos")) & other_residue)
         .where(F.col("distance") < limit)
         .select(

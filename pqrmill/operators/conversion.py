@@ -11,7 +11,7 @@ from pqrmill.operators.copies import count_atoms, distinct_atoms
 from pqrmill.operators.groups import lookup_join, union_all
 from pqrmill.operators.ligands import intact_ligands
 from pqrmill.operators.pqr_text import pqr_lines
-from pqrmill.operators.radii import PQR_COLUMNS, assign_radii
+from pqrmill.operators.radii import assign_radii
 from pqrmill.operators.screening import (
     refusal,
     refused_structures,
@@ -21,6 +21,7 @@ from pqrmill.operators.screening import (
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.sources import forcefield, itp, pdb
 from pqrmill.sources.records import file_summaries, store_records
+from pqrmill.sources.schemas import columns_of
 from pqrmill.storage import materialize, side_by_side
 
 CONVERTED = "converted"
@@ -63,7 +64,7 @@ class Conversion:
 
     def pqr_table(self, entries: DataFrame) -> DataFrame:
         """One row per converted atom, with the columns of a PQR file."""
-        return distinct_atoms(self.sized_atoms(entries), *PQR_COLUMNS)
+        return distinct_atoms(self.sized_atoms(entries).select(*columns_of("pqr_atoms")))
 
     def refused(self) -> DataFrame:
         return refused_structures(self.atoms, self.verdicts)
@@ -160,13 +161,18 @@ class TextConversion:
         refused = self.statuses.where(F.col("status") != CONVERTED)
         return refused.select("structure_id", "topology_id", F.col("status").alias("reason"))
 
+    def undelivered(self) -> DataFrame:
+        """The manifest rows for whose structure there is no text."""
+        lacking = self.manifest.join(self.statuses, "structure_id", "left_anti")
+        return lacking.select("structure_id", "pdb_file", F.lit("missing_input").alias("reason"))
+
     def pqr_table(self) -> DataFrame:
         """One row per converted atom, with charge, radius and chain."""
         charged = assign_charges(
             self._atoms, self._ligands, self.converted(), self._topology_atoms, self.particle
         )
         sized = assign_radii(charged, self._entries, self.particle)
-        return sized.select("structure_id", "atom_pos", *PQR_COLUMNS)
+        return sized.select(*columns_of("pqr_atoms"))
 
     def pqr_lines(self) -> DataFrame:
         return pqr_lines(materialize(self.pqr_table()), self.particle)

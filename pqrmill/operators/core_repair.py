@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed
-from pqrmill.functions.vectors import AXES, Vector, has_position
+from pqrmill.functions.vectors import AXES, has_position
 from pqrmill.operators.bond_geometry import LONGEST_BOND, SHORTEST_BOND
 from pqrmill.operators.copies import distinct_atoms, distinct_topology_atoms
 from pqrmill.operators.groups import lookup_join
 from pqrmill.operators.networks import bond_links
 from pqrmill.operators.spatial import close_pairs
 from pqrmill.particle import AMINE_SILICA, Particle
-from pqrmill.storage import materialize
+from pqrmill.storage import materialize, materialize_all
 
 ATOM = ["structure_id", "atom_pos"]
 SLOT = ["structure_id", "topology_pos"]
@@ -40,21 +40,27 @@ def _name_guesses(cores: DataFrame, slots: DataFrame) -> DataFrame:
     return atoms.join(places, ["structure_id", "atom_name"]).select(*MATCH).dropna()
 
 
-def _neighbour_positions(matches: DataFrame, placed: DataFrame, bonds: DataFrame) -> DataFrame:
-    """One row per topology atom and matched neighbour of it, with that neighbour's position."""
-    located = matches.join(placed, ATOM).select(*SLOT, "topology_id", *AXES)
-    bonded = lookup_join(located, bonds, ["topology_id", "topology_pos"])
-    return bonded.select("structure_id", F.col("other_pos").alias("topology_pos"), *AXES)
+def _beside(matches: DataFrame, bonds: DataFrame) -> DataFrame:
+    """One row per topology atom and matched neighbour of it; that neighbour's atom is `anchor`."""
+    return lookup_join(matches, bonds, SLOT).select(
+        "structure_id", F.col("other_pos").alias("topology_pos"), F.col("atom_pos").alias("anchor")
+    )
+
+
+def _contacts(cores: DataFrame) -> DataFrame:
+    """Each atom, with its `element`, once for every `anchor` that is a bond's length away."""
+    placed = cores.where(has_position())
+    pairs = close_pairs(placed, placed, LONGEST_BOND).where(F.col("distance") >= SHORTEST_BOND)
+    return pairs.select(*ATOM, "element", F.col("site_atom_pos").alias("anchor"), "distance")
 
 
-def _confirm(guesses: DataFrame, placed: DataFrame, bonds: DataFrame) -> DataFrame:
+def _confirm(guesses: DataFrame, bonds: DataFrame, contacts: DataFrame) -> DataFrame:
     """The guesses most of whose bonds to other guesses have a sound length."""
-    own = guesses.join(placed, ATOM).select(*MATCH, *Vector.named().alias("own_"))
-    sound = Vector.named().distance(Vector.named("own_")).between(SHORTEST_BOND, LONGEST_BOND)
     return (
-        own.join(_neighbour_positions(guesses, placed, bonds), SLOT)
+        guesses.join(_beside(guesses, bonds), SLOT)
+        .join(contacts, [*ATOM, "anchor"], "left")
         .groupBy(*MATCH)
-        .agg((F.count_if(sound) > F.count_if(~sound)).alias("confirmed"))
+        .agg((2 * F.count("distance") > F.count("*")).alias("confirmed"))
         .where("confirmed")
         .select(*MATCH, F.lit("name").alias("evidence"))
     )
@@ -70,21 +76,11 @@ def _clear_favourites(votes: DataFrame, chooser: str, choice: str) -> DataFrame:
     return votes.groupBy("structure_id", chooser).agg(favourite)
 
 
-def _grow(matched: DataFrame, placed: DataFrame, slots: DataFrame, bonds: DataFrame) -> DataFrame:
+def _grow(matched: DataFrame, slots: DataFrame, bonds: DataFrame, contacts: DataFrame) -> DataFrame:
     """The open topology atoms and unclaimed atoms that are each other's clear favourite."""
-    wanted = (
-        _neighbour_positions(matched, placed, bonds)
-        .join(matched, SLOT, "left_anti")
-        .join(slots.select(*SLOT, "topology_element"), SLOT)
-    )
-    same_element = F.col("topology_element").eqNullSafe(F.col("site_element"))
-    votes = (
-        close_pairs(wanted, placed.join(matched, ATOM, "left_anti"), LONGEST_BOND)
-        .where(F.col("distance") >= SHORTEST_BOND)
-        .withColumn("same_element", same_element)
-        .groupBy(*SLOT, F.col("site_atom_pos").alias("atom_pos"), "same_element")
-        .count()
-    )
+    offers = _beside(matched, bonds).join(contacts, ["structure_id", "anchor"])
+    same_element = F.col("topology_element").eqNullSafe(F.col("element")).alias("same_element")
+    votes = _unclaimed(offers, matched).join(slots, SLOT).groupBy(*MATCH, same_element).count()
     return (
         _clear_favourites(votes, "topology_pos", "atom_pos")
         .join(_clear_favourites(votes, "atom_pos", "topology_pos"), MATCH)
@@ -92,6 +88,34 @@ def _grow(matched: DataFrame, placed: DataFrame, slots: DataFrame, bonds: DataFr
     )
 
 
+def _match(cores: DataFrame, slots: DataFrame, bonds: DataFrame) -> DataFrame:
+    guesses, contacts = materialize_all(_name_guesses(cores, slots), _contacts(cores))
+    matched = materialize(_confirm(guesses, bonds, contacts))
+    while not (grown := materialize(_grow(matched, slots, bonds, contacts))).isEmpty():
+        matched = materialize(matched.unionByName(grown))
+    unconfirmed = _unclaimed(guesses, matched).withColumn("evidence", F.lit("name_only"))
+    return materialize(matched.unionByName(unconfirmed))
+
+
+def _core_slots(topology_cores: DataFrame) -> DataFrame:
+    slots = distinct_topology_atoms(
+        topology_cores,
+        "atomnr",
+        F.col("atomname").alias("topology_name"),
+        _element("element").alias("topology_element"),
+    )
+    return slots.withColumnRenamed("atom_pos", "topology_pos")
+
+
+def _core_bonds(topology_cores: DataFrame, terms: DataFrame) -> DataFrame:
+    """The bonds within each core, both ways, between the positions of their atoms."""
+    places = topology_cores.groupBy("topology_id", "atomnr").agg(agreed("atom_pos")).dropna()
+    links = bond_links(topology_cores, terms)
+    for end, position in (("node", "topology_pos"), ("neighbour", "other_pos")):
+        links = lookup_join(links, places.toDF("graph", end, position), ["graph", end])
+    return links.select(F.col("graph").alias("topology_id"), "topology_pos", "other_pos")
+
+
 def repair_cores(
     atoms: DataFrame,
     misaligned: DataFrame,
@@ -107,29 +131,13 @@ def repair_cores(
     """
     found = lookup_join(atoms.where(particle.is_core()), misaligned, ["structure_id"])
     element = _element("atom_symbol").alias("element")
-    cores = materialize(distinct_atoms(found, "topology_id", "atom_name", element, *AXES))
     topology_cores = topology_atoms.where(particle.is_core("resname"))
-    expected = distinct_topology_atoms(topology_cores, "atomnr", "atomname", _element("element"))
-    expected = expected.toDF(
-        "topology_id", "topology_pos", "atomnr", "topology_name", "topology_element"
-    )
-    slots = materialize(lookup_join(misaligned, expected, ["topology_id"]).drop("topology_id"))
-    places = topology_cores.groupBy("topology_id", "atomnr").agg(agreed("atom_pos")).dropna()
-    bonds = materialize(
-        bond_links(topology_cores, terms)
-        .join(places.toDF("graph", "node", "topology_pos"), ["graph", "node"])
-        .join(places.toDF("graph", "neighbour", "other_pos"), ["graph", "neighbour"])
-        .select(F.col("graph").alias("topology_id"), "topology_pos", "other_pos")
+    cores, slots, bonds = materialize_all(
+        distinct_atoms(found, "atom_name", element, *AXES),
+        lookup_join(misaligned, _core_slots(topology_cores), ["topology_id"]),
+        lookup_join(misaligned, _core_bonds(topology_cores, terms), ["topology_id"]),
     )
-
-    placed = cores.where(has_position())
-    guesses = materialize(_name_guesses(cores, slots))
-    matched = materialize(_confirm(guesses, placed, bonds))
-    while not (grown := materialize(_grow(matched, placed, slots, bonds))).isEmpty():
-        matched = materialize(matched.unionByName(grown))
-    unconfirmed = _unclaimed(guesses, matched).withColumn("evidence", F.lit("name_only"))
-    matched = materialize(matched.unionByName(unconfirmed))
-
+    matched = _match(cores, slots, bonds)
     paired = matched.join(cores, ATOM).join(slots, SLOT)
     extra = cores.join(matched, ATOM, "left_anti").withColumn("evidence", F.lit("extra"))
     missing = slots.join(matched, SLOT, "left_anti").withColumn("evidence", F.lit("missing"))

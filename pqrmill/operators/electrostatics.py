@@ -7,7 +7,7 @@ from pqrmill.functions.numbers import total
 from pqrmill.functions.vectors import AXES, Vector, has_position
 from pqrmill.operators.copies import distinct_atoms
 from pqrmill.operators.groups import lookup_join
-from pqrmill.operators.ordered import running_by_position
+from pqrmill.operators.ordered import running_by_order
 from pqrmill.particle import AMINE_SILICA, CORE, PROTONATED, UNPROTONATED, Particle
 from pqrmill.storage import materialize
 
@@ -69,12 +69,12 @@ def radial_charge_profile(charged: DataFrame) -> DataFrame:
         .agg(*Vector(*map(F.avg, AXES)).alias("centre_"))
     )
     shell = F.floor(Vector.named().distance(Vector.named("centre_"))).alias("shell")
-    shells = materialize(
+    shells = (
         lookup_join(atoms, centres, ["structure_id"])
         .groupBy("structure_id", shell)
         .agg(F.count("*").alias("n_atoms"), F.zeroifnull(F.sum("charge")).alias("charge"))
     )
-    profile = running_by_position(shells, ["structure_id"], "shell", {"inside": F.col("charge")})
+    profile = running_by_order(shells, ["structure_id"], ["shell"], {"inside": F.col("charge")})
     return profile.select(
         "structure_id",
         "shell",

@@ -1,6 +1,6 @@
 """Atomic radii from force-field entries, and how well the entries cover the atoms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed
@@ -11,19 +11,6 @@ from pqrmill.storage import materialize
 
 NAME_KEY = ["residue_name", "lookup_name"]
 ENTRY_KEY = ["forcefield_id", *NAME_KEY]
-PQR_COLUMNS = (
-    "records",
-    "atom_id",
-    "atom_name",
-    "residue_name",
-    "chain_id",
-    "residue_number",
-    "x",
-    "y",
-    "z",
-    "charge",
-    "radius",
-)
 
 
 def _radius_lookup(entries: DataFrame) -> DataFrame:
@@ -83,7 +70,7 @@ def forcefield_sweep(charged: DataFrame, entries: DataFrame) -> DataFrame:
     names = materialize(lookup_join(counts, lookup, ENTRY_KEY, "left").drop("forcefield_id"))
     n_atoms, own, trial = F.col("n_atoms"), F.col("radius"), F.col("trial")
 
-    def atoms_where(condition):
+    def atoms_where(condition: Column) -> Column:
         return F.sum(F.when(condition, n_atoms).otherwise(0))
 
     covered = (

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.text import split_tokens
 from pqrmill.operators.groups import union_all
-from pqrmill.operators.terms import ARITY, SLOTS
 from pqrmill.sinks.tables import Output
 from pqrmill.sources import forcefield, itp, naming, pdb
 from pqrmill.sources.corpus import Corpus
@@ -30,24 +29,28 @@ def structure_ingest(
 def topology_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read topology files into six typed tables and account for every data line.
 
-    Writes `atoms`, `atomtypes`, `molecules`, `bonds`, `angles`, `dihedrals` and `rejects`, and
-    returns per topology how many lines went into each and how many were left out.
+    Writes `topology_atoms`, `atomtypes`, `molecules`, `bonds`, `angles`, `dihedrals` and `rejects`,
+    and returns per topology how many lines went into each and how many were left out.
     """
     corpus = Corpus(spark, data_dir)
     text = itp.Topologies(corpus["itp_lines"])
     terms = itp.terms(text.term_records)
+    by_kind = {name: terms.where(F.col("kind") == kind) for name, kind in itp.TERM_KINDS.items()}
     stored = Output(corpus, output_dir).write_all(
-        atoms=itp.atoms(text.atom_records),
+        topology_atoms=itp.atoms(text.atom_records),
         atomtypes=itp.atom_types(itp.atom_type_records(text.lines)),
         molecules=itp.molecules(itp.molecule_records(text.lines)),
-        **{
-            table: terms.where(F.col("kind") == kind).drop("kind", *SLOTS[ARITY[kind] :])
-            for table, kind in itp.TERM_KINDS.items()
-        },
+        **by_kind,
         rejects=text.rejects(),
     )
-    stored["rejected"] = stored.pop("rejects").withColumnRenamed("file_id", "topology_id")
-    parts = {**stored, "impropers": text.impropers(), "skipped": text.skipped()}
+    parts = {
+        "atoms": stored["topology_atoms"],
+        **{name: stored[name] for name in ("atomtypes", "molecules", *by_kind)},
+        "rejected": stored["rejects"].withColumnRenamed("file_id", "topology_id"),
+        "impropers": text.impropers(),
+        "skipped": text.skipped(),
+    }
+    # All lines are added under a fate that is not counted, so that every topology gets a row.
     fates = union_all(
         rows.select("topology_id", F.lit(name).alias("fate"))
         for name, rows in {**parts, "any": corpus["itp_lines"]}.items()

@@ -1,4 +1,7 @@
-"""Jobs that fit a model to the archive, save it, score it on held-out data and apply it."""
+"""Jobs that fit a model to the archive, save it, score it on held-out data and apply it.
+
+Given the output folder of an earlier run as `model_dir`, a job applies that model and fits none.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from pqrmill.operators.ligands import LIGAND_KEY, intact_ligands, ligand_states
 from pqrmill.particle import DROPPED, PROTONATED
 from pqrmill.sinks.tables import Output
 from pqrmill.sources.corpus import Corpus
-from pqrmill.storage import materialize
+from pqrmill.storage import join_path, materialize
 
 
 def _split(described: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -17,6 +20,13 @@ def _split(described: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows, rows.where(~F.col("held_out"))
 
 
+def _model(output: Output, name: str, fitted: DataFrame, model_dir: str | None) -> DataFrame:
+    """The model that an earlier run saved in `model_dir`, or else the new one, saved."""
+    if model_dir:
+        return output.spark.read.parquet(join_path(model_dir, f"{name}.parquet"))
+    return output.write(name, fitted)
+
+
 def _score(predictions: DataFrame, **means: Column) -> DataFrame:
     return predictions.where("held_out").agg(
         F.count("*").alias("n_held_out"),
@@ -24,7 +34,9 @@ def _score(predictions: DataFrame, **means: Column) -> DataFrame:
     )
 
 
-def charge_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def charge_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Learn charges from atom types and bonded neighbours, to fill gaps and question odd values.
 
     Writes `charge_model`, `charge_predictions` and `charge_model_score`: the held-out mean absolute
@@ -34,7 +46,7 @@ def charge_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
     output = Output(corpus, output_dir)
     described = environments.describe_by_types(corpus["topology_atoms"], corpus["bonded_terms"])
     atoms, training = _split(described, "topology_id")
-    model = output.write("charge_model", environments.fit_charges(training))
+    model = _model(output, "charge_model", environments.fit_charges(training), model_dir)
     predictions = output.write(
         "charge_predictions",
         environments.predict_charges(atoms, model, depth=0)
@@ -52,7 +64,9 @@ def charge_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return predictions.drop("baseline")
 
 
-def atom_type_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def atom_type_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Learn atom types from elements and bonds alone, to type new topologies and spot mistakes.
 
     Writes `atom_type_model`, `atom_type_predictions` and `atom_type_model_score`.
@@ -61,7 +75,7 @@ def atom_type_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = Output(corpus, output_dir)
     described = environments.describe_by_elements(corpus["topology_atoms"], corpus["bonded_terms"])
     atoms, training = _split(described, "topology_id")
-    model = output.write("atom_type_model", environments.fit_types(training))
+    model = _model(output, "atom_type_model", environments.fit_types(training), model_dir)
     columns = ("topology_id", "atom_pos", "held_out", "atomtype", "predicted")
     predictions = output.write(
         "atom_type_predictions", environments.predict_types(atoms, model).select(*columns)
@@ -72,7 +86,7 @@ def atom_type_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def protonation_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Learn protonation from heavy-atom geometry, for ligands that have lost their hydrogens.
 
@@ -83,7 +97,7 @@ def protonation_model(
     described = protonation.describe_ligands(atoms, corpus.particle)
     labelled = described.join(ligand_states(atoms, corpus.particle), LIGAND_KEY)
     ligands, training = _split(labelled, "structure_id")
-    model = output.write("protonation_model", protonation.fit(training))
+    model = _model(output, "protonation_model", protonation.fit(training), model_dir)
     predictions = output.write(
         "protonation_predictions",
         protonation.predict(ligands, model).select(*LIGAND_KEY, "state", "held_out", "probability"),

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pqrmill.sinks.tables import TableSink
 from pqrmill.storage import create_marker, join_path, list_names, write_table
@@ -33,6 +34,7 @@ class CommitLog(TableSink):
         self._markers = join_path(folder, "_commits")
         self.open_commit: int | None = None
         self._written: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, ascending."""
@@ -56,12 +58,14 @@ class CommitLog(TableSink):
         path = join_path(self.folder, table, f"{COMMIT}={self.open_commit}")
         stored = write_table(self.spark, rows, path)
         self._written.add(table)
+        self._schemas[table] = rows.schema
         return stored
 
     def history(self, table: str) -> DataFrame:
         """The rows of all finished commits and those written since, each with its `commit_no`."""
         last = self.open_commit if table in self._written else max(self.commits(), default=-1)
-        return self.spark.read.parquet(join_path(self.folder, table)).where(F.col(COMMIT) <= last)
+        path, schema = join_path(self.folder, table), self._schemas.get(table)
+        return self.spark.read.load(path, "parquet", schema).where(F.col(COMMIT) <= last)
 
     def last(self, table: str) -> DataFrame:
         """The present content of a table that every commit writes anew."""

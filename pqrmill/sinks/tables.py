@@ -4,8 +4,10 @@ import abc
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pqrmill.sources.corpus import Corpus
+from pqrmill.sources.schemas import RESULT_SCHEMAS
 from pqrmill.storage import join_path, scratch_folder, side_by_side, to_uri, write_table
 
 
@@ -41,4 +43,6 @@ class Output(TableSink):
         return join_path(self.folder, name)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
+        if table in RESULT_SCHEMAS:
+            rows = rows.to(StructType.fromDDL(RESULT_SCHEMAS[table]))
         return write_table(self.spark, rows, self.path(f"{table}.parquet"))

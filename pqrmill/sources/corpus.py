@@ -5,13 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pqrmill.functions.text import with_extension
 from pqrmill.operators.groups import lookup_join
 from pqrmill.particle import Particle
 from pqrmill.sources import files, forcefield
-from pqrmill.sources.schemas import SCHEMAS
+from pqrmill.sources.schemas import SCHEMAS, fields_of
 from pqrmill.storage import exists, join_path
 
 # For each line table: its id column, the manifest column naming its files, and their extension.
@@ -25,9 +24,20 @@ NAMING_EXTENSION = "names"
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Bring rows into the declared schema of a table; columns they lack become null."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    rows = rows.withColumns({name: F.lit(None) for name in set(schema.names) - set(rows.columns)})
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    present = set(rows.columns)
+    return rows.select(
+        *(
+            (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
+            for name, kind in fields_of(SCHEMAS[table]).items()
+        )
+    )
+
+
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One of the input tables from Parquet, or from a `.csv` file that names its columns."""
+    if str(path).endswith(".csv"):
+        return conform(spark.read.csv(str(path), header=True, escape='"'), table)
+    return spark.read.schema(SCHEMAS[table]).parquet(str(path))
 
 
 class Corpus:
@@ -72,17 +82,15 @@ class Corpus:
     def _path(self, table: str, extension: str = "parquet") -> str:
         return join_path(self.folder, f"{table}.{extension}")
 
-    def _has(self, table: str) -> bool:
-        stored = (self._path(table, extension) for extension in ("parquet", "csv"))
-        return table in self._tables or any(exists(self.spark, path) for path in stored)
+    def _stored_at(self, table: str) -> str | None:
+        paths = (self._path(table, extension) for extension in ("parquet", "csv"))
+        return next((path for path in paths if exists(self.spark, path)), None)
 
     def _load(self, table: str) -> DataFrame:
         spark, folder = self.spark, self.folder
-        if exists(spark, self._path(table)):
-            return spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-        if exists(spark, self._path(table, "csv")):
-            rows = spark.read.csv(self._path(table, "csv"), header=True, escape='"')
-        elif table in RAW_FORMATS:
+        if path := self._stored_at(table):
+            return read_table(spark, path, table)
+        if table in RAW_FORMATS:
             file_id, path_column, extension = RAW_FORMATS[table]
             lines = files.read_lines(spark, folder, f"*.{extension}")
             rows = self._identify(lines, file_id, F.col(path_column))
@@ -99,7 +107,7 @@ class Corpus:
 
     def _identify(self, rows: DataFrame, file_id: str, manifest_path: Column) -> DataFrame:
         """Give rows of raw files the id under which the manifest, if any, knows their file."""
-        if not self._has("job_manifest"):
+        if "job_manifest" not in self._tables and not self._stored_at("job_manifest"):
             return rows.withColumn(file_id, files.id_from_path(F.col("file_path")))
         relative = F.regexp_replace(manifest_path, r"\A(\./)+", "").alias("file_path")
         ids = self["job_manifest"].select(file_id, relative).dropna()

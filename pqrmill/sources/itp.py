@@ -130,18 +130,19 @@ def term_records(tagged: DataFrame, topology_atoms: DataFrame) -> DataFrame:
         .select("topology_id", kind.alias("kind"), "line_no", "line")
     )
     numbered = number_rows(data_lines, ["topology_id", "kind"], "line_no", "term_no", start=1)
+    n_atoms = F.col("n_atoms")
     values = {
-        slot: F.when(arity() > index, as_integer(F.get("tokens", index)))
+        slot: F.when(n_atoms > index, as_integer(F.get("tokens", index)))
         for index, slot in enumerate(SLOTS)
     }
-    values["typ"] = as_integer(F.get("tokens", arity()))
+    values["typ"] = as_integer(F.get("tokens", n_atoms))
     n_numbers = sum(F.isnotnull(name).cast("int") for name in values)
     records = with_reason(
-        with_columns_once(with_tokens(numbered), values),
-        too_short=F.size("tokens") <= arity(),
-        bad_number=n_numbers <= arity(),
+        with_columns_once(with_tokens(numbered).withColumn("n_atoms", arity()), values),
+        too_short=F.size("tokens") <= n_atoms,
+        bad_number=n_numbers <= n_atoms,
     )
-    named = name_terms(records.drop("tokens"), topology_atoms)
+    named = name_terms(records.drop("tokens", "n_atoms"), topology_atoms)
     return named.withColumn("reason", F.coalesce("reason", "unresolved")).drop("unresolved")
 
 

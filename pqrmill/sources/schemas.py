@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables."""
+"""The declared schemas of the input tables, and of the result tables that others build on."""
 
 SCHEMAS = {
     "job_manifest": (
@@ -30,7 +30,52 @@ SCHEMAS = {
         "ah bigint, typ bigint"
     ),
 }
+RESULT_SCHEMAS = {
+    "structure_atoms": SCHEMAS["structure_atoms"],
+    "topology_atoms": SCHEMAS["topology_atoms"],
+    "atomtypes": (
+        "topology_id bigint, line_no bigint, name string, atom_nr bigint, mass double, "
+        "charge double, ptype string, sigma double, epsilon double"
+    ),
+    "molecules": "topology_id bigint, line_no bigint, name string, nrexcl bigint",
+    "bonds": (
+        "topology_id bigint, term_no bigint, ai bigint, aj bigint, typ bigint, cmt string, "
+        "name string"
+    ),
+    "angles": (
+        "topology_id bigint, term_no bigint, ai bigint, aj bigint, ak bigint, typ bigint, "
+        "cmt string, name string"
+    ),
+    "dihedrals": (
+        "topology_id bigint, term_no bigint, ai bigint, aj bigint, ak bigint, ah bigint, "
+        "typ bigint, cmt string, name string"
+    ),
+    "forcefield_entries": (
+        "forcefield_id bigint, line_no bigint, resname string, atom_name string, charge double, "
+        "radius double, atom_type string"
+    ),
+    "naming_rules": (
+        "forcefield_id bigint, rule_no bigint, alias_no bigint, pattern string, "
+        "useresname string, exclud string, atom_name string, useatomname string"
+    ),
+    "rejects": "source string, file_id bigint, line_no bigint, reason string, line string",
+    "pqr_atoms": (
+        "structure_id bigint, atom_pos bigint, records string, atom_id bigint, atom_name string, "
+        "residue_name string, chain_id string, residue_number string, x double, y double, "
+        "z double, charge double, radius double"
+    ),
+    "pqr_lines": "structure_id bigint, line_no bigint, line string",
+    "pqr_files": (
+        "structure_id bigint, pqr_file string, path string, n_lines bigint, n_bytes bigint, "
+        "sha256 string"
+    ),
+}
+
+
+def fields_of(schema: str) -> dict[str, str]:
+    """The type of each column of one of these schemas."""
+    return dict(field.split() for field in schema.split(","))
 
 
 def columns_of(table: str) -> list[str]:
-    return [field.split()[0] for field in SCHEMAS[table].split(",")]
+    return list(fields_of((SCHEMAS | RESULT_SCHEMAS)[table]))

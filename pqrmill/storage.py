@@ -104,3 +104,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     return write_table(spark, rows, scratch_folder(spark))
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    writes = (functools.partial(materialize, rows) for rows in tables)
+    return side_by_side(tables[0].sparkSession, *writes)

@@ -187,6 +187,9 @@ def stream_pqr_conversion(
         if log.commits():
             ready = ready.join(log.history("results"), "structure_id", "left_anti")
         ready = materialize(ready)
+        # The first commit goes on in any case, since it has to create the tables.
+        if log.commits() and ready.isEmpty():
+            return
         waiting = history_of(log, "lines", ready, "structure_id")
         lines = lookup_join(waiting, ready, ["structure_id"]).where("line_no <= end_line")
         conversion = TextConversion(lines, corpus["job_manifest"], parameters, corpus.particle)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from pqrmill.sources.schemas import SCHEMAS
+from pqrmill.sources.schemas import SCHEMAS, fields_of
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -25,7 +25,7 @@ def minute(count: float) -> datetime:
 def add_rows(folder, **tables: list[dict]) -> str:
     """Add one Parquet file to each named table of a corpus; absent columns are null."""
     for table, rows in tables.items():
-        fields = (field.split() for field in SCHEMAS[table].split(","))
+        fields = fields_of(SCHEMAS[table]).items()
         schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
         path = Path(folder, f"{table}.parquet")
         path.mkdir(parents=True, exist_ok=True)

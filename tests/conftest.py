@@ -18,9 +18,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # With so little data, the JVM's optimising compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-XX:+UseTransparentHugePages"
             ),
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     if not session.conf.get(CHECKPOINT_SETTING, None):

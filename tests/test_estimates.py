@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pqrmill.models import environments, titration
+from pqrmill.models import titration
 from pqrmill.plans import geometry, learning, naming
 from pqrmill.sources.corpus import Corpus
 from tests import build
@@ -58,14 +58,13 @@ def test_a_saved_type_model_types_unseen_topologies(spark, sample_dir, tmp_path)
     accuracy = np.mean([a == b for a, b in rows_of(predictions, "atomtype", "predicted")])
     assert accuracy >= 0.9
     assert read_rows(tmp_path, "atom_type_model_score")[0]["accuracy"] == pytest.approx(accuracy)
-    corpus = Corpus(spark, sample_dir)
-    untyped = corpus["topology_atoms"].where("topology_id % 5 = 4").drop("atomtype")
-    again = environments.predict_types(
-        environments.describe_by_elements(
-            untyped.selectExpr("*", "'?' AS atomtype"), corpus["bonded_terms"]
-        ),
-        spark.read.parquet(str(tmp_path / "atom_type_model.parquet")),
+    unseen = [row for row in read_rows(sample_dir, "topology_atoms") if row["topology_id"] % 5 == 4]
+    untyped = add_rows(
+        tmp_path / "untyped",
+        topology_atoms=[row | {"atomtype": "?"} for row in unseen],
+        bonded_terms=read_rows(sample_dir, "bonded_terms"),
     )
+    again = learning.atom_type_model(spark, untyped, model_dir=tmp_path)
     columns = ("topology_id", "atom_pos", "predicted")
     assert rows_of(again, *columns) == rows_of(predictions, *columns)
 

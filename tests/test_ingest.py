@@ -42,7 +42,7 @@ def test_topology_files_become_six_tables_and_a_rerun_adds_nothing(spark, tmp_pa
     assert names("bonds") == ["SI1-O1", "SI1-C1"]
     assert names("angles") == ["O1-SI1-C1"]
     assert names("dihedrals") == ["O1-SI1-C1-C2", "C1-C2-C3-N"]
-    assert {row["element"] for row in read_rows(output, "atoms")} == set("SOCHN")
+    assert {row["element"] for row in read_rows(output, "topology_atoms")} == set("SOCHN")
     assert [(row["line"], row["reason"]) for row in read_rows(output, "rejects")] == [
         ("1 99 1", "unknown_atom")
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pqrmill import storage
 from pqrmill.operators.copies import count_atoms, distinct_atoms
 from pqrmill.operators.groups import lookup_join, map_groups
-from pqrmill.operators.ordered import running_by_order, running_by_position
+from pqrmill.operators.ordered import number_rows, running_by_order, running_by_position
 from tests.build import rows_of
 
 # Makes a few kilobytes behave as many gigabytes would.
@@ -37,13 +37,17 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, settings):
         assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
-def test_running_values_equal_those_of_one_big_window(spark):
-    rows = hot_rows(spark).withColumn("id", F.col("id") - 20_000)
-    mark = F.when(F.col("id") % 25_000 == 1_000, F.col("id"))
-    so_far = Window.partitionBy("key").orderBy("id")
-    expected = rows.select("*", F.sum("id").over(so_far), F.last(mark, True).over(so_far))
-    chunked = running_by_position(rows, ["key"], "id", {"total": F.col("id")}, {"mark": mark})
-    assert rows_of(chunked) == rows_of(expected)
+def test_numbers_and_carried_values_equal_those_of_one_big_window(spark):
+    rows = hot_rows(spark).select("key", (F.col("id") - 20_000).alias("id"))
+    rare = F.when(F.col("id") % 21_000 == 7, F.col("id"))
+    so_far, doubled = Window.partitionBy("key").orderBy("id"), rows.union(rows)
+
+    numbered = number_rows(doubled, ["key"], "id", "number", start=1)
+    carried = running_by_position(doubled, ["key"], "id", {"sum": F.col("id")}, {"rare": rare})
+
+    assert rows_of(numbered) == rows_of(rows.select("*", F.row_number().over(so_far)))
+    expected = rows.select("*", F.sum("id").over(so_far), F.last(rare, True).over(so_far))
+    assert rows_of(carried) == rows_of(expected)
 
 
 def test_running_totals_in_text_order_span_many_ranges(spark, settings):

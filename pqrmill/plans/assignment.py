@@ -72,7 +72,7 @@ def core_order_repair(
     pairs = core_repair.repair_cores(
         atoms, _misaligned(corpus), corpus["topology_atoms"], terms, corpus.particle
     )
-    Output(corpus, output_dir).write("structure_atoms", core_repair.reorder_atoms(atoms, pairs))
+    Output(spark, output_dir).write("structure_atoms", core_repair.reorder_atoms(atoms, pairs))
     return pairs
 
 
@@ -83,7 +83,7 @@ def assign_charges(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     corpus = Corpus(spark, data_dir)
     conversion = archive_conversion(corpus)
-    Output(corpus, output_dir).write_all(
+    Output(spark, output_dir).write_all(
         refused_structures=conversion.refused(),
         charge_conflicts=charges.charge_conflicts(corpus["topology_atoms"], corpus.particle),
     )
@@ -97,7 +97,7 @@ def assign_radii(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes `pqr_atoms` and the quarantine table `radius_conflicts`.
     """
     corpus = Corpus(spark, data_dir)
-    tables = Output(corpus, output_dir).write_all(
+    tables = Output(spark, output_dir).write_all(
         pqr_atoms=archive_conversion(corpus).pqr_table(corpus.forcefield_entries),
         radius_conflicts=radii.radius_conflicts(corpus.forcefield_entries),
     )

@@ -20,7 +20,7 @@ def structure_ingest(
     """
     corpus = Corpus(spark, data_dir)
     records = store_records(pdb.read_records(corpus["pdb_lines"], layout))
-    tables = Output(corpus, output_dir).write_all(
+    tables = Output(spark, output_dir).write_all(
         structure_atoms=pdb.atoms(records), rejects=pdb.rejects(records)
     )
     return tables["structure_atoms"]
@@ -36,7 +36,7 @@ def topology_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     text = itp.Topologies(corpus["itp_lines"])
     terms = itp.terms(text.term_records)
     by_kind = {name: terms.where(F.col("kind") == kind) for name, kind in itp.TERM_KINDS.items()}
-    stored = Output(corpus, output_dir).write_all(
+    stored = Output(spark, output_dir).write_all(
         topology_atoms=itp.atoms(text.atom_records),
         atomtypes=itp.atom_types(itp.atom_type_records(text.lines)),
         molecules=itp.molecules(itp.molecule_records(text.lines)),
@@ -68,7 +68,7 @@ def forcefield_ingest(
     """
     corpus = Corpus(spark, data_dir)
     records = forcefield.read_records(corpus["forcefield_lines"])
-    tables = Output(corpus, output_dir).write_all(
+    tables = Output(spark, output_dir).write_all(
         forcefield_entries=forcefield.entries(records), rejects=forcefield.rejects(records)
     )
     return tables["forcefield_entries"]
@@ -88,7 +88,7 @@ def naming_rules_ingest(
     """
     corpus = Corpus(spark, data_dir)
     files = corpus["naming_files"]
-    tables = Output(corpus, output_dir).write_all(
+    tables = Output(spark, output_dir).write_all(
         naming_rules=naming.read_rules(files), malformed_naming_files=naming.malformed_files(files)
     )
     return tables["naming_rules"]
@@ -102,7 +102,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
         itp.Topologies(corpus["itp_lines"]).rejects(),
         forcefield.rejects(forcefield.read_records(corpus["forcefield_lines"])),
     ]
-    return Output(corpus, output_dir).write("rejects", union_all(rejects))
+    return Output(spark, output_dir).write("rejects", union_all(rejects))
 
 
 def _tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pqrmill.operators.ligands import LIGAND_KEY, intact_ligands, ligand_states
 from pqrmill.particle import DROPPED, PROTONATED
 from pqrmill.sinks.tables import Output
 from pqrmill.sources.corpus import Corpus
-from pqrmill.storage import join_path, materialize
+from pqrmill.storage import materialize
 
 
 def _split(described: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -22,9 +22,7 @@ def _split(described: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 def _model(output: Output, name: str, fitted: DataFrame, model_dir: str | None) -> DataFrame:
     """The model that an earlier run saved in `model_dir`, or else the new one, saved."""
-    if model_dir:
-        return output.spark.read.parquet(join_path(model_dir, f"{name}.parquet"))
-    return output.write(name, fitted)
+    return Corpus(output.spark, model_dir)[name] if model_dir else output.write(name, fitted)
 
 
 def _score(predictions: DataFrame, **means: Column) -> DataFrame:
@@ -43,7 +41,7 @@ def charge_model(
     error of the model and of the baseline that knows only the atom's own type.
     """
     corpus = Corpus(spark, data_dir)
-    output = Output(corpus, output_dir)
+    output = Output(spark, output_dir)
     described = environments.describe_by_types(corpus["topology_atoms"], corpus["bonded_terms"])
     atoms, training = _split(described, "topology_id")
     model = _model(output, "charge_model", environments.fit_charges(training), model_dir)
@@ -72,7 +70,7 @@ def atom_type_model(
     Writes `atom_type_model`, `atom_type_predictions` and `atom_type_model_score`.
     """
     corpus = Corpus(spark, data_dir)
-    output = Output(corpus, output_dir)
+    output = Output(spark, output_dir)
     described = environments.describe_by_elements(corpus["topology_atoms"], corpus["bonded_terms"])
     atoms, training = _split(described, "topology_id")
     model = _model(output, "atom_type_model", environments.fit_types(training), model_dir)
@@ -93,7 +91,7 @@ def protonation_model(
     Writes `protonation_model`, `protonation_predictions` and `protonation_model_score`.
     """
     corpus = Corpus(spark, data_dir)
-    output, atoms = Output(corpus, output_dir), corpus["structure_atoms"]
+    output, atoms = Output(spark, output_dir), corpus["structure_atoms"]
     described = protonation.describe_ligands(atoms, corpus.particle)
     labelled = described.join(ligand_states(atoms, corpus.particle), LIGAND_KEY)
     ligands, training = _split(labelled, "structure_id")
@@ -121,7 +119,7 @@ def ligand_conformer_clusters(
     centres = conformers.fit_centres(ligands)
     clustered = ligands.withColumn("cluster", conformers.nearest_centre(centres))
     summary = conformers.summarise(clustered, "cluster")
-    Output(corpus, output_dir).write("conformer_centres", summary)
+    Output(spark, output_dir).write("conformer_centres", summary)
     return clustered.select(*LIGAND_KEY, "cluster")
 
 

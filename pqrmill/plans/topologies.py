@@ -18,7 +18,7 @@ def term_names(spark: SparkSession, data_dir: str, output_dir: str | None = None
     listed = terms.listed_terms(corpus["bonded_terms"])
     named = materialize(terms.name_terms(listed, corpus["topology_atoms"]))
     unresolved = named.where(F.isnotnull("unresolved")).withColumnRenamed("unresolved", "reason")
-    Output(corpus, output_dir).write("unresolved_terms", unresolved.drop("name"))
+    Output(spark, output_dir).write("unresolved_terms", unresolved.drop("name"))
     return named.where(F.isnull("unresolved")).select(*terms.TERM_KEY, "typ", "name")
 
 

@@ -52,7 +52,7 @@ def mean_structure(spark: SparkSession, data_dir: str, output_dir: str | None =
     cores = superposition.comparable_cores(
         *_atoms_and_frames(corpus), fewest_frames=2, particle=corpus.particle
     )
-    means = Output(corpus, output_dir).write("mean_cores", superposition.mean_cores(cores))
+    means = Output(spark, output_dir).write("mean_cores", superposition.mean_cores(cores))
     return means.drop(*AXES)
 
 
@@ -68,5 +68,5 @@ def core_motion_modes(
         *_atoms_and_frames(corpus), fewest_frames=5, particle=corpus.particle
     )
     variances, directions = modes.motion_modes(cores)
-    Output(corpus, output_dir).write("mode_directions", directions)
+    Output(spark, output_dir).write("mode_directions", directions)
     return variances

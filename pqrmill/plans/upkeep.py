@@ -35,7 +35,7 @@ def structure_archive_upsert(
     `refused_deliveries` and `rejects`.
     """
     corpus = Corpus(spark, data_dir)
-    output, lines, key = Output(corpus, output_dir), corpus["pdb_lines"], "structure_id"
+    output, lines, key = Output(spark, output_dir), corpus["pdb_lines"], "structure_id"
     records = store_records(pdb.read_records(lines))
     accepted, refused = _judge_deliveries(file_summaries(lines, records, key))
     output.write_all(refused_deliveries=refused, rejects=pdb.rejects(records))
@@ -55,7 +55,7 @@ def topology_archive_upsert(
     `rejects`.
     """
     corpus = Corpus(spark, data_dir)
-    output, lines, key = Output(corpus, output_dir), corpus["itp_lines"], "topology_id"
+    output, lines, key = Output(spark, output_dir), corpus["itp_lines"], "topology_id"
     text = itp.Topologies(lines)
     accepted, refused = _judge_deliveries(file_summaries(lines, text.atom_records, key))
     output.write_all(
@@ -93,7 +93,7 @@ def manifest_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     an older edit that arrives in a later feed cannot bring a structure back.
     """
     corpus = Corpus(spark, data_dir)
-    log = CommitLog(spark, Output(corpus, output_dir).path("manifest_versions"))
+    log = CommitLog(spark, Output(spark, output_dir).path("manifest_versions"))
     feed = corpus["manifest_changes"]
     edits = feed.unionByName(log.last("winning_edits")) if log.commits() else feed
     with log.commit():

@@ -1,6 +1,7 @@
 """Stored tables that change by whole, numbered commits."""
 
 import contextlib
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,59 +14,52 @@ from pqrmill.storage import create_marker, join_path, list_names, write_table
 COMMIT = "commit_no"
 
 
-def newest_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, the row of the last commit that wrote one."""
-    values = [name for name in history.columns if name not in (*keys, COMMIT)]
-    newest = history.groupBy(*keys).agg(F.max_by(F.struct(*values), COMMIT).alias("newest"))
-    return newest.select(*keys, "newest.*")
-
-
 class CommitLog(TableSink):
-    """Parquet tables partitioned by commit: `<folder>/<table>/commit_no=<n>`.
+    """Parquet tables partitioned by commit: `<folder>/<table>/commit_no=<n>/attempt=<id>`.
 
-    A commit holds only what changed, possibly in several tables. It counts once its marker exists,
-    so a reader sees all of it or nothing, and a repeat of a stopped commit replaces the remains.
+    A commit holds only what changed, possibly in several tables. It counts once a marker names its
+    attempt, so a reader sees all of it or nothing, and what a stopped attempt left is never read.
     There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self._markers = join_path(folder, "_commits")
         self.open_commit: int | None = None
-        self._written: set[str] = set()
+        self._open_attempt: str | None = None
+        self._markers = join_path(folder, "_commits")
         self._schemas: dict[str, StructType] = {}
 
-    def commits(self) -> list[int]:
-        """The numbers of the finished commits, ascending."""
-        return sorted(int(name) for name in list_names(self.spark, self._markers) if name.isdigit())
+    def commits(self) -> dict[int, str]:
+        """The number of every finished commit, with the attempt that finished it."""
+        markers = (name.partition("-") for name in list_names(self.spark, self._markers))
+        return {int(number): attempt for number, _, attempt in markers if number.isdigit()}
 
     @contextlib.contextmanager
     def commit(self, number: int | None = None) -> Iterator[None]:
         """Publish the writes inside the block together, by default under the next number."""
-        self.open_commit = max(self.commits(), default=-1) + 1 if number is None else number
+        number = max(self.commits(), default=-1) + 1 if number is None else number
+        self.open_commit, self._open_attempt = number, f"a{uuid.uuid4().hex}"
         try:
             yield
-            create_marker(self.spark, join_path(self._markers, self.open_commit))
+            create_marker(self.spark, join_path(self._markers, f"{number}-{self._open_attempt}"))
         finally:
-            self.open_commit = None
-            self._written.clear()
+            self.open_commit = self._open_attempt = None
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to the open commit and return them as stored."""
         if self.open_commit is None:
             raise RuntimeError("rows can only be written inside a commit")
-        path = join_path(self.folder, table, f"{COMMIT}={self.open_commit}")
-        stored = write_table(self.spark, rows, path)
-        self._written.add(table)
+        partition = f"{COMMIT}={self.open_commit}/attempt={self._open_attempt}"
         self._schemas[table] = rows.schema
-        return stored
+        return write_table(self.spark, rows, join_path(self.folder, table, partition))
 
     def history(self, table: str) -> DataFrame:
-        """The rows of all finished commits and those written since, each with its `commit_no`."""
-        last = self.open_commit if table in self._written else max(self.commits(), default=-1)
+        """The rows of all finished commits and of the open one, each with its `commit_no`."""
+        attempts = filter(None, [*self.commits().values(), self._open_attempt])
         path, schema = join_path(self.folder, table), self._schemas.get(table)
-        return self.spark.read.load(path, "parquet", schema).where(F.col(COMMIT) <= last)
+        rows = self.spark.read.load(path, "parquet", schema)
+        return rows.where(F.col("attempt").isin(*attempts)).drop("attempt")
 
     def last(self, table: str) -> DataFrame:
         """The present content of a table that every commit writes anew."""
@@ -77,4 +71,7 @@ class CommitLog(TableSink):
 
     def upserted(self, table: str, keys: Sequence[str]) -> DataFrame:
         """The present content of a table in which commits replace rows by key."""
-        return newest_rows(self.history(table), keys)
+        history = self.history(table)
+        values = [name for name in history.columns if name not in (*keys, COMMIT)]
+        newest = history.groupBy(*keys).agg(F.max_by(F.struct(*values), COMMIT).alias("newest"))
+        return newest.select(*keys, "newest.*")

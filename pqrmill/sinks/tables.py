@@ -6,9 +6,8 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pqrmill.sources.corpus import Corpus
 from pqrmill.sources.schemas import RESULT_SCHEMAS
-from pqrmill.storage import join_path, scratch_folder, side_by_side, to_uri, write_table
+from pqrmill.storage import join_path, next_version, scratch_folder, side_by_side, write_table
 
 
 class TableSink(abc.ABC):
@@ -27,17 +26,16 @@ class TableSink(abc.ABC):
 
 
 class Output(TableSink):
-    """Parquet tables in one folder, which can serve as the input folder of another job.
+    """Parquet tables in numbered versions: `<folder>/<table>/v<n>`.
 
-    A rerun replaces the job's own tables and touches nothing else in the folder. Without a `folder`
-    the tables go to scratch space and last as long as the application.
+    A rerun supersedes each table by a complete new version, so rows are never doubled and a failed
+    run cannot cost the last good result. `Corpus` reads the latest finished versions. Without a
+    `folder` the tables go to scratch space and last as long as the application.
     """
 
-    def __init__(self, corpus: Corpus, folder: str | None):
-        self.spark = corpus.spark
-        self.folder = str(folder or scratch_folder(self.spark))
-        if to_uri(self.spark, self.folder) == to_uri(self.spark, corpus.folder):
-            raise ValueError("the output folder must not be the input folder")
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self.spark = spark
+        self.folder = str(folder or scratch_folder(spark))
 
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
@@ -45,4 +43,4 @@ class Output(TableSink):
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         if table in RESULT_SCHEMAS:
             rows = rows.to(StructType.fromDDL(RESULT_SCHEMAS[table]))
-        return write_table(self.spark, rows, self.path(f"{table}.parquet"))
+        return write_table(self.spark, rows, next_version(self.spark, self.path(table)))

@@ -11,7 +11,7 @@ from pqrmill.operators.groups import lookup_join
 from pqrmill.particle import Particle
 from pqrmill.sources import files, forcefield
 from pqrmill.sources.schemas import SCHEMAS, fields_of
-from pqrmill.storage import exists, join_path
+from pqrmill.storage import exists, join_path, latest_version
 
 # For each line table: its id column, the manifest column naming its files, and their extension.
 RAW_FORMATS = {
@@ -34,18 +34,18 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One of the input tables from Parquet, or from a `.csv` file that names its columns."""
+    """A table from Parquet, or one of the input tables from a `.csv` file with a header."""
     if str(path).endswith(".csv"):
         return conform(spark.read.csv(str(path), header=True, escape='"'), table)
-    return spark.read.schema(SCHEMAS[table]).parquet(str(path))
+    return spark.read.load(str(path), "parquet", SCHEMAS.get(table))
 
 
 class Corpus:
     """The tables of one folder, by name: `corpus["structure_atoms"]`.
 
-    A table is read from `<name>.parquet` where that exists. Otherwise the line tables, the naming
-    files and the file listing come from the raw files below the folder, and the manifest from
-    `job_manifest.csv`. Keyword arguments replace tables with DataFrames from anywhere else.
+    A table is read from `<name>.parquet` or `<name>.csv`, or from the latest version that a job has
+    written to the folder. Failing that, the line tables, the naming files and the file listing come
+    from the raw files below the folder. Keyword arguments replace tables with other DataFrames.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
@@ -84,7 +84,8 @@ class Corpus:
 
     def _stored_at(self, table: str) -> str | None:
         paths = (self._path(table, extension) for extension in ("parquet", "csv"))
-        return next((path for path in paths if exists(self.spark, path)), None)
+        plain = next((path for path in paths if exists(self.spark, path)), None)
+        return plain or latest_version(self.spark, join_path(self.folder, table))
 
     def _load(self, table: str) -> DataFrame:
         spark, folder = self.spark, self.folder

@@ -84,11 +84,27 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def write_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Store rows as a Parquet table, in place of its earlier version, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Store rows as a new Parquet table and return them as stored."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    matches = (re.fullmatch(r"v([0-9]+)", name) for name in list_names(spark, folder))
+    return sorted((int(match[1]) for match in matches if match), reverse=True)
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path for a new version of the table in a folder."""
+    return join_path(folder, f"v{max(_versions(spark, folder), default=0) + 1}")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last version of the table in a folder that was written to its end."""
+    paths = (join_path(folder, f"v{number}") for number in _versions(spark, folder))
+    return next((path for path in paths if exists(spark, join_path(path, "_SUCCESS"))), None)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

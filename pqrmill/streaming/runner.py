@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from pqrmill.operators.groups import lookup_join
 from pqrmill.sinks.commits import CommitLog
 from pqrmill.sinks.tables import Output
-from pqrmill.sources.corpus import Corpus
 from pqrmill.storage import join_path
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def open_log(corpus: Corpus, output_dir: str | None, name: str) -> CommitLog:
+def open_log(spark: SparkSession, output_dir: str | None, name: str) -> CommitLog:
     """The stored tables of one streaming job, in a folder of their own."""
-    return CommitLog(corpus.spark, Output(corpus, output_dir).path(name))
+    return CommitLog(spark, Output(spark, output_dir).path(name))
 
 
 @contextlib.contextmanager

@@ -22,7 +22,7 @@ def stream_manifest_state(
     Keeps `structures` and the quarantine table `unknown_edits` in `manifest_state/`.
     """
     corpus = Corpus(spark, data_dir)
-    log = open_log(corpus, output_dir, "manifest_state")
+    log = open_log(spark, output_dir, "manifest_state")
     # An edit of unknown kind forms a group of its own, so one pass serves both tables.
     stray = F.when(~manifests.is_known_edit(), F.col("change_id")).alias("stray")
     winners = (
@@ -94,7 +94,7 @@ def stream_input_readiness(
     hold nearly all submissions under the one key of the usual force-field file.
     """
     corpus = Corpus(spark, data_dir)
-    log = open_log(corpus, output_dir, "input_readiness")
+    log = open_log(spark, output_dir, "input_readiness")
     needs = manifests.inputs_of(corpus.stream("job_manifest", files_per_batch), "submitted_at")
     sightings = corpus.stream("file_listing", files_per_batch).where(F.col("size_bytes") > 0)
 

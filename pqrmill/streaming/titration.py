@@ -47,7 +47,7 @@ def stream_titration_curve(
     old state and added to that of its new one.
     """
     corpus = Corpus(spark, data_dir)
-    log = open_log(corpus, output_dir, "titration_curve")
+    log = open_log(spark, output_dir, "titration_curve")
     particle, structures = corpus.particle, conditions(corpus["job_manifest"])
     sums = [F.sum(f"n_{state}").alias(f"n_{state}") for state in STATES]
     share = F.try_divide("n_protonated", F.col("n_protonated") + F.col("n_unprotonated"))

@@ -30,7 +30,7 @@ def stream_structure_ingest(
     Keeps `atoms` and the quarantine table `rejects` in `structure_ingest/`.
     """
     corpus = Corpus(spark, data_dir)
-    log = open_log(corpus, output_dir, "structure_ingest")
+    log = open_log(spark, output_dir, "structure_ingest")
     lines = corpus.stream("pdb_lines", files_per_batch).where(pdb.is_atom_line())
 
     def store(batch: DataFrame) -> None:
@@ -79,7 +79,7 @@ def stream_ingest_quality(
     Keeps `hours` in `ingest_quality/`; late lines correct the hour in which they were sent.
     """
     corpus = Corpus(spark, data_dir)
-    log = open_log(corpus, output_dir, "ingest_quality")
+    log = open_log(spark, output_dir, "ingest_quality")
     hours = hourly_quality(corpus.stream("pdb_lines", files_per_batch))
     drain(hours, log, functools.partial(log.write, "hours"), mode="update")
     return log.upserted("hours", ["hour_start"])
@@ -160,7 +160,7 @@ def stream_file_progress(
     Keeps `files` in `file_progress/`.
     """
     corpus = Corpus(spark, data_dir)
-    log = open_log(corpus, output_dir, "file_progress")
+    log = open_log(spark, output_dir, "file_progress")
     lines = _numbered_lines(corpus, files_per_batch)
     drain(lines, log, lambda batch: log.write("files", _track_progress(log, batch)))
     return log.upserted("files", ["structure_id"])
@@ -178,7 +178,7 @@ def stream_pqr_conversion(
     table, not in the state of one key, so a file may be of any size.
     """
     corpus = Corpus(spark, data_dir)
-    log = open_log(corpus, output_dir, "pqr_conversion")
+    log = open_log(spark, output_dir, "pqr_conversion")
     parameters = Parameters(corpus["itp_lines"], corpus["forcefield_lines"])
 
     def store(batch: DataFrame) -> None:

@@ -34,7 +34,9 @@ def add_rows(folder, **tables: list[dict]) -> str:
 
 
 def read_rows(folder, table: str) -> list[dict]:
-    return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+    """The rows of an input table, or of the latest version of a result table."""
+    path = max(Path(folder, table).glob("v*"), default=Path(folder, f"{table}.parquet"))
+    return pq.read_table(path).to_pylist()
 
 
 def stored(folder, table: str, *columns: str) -> list[tuple]:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pqrmill.models import titration
+from pqrmill.operators.residues import residue_census
 from pqrmill.plans import geometry, learning, naming
 from pqrmill.sources.corpus import Corpus
 from tests import build
@@ -22,6 +23,18 @@ def test_residue_census_is_close_to_the_exact_counts(spark, awkward_dir):
         assert row[2:] == pytest.approx(exact[2:], rel=0.05)
 
 
+def test_repeating_rows_changes_no_estimate_of_a_large_census(spark):
+    atoms = spark.range(300_000).selectExpr(
+        "id div 7 AS structure_id",
+        "id AS atom_pos",
+        "'SOL' AS residue_name",
+        "string(id div 3) AS residue_number",
+    )
+    once = residue_census(atoms.coalesce(1)).first()
+    assert once.est_atoms == pytest.approx(300_000, rel=0.05)
+    assert residue_census(atoms.union(atoms).repartition(5)).first()[2:] == once[2:]
+
+
 def test_bond_length_quantiles_have_the_right_ranks(spark, awkward_dir):
     query = """
         SELECT list_min(types), list_max(types), list(list_distance(points[1], points[2]))

@@ -3,10 +3,13 @@
 import gzip
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from pqrmill import cli
 from pqrmill.plans import audits, ingest, naming
+from pqrmill.sinks.tables import Output
 from pqrmill.sources import files
+from pqrmill.sources.corpus import Corpus
 from tests import mini
 from tests.build import add_rows, atom, job, read_rows, rows_of
 from tests.expected import assert_as_expected
@@ -69,10 +72,17 @@ def test_the_manifest_is_audited_against_the_files_of_the_folder(spark, tmp_path
     ]
 
 
-def test_the_input_folder_is_never_the_output_folder(spark, tmp_path):
-    add_rows(tmp_path, **mini.parameters())
-    with pytest.raises(ValueError, match="must not be the input"):
-        ingest.forcefield_ingest(spark, tmp_path, f"{tmp_path}/")
+def test_a_rerun_supersedes_a_table_only_once_it_has_finished(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    output.write("numbers", spark.range(2))
+
+    failing = spark.range(1).selectExpr("bigint(raise_error('stopped by the test')) AS id")
+    with pytest.raises(SparkRuntimeException, match="stopped by the test"):
+        output.write("numbers", failing)
+    assert Corpus(spark, tmp_path)["numbers"].count() == 2
+
+    output.write("numbers", spark.range(3))
+    assert Corpus(spark, tmp_path)["numbers"].count() == 3
 
 
 # Made-up rule files; the last four are deliberately broken.

@@ -1,7 +1,6 @@
 """Streams give the same result however they are cut, stopped and resumed."""
 
 import random
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -32,15 +31,14 @@ class Stops:
     def __init__(self):
         self.create_marker = commits.create_marker
         self.seen = set()
-        self.lock = threading.Lock()
 
     def __call__(self, spark, path):
-        with self.lock:
-            is_first_try = path not in self.seen
-            self.seen.add(path)
-        if not (is_first_try and path.endswith("/1")):
+        commit = path.rpartition("-")[0]
+        is_first_try = commit not in self.seen
+        self.seen.add(commit)
+        if not (is_first_try and commit.endswith("/1")):
             self.create_marker(spark, path)
-        if is_first_try and path.endswith(("/0", "/1")):
+        if is_first_try and commit.endswith(("/0", "/1")):
             raise InterruptedError("stopped by the test")
 
 

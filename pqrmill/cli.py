@@ -41,6 +41,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per job, with its help taken from the job's docstring."""
     parser = argparse.ArgumentParser(prog="pqrmill")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in find_jobs().items():
@@ -56,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and store its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, target = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)

@@ -48,6 +48,7 @@ def pad(text: Column, width: int) -> Column:
 
 
 def drop_substring(text: Column, substring: str) -> Column:
+    """Remove every occurrence of a literal text."""
     return F.replace(text, F.lit(substring), F.lit(""))
 
 

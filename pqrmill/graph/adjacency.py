@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from pqrmill.operators.groups import map_groups, route_by_size
+from pqrmill.scaling.groups import map_groups, route_by_size
 
 
 class Adjacency:
@@ -28,9 +28,11 @@ class Adjacency:
         self.target = self.source[reverse]
 
     def per_node(self, **columns: np.ndarray) -> pd.DataFrame:
+        """A result with one row per node, from arrays in the order of the nodes."""
         return self.nodes[["graph", "node"]].assign(**columns)
 
     def ids(self, indexes: np.ndarray) -> np.ndarray:
+        """The node ids that indexes stand for."""
         return self.nodes.node.to_numpy()[indexes]
 
     def roots(self) -> np.ndarray:

@@ -4,9 +4,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.operators.graph import TASK_LINKS
-from pqrmill.operators.graph.adjacency import Adjacency, solve_graphs
-from pqrmill.operators.groups import lookup_join
+from pqrmill.graph import TASK_LINKS
+from pqrmill.graph.adjacency import Adjacency, solve_graphs
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.storage import materialize
 
 

@@ -7,10 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.operators.graph import TASK_LINKS
-from pqrmill.operators.graph.adjacency import Adjacency, solve_graphs
-from pqrmill.operators.graph.components import connected_components
-from pqrmill.operators.groups import lookup_join, union_all
+from pqrmill.graph import TASK_LINKS
+from pqrmill.graph.adjacency import Adjacency, solve_graphs
+from pqrmill.graph.components import connected_components
+from pqrmill.scaling.groups import lookup_join, union_all
 from pqrmill.storage import materialize
 
 NODE = ["graph", "node"]

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import finite, repeatable_sum
-from pqrmill.operators.copies import distinct_topology_atoms
-from pqrmill.operators.groups import lookup_join
 from pqrmill.operators.networks import NODE_KEY, bond_links
+from pqrmill.scaling.copies import distinct_topology_atoms
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.storage import materialize
 
 MODEL_KEY = ["depth", "environment"]

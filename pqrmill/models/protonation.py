@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pqrmill.functions.vectors import AXES, Vector, has_position
-from pqrmill.operators.groups import lookup_join
 from pqrmill.operators.ligands import LIGAND_KEY, ligand_skeletons, state_counts
-from pqrmill.operators.spatial import close_pairs
 from pqrmill.particle import AMINE_SILICA, DROPPED, Particle
+from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.spatial import close_pairs
 from pqrmill.storage import materialize
 
 # The features, all distances in angstroms, with the width of their bins.

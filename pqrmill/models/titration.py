@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import is_finite, zero_below
-from pqrmill.operators.groups import lookup_join
 from pqrmill.operators.ligands import state_counts
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.storage import materialize
 
 NEUTRAL_PH = 7

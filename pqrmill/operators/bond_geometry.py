@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import is_finite
 from pqrmill.functions.vectors import AXES, Vector, settle
-from pqrmill.operators.columns import with_columns_once
-from pqrmill.operators.graph.paths import sums_from_roots
-from pqrmill.operators.groups import lookup_join
+from pqrmill.graph.paths import sums_from_roots
+from pqrmill.scaling.columns import with_columns_once
+from pqrmill.scaling.groups import lookup_join
 
 # The range of sound bond lengths, in angstroms.
 SHORTEST_BOND = 0.7

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed, is_finite
-from pqrmill.operators.groups import lookup_join
 from pqrmill.operators.ligands import LIGAND_KEY, charge_templates
 from pqrmill.particle import AMINE_SILICA, CORE, Particle
+from pqrmill.scaling.groups import lookup_join
 
 
 def _charge_lookup(rows: DataFrame, *keys: str) -> DataFrame:

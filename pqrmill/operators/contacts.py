@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.vectors import AXES, has_position
-from pqrmill.operators.copies import distinct_atoms
-from pqrmill.operators.graph.components import connected_components
-from pqrmill.operators.groups import lookup_join, with_group_size
+from pqrmill.graph.components import connected_components
 from pqrmill.operators.ligands import amine_groups
-from pqrmill.operators.spatial import close_pairs, nearest_sites
 from pqrmill.particle import AMINE_SILICA, PROTONATED, Particle
+from pqrmill.scaling.copies import distinct_atoms
+from pqrmill.scaling.groups import lookup_join, with_group_size
+from pqrmill.scaling.spatial import close_pairs, nearest_sites
 from pqrmill.storage import materialize
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.operators.charges import assign_charges
-from pqrmill.operators.copies import count_atoms, distinct_atoms
-from pqrmill.operators.groups import lookup_join, union_all
 from pqrmill.operators.ligands import intact_ligands
 from pqrmill.operators.pqr_text import pqr_lines
 from pqrmill.operators.radii import assign_radii
@@ -19,6 +17,8 @@ from pqrmill.operators.screening import (
     screen_structures,
 )
 from pqrmill.particle import AMINE_SILICA, Particle
+from pqrmill.scaling.copies import count_atoms, distinct_atoms
+from pqrmill.scaling.groups import lookup_join, union_all
 from pqrmill.sources import forcefield, itp, pdb
 from pqrmill.sources.records import file_summaries, store_records
 from pqrmill.sources.schemas import columns_of
@@ -41,10 +41,12 @@ class Conversion:
 
     @cached_property
     def ligands(self) -> DataFrame:
+        """The intact ligands with their states."""
         return materialize(intact_ligands(self.atoms, self.particle))
 
     @cached_property
     def verdicts(self) -> DataFrame:
+        """The findings of the screening, one row per manifest row."""
         return materialize(
             screen_structures(
                 self.atoms, self.ligands, self.manifest, self.topology_atoms, self.particle
@@ -67,6 +69,7 @@ class Conversion:
         return distinct_atoms(self.sized_atoms(entries).select(*columns_of("pqr_atoms")))
 
     def refused(self) -> DataFrame:
+        """The structures that are not converted, with the `reason`."""
         return refused_structures(self.atoms, self.verdicts)
 
 
@@ -155,9 +158,11 @@ class TextConversion:
         )
 
     def converted(self) -> DataFrame:
+        """The statuses of the structures that are converted."""
         return self.statuses.where(F.col("status") == CONVERTED)
 
     def refused(self) -> DataFrame:
+        """The structures that are not converted, with the `reason`."""
         refused = self.statuses.where(F.col("status") != CONVERTED)
         return refused.select("structure_id", "topology_id", F.col("status").alias("reason"))
 
@@ -175,6 +180,7 @@ class TextConversion:
         return sized.select(*columns_of("pqr_atoms"))
 
     def pqr_lines(self) -> DataFrame:
+        """The numbered lines of the converted structures' files."""
         return pqr_lines(materialize(self.pqr_table()), self.particle)
 
     def report(self) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pqrmill.functions.numbers import agreed
 from pqrmill.functions.vectors import AXES, has_position
 from pqrmill.operators.bond_geometry import LONGEST_BOND, SHORTEST_BOND
-from pqrmill.operators.copies import distinct_atoms, distinct_topology_atoms
-from pqrmill.operators.groups import lookup_join
 from pqrmill.operators.networks import bond_links
-from pqrmill.operators.spatial import close_pairs
 from pqrmill.particle import AMINE_SILICA, Particle
+from pqrmill.scaling.copies import distinct_atoms, distinct_topology_atoms
+from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.spatial import close_pairs
 from pqrmill.storage import materialize, materialize_all
 
 ATOM = ["structure_id", "atom_pos"]

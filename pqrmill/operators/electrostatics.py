@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import total
 from pqrmill.functions.vectors import AXES, Vector, has_position
-from pqrmill.operators.copies import distinct_atoms
-from pqrmill.operators.groups import lookup_join
-from pqrmill.operators.ordered import running_by_order
 from pqrmill.particle import AMINE_SILICA, CORE, PROTONATED, UNPROTONATED, Particle
+from pqrmill.scaling.copies import distinct_atoms
+from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.ordered import running_by_order
 from pqrmill.storage import materialize
 
 

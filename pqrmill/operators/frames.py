@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import finite
 from pqrmill.functions.vectors import AXES, has_position
-from pqrmill.operators.copies import count_atoms, distinct_atoms
-from pqrmill.operators.groups import lookup_join, with_group_size
 from pqrmill.operators.ligands import intact_ligands, state_counts
-from pqrmill.operators.ordered import running_by_order
-from pqrmill.operators.spatial import close_pairs
 from pqrmill.particle import AMINE_SILICA, PROTONATED, Particle
+from pqrmill.scaling.copies import count_atoms, distinct_atoms
+from pqrmill.scaling.groups import lookup_join, with_group_size
+from pqrmill.scaling.ordered import running_by_order
+from pqrmill.scaling.spatial import close_pairs
 from pqrmill.storage import materialize
 
 FRAME_KEY = ["run_id", "frame_no"]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed, finite
 from pqrmill.functions.vectors import AXES, has_position
-from pqrmill.operators.copies import count_atoms, distinct_atoms, distinct_topology_atoms
-from pqrmill.operators.groups import lookup_join
 from pqrmill.particle import AMINE_SILICA, DROPPED, PROTONATED, UNPROTONATED, Particle
+from pqrmill.scaling.copies import count_atoms, distinct_atoms, distinct_topology_atoms
+from pqrmill.scaling.groups import lookup_join
 
 LIGAND_KEY = ["structure_id", "residue_number"]
 

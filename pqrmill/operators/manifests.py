@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.text import clean_label, drop_substring, quoted_parts, with_extension
-from pqrmill.operators.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join
 
 # The three inputs of a structure, by role, with the extension each must have.
 INPUT_EXTENSIONS = {"pdb": "pdb", "itp": "itp", "ff": "DAT"}
@@ -81,6 +81,7 @@ def resume_decisions(manifest: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def is_known_edit() -> Column:
+    """Whether an edit is an upsert or a delete; never null."""
     return F.isnotnull("change_kind") & F.col("change_kind").isin(UPSERT, DELETE)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import zero_below
 from pqrmill.functions.vectors import AXES
-from pqrmill.operators.groups import lookup_join, map_groups
 from pqrmill.operators.superposition import superpose
+from pqrmill.scaling.groups import lookup_join, map_groups
 from pqrmill.storage import materialize
 
 N_MODES = 3

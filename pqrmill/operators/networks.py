@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import finite
-from pqrmill.operators.graph.components import connected_components
-from pqrmill.operators.graph.paths import nearest_sources
-from pqrmill.operators.graph.refinement import refine_colours
-from pqrmill.operators.graph.rings import ring_sizes
-from pqrmill.operators.groups import lookup_join, union_all
+from pqrmill.graph.components import connected_components
+from pqrmill.graph.paths import nearest_sources
+from pqrmill.graph.refinement import refine_colours
+from pqrmill.graph.rings import ring_sizes
 from pqrmill.particle import AMINE_SILICA, Particle
+from pqrmill.scaling.groups import lookup_join, union_all
 from pqrmill.storage import materialize
 
 NODE_KEY = ["topology_id", "atomnr"]

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed
-from pqrmill.operators.copies import count_atoms
-from pqrmill.operators.groups import lookup_join
 from pqrmill.particle import AMINE_SILICA, Particle
+from pqrmill.scaling.copies import count_atoms
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.storage import materialize
 
 NAME_KEY = ["residue_name", "lookup_name"]
@@ -40,6 +40,7 @@ def repeated_entries(entries: DataFrame) -> DataFrame:
 
 
 def radius_conflicts(entries: DataFrame) -> DataFrame:
+    """The names for which a force field has several different radii."""
     conflicts = repeated_entries(entries).where("conflicting").drop("conflicting")
     return conflicts.withColumn("reason", F.lit("conflicting_radius"))
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pqrmill.functions.numbers import finite
 from pqrmill.functions.text import as_integer
 from pqrmill.functions.vectors import AXES
-from pqrmill.operators.copies import distinct_atoms
-from pqrmill.operators.groups import lookup_join
-from pqrmill.operators.ordered import running_by_order
+from pqrmill.scaling.copies import distinct_atoms
+from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.ordered import running_by_order
 
 MEASURES = (*AXES, "occupancy", "temperature")
 # A census sketch keeps 2 ** 14 hashes: exact below that count, with a 0.8 % standard error above.

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.operators.copies import count_atoms, distinct_atoms, distinct_topology_atoms
-from pqrmill.operators.groups import lookup_join
 from pqrmill.operators.ligands import state_counts
 from pqrmill.particle import AMINE_SILICA, DROPPED, PROTONATED, UNPROTONATED, Particle
+from pqrmill.scaling.copies import count_atoms, distinct_atoms, distinct_topology_atoms
+from pqrmill.scaling.groups import lookup_join
 
 
 def _topology_cores(topology_atoms: DataFrame, particle: Particle) -> DataFrame:

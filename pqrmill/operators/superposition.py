@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import zero_below
 from pqrmill.functions.vectors import AXES, Vector, has_position
-from pqrmill.operators.copies import distinct_atoms
-from pqrmill.operators.groups import lookup_join, map_groups, union_all, with_group_size
 from pqrmill.particle import AMINE_SILICA, Particle
+from pqrmill.scaling.copies import distinct_atoms
+from pqrmill.scaling.groups import lookup_join, map_groups, union_all, with_group_size
 from pqrmill.storage import materialize
 
 ATOM_KEY = ["run_id", "atom_pos"]

@@ -1,12 +1,14 @@
 """Bonded terms: resolving their atom numbers, naming them and placing them in structures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed
 from pqrmill.functions.vectors import AXES, has_position
-from pqrmill.operators.copies import distinct_terms
-from pqrmill.operators.groups import lookup_join
+from pqrmill.scaling.copies import distinct_terms
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.storage import materialize
 
 SLOTS = ("ai", "aj", "ak", "ah")
@@ -66,9 +68,10 @@ def name_terms(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
 def term_defects(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     """The terms that name unknown or ambiguous atoms, use one twice, or repeat an earlier term."""
     numbers = F.slice(F.array(*SLOTS), 1, arity())
+    either_way = F.least(numbers, F.reverse(numbers)).alias("numbers")
     checked = resolve_terms(listed_terms(terms.drop("typ")), topology_atoms).select(
         *TERM_KEY,
-        F.least(numbers, F.reverse(numbers)).alias("numbers"),
+        either_way,
         F.coalesce(
             "unresolved", F.when(F.size(F.array_distinct(numbers)) < arity(), "repeated_atom")
         ).alias("defect"),
@@ -76,7 +79,7 @@ def term_defects(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     same_atoms = ["topology_id", "numbers"]
     firsts = (
         terms.where(F.col("kind").isin(*ARITY))
-        .groupBy("topology_id", F.least(numbers, F.reverse(numbers)).alias("numbers"))
+        .groupBy("topology_id", either_way)
         .agg(F.min("term_no").alias("first"), F.max("term_no").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
@@ -92,6 +95,28 @@ def term_defects(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     )
 
 
+def _sound_terms(kind: str, terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
+    """The terms of one kind whose numbers differ and resolve, with their atoms and `name`."""
+    slots = SLOTS[: ARITY[kind]]
+    all_differ = F.size(F.array_distinct(F.array(*slots))) == len(slots)
+    of_kind = distinct_terms(terms.where((F.col("kind") == kind) & all_differ).drop("typ"))
+    resolved = resolve_terms(of_kind, topology_atoms, len(slots)).where(F.isnull("unresolved"))
+    return resolved.withColumn("name", _term_name(len(slots)))
+
+
+def _roles(resolved: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """One row per term and slot, with the position and name of the atom that must fill it."""
+    ends = (
+        F.struct(
+            F.lit(index).alias("slot"),
+            F.col(f"{slot}_atom.atom_pos"),
+            F.col(f"{slot}_atom.atomname").alias("atom_name"),
+        )
+        for index, slot in enumerate(slots)
+    )
+    return resolved.select("topology_id", "term_no", F.inline(F.array(*ends)))
+
+
 def place_terms(
     kind: str, terms: DataFrame, topology_atoms: DataFrame, atoms: DataFrame, manifest: DataFrame
 ) -> DataFrame:
@@ -105,22 +130,7 @@ def place_terms(
     before the shuffle. So the atoms are read once and no topology is copied per structure.
     """
     slots = SLOTS[: ARITY[kind]]
-    all_differ = F.size(F.array_distinct(F.array(*slots))) == len(slots)
-    of_kind = distinct_terms(terms.where((F.col("kind") == kind) & all_differ).drop("typ"))
-    resolved = materialize(
-        resolve_terms(of_kind, topology_atoms, len(slots))
-        .where(F.isnull("unresolved"))
-        .withColumn("name", _term_name(len(slots)))
-    )
-    ends = [
-        F.struct(
-            F.lit(index).alias("slot"),
-            F.col(f"{slot}_atom.atom_pos"),
-            F.col(f"{slot}_atom.atomname").alias("atom_name"),
-        )
-        for index, slot in enumerate(slots)
-    ]
-    roles = resolved.select("topology_id", "term_no", F.inline(F.array(*ends)))
+    resolved = materialize(_sound_terms(kind, terms, topology_atoms))
     located = lookup_join(
         atoms.where(has_position()),
         manifest.select("structure_id", "topology_id"),
@@ -132,7 +142,7 @@ def place_terms(
         for axis in AXES
     ]
     placed = (
-        lookup_join(located, roles, ["topology_id", "atom_pos", "atom_name"])
+        lookup_join(located, _roles(resolved, slots), ["topology_id", "atom_pos", "atom_name"])
         .groupBy("structure_id", "topology_id", "term_no")
         .agg(*coordinates)
         .dropna()

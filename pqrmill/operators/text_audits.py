@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pqrmill.functions.numbers import total
 from pqrmill.functions.text import as_decimal
 from pqrmill.functions.vectors import AXES
-from pqrmill.operators.columns import with_columns_once
-from pqrmill.operators.groups import lookup_join
+from pqrmill.scaling.columns import with_columns_once
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.sources import itp, pdb
 from pqrmill.sources.records import any_null
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pqrmill.operators import charges, core_repair, ligands, radii, screening
 from pqrmill.operators.conversion import Conversion
-from pqrmill.operators.copies import distinct_atoms
+from pqrmill.scaling.copies import distinct_atoms
 from pqrmill.sinks.tables import Output
 from pqrmill.sources.corpus import Corpus
 from pqrmill.storage import materialize
 
 
 def archive_conversion(corpus: Corpus) -> Conversion:
+    """The conversion of the typed archive."""
     return Conversion(
         corpus["structure_atoms"], corpus["job_manifest"], corpus["topology_atoms"], corpus.particle
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.functions.text import split_tokens
-from pqrmill.operators.groups import union_all
+from pqrmill.scaling.groups import union_all
 from pqrmill.sinks.tables import Output
 from pqrmill.sources import forcefield, itp, naming, pdb
 from pqrmill.sources.corpus import Corpus

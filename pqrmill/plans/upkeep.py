@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import finite, total
 from pqrmill.operators import manifests
-from pqrmill.operators.copies import distinct_atoms, distinct_terms, distinct_topology_atoms
+from pqrmill.scaling.copies import distinct_atoms, distinct_terms, distinct_topology_atoms
 from pqrmill.sinks.archive import Archive
 from pqrmill.sinks.commits import CommitLog
 from pqrmill.sinks.tables import Output

@@ -44,6 +44,7 @@ def distinct_topology_atoms(atoms: DataFrame, *columns: str | Column) -> DataFra
 
 
 def distinct_terms(terms: DataFrame) -> DataFrame:
+    """One row per bonded term."""
     return distinct_rows(terms, ["topology_id", "kind"], "term_no")
 
 

@@ -39,6 +39,7 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables that have the same columns."""
     return functools.reduce(DataFrame.unionByName, parts)
 
 

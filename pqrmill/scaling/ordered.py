@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pqrmill.operators.copies import CHUNK, PACKED, pack_rows
+from pqrmill.scaling.copies import CHUNK, PACKED, pack_rows
 from pqrmill.storage import materialize
 
 CHUNK_BITS = 12

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrmill.operators.groups import lookup_join, union_all
+from pqrmill.scaling.groups import lookup_join, union_all
 from pqrmill.sinks.commits import COMMIT, CommitLog
 
 _DELIVERED = "delivered"

@@ -38,9 +38,11 @@ class Output(TableSink):
         self.folder = str(folder or scratch_folder(spark))
 
     def path(self, name: str) -> str:
+        """The path of a table or sub-folder."""
         return join_path(self.folder, name)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store rows as a table's next version, in its declared schema if it has one."""
         if table in RESULT_SCHEMAS:
             rows = rows.to(StructType.fromDDL(RESULT_SCHEMAS[table]))
         return write_table(self.spark, rows, next_version(self.spark, self.path(table)))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.functions.text import with_extension
-from pqrmill.operators.groups import lookup_join
 from pqrmill.particle import Particle
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.sources import files, forcefield
 from pqrmill.sources.schemas import SCHEMAS, fields_of
 from pqrmill.storage import exists, join_path, latest_version
@@ -68,6 +68,7 @@ class Corpus:
 
     @cached_property
     def forcefield_entries(self) -> DataFrame:
+        """The parsed entries of all force fields."""
         return forcefield.read_entries(self["forcefield_lines"])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.text import as_decimal, strip
-from pqrmill.operators.columns import with_columns_once
-from pqrmill.operators.groups import lookup_join
+from pqrmill.scaling.columns import with_columns_once
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.sources.records import any_null, bad_lines, good_records, with_reason
 
 FIELDS = ("resname", "atom_name", "charge", "radius", "atom_type")
@@ -40,12 +40,15 @@ def read_records(lines: DataFrame, stop_at_blank: bool = False) -> DataFrame:
 
 
 def entries(records: DataFrame) -> DataFrame:
+    """The good records as typed entries. A name may be listed more than once."""
     return good_records(records, "forcefield_id", "line_no", *FIELDS)
 
 
 def read_entries(lines: DataFrame, stop_at_blank: bool = False) -> DataFrame:
+    """From lines straight to entries, passing over the bad ones."""
     return entries(read_records(lines, stop_at_blank))
 
 
 def rejects(records: DataFrame) -> DataFrame:
+    """The bad records as quarantine rows."""
     return bad_lines(records, "ff", "forcefield_id")

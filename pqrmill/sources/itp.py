@@ -14,10 +14,10 @@ from pqrmill.functions.text import (
     split_tokens,
     strip,
 )
-from pqrmill.operators.columns import with_columns_once
-from pqrmill.operators.groups import union_all
-from pqrmill.operators.ordered import number_rows, running_by_position
 from pqrmill.operators.terms import SLOTS, arity, name_terms
+from pqrmill.scaling.columns import with_columns_once
+from pqrmill.scaling.groups import union_all
+from pqrmill.scaling.ordered import number_rows, running_by_position
 from pqrmill.sources.records import any_null, bad_lines, good_records, store_records, with_reason
 from pqrmill.sources.schemas import columns_of
 from pqrmill.storage import materialize
@@ -91,10 +91,12 @@ def tag_comments(lines: DataFrame) -> DataFrame:
 
 
 def section_lines(tagged: DataFrame, line_kind: str, *sections: str) -> DataFrame:
+    """The tagged lines of one kind in the given sections."""
     return tagged.where((F.col("line_kind") == line_kind) & F.col("section").isin(*sections))
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
+    """Add the array `tokens`."""
     return with_columns_once(lines, {"tokens": split_tokens(F.col("line"))})
 
 
@@ -114,10 +116,12 @@ def atom_records(tagged: DataFrame) -> DataFrame:
 
 
 def atom_type_records(tagged: DataFrame) -> DataFrame:
+    """One row per data line of the atomtypes sections, good or bad."""
     return _parse(section_lines(tagged, "data", "atomtypes"), ATOM_TYPE_FIELDS)
 
 
 def molecule_records(tagged: DataFrame) -> DataFrame:
+    """One row per data line of the moleculetype sections, good or bad."""
     return _parse(section_lines(tagged, "data", "moleculetype"), MOLECULE_FIELDS)
 
 
@@ -147,22 +151,27 @@ def term_records(tagged: DataFrame, topology_atoms: DataFrame) -> DataFrame:
 
 
 def atoms(records: DataFrame) -> DataFrame:
+    """The good atom records as typed rows."""
     return good_records(records, *columns_of("topology_atoms"))
 
 
 def atom_types(records: DataFrame) -> DataFrame:
+    """The good atom type records as typed rows."""
     return good_records(records, "topology_id", "line_no", *ATOM_TYPE_FIELDS)
 
 
 def molecules(records: DataFrame) -> DataFrame:
+    """The good molecule records as typed rows."""
     return good_records(records, "topology_id", "line_no", *MOLECULE_FIELDS)
 
 
 def terms(records: DataFrame) -> DataFrame:
+    """The good term records as typed, named rows."""
     return good_records(records, *columns_of("bonded_terms"), F.lit(";").alias("cmt"), "name")
 
 
 def rejects(*records: DataFrame) -> DataFrame:
+    """The bad records as quarantine rows."""
     return union_all(bad_lines(part, "itp", "topology_id") for part in records)
 
 
@@ -181,6 +190,7 @@ class Topologies:
         return store_records(term_records(self.lines, atoms(self.atom_records)))
 
     def rejects(self) -> DataFrame:
+        """The bad records as quarantine rows."""
         definitions = (atom_type_records(self.lines), molecule_records(self.lines))
         return rejects(self.atom_records, self.term_records, *definitions)
 

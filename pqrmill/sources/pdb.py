@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.text import as_decimal, as_integer, strip
 from pqrmill.functions.vectors import AXES
-from pqrmill.operators.columns import with_columns_once
-from pqrmill.operators.ordered import number_rows
+from pqrmill.scaling.columns import with_columns_once
+from pqrmill.scaling.ordered import number_rows
 from pqrmill.sources.records import any_null, bad_lines, good_records, with_reason
 from pqrmill.sources.schemas import columns_of
 
@@ -41,10 +41,12 @@ STRICT_LENGTH = 78
 
 
 def is_atom_line() -> Column:
+    """Whether the line, indented or not, is meant as an atom."""
     return F.col("line").rlike(r"\A[ \t]*(?:ATOM|HETATM)")
 
 
 def is_end_line() -> Column:
+    """Whether the line closes its file; ENDMDL does not."""
     return F.col("line").rlike(r"\A[ \t]*END[ \t]*\z")
 
 
@@ -54,6 +56,7 @@ def has_odd_length() -> Column:
 
 
 def field_text(name: str, layout: str = "standard") -> Column:
+    """One field of the line, trimmed; empty where the line does not reach it."""
     first, last = LAYOUTS[layout][name]
     return strip(F.substring("line", first, last - first + 1))
 
@@ -77,10 +80,12 @@ def read_records(lines: DataFrame, layout: str = "standard") -> DataFrame:
 
 
 def atoms(records: DataFrame) -> DataFrame:
+    """The good records as typed atoms."""
     return good_records(records, *columns_of("structure_atoms"))
 
 
 def rejects(records: DataFrame) -> DataFrame:
+    """The bad records as quarantine rows."""
     return bad_lines(records, "pdb", "structure_id")
 
 

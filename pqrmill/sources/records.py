@@ -14,6 +14,7 @@ BAD_NUMBER = "bad_number"
 
 
 def any_null(names: Iterable[str]) -> Column:
+    """Whether at least one of the columns is null."""
     return functools.reduce(operator.or_, map(F.isnull, names))
 
 
@@ -28,6 +29,7 @@ def store_records(records: DataFrame) -> DataFrame:
 
 
 def good_records(records: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns of the records that could be read."""
     return records.where(F.isnull("reason")).select(*columns)
 
 

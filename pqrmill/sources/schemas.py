@@ -78,4 +78,5 @@ def fields_of(schema: str) -> dict[str, str]:
 
 
 def columns_of(table: str) -> list[str]:
+    """The column names of a declared table, in order."""
     return list(fields_of((SCHEMAS | RESULT_SCHEMAS)[table]))

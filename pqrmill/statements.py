@@ -16,6 +16,7 @@ def _files() -> dict[str, Path]:
 
 
 def names() -> list[str]:
+    """The names of all statements, those of jobs and those that they build on."""
     return sorted(_files())
 
 

@@ -29,6 +29,7 @@ def _locate(context: SparkContext, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark.sparkContext, path)
     return file_system.exists(location)
 

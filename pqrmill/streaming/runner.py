@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrmill.operators.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.commits import CommitLog
 from pqrmill.sinks.tables import Output
 from pqrmill.storage import join_path

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.operators import manifests
-from pqrmill.operators.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.commits import COMMIT, CommitLog
 from pqrmill.sources.corpus import Corpus
 from pqrmill.storage import materialize

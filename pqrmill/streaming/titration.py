@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.models.titration import conditions
-from pqrmill.operators.copies import bit_of, word_of
 from pqrmill.operators.ligands import LIGAND_KEY
 from pqrmill.particle import DROPPED, PROTONATED, UNPROTONATED, Particle
+from pqrmill.scaling.copies import bit_of, word_of
 from pqrmill.sinks.commits import COMMIT, CommitLog
 from pqrmill.sources.corpus import Corpus
 from pqrmill.streaming.runner import drain, history_of, open_log

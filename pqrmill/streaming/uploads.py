@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.operators.conversion import Parameters, TextConversion
-from pqrmill.operators.copies import bit_of, bits_up_to, word_of
-from pqrmill.operators.groups import lookup_join
+from pqrmill.scaling.copies import bit_of, bits_up_to, word_of
+from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.commits import CommitLog
 from pqrmill.sinks.pqr_files import PQR_FOLDER, write_pqr_files
 from pqrmill.sources import pdb
@@ -114,7 +114,11 @@ def _track_progress(log: CommitLog, lines: DataFrame) -> DataFrame:
         F.col("sent_at").alias("last_sent"),
     )
     new = log.write("arrivals", _merge_arrivals(arrivals))
-    words = _merge_arrivals(history_of(log, "arrivals", new, "structure_id"))
+    return _file_states(_merge_arrivals(history_of(log, "arrivals", new, "structure_id")))
+
+
+def _file_states(words: DataFrame) -> DataFrame:
+    """From the bitmaps of a file's arrived lines to its counts and `status`."""
     ends = words.groupBy("structure_id").agg(F.min("end_line").alias("end"))
     word, bits, end_line = F.col("word"), F.col("bits"), F.col("end_line")
     bits_to_end = F.when(word < word_of("end"), bits).when(

@@ -4,11 +4,11 @@ import random
 
 import pytest
 
-from pqrmill.operators.graph import TASK_LINKS
-from pqrmill.operators.graph.components import connected_components
-from pqrmill.operators.graph.paths import nearest_sources, sums_from_roots
-from pqrmill.operators.graph.refinement import refine_colours
-from pqrmill.operators.graph.rings import ring_sizes
+from pqrmill.graph import TASK_LINKS
+from pqrmill.graph.components import connected_components
+from pqrmill.graph.paths import nearest_sources, sums_from_roots
+from pqrmill.graph.refinement import refine_colours
+from pqrmill.graph.rings import ring_sizes
 from tests.brute_force import distances, neighbours, ring_size, stable_classes
 from tests.build import rows_of
 

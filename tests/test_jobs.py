@@ -1,13 +1,16 @@
 """Every job with an exact result, on the sample corpus and on one full of odd rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pqrmill.cli import find_jobs
 from tests.expected import assert_as_expected, has_exact_result
 
 JOBS = {name: job for name, job in find_jobs().items() if has_exact_result(name)}
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition"
 
 
 @pytest.fixture(scope="module")
@@ -15,14 +18,36 @@ def corpora(sample_dir, awkward_dir):
     return {"sample": sample_dir, "awkward": awkward_dir}
 
 
+def unscalable_steps(frame) -> list[str]:
+    """The steps of a plan that pair all rows, put all into one window or call Python row by row."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return re.findall(UNSCALABLE, plan)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Fails a job that writes any table, even a scratch table, by a plan with such steps."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert not unscalable_steps(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(spark, corpora, request):
     """The pending results of all selected cases. Small jobs mostly wait, so several run at once."""
 
     def run(name, corpus):
-        return JOBS[name](spark, corpora[corpus]).toArrow()
+        result = JOBS[name](spark, corpora[corpus])
+        assert not unscalable_steps(result)
+        return result.toArrow()
 
-    selected = (item for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.function is test_result)
     cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["corpus"]): pool.submit(run, **case) for case in cases}
@@ -35,3 +60,9 @@ def test_result(name, corpus, corpora, results):
     actual = results[name, corpus].result()
     assert actual.num_rows > 0
     assert_as_expected(name, corpora[corpus], actual)
+
+
+def test_unscalable_steps_are_recognised(spark):
+    rows = spark.range(9)
+    assert unscalable_steps(rows.join(rows.toDF("other"), how="inner"))
+    assert unscalable_steps(rows.selectExpr("rank() OVER (ORDER BY -id)"))

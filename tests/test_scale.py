@@ -8,9 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pqrmill import storage
-from pqrmill.operators.copies import count_atoms, distinct_atoms
-from pqrmill.operators.groups import lookup_join, map_groups
-from pqrmill.operators.ordered import number_rows, running_by_order, running_by_position
+from pqrmill.scaling.copies import count_atoms, distinct_atoms
+from pqrmill.scaling.groups import lookup_join, map_groups
+from pqrmill.scaling.ordered import number_rows, running_by_order, running_by_position
 from tests.build import rows_of
 
 # Makes a few kilobytes behave as many gigabytes would.

@@ -1,6 +1,6 @@
 """A batch of small graphs as arrays."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -12,8 +12,8 @@ from pqrmill.scaling.groups import map_groups, route_by_size
 class Adjacency:
     """Whole graphs side by side. Nodes are indexed in the order of (graph, node).
 
-    Link `i` is row `i` of `links` and runs from node `source[i]` to node `target[i]`. Row `n` of
-    `nodes` is the first link that leaves node `n`.
+    Link `i` is row `i` of `links` and runs from node `source[i]` to node `target[i]`, and link
+    `reverse[i]` runs back. Row `n` of `nodes` is the first link that leaves node `n`.
     """
 
     def __init__(self, links: pd.DataFrame):
@@ -24,8 +24,8 @@ class Adjacency:
         self.degree = np.diff(self.start, append=len(links))
         self.source = np.cumsum(is_first) - 1
         # Sorting by the other end lists the reverse of every link in the same order.
-        reverse = np.lexsort((self.links.node, self.links.neighbour, self.links.graph))
-        self.target = self.source[reverse]
+        self.reverse = np.lexsort((self.links.node, self.links.neighbour, self.links.graph))
+        self.target = self.source[self.reverse]
 
     def per_node(self, **columns: np.ndarray) -> pd.DataFrame:
         """A result with one row per node, from arrays in the order of the nodes."""
@@ -56,6 +56,11 @@ class Adjacency:
             yield wave
             frontier = np.unique(self.target[wave])
 
+    def tree(self, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """Like `waves`, but only the link from each new node's smallest neighbour nearer a root."""
+        for wave in self.waves(roots):
+            yield wave[np.unique(self.target[wave], return_index=True)[1]]
+
 
 def solve_graphs(
     links: DataFrame,
@@ -63,10 +68,11 @@ def solve_graphs(
     by_joins: Callable[[DataFrame], DataFrame],
     schema: str,
     task_links: int,
+    unit: Sequence[str] = ("graph",),
 ) -> DataFrame:
-    """Apply `in_task` to graphs of at most `task_links` links and `by_joins` to the others."""
+    """Apply `in_task` to each `unit` of at most `task_links` links and `by_joins` to the others."""
 
     def in_batches(small: DataFrame) -> DataFrame:
-        return map_groups(small, ["graph"], lambda batch: in_task(Adjacency(batch)), schema)
+        return map_groups(small, unit, lambda batch: in_task(Adjacency(batch)), schema)
 
-    return route_by_size(links, "graph", task_links, in_batches, by_joins)
+    return route_by_size(links, unit, task_links, in_batches, by_joins)

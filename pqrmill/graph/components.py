@@ -1,10 +1,12 @@
 """Connected components."""
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.graph import TASK_LINKS
+from pqrmill.graph import NODE, TASK_LINKS
 from pqrmill.graph.adjacency import Adjacency, solve_graphs
 from pqrmill.scaling.groups import lookup_join
 from pqrmill.storage import materialize
@@ -26,6 +28,27 @@ def connected_components(
     )
 
 
+def solve_components(
+    links: DataFrame,
+    in_task: Callable[[Adjacency], pd.DataFrame],
+    by_joins: Callable[[DataFrame], DataFrame],
+    schema: str,
+    task_links: int,
+) -> DataFrame:
+    """`solve_graphs` for problems in which one component does not bear on another.
+
+    A large graph is often a bath of small molecules. It is first taken apart, so `by_joins` gets
+    only the links of large components, each with its `component`.
+    """
+
+    def taken_apart(large: DataFrame) -> DataFrame:
+        components = _by_contraction(large.select(*NODE, "neighbour"), task_links, seed=0)
+        labelled = lookup_join(large, components, NODE)
+        return solve_graphs(labelled, in_task, by_joins, schema, task_links, ["graph", "component"])
+
+    return solve_graphs(links, in_task, taken_apart, schema, task_links)
+
+
 def _in_task(graphs: Adjacency) -> pd.DataFrame:
     return graphs.per_node(component=graphs.ids(graphs.roots()))
 
@@ -36,15 +59,14 @@ def _by_contraction(links: DataFrame, task_links: int, seed: int) -> DataFrame:
     Each contraction removes a fixed share of the nodes on average, even on a long chain
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    key = ["graph", "node"]
-    options = links.select(*key, F.explode(F.array("node", "neighbour")).alias("option"))
+    options = links.select(*NODE, F.explode(F.array("node", "neighbour")).alias("option"))
     leaders = materialize(
-        options.groupBy(*key).agg(
+        options.groupBy(*NODE).agg(
             F.min_by("option", F.xxhash64("option", F.lit(seed))).alias("leader")
         )
     )
     contracted = (
-        links.transform(lookup_join, leaders, key)
+        links.transform(lookup_join, leaders, NODE)
         .transform(lookup_join, leaders.toDF("graph", "neighbour", "other"), ["graph", "neighbour"])
         .where(F.col("leader") != F.col("other"))
         .select("graph", F.col("leader").alias("node"), F.col("other").alias("neighbour"))
@@ -53,8 +75,8 @@ def _by_contraction(links: DataFrame, task_links: int, seed: int) -> DataFrame:
     merged = connected_components(contracted, task_links, seed + 1).toDF("graph", "leader", "label")
     labelled = materialize(
         lookup_join(leaders, merged, ["graph", "leader"], "left").select(
-            *key, F.coalesce("label", "leader").alias("label")
+            *NODE, F.coalesce("label", "leader").alias("label")
         )
     )
     smallest = labelled.groupBy("graph", "label").agg(F.min("node").alias("component"))
-    return lookup_join(labelled, smallest, ["graph", "label"]).select(*key, "component")
+    return lookup_join(labelled, smallest, ["graph", "label"]).select(*NODE, "component")

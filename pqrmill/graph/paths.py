@@ -7,14 +7,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.graph import TASK_LINKS
-from pqrmill.graph.adjacency import Adjacency, solve_graphs
-from pqrmill.graph.components import connected_components
+from pqrmill.graph import NODE, TASK_LINKS
+from pqrmill.graph.adjacency import Adjacency
+from pqrmill.graph.components import solve_components
 from pqrmill.scaling.groups import lookup_join, union_all
 from pqrmill.storage import materialize
 
-NODE = ["graph", "node"]
-
 
 def nearest_sources(
     links: DataFrame, sources: DataFrame, task_links: int = TASK_LINKS
@@ -43,7 +41,7 @@ def nearest_sources(
         return _flood(large, starts.distinct(), onward, prefer="source")
 
     schema = "graph bigint, node bigint, depth bigint, source bigint"
-    return solve_graphs(links, in_task, by_joins, schema, task_links)
+    return solve_components(links, in_task, by_joins, schema, task_links)
 
 
 def sums_from_roots(
@@ -60,17 +58,16 @@ def sums_from_roots(
     def in_task(graphs: Adjacency) -> pd.DataFrame:
         roots, steps = graphs.roots(), graphs.links[weights].to_numpy()
         sums = np.zeros((len(roots), len(weights)))
-        for wave in graphs.waves(np.unique(roots)):
-            reached, first = np.unique(graphs.target[wave], return_index=True)
-            sums[reached] = sums[graphs.source[wave[first]]] + steps[wave[first]]
+        for wave in graphs.tree(np.unique(roots)):
+            sums[graphs.target[wave]] = sums[graphs.source[wave]] + steps[wave]
         summed = graphs.per_node(root=graphs.ids(roots), **dict(zip(weights, sums.T)))
         return summed.join(graphs.nodes[list(keep)])
 
     def by_joins(large: DataFrame) -> DataFrame:
-        components = connected_components(large.select("graph", "node", "neighbour"), task_links)
         starts = (
-            components.where(F.col("node") == F.col("component"))
-            .withColumnRenamed("component", "root")
+            large.select("graph", "component", "component")
+            .toDF(*NODE, "root")
+            .distinct()
             .withColumns({f"sum_{name}": F.lit(0.0) for name in weights})
         )
         onward = [(F.col(f"sum_{name}") + F.col(name)).alias(f"sum_{name}") for name in weights]
@@ -80,7 +77,7 @@ def sums_from_roots(
 
     doubles = "".join(f", {name} double" for name in (*weights, *keep))
     schema = f"graph bigint, node bigint, root bigint{doubles}"
-    return solve_graphs(links, in_task, by_joins, schema, task_links)
+    return solve_components(links, in_task, by_joins, schema, task_links)
 
 
 def _flood(links: DataFrame, starts: DataFrame, onward: Sequence[Column], prefer: str) -> DataFrame:

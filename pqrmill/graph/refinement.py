@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.graph import TASK_LINKS
+from pqrmill.graph import NODE, TASK_LINKS
 from pqrmill.graph.adjacency import Adjacency, solve_graphs
 from pqrmill.scaling.groups import lookup_join
 from pqrmill.storage import materialize
@@ -17,7 +17,7 @@ def refine_colours(links: DataFrame, colours: DataFrame, task_links: int = TASK_
     Input and result are (`graph`, `node`, `colour`) with integer colours; in the result a class
     goes by its smallest node. Neighbourhoods are compared by sums of hashes, 128 bits in all.
     """
-    coloured = lookup_join(links, colours, ["graph", "node"])
+    coloured = lookup_join(links, colours, NODE)
     schema = "graph bigint, node bigint, colour bigint"
     return solve_graphs(coloured, _in_task, _by_joins, schema, task_links)
 
@@ -44,23 +44,23 @@ def _in_task(graphs: Adjacency) -> pd.DataFrame:
 
 
 def _by_joins(links: DataFrame) -> DataFrame:
-    key, signature = ["graph", "node"], ["graph", "colour", "sum_1", "sum_2"]
+    signature = ["graph", "colour", "sum_1", "sum_2"]
     sums = [
         F.sum(F.xxhash64("colour", F.lit(salt)).cast("decimal(20, 0)")).alias(f"sum_{salt}")
         for salt in (1, 2)
     ]
-    colours, n_classes = links.select(*key, "colour").distinct(), 0
+    colours, n_classes = links.select(*NODE, "colour").distinct(), 0
     while True:
         seen_from_afar = colours.withColumnRenamed("node", "neighbour")
         nodes = materialize(
             lookup_join(links.drop("colour"), seen_from_afar, ["graph", "neighbour"])
-            .groupBy(*key)
+            .groupBy(*NODE)
             .agg(*sums)
-            .join(colours, key)
+            .join(colours, NODE)
         )
         classes = nodes.groupBy(*signature).agg(F.min("node").alias("refined"))
         colours = lookup_join(nodes, classes, signature).select(
-            *key, F.col("refined").alias("colour")
+            *NODE, F.col("refined").alias("colour")
         )
         n_before, n_classes = n_classes, classes.count()
         if n_classes == n_before:

@@ -1,14 +1,16 @@
 """The smallest ring through every link."""
 
 import itertools
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.graph import TASK_LINKS
-from pqrmill.graph.adjacency import Adjacency, solve_graphs
+from pqrmill.graph import NODE, TASK_LINKS
+from pqrmill.graph.adjacency import Adjacency
+from pqrmill.graph.components import solve_components
 from pqrmill.scaling.groups import lookup_join, union_all
 from pqrmill.storage import materialize
 
@@ -20,23 +22,38 @@ def ring_sizes(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     or one of them runs out, so it stays near the link in a network and at the tip of a side chain.
     """
     schema = "graph bigint, low bigint, high bigint, ring_size bigint"
-    return solve_graphs(links, _in_task, _by_joins, schema, task_links)
+    return solve_components(links, _in_task, _by_joins, schema, task_links)
+
+
+def _on_rings(graphs: Adjacency) -> np.ndarray:
+    """Which links lie on any ring, by cycle space sampling (Pritchard and Thurimella, 2011).
+
+    Each link outside a spanning tree gets a random 64-bit tag, which is XORed onto the tree links
+    of the ring that it closes. Bridges are left without a tag.
+    """
+    source, target, reverse = graphs.source, graphs.target, graphs.reverse
+    tags = pd.util.hash_array(np.minimum(np.arange(len(reverse)), reverse) + 1)
+    tree = list(graphs.tree(np.unique(graphs.roots())))
+    for links in tree:
+        tags[links] = tags[reverse[links]] = 0
+    from_below = np.bitwise_xor.reduceat(tags, graphs.start)
+    for links in reversed(tree):
+        tags[links] = tags[reverse[links]] = from_below[target[links]]
+        np.bitwise_xor.at(from_below, source[links], tags[links])
+    return tags != 0
 
 
 def _in_task(graphs: Adjacency) -> pd.DataFrame:
-    around = [set(targets.tolist()) for targets in np.split(graphs.target, graphs.start[1:])]
-    for tip in np.flatnonzero(graphs.degree == 1).tolist():
-        while len(around[tip]) == 1:
-            inner = around[tip].pop()
-            around[inner].remove(tip)
-            tip = inner
     upward = graphs.source < graphs.target
-    pairs = zip(graphs.source[upward].tolist(), graphs.target[upward].tolist())
-    known: dict[int, int | None] = {}
+    searched = np.flatnonzero(upward & _on_rings(graphs))
+    pairs = list(zip(graphs.source[searched].tolist(), graphs.target[searched].tolist()))
+    around: dict[int, set[int]] = defaultdict(set)
+    for a, b in pairs:
+        around[a].add(b)
+        around[b].add(a)
+    known: dict[int, int] = {}
 
-    def size_through(a: int, b: int) -> int | None:
-        if b not in around[a]:
-            return None
+    def size_through(a: int, b: int) -> int:
         if a in known or b in known:
             return known.get(a, known.get(b))
         size = _search(around, a, b)
@@ -47,25 +64,22 @@ def _in_task(graphs: Adjacency) -> pd.DataFrame:
                 behind, node = node, sum(around[node]) - behind
         return size
 
-    sizes = pd.array([size_through(a, b) for a, b in pairs], "Int64")
-    ends = graphs.links[upward].rename(columns={"node": "low", "neighbour": "high"})
-    return ends.assign(ring_size=sizes)
+    sizes = pd.Series([size_through(a, b) for a, b in pairs], searched, "Int64")
+    ends = graphs.links.loc[upward, [*NODE, "neighbour"]]
+    return ends.rename(columns={"node": "low", "neighbour": "high"}).assign(ring_size=sizes)
 
 
-def _search(around: list[set[int]], a: int, b: int) -> int | None:
+def _search(around: dict[int, set[int]], a: int, b: int) -> int:
+    """The size of the smallest ring through a link that is known to lie on one."""
     near, far = around[a] - {b}, around[b] - {a}
-    if near & far:
-        return 3
-    seen = near | far | {a, b}
-    for size in itertools.count(4):
-        near, far = sorted((near, far), key=len)
-        reached = set().union(*(around[node] for node in near))
-        if reached & far:
-            return size
-        near = reached - seen
-        if not near:
-            return None
+    seen, size = {a, b} | far, 3
+    while near.isdisjoint(far):
+        near -= seen
         seen |= near
+        near, far = sorted((near, far), key=len)
+        near = set().union(*(around[node] for node in near))
+        size += 1
+    return size
 
 
 def _by_joins(links: DataFrame) -> DataFrame:
@@ -86,7 +100,7 @@ def _by_joins(links: DataFrame) -> DataFrame:
     for depth in itertools.count(1):
         frontier = reached.where((from_low == depth - 1) | (from_high == depth - 1))
         steps = (
-            lookup_join(frontier, links, ["graph", "node"])
+            lookup_join(frontier, links, NODE)
             .where((low != F.col("low")) | (high != F.col("high")))
             .select(
                 *search,

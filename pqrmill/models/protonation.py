@@ -65,6 +65,7 @@ def fit(described: DataFrame) -> DataFrame:
         .agg(*state_counts())
     )
     on, off = F.col("n_protonated"), F.col("n_unprotonated")
+    # No feature has more than a few hundred bins.
     all_bins = Window.partitionBy("feature")
     share = (F.sum(on).over(all_bins) + 1) / (F.sum(on + off).over(all_bins) + 2)
     prior = F.log(share / (1 - share))

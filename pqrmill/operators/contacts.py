@@ -66,8 +66,10 @@ def solvent_distance_histogram(
     solvent = distinct_atoms(
         atoms.where(is_solvent & has_position()), "residue_name", "atom_name", *AXES
     )
+    # Groups on top of each other search once and count with their number.
+    centres = amine_groups(atoms, particle).groupBy("structure_id", "state", *AXES).count()
     return (
-        close_pairs(amine_groups(atoms, particle), solvent, reach)
+        close_pairs(centres, solvent, reach)
         .where(F.col("distance") < reach)
         .groupBy(
             "state",
@@ -75,7 +77,7 @@ def solvent_distance_histogram(
             F.col("site_atom_name").alias("atom_name"),
             F.floor(F.col("distance") / bin_width).alias("bin"),
         )
-        .agg(F.count("*").alias("n_pairs"))
+        .agg(F.sum("count").alias("n_pairs"))
     )
 
 

@@ -58,7 +58,7 @@ def ion_residence(
     is_ion = F.col("residue_name") == particle.counter_ion
     is_amine = particle.is_ligand() & (F.col("atom_name") == particle.amine_atom)
     ions, amines = (
-        distinct_atoms(placed.where(chosen), "residue_number", *AXES)
+        placed.where(chosen).select("structure_id", "residue_number", *AXES).distinct()
         for chosen in (is_ion, is_amine)
     )
     touching = (

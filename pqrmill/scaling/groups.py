@@ -45,7 +45,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def route_by_size(
     rows: DataFrame,
-    key: str,
+    keys: Sequence[str],
     task_rows: int,
     small: Callable[[DataFrame], DataFrame],
     large: Callable[[DataFrame], DataFrame],
@@ -55,12 +55,12 @@ def route_by_size(
     Both must compute the same result: `small` may hold a group in one task, `large` may not.
     """
     rows = materialize(rows)
-    oversized = rows.groupBy(key).count().where(F.col("count") > task_rows).select(key)
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys)
     if oversized.isEmpty():
         return small(rows)
     oversized = materialize(oversized)
-    return small(lookup_join(rows, oversized, [key], "left_anti")).unionByName(
-        large(materialize(lookup_join(rows, oversized, [key], "left_semi")))
+    return small(lookup_join(rows, oversized, keys, "left_anti")).unionByName(
+        large(materialize(lookup_join(rows, oversized, keys, "left_semi")))
     )
 
 

@@ -48,7 +48,7 @@ def read_documents(spark: SparkSession, location: str, pattern: str = "*") -> Da
     files = _reader(spark, pattern).text(location, wholetext=True)
     return files.select(
         _relative_path(spark, location, F.col("_metadata.file_path")).alias("file_path"),
-        F.col("value").alias("text"),
+        F.make_valid_utf8("value").alias("text"),
     )
 
 
@@ -66,7 +66,7 @@ def read_lines(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("arrival"),
-            F.col("value").alias("line"),
+            F.make_valid_utf8("value").alias("line"),
         )
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("arrival").alias("first"))

@@ -1,5 +1,8 @@
 """Sketches against exact counts, and learned models on held-out data."""
 
+import itertools
+import math
+
 import numpy as np
 import pytest
 
@@ -90,6 +93,62 @@ def test_protonation_is_recognised_without_hydrogens(spark, sample_dir):
     assert ((held_out.probability >= 0.5) == (held_out.state == "protonated")).mean() >= 0.8
 
 
+def test_ends_of_held_out_chains_are_recognised_by_their_bonds(spark, tmp_path):
+    atoms, terms = [], []
+    for topology in range(5):
+        last = 3 + topology
+        for pos in range(last + 1):
+            kind, charge = ("END", -0.5) if pos in (0, last) else ("MID", 0.25)
+            atoms.append(build.topology_atom(pos, kind, topology, charge=charge, element="C"))
+        terms += build.bonds([*((n, n + 1) for n in range(1, last + 1)), (2, 2), (1, 99)], topology)
+    atoms[1]["charge"], atoms[-1]["charge"] = math.nan, 9.0
+    overall = np.nanmean([row["charge"] for row in atoms if row["topology_id"] < 4])
+    atoms.append(build.topology_atom(8, "LOOSE", 4, charge=None))
+    data = add_rows(tmp_path, topology_atoms=atoms * 2, bonded_terms=terms * 2)
+
+    def held_out(model):
+        rows = rows_of(model(spark, data).where("held_out"), "atom_pos", "predicted")
+        return [predicted for _, predicted in rows]
+
+    assert held_out(learning.atom_type_model) == ["END", *["MID"] * 6, "END", "MID"]
+    assert held_out(learning.charge_model) == pytest.approx([-0.5, *[0.25] * 6, -0.5, overall])
+
+
+def built_ligand(number: int, size: int, amine_bond: float, torsions) -> list[dict]:
+    """A ligand that is a structure of its own; its other hydrogens have no position."""
+    points = [np.array([-0.5, 1.4, 0.0]), np.zeros(3), np.array([1.5, 0.0, 0.0])]
+    for length, angle in zip((amine_bond, 1.0), torsions):
+        axis = (points[-1] - points[-2]) / np.linalg.norm(points[-1] - points[-2])
+        normal = np.cross(points[-2] - points[-3], axis)
+        normal /= np.linalg.norm(normal)
+        outward = np.cos(angle) * np.cross(normal, axis) + np.sin(angle) * normal
+        points.append(points[-1] + length * (0.6 * axis + 0.8 * outward))
+    placed = dict(zip(("C1", "C2", "C3", "N", "HN1"), points))
+    names = enumerate(build.LIGAND_NAMES[:size])
+    return [atom(number, pos, name, placed.get(name, [None] * 3), "APT") for pos, name in names]
+
+
+def test_protonation_is_learned_from_built_ligands(spark, tmp_path):
+    sizes = {number: 12 + number % 2 for number in range(60)} | {61: 11, 62: 11}
+    ligands = (built_ligand(n, size, 1.455 + 0.05 * (n % 2), (1, 1)) for n, size in sizes.items())
+    no_nitrogen = built_ligand(63, 9, 1.5, (1, 1))
+    data = add_rows(tmp_path, structure_atoms=sum(ligands, no_nitrogen) * 2)
+    guesses = rows_of(learning.protonation_model(spark, data), "structure_id", "probability")
+    assert [(n, chance > 0.5) for n, chance in guesses] == [(n, n % 2 == 1) for n in sizes]
+
+
+def test_nine_planted_shapes_are_found_wherever_they_lie(spark, tmp_path):
+    shapes = np.radians(list(itertools.product((0, 100, 230), (-20, 130, 215))))
+    noise = np.random.default_rng(0).normal(0, 0.1, (270, 2))
+    ligands = (built_ligand(n, 12, 1.5, shapes[n % 9] + noise[n]) for n in range(len(noise)))
+    unplaced = built_ligand(-1, 12, 1.5, (math.nan, 0))
+    data = add_rows(tmp_path, structure_atoms=sum(ligands, unplaced))
+    clusters = rows_of(learning.ligand_conformer_clusters(spark, data), "structure_id", "cluster")
+    assert [number for number, _ in clusters] == list(range(len(noise)))
+    pairings = {(number % 9, cluster) for number, cluster in clusters}
+    assert sorted(cluster for _, cluster in pairings) == list(range(9))
+
+
 def test_held_out_data_teaches_nothing(spark, tmp_path):
     data = add_rows(
         tmp_path,

@@ -15,21 +15,34 @@ RULES = """<rules>
   <atom><name>O</name><useatomname>OW</useatomname></atom></residue>
 <residue><name>...</name><atom><name>O</name><useatomname>OA</useatomname></atom></residue>
 </rules>"""
-ENTRIES = [("SOL", "OW"), ("SOL", "OA"), ("SOL", "H"), ("POOR", "H")]
+ENTRIES = [("SOL", "OW", "1.5"), ("SOL", "OA", "1.6"), ("SOL", "H", "1.1"), ("POOR", "H", "1.10")]
 
 
-def test_a_residue_gets_the_one_name_that_covers_most_of_its_atoms(spark, tmp_path):
+@pytest.fixture(scope="module")
+def misnamed_dir(tmp_path_factory):
     names = [("WAT", "O"), ("WAT", "H"), ("WAT", "X"), ("SOL", "OA"), ("COR", "O"), ("ION", "K")]
     atoms = [atom(1, pos, name, (0, 0, 0), residue) for pos, (residue, name) in enumerate(names)]
-    entries = "\n".join(f"{residue}\t{name}\t0\t1\tT" for residue, name in ENTRIES)
-    data = add_rows(
-        tmp_path,
+    entries = "\n".join(f"{residue}\t{name}\t0\t{radius}\tT" for residue, name, radius in ENTRIES)
+    return add_rows(
+        tmp_path_factory.mktemp("names"),
         job_manifest=[job(1)],
         structure_atoms=[*atoms, *atoms, atom(2, 0, "O", (0, 0, 0), "WAT")],
         naming_files=[{"forcefield_id": 1, "names_xml": RULES}],
         forcefield_lines=build.lines("forcefield_id", 1, entries),
     )
-    renamed = naming.canonical_renaming(spark, data)
+
+
+def test_a_radius_is_recovered_only_if_all_aliases_agree(spark, misnamed_dir):
+    assert rows_of(naming.alias_radius_recovery(spark, misnamed_dir)) == [
+        (1, "ION", "K", 1, 0, None),
+        (1, "WAT", "H", 1, 1, 1.1),
+        (1, "WAT", "O", 1, 2, None),
+        (1, "WAT", "X", 1, 0, None),
+    ]
+
+
+def test_a_residue_gets_the_one_name_that_covers_most_of_its_atoms(spark, misnamed_dir):
+    renamed = naming.canonical_renaming(spark, misnamed_dir)
     assert rows_of(renamed, "structure_id", "atom_pos", "residue_name", "atom_name", "outcome") == [
         (1, 0, "SOL", "OW", "renamed"),
         (1, 1, "SOL", "H", "renamed"),

@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, stopped and resumed."""
 
+import hashlib
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,8 +11,10 @@ from pqrmill.cli import find_jobs
 from pqrmill.sinks import commits
 from pqrmill.sinks.commits import CommitLog
 from pqrmill.sources.schemas import SCHEMAS
+from pqrmill.streaming.uploads import stream_pqr_conversion
+from tests import mini
 from tests.brute_force import fetch
-from tests.build import add_rows, read_rows, rows_of
+from tests.build import add_rows, job, read_rows, rows_of
 from tests.expected import assert_as_expected
 
 STREAMED_TABLES = {
@@ -104,3 +107,17 @@ def test_every_converted_structure_has_one_file(outcomes):
     files = {int(path.stem): path for path in (folder / "out").rglob("*.pqr")}
     lengths = {row["structure_id"]: row["n_lines"] for row in result.to_pylist() if row["sha256"]}
     assert {number: path.read_bytes().count(b"\n") for number, path in files.items()} == lengths
+
+
+def test_a_file_waits_for_its_last_line_and_ends_at_its_first_end(spark, tmp_path):
+    stray = mini.atom_line(99, "XX", "COR", 1)
+    held_back, *others = mini.structures({1: f"{mini.PDB}{stray}\nEND", 2: "ENDMDL", 3: " END"})
+    others.append(held_back | {"line_no": 0, "line": stray})
+    data = add_rows(tmp_path / "in", pdb_lines=others, job_manifest=[job(1)], **mini.parameters())
+
+    before = rows_of(stream_pqr_conversion(spark, data, tmp_path / "out"))
+    add_rows(data, pdb_lines=[held_back, *others])
+    after = rows_of(stream_pqr_conversion(spark, data, tmp_path / "out"))
+
+    assert before == [(3, "no_manifest", 0, None)]
+    assert after == [(1, "converted", 29, hashlib.sha256(mini.PQR.encode()).hexdigest()), *before]

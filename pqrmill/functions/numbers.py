@@ -27,9 +27,12 @@ def total(value: Column | str, decimals: int = 6) -> Column:
 
 
 def repeatable_sum(value: Column) -> Column:
-    """Aggregate: a sum, at twelve decimals, that does not depend on the order of the rows."""
+    """Aggregate: a sum, at twelve decimals, that does not depend on the order of the rows.
+
+    Values that are too large or all too small for that get the ordinary sum.
+    """
     exact = F.try_sum(value.try_cast("decimal(28, 12)")).cast("double")
-    return F.when(F.max(F.abs(value)) < 1e12, exact).otherwise(F.sum(value))
+    return F.when(F.max(F.abs(value)).between(1e-6, 1e12), exact).otherwise(F.sum(value))
 
 
 def zero_below(value: Column, noise: float) -> Column:

@@ -94,6 +94,12 @@ def single_bonds(terms: DataFrame) -> DataFrame:
     return bonds.agg(F.min("term_no").alias("term_no"))
 
 
+def periodic_boxes(manifest: DataFrame) -> DataFrame:
+    """The structures that have a periodic box, with its `box_edge`."""
+    boxed = manifest.where(is_finite("box_edge") & (F.col("box_edge") > 0))
+    return boxed.select("structure_id", "box_edge")
+
+
 def unwrap_molecules(bonds: DataFrame, manifest: DataFrame) -> DataFrame:
     """The atoms of placed single bonds, moved by whole box edges so that no molecule is cut.
 
@@ -101,7 +107,6 @@ def unwrap_molecules(bonds: DataFrame, manifest: DataFrame) -> DataFrame:
     path from there.
     """
     edge = F.col("box_edge")
-    boxes = manifest.where(is_finite(edge) & (edge > 0)).select("structure_id", "box_edge")
     shifts = [f"shift_{axis}" for axis in AXES]
 
     def link(start: str, end: str) -> Column:
@@ -113,7 +118,7 @@ def unwrap_molecules(bonds: DataFrame, manifest: DataFrame) -> DataFrame:
             *Vector.named(f"{start}_").alias(),
         )
 
-    links = lookup_join(bonds, boxes, ["structure_id"]).select(
+    links = lookup_join(bonds, periodic_boxes(manifest), ["structure_id"]).select(
         F.col("structure_id").alias("graph"),
         "box_edge",
         F.inline(F.array(link("ai", "aj"), link("aj", "ai"))),

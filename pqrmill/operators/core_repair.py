@@ -1,8 +1,8 @@
 """Finding the topology atom that each atom of a disordered core really is.
 
-Names give the first guess, and bond lengths put it to the test. From the atoms that pass, the
-match grows outward: an open topology atom goes to the unclaimed atom that lies within bonding
-distance of most of its matched neighbours, and a matching element settles a draw.
+Names give the first guess, and elements and bond lengths put it to the test. From the atoms that
+pass, the match grows outward: an open topology atom goes to the unclaimed atom that best fits its
+matched neighbours. Nothing is matched on a draw.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed
 from pqrmill.functions.vectors import AXES, has_position
-from pqrmill.operators.bond_geometry import LONGEST_BOND, SHORTEST_BOND
+from pqrmill.operators.bond_geometry import LONGEST_BOND, SHORTEST_BOND, periodic_boxes
 from pqrmill.operators.networks import bond_links
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.scaling.copies import distinct_atoms, distinct_topology_atoms
 from pqrmill.scaling.groups import lookup_join
-from pqrmill.scaling.spatial import close_pairs
+from pqrmill.scaling.spatial import close_pairs, with_periodic_images
 from pqrmill.storage import materialize, materialize_all
 
 ATOM = ["structure_id", "atom_pos"]
 SLOT = ["structure_id", "topology_pos"]
 MATCH = [*ATOM, "topology_pos"]
+SOUND_EVIDENCE = ("name", "geometry", "elimination")
+DOUBTFUL = "doubtful"
 
 
 def _element(symbol: str) -> Column:
@@ -31,13 +33,22 @@ def _unclaimed(pairs: DataFrame, matched: DataFrame) -> DataFrame:
     return pairs.join(matched, ATOM, "left_anti").join(matched, SLOT, "left_anti")
 
 
-def _name_guesses(cores: DataFrame, slots: DataFrame) -> DataFrame:
-    """The pairs whose name occurs once in the structure's core and once in the topology's."""
-    atoms = cores.groupBy("structure_id", "atom_name").agg(agreed("atom_pos").alias("atom_pos"))
-    places = slots.groupBy("structure_id", F.col("topology_name").alias("atom_name")).agg(
-        agreed("topology_pos").alias("topology_pos")
+def _elements_fit() -> Column:
+    """False only if both elements are known and differ."""
+    return F.coalesce(F.col("element") == F.col("topology_element"), F.lit(True))
+
+
+def _unique_pairs(cores: DataFrame, slots: DataFrame, own: str, expected: str) -> DataFrame:
+    """The pairs whose value occurs once among a structure's atoms and once among its slots."""
+    atoms = cores.groupBy("structure_id", F.col(own).alias("value")).agg(
+        agreed("atom_pos").alias("atom_pos"), F.min("element").alias("element")
     )
-    return atoms.join(places, ["structure_id", "atom_name"]).select(*MATCH).dropna()
+    places = slots.groupBy("structure_id", F.col(expected).alias("value")).agg(
+        agreed("topology_pos").alias("topology_pos"),
+        F.min("topology_element").alias("topology_element"),
+    )
+    pairs = atoms.join(places, ["structure_id", "value"]).where(_elements_fit())
+    return pairs.select(*MATCH).dropna()
 
 
 def _beside(matches: DataFrame, bonds: DataFrame) -> DataFrame:
@@ -48,39 +59,50 @@ def _beside(matches: DataFrame, bonds: DataFrame) -> DataFrame:
 
 
 def _contacts(cores: DataFrame) -> DataFrame:
-    """Each atom, with its `element`, once for every `anchor` that is a bond's length away."""
+    """Each atom once for every `anchor` that is a bond's length away, also across the box."""
     placed = cores.where(has_position())
-    pairs = close_pairs(placed, placed, LONGEST_BOND).where(F.col("distance") >= SHORTEST_BOND)
-    return pairs.select(*ATOM, "element", F.col("site_atom_pos").alias("anchor"), "distance")
+    wrapped, images = (with_periodic_images(placed, reach) for reach in (0, LONGEST_BOND))
+    pairs = close_pairs(wrapped, images, LONGEST_BOND).where(F.col("distance") >= SHORTEST_BOND)
+    anchor = F.col("site_atom_pos").alias("anchor")
+    return pairs.select(*ATOM, "atom_name", "element", anchor, "distance")
 
 
-def _confirm(guesses: DataFrame, bonds: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The guesses most of whose bonds to other guesses have a sound length."""
+def _check_bonds(matches: DataFrame, bonds: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Add `n_sound` and `n_broken`, the numbers of each pair's bonds to other pairs."""
     return (
-        guesses.join(_beside(guesses, bonds), SLOT)
+        matches.join(_beside(matches, bonds), SLOT, "left")
         .join(contacts, [*ATOM, "anchor"], "left")
-        .groupBy(*MATCH)
-        .agg((2 * F.count("distance") > F.count("*")).alias("confirmed"))
-        .where("confirmed")
-        .select(*MATCH, F.lit("name").alias("evidence"))
+        .groupBy(*matches.columns)
+        .agg(
+            F.count("distance").alias("n_sound"),
+            (F.count("anchor") - F.count("distance")).alias("n_broken"),
+        )
     )
 
 
 def _clear_favourites(votes: DataFrame, chooser: str, choice: str) -> DataFrame:
-    """For each `chooser`, the `choice` that leads by votes and then by element, if one does."""
-    highest, lowest = (
-        F.max_by(choice, F.struct("count", "same_element", sign * F.col(choice)))
-        for sign in (1, -1)
-    )
+    """For each `chooser`, the `choice` with the best `fit`, unless several have it."""
+    highest, lowest = (F.max_by(choice, F.struct("fit", sign * F.col(choice))) for sign in (1, -1))
     favourite = F.when(highest == lowest, highest).alias(choice)
     return votes.groupBy("structure_id", chooser).agg(favourite)
 
 
 def _grow(matched: DataFrame, slots: DataFrame, bonds: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The open topology atoms and unclaimed atoms that are each other's clear favourite."""
-    offers = _beside(matched, bonds).join(contacts, ["structure_id", "anchor"])
-    same_element = F.col("topology_element").eqNullSafe(F.col("element")).alias("same_element")
-    votes = _unclaimed(offers, matched).join(slots, SLOT).groupBy(*MATCH, same_element).count()
+    """The open topology atoms and unclaimed atoms that are each other's clear favourite.
+
+    An atom is only considered if it touches most of the topology atom's matched neighbours.
+    """
+    wanted = _beside(matched, bonds).join(matched, SLOT, "left_anti")
+    open_slots = wanted.groupBy(*SLOT).agg(F.count("*").alias("n_anchors")).join(slots, SLOT)
+    fit = F.struct(_elements_fit(), "count", F.col("atom_name") == F.col("topology_name"))
+    votes = (
+        wanted.join(contacts.join(matched, ATOM, "left_anti"), ["structure_id", "anchor"])
+        .groupBy(*MATCH, "element", "atom_name")
+        .count()
+        .join(open_slots, SLOT)
+        .where(2 * F.col("count") > F.col("n_anchors"))
+        .withColumn("fit", fit)
+    )
     return (
         _clear_favourites(votes, "topology_pos", "atom_pos")
         .join(_clear_favourites(votes, "atom_pos", "topology_pos"), MATCH)
@@ -89,12 +111,21 @@ def _grow(matched: DataFrame, slots: DataFrame, bonds: DataFrame, contacts: Data
 
 
 def _match(cores: DataFrame, slots: DataFrame, bonds: DataFrame) -> DataFrame:
-    guesses, contacts = materialize_all(_name_guesses(cores, slots), _contacts(cores))
-    matched = materialize(_confirm(guesses, bonds, contacts))
+    guesses, contacts = materialize_all(
+        _unique_pairs(cores, slots, "atom_name", "topology_name"), _contacts(cores)
+    )
+    confirmed = _check_bonds(guesses, bonds, contacts).where("n_sound > n_broken")
+    matched = materialize(confirmed.select(*MATCH, F.lit("name").alias("evidence")))
     while not (grown := materialize(_grow(matched, slots, bonds, contacts))).isEmpty():
         matched = materialize(matched.unionByName(grown))
-    unconfirmed = _unclaimed(guesses, matched).withColumn("evidence", F.lit("name_only"))
-    return materialize(matched.unionByName(unconfirmed))
+    rest = cores.join(matched, ATOM, "left_anti"), slots.join(matched, SLOT, "left_anti")
+    last = _unique_pairs(*rest, "element", "topology_element")
+    matched = materialize(matched.unionByName(last.withColumn("evidence", F.lit("elimination"))))
+    misfit = (F.col("evidence") == "geometry") & (F.col("n_broken") > 0)
+    evidence = F.when(misfit, DOUBTFUL).otherwise(F.col("evidence")).alias("evidence")
+    checked = _check_bonds(matched, bonds, contacts).select(*MATCH, evidence)
+    unconfirmed = _unclaimed(guesses, matched).withColumn("evidence", F.lit(DOUBTFUL))
+    return materialize(checked.unionByName(unconfirmed))
 
 
 def _core_slots(topology_cores: DataFrame) -> DataFrame:
@@ -119,21 +150,24 @@ def _core_bonds(topology_cores: DataFrame, terms: DataFrame) -> DataFrame:
 def repair_cores(
     atoms: DataFrame,
     misaligned: DataFrame,
+    manifest: DataFrame,
     topology_atoms: DataFrame,
     terms: DataFrame,
     particle: Particle = AMINE_SILICA,
 ) -> DataFrame:
     """Pair the core atoms of the `misaligned` structures with those of their topologies.
 
-    `evidence` is `name` (same name, sound bonds), `geometry` (found by its neighbours), `name_only`
-    (same name, but bonds that cannot confirm it), `extra` (an atom without a partner) or `missing`
-    (a topology atom without one). A structure is `rescued` if every atom has a partner.
+    A pair's `evidence` is `name` (same name, sound bonds), `geometry` (found by its neighbours) or
+    `elimination` (the last of its element). A structure is `rescued` if it has only such pairs, and
+    none that is `doubtful` (its bonds do not bear it out), `extra` (an atom without a partner) or
+    `missing` (a topology atom without one).
     """
-    found = lookup_join(atoms.where(particle.is_core()), misaligned, ["structure_id"])
+    boxed = misaligned.join(periodic_boxes(manifest), "structure_id", "left")
+    found = lookup_join(atoms.where(particle.is_core()), boxed, ["structure_id"])
     element = _element("atom_symbol").alias("element")
     topology_cores = topology_atoms.where(particle.is_core("resname"))
     cores, slots, bonds = materialize_all(
-        distinct_atoms(found, "atom_name", element, *AXES),
+        distinct_atoms(found, "atom_name", element, "box_edge", *AXES),
         lookup_join(misaligned, _core_slots(topology_cores), ["topology_id"]),
         lookup_join(misaligned, _core_bonds(topology_cores, terms), ["topology_id"]),
     )
@@ -146,7 +180,7 @@ def repair_cores(
         .unionByName(missing, allowMissingColumns=True)
         .select(*ATOM, "atom_name", "topology_pos", "atomnr", "topology_name", "evidence")
     )
-    rescued = F.bool_and(F.isnotnull("atom_pos") & F.isnotnull("topology_pos")).alias("rescued")
+    rescued = F.bool_and(F.col("evidence").isin(*SOUND_EVIDENCE)).alias("rescued")
     return lookup_join(pairs, pairs.groupBy("structure_id").agg(rescued), ["structure_id"])
 
 

@@ -69,9 +69,14 @@ def core_order_repair(
     that could be rescued are written to `structure_atoms`, in an order that converts.
     """
     corpus = Corpus(spark, data_dir)
-    atoms, terms = corpus["structure_atoms"], corpus["bonded_terms"]
+    atoms = corpus["structure_atoms"]
     pairs = core_repair.repair_cores(
-        atoms, _misaligned(corpus), corpus["topology_atoms"], terms, corpus.particle
+        atoms,
+        _misaligned(corpus),
+        corpus["job_manifest"],
+        corpus["topology_atoms"],
+        corpus["bonded_terms"],
+        corpus.particle,
     )
     Output(spark, output_dir).write("structure_atoms", core_repair.reorder_atoms(atoms, pairs))
     return pairs

@@ -1,11 +1,13 @@
 """Jobs that mend structures: canonical names, and the order of core atoms."""
 
+import random
 from collections import Counter
 
 import pytest
 
 from pqrmill.plans import assignment, naming
 from tests import build
+from tests.brute_force import fetch, grouped
 from tests.build import add_rows, atom, job, read_rows, rows_of, stored
 
 RULES = """<rules>
@@ -104,5 +106,35 @@ def test_rescued_structures_keep_all_atoms_and_convert(spark, sample_dir, tmp_pa
     assert "core_mismatch" not in counts and sum(counts.values()) == rescued.total()
 
 
+def test_scrambled_silica_cores_are_put_back(spark, sample_dir, tmp_path):
+    query = """
+        SELECT structure_id, atom_pos, atom_name, atom_symbol, [x, y, z] FROM archived_atom_fates
+        WHERE fate = 'written' AND state = 'core' ORDER BY structure_id, atom_pos"""
+    dice, atoms, truth = random.Random(0), [], {}
+    for number, core in grouped(fetch(sample_dir, query, "archived_atom_fates")).items():
+        dice.shuffle(core)
+        names = [name for _, name, *_ in core]
+        names[:4] = reversed(names[:4])
+        for pos, (name, (place, _, symbol, point)) in enumerate(zip(names, core)):
+            atoms.append(atom(number, pos, name, point, atom_symbol=symbol))
+            truth[number, pos] = place
+    unchanged = ("job_manifest", "topology_atoms", "bonded_terms")
+    add_rows(tmp_path, structure_atoms=atoms, **{t: read_rows(sample_dir, t) for t in unchanged})
+
+    pairs = assignment.core_order_repair(spark, tmp_path).where("rescued").collect()
+
+    # Symmetric atoms may change places, so a structure is right if its bonds map onto its bonds.
+    true_place = {(row.structure_id, row.topology_pos): truth[row[:2]] for row in pairs}
+    query = """
+        SELECT structure_id, positions FROM archived_terms JOIN job_manifest USING (topology_id)
+        WHERE kind = 'bond'"""
+    bonds = {(n, frozenset(ends)) for n, ends in fetch(sample_dir, query, "archived_terms")}
+    mapped = {(n, frozenset(true_place.get((n, end)) for end in ends)) for n, ends in bonds}
+    wrong = {n for n, ends in mapped - bonds if None not in ends}
+    rescued, scrambled = ({number for number, _ in keys} for keys in (true_place, truth))
+    assert not wrong
+    assert len(rescued) >= 0.8 * len(scrambled)
+
+
 def test_a_sound_core_is_left_alone(repaired):
     assert {row.structure_id for row in repaired} == set(range(len(DAMAGED_CORES)))

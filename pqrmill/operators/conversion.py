@@ -74,49 +74,32 @@ class Conversion:
 
 
 @dataclass
-class Parameters:
-    """Topology and force-field text, parsed once to convert any number of structures."""
+class TextConversion:
+    """The conversion of text, where an unreadable line also refuses a structure.
+
+    The three formats are parsed once, at the same time, when the conversion is created.
+    """
 
+    pdb_lines: DataFrame
+    manifest: DataFrame
     itp_lines: DataFrame
     forcefield_lines: DataFrame
+    particle: Particle = AMINE_SILICA
+    layout: str = "standard"
     stop_at_blank: bool = False
 
-    @cached_property
-    def topology_records(self) -> DataFrame:
-        return store_records(itp.atom_records(itp.tag_lines(self.itp_lines)))
-
-    @cached_property
-    def topology_atoms(self) -> DataFrame:
-        return itp.atoms(self.topology_records)
-
-    @cached_property
-    def forcefield_records(self) -> DataFrame:
-        return store_records(forcefield.read_records(self.forcefield_lines, self.stop_at_blank))
-
-
-class TextConversion:
-    """The conversion of structure text, where an unreadable line also refuses its structure."""
-
-    def __init__(
-        self,
-        pdb_lines: DataFrame,
-        manifest: DataFrame,
-        parameters: Parameters,
-        particle: Particle = AMINE_SILICA,
-        layout: str = "standard",
-    ):
-        self.pdb_lines = pdb_lines
-        self.manifest = manifest
-        self.parameters = parameters
-        self.particle = particle
-        self._records, self._topology_atoms, self._entries = side_by_side(
-            pdb_lines.sparkSession,
-            lambda: store_records(pdb.read_records(pdb_lines, layout)),
-            lambda: parameters.topology_atoms,
-            lambda: forcefield.entries(parameters.forcefield_records),
+    def __post_init__(self) -> None:
+        self._records, self._topology_records, self._forcefield_records = side_by_side(
+            self.pdb_lines.sparkSession,
+            lambda: store_records(pdb.read_records(self.pdb_lines, self.layout)),
+            lambda: store_records(itp.atom_records(itp.tag_lines(self.itp_lines))),
+            lambda: store_records(
+                forcefield.read_records(self.forcefield_lines, self.stop_at_blank)
+            ),
         )
         self._atoms = pdb.atoms(self._records)
-        self._ligands = materialize(intact_ligands(self._atoms, particle))
+        self._topology_atoms = itp.atoms(self._topology_records)
+        self._ligands = materialize(intact_ligands(self._atoms, self.particle))
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -124,10 +107,10 @@ class TextConversion:
         verdicts = screen_structures(
             self._atoms, self._ligands, self.manifest, self._topology_atoms, self.particle
         )
-        topologies = file_summaries(
-            self.parameters.itp_lines, self.parameters.topology_records, "topology_id"
-        ).select("topology_id", (F.col("n_bad") > 0).alias("bad_topology"))
-        forcefields = self.parameters.forcefield_lines.select(
+        topologies = file_summaries(self.itp_lines, self._topology_records, "topology_id").select(
+            "topology_id", (F.col("n_bad") > 0).alias("bad_topology")
+        )
+        forcefields = self.forcefield_lines.select(
             "forcefield_id", F.lit(True).alias("has_forcefield")
         ).distinct()
         structures = (
@@ -176,7 +159,7 @@ class TextConversion:
         charged = assign_charges(
             self._atoms, self._ligands, self.converted(), self._topology_atoms, self.particle
         )
-        sized = assign_radii(charged, self._entries, self.particle)
+        sized = assign_radii(charged, forcefield.entries(self._forcefield_records), self.particle)
         return sized.select(*columns_of("pqr_atoms"))
 
     def pqr_lines(self) -> DataFrame:
@@ -197,8 +180,8 @@ class TextConversion:
         """The unreadable lines, refused structures and dropped residues, each with a `reason`."""
         rejects = [
             pdb.rejects(self._records),
-            itp.rejects(self.parameters.topology_records),
-            forcefield.rejects(self.parameters.forcefield_records),
+            itp.rejects(self._topology_records),
+            forcefield.rejects(self._forcefield_records),
         ]
         residues = count_atoms(
             self._atoms.where(~self.particle.is_core()),

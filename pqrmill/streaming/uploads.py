@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrmill.operators.conversion import Parameters, TextConversion
+from pqrmill.plans.conversion import partial_conversion
 from pqrmill.scaling.copies import bit_of, bits_up_to, word_of
 from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.commits import CommitLog
@@ -183,7 +183,6 @@ def stream_pqr_conversion(
     """
     corpus = Corpus(spark, data_dir)
     log = open_log(spark, output_dir, "pqr_conversion")
-    parameters = Parameters(corpus["itp_lines"], corpus["forcefield_lines"])
 
     def store(batch: DataFrame) -> None:
         progress = _track_progress(log, log.write("lines", batch))
@@ -196,11 +195,14 @@ def stream_pqr_conversion(
             return
         waiting = history_of(log, "lines", ready, "structure_id")
         lines = lookup_join(waiting, ready, ["structure_id"]).where("line_no <= end_line")
-        conversion = TextConversion(lines, corpus["job_manifest"], parameters, corpus.particle)
+        conversion = partial_conversion(corpus, ready, lines)
         receipts = write_pqr_files(conversion.pqr_lines(), join_path(log.folder, PQR_FOLDER))
         statuses = conversion.statuses.select("structure_id", "status")
         results = statuses.join(receipts, "structure_id", "left").fillna(0)
-        log.write_all(results=results, **conversion.quarantine())
+        quarantine = conversion.quarantine()
+        # Bad lines of the static inputs would turn up again in every batch.
+        quarantine["rejects"] = quarantine["rejects"].where(F.col("source") == "pdb")
+        log.write_all(results=results, **quarantine)
 
     drain(_numbered_lines(corpus, files_per_batch), log, store)
     return log.appended("results").select("structure_id", "status", "n_lines", "sha256")

@@ -73,33 +73,42 @@ class Conversion:
         return refused_structures(self.atoms, self.verdicts)
 
 
-@dataclass
 class TextConversion:
     """The conversion of text, where an unreadable line also refuses a structure.
 
-    The three formats are parsed once, at the same time, when the conversion is created.
+    The three formats are parsed once, at the same time, when the conversion is created. If
+    `pdb_lines` is only a part of the corpus, `structures` should list its ids; the topologies of
+    all other structures are then left unparsed.
     """
 
-    pdb_lines: DataFrame
-    manifest: DataFrame
-    itp_lines: DataFrame
-    forcefield_lines: DataFrame
-    particle: Particle = AMINE_SILICA
-    layout: str = "standard"
-    stop_at_blank: bool = False
-
-    def __post_init__(self) -> None:
+    def __init__(
+        self,
+        pdb_lines: DataFrame,
+        manifest: DataFrame,
+        itp_lines: DataFrame,
+        forcefield_lines: DataFrame,
+        particle: Particle = AMINE_SILICA,
+        structures: DataFrame | None = None,
+        layout: str = "standard",
+        stop_at_blank: bool = False,
+    ):
+        self._structure_ids = pdb_lines if structures is None else structures
+        self._topology_ids = itp_lines.select("topology_id")
+        self._forcefield_ids = forcefield_lines.select("forcefield_id")
+        if structures is not None:
+            manifest = materialize(manifest.join(structures, "structure_id", "left_semi"))
+            needed = manifest.select("topology_id").distinct()
+            itp_lines = lookup_join(itp_lines, needed, ["topology_id"])
+        self.manifest, self.particle = manifest, particle
         self._records, self._topology_records, self._forcefield_records = side_by_side(
-            self.pdb_lines.sparkSession,
-            lambda: store_records(pdb.read_records(self.pdb_lines, self.layout)),
-            lambda: store_records(itp.atom_records(itp.tag_lines(self.itp_lines))),
-            lambda: store_records(
-                forcefield.read_records(self.forcefield_lines, self.stop_at_blank)
-            ),
+            pdb_lines.sparkSession,
+            lambda: store_records(pdb.read_records(pdb_lines, layout)),
+            lambda: store_records(itp.atom_records(itp.tag_lines(itp_lines))),
+            lambda: store_records(forcefield.read_records(forcefield_lines, stop_at_blank)),
         )
         self._atoms = pdb.atoms(self._records)
         self._topology_atoms = itp.atoms(self._topology_records)
-        self._ligands = materialize(intact_ligands(self._atoms, self.particle))
+        self._ligands = materialize(intact_ligands(self._atoms, particle))
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -107,14 +116,11 @@ class TextConversion:
         verdicts = screen_structures(
             self._atoms, self._ligands, self.manifest, self._topology_atoms, self.particle
         )
-        topologies = file_summaries(self.itp_lines, self._topology_records, "topology_id").select(
-            "topology_id", (F.col("n_bad") > 0).alias("bad_topology")
-        )
-        forcefields = self.forcefield_lines.select(
-            "forcefield_id", F.lit(True).alias("has_forcefield")
-        ).distinct()
+        summaries = file_summaries(self._topology_ids, self._topology_records, "topology_id")
+        topologies = summaries.select("topology_id", (F.col("n_bad") > 0).alias("bad_topology"))
+        forcefields = self._forcefield_ids.distinct().withColumn("has_forcefield", F.lit(True))
         structures = (
-            file_summaries(self.pdb_lines, self._records, "structure_id")
+            file_summaries(self._structure_ids, self._records, "structure_id")
             .join(verdicts, "structure_id", "left")
             .transform(lookup_join, topologies, ["topology_id"], "left")
             .transform(lookup_join, forcefields, ["forcefield_id"], "left")

@@ -40,9 +40,9 @@ def bad_lines(records: DataFrame, source: str, file_id: str) -> DataFrame:
     )
 
 
-def file_summaries(lines: DataFrame, records: DataFrame, file_id: str) -> DataFrame:
-    """One row per file, even one without records: `n_records`, and `n_bad` among them."""
+def file_summaries(files: DataFrame, records: DataFrame, file_id: str) -> DataFrame:
+    """One row per id in `files`, even one without records: `n_records`, and `n_bad` among them."""
     counts = records.groupBy(file_id).agg(
         F.count("*").alias("n_records"), F.count("reason").alias("n_bad")
     )
-    return lines.select(file_id).distinct().join(counts, file_id, "left").fillna(0)
+    return files.select(file_id).distinct().join(counts, file_id, "left").fillna(0)

@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrmill.plans.conversion import partial_conversion
+from pqrmill.plans.conversion import text_conversion
 from pqrmill.scaling.copies import bit_of, bits_up_to, word_of
 from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.commits import CommitLog
@@ -195,7 +195,7 @@ def stream_pqr_conversion(
             return
         waiting = history_of(log, "lines", ready, "structure_id")
         lines = lookup_join(waiting, ready, ["structure_id"]).where("line_no <= end_line")
-        conversion = partial_conversion(corpus, ready, lines)
+        conversion = text_conversion(corpus, lines, structures=ready)
         receipts = write_pqr_files(conversion.pqr_lines(), join_path(log.folder, PQR_FOLDER))
         statuses = conversion.statuses.select("structure_id", "status")
         results = statuses.join(receipts, "structure_id", "left").fillna(0)

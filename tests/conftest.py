@@ -12,7 +12,8 @@ from tests import awkward
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.llm.arrays import merge_spans, offsets_of, to_lists
+from pqrmill.llm.arrays import merge_spans, to_lists
 from pqrmill.llm.documents import packed, text_function, unpacked, whole_text
 from pqrmill.llm.text_blocks import TextBlock, Words, word_bytes
 from pqrmill.storage import materialize
@@ -85,24 +85,28 @@ class _Scanner:
         block = TextBlock.of(texts).lowered()
         words = block.words(_WORD_BYTES)
         numbers, first, last = self._occurrences(block, words)
+        owners = block.text_at(words.starts[first])
 
         item_sets = [set(known or ()) for known in items.to_pylist()]
-        for text, number in set(zip(block.text_at(words.starts[first]).tolist(), numbers.tolist())):
+        for text, number in set(zip(owners.tolist(), numbers.tolist())):
             item_sets[text].update(self.windows["items"][number].as_py())
 
+        # Words are numbered with a gap after each text here, so that no span joins two.
+        bases = words.offsets + np.arange(len(words.offsets))
         known = spans.flatten()
-        known_first = words.offsets[spans.value_parent_indices()] + known.field("first_word")
+        known_first = bases[spans.value_parent_indices()] + known.field("first_word")
         first, beyond = merge_spans(
-            np.concatenate([first, known_first]),
-            np.concatenate([last + 1, known_first + known.field("n_words")]),
+            np.concatenate([first + owners, known_first]),
+            np.concatenate([last + owners + 1, known_first + known.field("n_words")]),
         )
-        places = block.code_points_before(np.stack([words.starts[first], words.ends[beyond - 1]]))
-        counts = np.diff(np.searchsorted(first, words.offsets))
-        merged = [*places, first - words.offsets[:-1].repeat(counts), beyond - first]
+        owners = np.searchsorted(bases, first, side="right") - 1
+        edges = np.stack([words.starts[first - owners], words.ends[beyond - owners - 1]])
+        merged = [*block.code_points_before(edges), first - bases[owners], beyond - first]
+        merged = pa.StructArray.from_arrays(merged, _SPAN_FIELDS)
         return pa.StructArray.from_arrays(
             [
                 np.diff(words.offsets),
-                to_lists(offsets_of(counts), pa.StructArray.from_arrays(merged, _SPAN_FIELDS)),
+                to_lists(np.searchsorted(first, bases), merged),
                 pa.array(map(sorted, item_sets), pa.list_(pa.string())),
             ],
             ["n_words", "spans", "items"],

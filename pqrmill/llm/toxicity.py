@@ -1,6 +1,6 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-It is a logistic regression on the words, word beginnings and word pairs that a text holds. Labelled
+It is a logistic regression on the counts of words, word beginnings and word pairs. Labelled
 data tends to name some groups of people mostly in attacks, from which a plain model learns that
 the name is toxic. Here every labelled sentence that names a group is paired with the same sentence
 about other groups, and any difference between their scores is penalised.
@@ -24,7 +24,9 @@ from pqrmill.llm.text_blocks import TextBlock, word_bytes
 
 _WORD_BYTES = word_bytes(rb"[a-z0-9\x80-\xff]")
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_STEM_BYTES = 5
+_STEM_BYTES = 4
+# A feature counts up to so many times in one text, so that mere length decides nothing.
+_MAX_COUNT = 3
 
 
 @dataclasses.dataclass(frozen=True)
@@ -61,26 +63,28 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([text, text[long], text[follows]]), features
 
 
-def _distinct_per_text(text: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
+def _per_text(text: np.ndarray, values: np.ndarray, n_texts: int, most: int) -> pa.ListArray:
+    """The sorted values of each text, none of them more than `most` times."""
     order = np.argsort(values)
     order = order[np.argsort(text[order], kind="stable")]
-    order = order[changes(text[order]) | changes(values[order])]
-    return to_lists(offsets_of(np.bincount(text[order], minlength=count)), values[order])
+    firsts = np.flatnonzero(changes(text[order]) | changes(values[order]))
+    order = order[ranges(firsts, np.diff(firsts, append=len(order)).clip(max=most))]
+    return to_lists(offsets_of(np.bincount(text[order], minlength=n_texts)), values[order])
 
 
 def _all_features(texts: pa.Array) -> pa.ListArray:
-    return _distinct_per_text(*_features(texts), len(texts))
+    return _per_text(*_features(texts), len(texts), most=1)
 
 
 def _known_features(texts: pa.Array, vocabulary: pd.Index) -> pa.ListArray:
-    """For each text, the numbers of the features of a vocabulary that it holds."""
+    """For each text, the number in the vocabulary of every occurrence that counts."""
     text, features = _features(texts)
     numbers = vocabulary.get_indexer(features)
-    return _distinct_per_text(text[numbers >= 0], numbers[numbers >= 0], len(texts))
+    return _per_text(text[numbers >= 0], numbers[numbers >= 0], len(texts), _MAX_COUNT)
 
 
-class _Indicators:
-    """A sparse matrix of ones, from the list of columns in each row."""
+class _Counts:
+    """A sparse matrix of counts, from the list of columns that occur in each row."""
 
     def __init__(self, lists: pa.Array | pa.ChunkedArray, width: int):
         offsets, self.columns = from_lists(lists)
@@ -107,7 +111,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        present = _Indicators(_known_features(texts, self.vocabulary), len(self.weights))
+        present = _Counts(_known_features(texts, self.vocabulary), len(self.weights))
         return pa.array(_sigmoid(self.bias + present.times(self.weights)))
 
 
@@ -148,7 +152,8 @@ def _select_vocabulary(sample: DataFrame, training: Training) -> pd.Index:
         return F.when(observed > 0, observed * F.log(observed / (holders * share))).otherwise(0)
 
     def row(holders: Column, marked: Column) -> Column:
-        return cell(marked, holders, toxic / total) + cell(holders - marked, holders, 1 - toxic / total)
+        share = toxic / total
+        return cell(marked, holders, share) + cell(holders - marked, holders, 1 - share)
 
     holders, marked = F.col("holders"), F.col("marked")
     evidence = 2 * (row(holders, marked) + row(total - holders, toxic - marked))
@@ -169,8 +174,8 @@ def _optimise(
     labelled: pa.Table, pairs: pa.Table, width: int, training: Training
 ) -> tuple[np.ndarray, float]:
     """Minimise log loss, pairing penalty and L1 norm, by Adam with soft thresholding."""
-    documents, toxic = _Indicators(labelled["text"], width), labelled["toxic"].to_numpy()
-    original, swapped = _Indicators(pairs["text"], width), _Indicators(pairs["swapped"], width)
+    documents, toxic = _Counts(labelled["text"], width), labelled["toxic"].to_numpy()
+    original, swapped = _Counts(pairs["text"], width), _Counts(pairs["swapped"], width)
     pairing = 2 * training.pairing * len(labelled) / max(len(pairs), 1)
     penalties = np.append(np.full(width, training.sparsity), 0)
     solution = np.append(np.zeros(width), np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))

@@ -43,6 +43,11 @@ def test_pairing_removes_false_positives_on_neutral_mentions(biased, model):
     assert scores(model, "You “IDIOT”!")[0] > 0.5
 
 
+def test_a_repeated_insult_counts_but_not_without_end(model):
+    once, twice, thrice, often = scores(model, *("idiot " * count for count in (1, 2, 3, 50)))
+    assert once < twice < thrice == often
+
+
 def test_only_whole_words_are_swapped_and_only_in_their_sentence(spark):
     docs = documents(spark, [(1, "Nice day! The Woman is human."), (2, None)])
     pairs = swapped_sentences(docs, [("woman", "man", "child")]).collect()

@@ -43,12 +43,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of `row`, then the results. A result takes the place of a column of its name."""
-    columns = {name.lower(): ("row", name) for name in rows.schema["row"].dataType.names}
-    columns |= {name: ("results", name) for name in results}
-    computed = F.struct(*(result.alias(name) for name, result in results.items()))
-    return rows.withColumn("results", computed).select(
-        *(F.col(struct)[name].alias(name) for struct, name in columns.values())
-    )
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    columns |= {name: F.col(f"result_{name}").alias(name) for name in results}
+    computed = (result.alias(f"result_{name}") for name, result in results.items())
+    return rows.select("row", *computed).select(*columns.values())
 
 
 def digest(value: Column) -> Column:

@@ -138,7 +138,7 @@ class Automaton:
     def match_end(self, content: bytes, start: int, limit: int) -> int:
         """Where the longest match within `start:limit` that begins at `start` ends, or `start`."""
         steps = self.walk(content, range(start, limit))
-        return max((position + 1 for position, state in steps if self.accepts[state]), default=start)
+        return max((last + 1 for last, state in steps if self.accepts[state]), default=start)
 
     def states(self, data: np.ndarray) -> np.ndarray:
         """The state after every byte.

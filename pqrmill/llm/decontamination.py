@@ -58,7 +58,7 @@ class _Scanner:
         self.automaton: ahocorasick.Automaton | None = None
 
     def _build(self) -> ahocorasick.Automaton:
-        """The automaton reads bytes as Latin-1. It is built in the task: the windows are smaller."""
+        """Built in the task, since the windows are much smaller. It reads bytes as Latin-1."""
         automaton = ahocorasick.Automaton()
         for number, pattern in enumerate(self.windows["pattern"].to_pylist()):
             automaton.add_word(pattern.encode().decode("latin-1"), (number, pattern.count(" ") - 1))

@@ -24,9 +24,7 @@ def swapped_sentences(
     docs: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 ) -> DataFrame:
     """(`text`, `swapped`): each sentence that names a group, with each other term in its place."""
-    swaps = {
-        term: [other for other in terms if other != term] for terms in identity_terms for term in terms
-    }
+    swaps = {term: sorted({*terms} - {term}) for terms in identity_terms for term in terms}
     others = F.map_from_arrays(F.lit(list(swaps)), F.array(*map(F.lit, swaps.values())))
     sentences = F.split(F.lower("text"), r"[.!?\n]+")
     named = F.array_intersect(F.split("text", r"[^\p{L}\p{N}]+"), F.lit(list(swaps)))

@@ -72,7 +72,7 @@ def builtin_catalogue(spark: SparkSession) -> DataFrame:
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """The texts of a folder such as the SPDX list's: `<licence>.txt` or `<licence>_<variant>.txt`."""
+    """The files `<licence>.txt` and `<licence>_<variant>.txt` of a folder, such as SPDX's."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     licence = F.regexp_replace("_metadata.file_name", r"(_.*)?\.txt$", "")
     return files.select(licence.alias("licence"), F.col("value").alias("text"))

@@ -150,7 +150,8 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
                 ids, lines, heads, tails = batch[rows].columns
                 spared = heads.to_numpy(), tails.to_numpy()
                 for line, variant in deletion_variants(lines.to_pylist(), *spared, max_edits):
-                    yield pa.record_batch({"line_id": ids.take(line), "variant": variant.view("i8")})
+                    columns = {"line_id": ids.take(line), "variant": variant.view(np.int64)}
+                    yield pa.record_batch(columns)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)

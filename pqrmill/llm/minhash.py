@@ -44,7 +44,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 def intersection_sizes(
     offsets: np.ndarray, shingles: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
-    """For pairs of sets, the shingles they share, counted in bitmaps of those that repeat at all."""
+    """For pairs of sets, the shingles they share, counted in bitmaps of those that repeat."""
     _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     repeats = counts[numbers] > 1
     bits = (np.cumsum(counts > 1) - 1)[numbers[repeats]]
@@ -83,7 +83,7 @@ class Similarity:
         """The longest bands, which give the fewest candidates, that are still sure enough."""
         threshold, allowed = self.min_percent / 100, self.miss_probability / 2
         sizes = range(1, self.n_hashes + 1)
-        sure = [size for size in sizes if (1 - threshold**size) ** (self.n_hashes // size) <= allowed]
+        sure = [n for n in sizes if (1 - threshold**n) ** (self.n_hashes // n) <= allowed]
         if not sure:
             raise ValueError("this threshold and miss probability need more hashes")
         return max(sure)

@@ -114,11 +114,13 @@ def _pack(members: DataFrame, same: list[str], block_nodes: int) -> DataFrame:
     """Add a `block`: members that agree in `same` are dealt over as many as they need."""
     counts = members.groupBy(*same).agg(F.ceil(F.sum("places") / block_nodes).alias("blocks"))
     block = F.xxhash64(*same, F.pmod(F.xxhash64("node"), "blocks"))
-    return finish_phase(lookup_join(members, counts, same).withColumn("block", block).drop("blocks"))
+    dealt = lookup_join(members, counts, same).withColumn("block", block)
+    return finish_phase(dealt.drop("blocks"))
 
 
 def _solve_tiles(members: DataFrame, tiles: DataFrame, solver: _TileSolver) -> DataFrame:
-    sides = tiles.distinct().withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    blocks = F.array_distinct(F.array("left", "right"))
+    sides = tiles.distinct().withColumn("block", F.explode(blocks))
     contents = members.select("block", "component", "bands", "signature", "text")
     return (
         lookup_join(contents, sides, ["block"])
@@ -154,7 +156,8 @@ def _unsettled(members: DataFrame, components: DataFrame, block_nodes: int) -> D
         .where("is_open")
     )
     waiting = lookup_join(bands, open_bands, ["band"], "left_semi").groupBy("node")
-    members = members.drop("shared").join(waiting.agg(F.collect_list("band").alias("shared")), "node")
+    waiting = waiting.agg(F.collect_list("band").alias("shared"))
+    members = members.drop("shared").join(waiting, "node")
     bulks = components.groupBy(F.col("target").alias("component")).count()
     return lookup_join(members, bulks, ["component"], "left").withColumn(
         "bulk", F.when(F.col("count") >= block_nodes, F.col("component")).otherwise(-1)

@@ -99,5 +99,6 @@ class PieceModel:
         _, piece_offsets, content = self.surfaces.take(known).buffers()
         cuts = np.frombuffer(piece_offsets, np.int64)[offsets].tolist()
         content = content.to_pybytes()
-        texts = (content[start:end].decode(errors="replace") for start, end in itertools.pairwise(cuts))
+        spans = itertools.starmap(slice, itertools.pairwise(cuts))
+        texts = (content[span].decode(errors="replace") for span in spans)
         return pa.array([text.removeprefix(self.prefix) for text in texts], pa.string())

@@ -39,6 +39,9 @@ _HEADERS_SCHEMA = (
     "record_no bigint, header binary, sha256 string, is_revisit boolean, "
     "file string, offset bigint, length bigint"
 )
+_RESTORED_SCHEMA = (
+    "record_no bigint, header binary, payload binary, stored_as string, refers_to bigint"
+)
 
 
 def _shared_payloads(records: DataFrame) -> DataFrame:
@@ -149,8 +152,10 @@ class WarcArchive:
         a row without a header is no record. Other columns are ignored, and an empty table gives
         an empty archive. Payloads are dropped from revisits before those are shuffled again.
         """
-        records = records.where(F.col("header").isNotNull()).select(
-            F.col("record_no").cast("bigint"), "header", "payload", F.sha2("payload", 256).alias("sha256")
+        records = (
+            records.where(F.col("header").isNotNull())
+            .select(F.col("record_no").cast("bigint"), "header", "payload")
+            .withColumn("sha256", F.sha2("payload", 256))
         )
         shared = finish_phase(_shared_payloads(records))
         is_first = (order_of("record_no") == F.col("first.order")) & (
@@ -198,8 +203,5 @@ class WarcArchive:
             .unionByName(complete, allowMissingColumns=True)
             .repartition(tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
             .sortWithinPartitions("file", "offset")
-            .mapInArrow(
-                lambda batches: _read_back(batches, files_uri),
-                "record_no bigint, header binary, payload binary, stored_as string, refers_to bigint",
-            )
+            .mapInArrow(lambda batches: _read_back(batches, files_uri), _RESTORED_SCHEMA)
         )

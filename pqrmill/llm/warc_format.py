@@ -83,8 +83,9 @@ def revisit_header(header: bytes, refers_to: bytes) -> bytes:
 def sha1_base32(payload: Column) -> Column:
     """The SHA-1 digest in the base32 form that WARC files use."""
     groups = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(groups, lambda bits: F.lpad(F.conv(bits, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    digits = F.transform(groups, lambda bits: F.lpad(F.conv(bits, 16, 32), 8, "0"))
+    alphabets = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return F.translate(F.array_join(digits, ""), *alphabets)
 
 
 def record_bytes() -> Column:

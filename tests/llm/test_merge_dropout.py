@@ -38,7 +38,7 @@ def test_without_dropout_the_tokens_are_the_librarys(model, library, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.just(f" a{SPACE_MARK}b "), min_size=1), st.sampled_from([0.1, 0.5, 1]))
+@given(st.lists(st.text() | st.just(f" a{SPACE_MARK}b "), min_size=1), st.floats(0, 1))
 def test_any_text_decodes_losslessly(model, library, texts, dropout):
     ids = token_ids(model, texts, dropout)
     assert model.decode(ids).to_pylist() == texts

@@ -42,12 +42,14 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def variant(base: list[str], changes: int, draw: random.Random) -> str:
-    changed = dict(zip(draw.sample(range(len(base)), changes), words(changes, draw.getrandbits(32))))
+    places = draw.sample(range(len(base)), changes)
+    changed = dict(zip(places, words(changes, draw.getrandbits(32))))
     return " ".join(changed.get(place, word) for place, word in enumerate(base))
 
 
 @pytest.mark.parametrize(
-    ("similarity", "block_nodes"), [(Similarity(3, 85), 256), (Similarity(3, 85), 4), (Similarity(), 9)]
+    ("similarity", "block_nodes"),
+    [(Similarity(3, 85), 256), (Similarity(3, 85), 4), (Similarity(), 9)],
 )
 def test_large_groups_and_chains_as_brute_force(spark, similarity, block_nodes):
     draw, chain = random.Random(1), words(400, 9)

@@ -31,7 +31,9 @@ def assert_as_brute_force(spark, texts, min_bytes, **options):
     assert actual == brute_force.without_repeats(texts, min_bytes)
 
 
-@pytest.mark.parametrize(("min_bytes", "anchor_segments"), [(100, 1000), (100, 3), (8, 20), (50, 9)])
+@pytest.mark.parametrize(
+    ("min_bytes", "anchor_segments"), [(100, 1000), (100, 3), (8, 20), (50, 9)]
+)
 def test_patchwork_texts_as_brute_force(spark, min_bytes, anchor_segments):
     draw = random.Random(min_bytes)
     patches = [prose(draw.randint(1, 30), seed) for seed in range(25)]

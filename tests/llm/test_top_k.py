@@ -57,7 +57,8 @@ def test_odd_embeddings(spark):
 
 
 def test_a_term_given_twice_adds_up_and_a_query_may_find_itself(spark):
-    vectors = spark.createDataFrame([(1, [5, 5], [1, 2]), (2, [5], [1, 1]), (3, [None], [1])], VECTORS)
+    rows = [(1, [5, 5], [1, 2]), (2, [5], [1, 1]), (3, [None], [1])]
+    vectors = spark.createDataFrame(rows, VECTORS)
     assert rows_of(top_k(vectors, vectors, skip_own=False)) == [(1, 1, 1, 9)]
     assert rows_of(top_k(vectors, vectors)) == []
 

@@ -89,7 +89,9 @@ def test_foreign_files_are_reconstructed(spark, tmp_path):
     assert [kind for _, kind in rows] == ["request", "response", "revisit"]
 
 
-@pytest.mark.parametrize("content", [b"<html>", b"WARC/1.1\r\n", foreign(0, "resource", b"abc")[:-5]])
+@pytest.mark.parametrize(
+    "content", [b"<html>", b"WARC/1.1\r\n", foreign(0, "resource", b"abc")[:-5]]
+)
 def test_broken_records_are_refused(content):
     with pytest.raises(ValueError):
         list(read_records(io.BytesIO(content)))

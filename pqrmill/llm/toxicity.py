@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.llm.arrays import changes, from_lists, mix, offsets_of, owners, to_lists
+from pqrmill.llm.arrays import changes, from_lists, mix, offsets_of, owners, ranges, to_lists
 from pqrmill.llm.documents import KEY, keyed, packed, text_function, unpacked, whole_text
 from pqrmill.llm.identity_terms import IDENTITY_TERMS, swapped_sentences
 from pqrmill.llm.scratch import finish_phase

@@ -31,6 +31,21 @@ def lookup_join(
     )
 
 
+def fan_out(rows: DataFrame, lookup: DataFrame, key: str, share: int = 64) -> DataFrame:
+    """Join on a key where each row meets very many rows of `lookup`.
+
+    Adaptive execution judges tasks by their input, so it would leave a popular key to expand in
+    one task. Here the rows of a key are dealt into shares, each with its own copy of the lookup.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_shares"))
+    salt = F.pmod(F.xxhash64(*rows.columns), "_shares").alias("_salt")
+    salts = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_salt")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = lookup_join(rows, counts, [key]).select(*rows.columns, salt)
+    copies = lookup_join(lookup, counts, [key]).select(*lookup.columns, salts)
+    return salted.repartition(tasks, key, "_salt").join(copies, [key, "_salt"]).drop("_salt")
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows in each row's group, without bringing any group together."""
     rows = materialize(rows)

@@ -34,17 +34,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.isFile(location)
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of a path, which means the same on every machine."""
     return _locate(spark.sparkContext, path)[1].toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small bookkeeping folder; none if the folder does not exist."""
-    file_system, location = _locate(spark.sparkContext, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The last names of the paths that match a pattern below a bookkeeping folder, if it exists."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
+    file_system, location = _locate(spark.sparkContext, join_path(literal, pattern))
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -127,3 +132,22 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     writes = (functools.partial(materialize, rows) for rows in tables)
     return side_by_side(tables[0].sparkSession, *writes)
+
+
+class Passes:
+    """Materializes the state of a loop, pass after pass, and frees its own superseded tables.
+
+    A pass may still read the two tables before it; older ones are gone.
+    """
+
+    def __init__(self):
+        self._made: list[str] = []
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        self._made.append(scratch_folder(spark))
+        stored = write_table(spark, rows, self._made[-1])
+        if len(self._made) > 2:
+            file_system, superseded = _locate(spark.sparkContext, self._made.pop(0))
+            file_system.delete(superseded, True)
+        return stored

@@ -43,12 +43,16 @@ def stored(folder, table: str, *columns: str) -> list[tuple]:
     return [tuple(row[name] for name in columns) for row in read_rows(folder, table)]
 
 
-def rows_of(frame, *columns: str) -> list[tuple]:
-    """A DataFrame's rows as tuples, sorted with nulls first."""
-    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+def in_order(rows) -> list[tuple]:
+    """Tuples sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_of(frame, *columns: str) -> list[tuple]:
+    """A DataFrame's rows as sorted tuples."""
+    return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
 def job(structure_id: int, **values) -> dict:
     defaults = {"topology_id": 1, "forcefield_id": 1, "submitted_at": minute(0)}
     return {"structure_id": structure_id, **defaults, **values}

@@ -3,6 +3,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pqrmill.session import build_session
 from pqrmill.storage import CHECKPOINT_SETTING
@@ -52,9 +53,25 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def written_plans(monkeypatch, settings):
+    """The physical plans of all tables that are written during the test, scratch included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A corpus of a few hundred structures."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

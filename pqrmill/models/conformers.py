@@ -57,8 +57,12 @@ def summarise(ligands: DataFrame, *groups: Column | str) -> DataFrame:
 
 
 def _polish(centres: np.ndarray, cells: np.ndarray, sizes: np.ndarray) -> tuple[float, np.ndarray]:
-    """Weighted k-means on the histogram. An empty cluster restarts at the worst served cell."""
-    for _ in range(100):
+    """Weighted k-means on the histogram, until the cost stops falling.
+
+    An empty cluster restarts at the worst served cell.
+    """
+    cost = np.inf
+    while True:
         gaps = ((cells[:, None] - centres) ** 2).sum(axis=2)
         costs = gaps.min(axis=1) * sizes
         members = (gaps.argmin(axis=1) == np.arange(N_CLUSTERS)[:, None]) * sizes
@@ -66,10 +70,9 @@ def _polish(centres: np.ndarray, cells: np.ndarray, sizes: np.ndarray) -> tuple[
         moved = np.where(weights > 0, members @ cells / np.maximum(weights, 1), centres)
         if not weights.all() and costs.max() > 1e-18:
             moved[weights.argmin()] = cells[costs.argmax()]
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return costs.sum(), centres
+        if not costs.sum() < cost:
+            return costs.sum(), centres
+        cost, centres = costs.sum(), moved
 
 
 def _starting_centres(ligands: DataFrame, n_tries: int = 8) -> np.ndarray:
@@ -93,5 +96,5 @@ def fit_centres(ligands: DataFrame, tolerance: float = 1e-3, max_passes: int = 1
         for cluster, _, *mean in summarise(ligands, nearest_centre(previous)).collect():
             centres[cluster] = mean
         if np.abs(centres - previous).max() <= tolerance:
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"the cluster centres have not settled after {max_passes} passes")

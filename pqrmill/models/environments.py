@@ -51,8 +51,9 @@ def _is_trusted() -> Column:
 
 
 def _predict(described: DataFrame, model: DataFrame, depth: int) -> DataFrame:
-    rows = described.withColumn("predicted", F.lit(None))
-    for step in range(-1, depth + 1):
+    overall = model.where(F.col("depth") == -1).agg(F.max("value")).scalar()
+    rows = described.withColumn("predicted", overall)
+    for step in range(depth + 1):
         known = model.where(F.col("depth") == step).select("environment", "value")
         rows = (
             rows.withColumn("environment", F.col("environments")[step + 1])

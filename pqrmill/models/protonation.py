@@ -76,12 +76,12 @@ def fit(described: DataFrame) -> DataFrame:
 
 def predict(described: DataFrame, model: DataFrame) -> DataFrame:
     """Row for row: add the `probability` that the ligand is protonated."""
-    bins = {"prior": F.lit(0).cast("long")} | {name: _bin(name) for name in BIN_WIDTHS}
-    rows = described.withColumn("score", F.lit(0.0))
-    for feature, position in bins.items():
+    prior = model.where(F.col("feature") == "prior").agg(F.max("log_odds")).scalar()
+    rows = described.withColumn("score", F.coalesce(prior, F.lit(0.0)))
+    for feature in BIN_WIDTHS:
         weights = model.where(F.col("feature") == feature).select("bin", "log_odds")
         rows = (
-            lookup_join(rows.withColumn("bin", position), weights, ["bin"], "left")
+            lookup_join(rows.withColumn("bin", _bin(feature)), weights, ["bin"], "left")
             .withColumn("score", F.col("score") + F.zeroifnull("log_odds"))
             .drop("bin", "log_odds")
         )

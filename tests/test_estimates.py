@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from pqrmill.models import titration
+from pqrmill.models import conformers, titration
 from pqrmill.operators.residues import residue_census
 from pqrmill.plans import geometry, learning, naming
 from pqrmill.sources.corpus import Corpus
@@ -207,3 +207,9 @@ def test_titration_fits_converge_on_lopsided_data(spark):
     for number, a, b in rows_of(titration.fit_curves(points), "topology_id", "a", "b"):
         ligands = [(ph - 7, i < on) for ph, on, off in curves[number] for i in range(on + off)]
         assert (a, b) == pytest.approx(logistic_fit(*np.array(ligands).T), abs=1e-8)
+
+
+def test_centres_that_have_not_settled_are_refused(spark, sample_dir):
+    ligands = conformers.describe_ligands(Corpus(spark, sample_dir)["structure_atoms"])
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        conformers.fit_centres(ligands, tolerance=-1.0, max_passes=1)

@@ -4,8 +4,8 @@ They take `links`: distinct rows (`graph`, `node`, `neighbour`) of integers, wit
 directions and none from a node to itself. Nodes without links are left to the caller.
 
 Nearly all molecules are small. Graphs of at most `TASK_LINKS` rows are therefore shuffled once and
-solved in batches inside tasks. Larger ones get the same result from repeated joins, in which no
-task sees more than its share of the links.
+solved in batches inside tasks. Larger ones get the same result from passes in which no task
+sees more than its share of the links, and of which even a long chain needs few.
 """
 
 NODE = ["graph", "node"]

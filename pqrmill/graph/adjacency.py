@@ -44,14 +44,18 @@ class Adjacency:
                 root = root[root]
         return root
 
+    def leaving(self, nodes: np.ndarray) -> np.ndarray:
+        """The links that leave the nodes, node by node."""
+        counts = self.degree[nodes]
+        offsets = self.start[nodes] - (np.cumsum(counts) - counts)
+        return np.repeat(offsets, counts) + np.arange(counts.sum())
+
     def waves(self, frontier: np.ndarray) -> Iterator[np.ndarray]:
         """Search breadth first: per step, the links into new nodes, ordered by their source."""
         seen = np.zeros(len(self.nodes), bool)
         while len(frontier):
             seen[frontier] = True
-            counts = self.degree[frontier]
-            offsets = self.start[frontier] - (np.cumsum(counts) - counts)
-            leaving = np.repeat(offsets, counts) + np.arange(counts.sum())
+            leaving = self.leaving(frontier)
             wave = leaving[~seen[self.target[leaving]]]
             yield wave
             frontier = np.unique(self.target[wave])

@@ -53,25 +53,32 @@ def _in_task(graphs: Adjacency) -> pd.DataFrame:
     return graphs.per_node(component=graphs.ids(graphs.roots()))
 
 
-def _by_contraction(links: DataFrame, task_links: int, seed: int) -> DataFrame:
-    """Merge every node into the one of lowest hash around it, then solve the smaller graphs.
-
-    Each contraction removes a fixed share of the nodes on average, even on a long chain
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
+def pick_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """(`graph`, `node`, `leader`): the one of lowest hash among each node and its neighbours."""
     options = links.select(*NODE, F.explode(F.array("node", "neighbour")).alias("option"))
-    leaders = materialize(
-        options.groupBy(*NODE).agg(
-            F.min_by("option", F.xxhash64("option", F.lit(seed))).alias("leader")
-        )
-    )
-    contracted = (
+    leader = F.min_by("option", F.xxhash64("option", F.lit(seed)))
+    return options.groupBy(*NODE).agg(leader.alias("leader"))
+
+
+def contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that are left when every node is merged into its leader."""
+    return (
         links.transform(lookup_join, leaders, NODE)
         .transform(lookup_join, leaders.toDF("graph", "neighbour", "other"), ["graph", "neighbour"])
         .where(F.col("leader") != F.col("other"))
         .select("graph", F.col("leader").alias("node"), F.col("other").alias("neighbour"))
         .distinct()
     )
+
+
+def _by_contraction(links: DataFrame, task_links: int, seed: int) -> DataFrame:
+    """Merge every node into the one of lowest hash around it, then solve the smaller graphs.
+
+    Each contraction removes a fixed share of the nodes on average, even on a long chain
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    leaders = materialize(pick_leaders(links, seed))
+    contracted = contract(links, leaders)
     merged = connected_components(contracted, task_links, seed + 1).toDF("graph", "leader", "label")
     labelled = materialize(
         lookup_join(leaders, merged, ["graph", "leader"], "left").select(

@@ -1,17 +1,24 @@
 """Breadth-first searches: distances to the nearest source, and sums along shortest paths."""
 
+import heapq
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.graph import NODE, TASK_LINKS
 from pqrmill.graph.adjacency import Adjacency
+from pqrmill.graph.blocks import in_blocks
 from pqrmill.graph.components import solve_components
-from pqrmill.scaling.groups import lookup_join, union_all
-from pqrmill.storage import materialize
+from pqrmill.scaling.groups import lookup_join, map_groups
+from pqrmill.storage import Passes, materialize
+
+_DEPTH_SCHEMA = "graph bigint, node bigint, depth bigint, source bigint"
+_LABELLED = [*NODE, "neighbour", "depth", "source", "fresh"]
+_UNREACHED = 2**62
 
 
 def nearest_sources(
@@ -34,14 +41,9 @@ def nearest_sources(
         return graphs.per_node(depth=depth, source=graphs.ids(nearest))[depth >= 0]
 
     def by_joins(large: DataFrame) -> DataFrame:
-        starts = large.where("is_source").select(
-            "graph", "node", F.lit(0).cast("long").alias("depth"), F.col("node").alias("source")
-        )
-        onward = [(F.col("depth") + 1).alias("depth"), F.col("source")]
-        return _flood(large, starts.distinct(), onward, prefer="source")
+        return flood(large, large.where("is_source"), task_links)
 
-    schema = "graph bigint, node bigint, depth bigint, source bigint"
-    return solve_components(links, in_task, by_joins, schema, task_links)
+    return solve_components(links, in_task, by_joins, _DEPTH_SCHEMA, task_links)
 
 
 def sums_from_roots(
@@ -64,15 +66,10 @@ def sums_from_roots(
         return summed.join(graphs.nodes[list(keep)])
 
     def by_joins(large: DataFrame) -> DataFrame:
-        starts = (
-            large.select("graph", "component", "component")
-            .toDF(*NODE, "root")
-            .distinct()
-            .withColumns({f"sum_{name}": F.lit(0.0) for name in weights})
-        )
-        onward = [(F.col(f"sum_{name}") + F.col(name)).alias(f"sum_{name}") for name in weights]
-        reached = _flood(large, starts, [F.col("root"), *onward], prefer="node")
-        summed = reached.withColumnsRenamed({f"sum_{name}": name for name in weights})
+        tree = shortest_path_tree(large, task_links)
+        steps = large.select(*NODE, "neighbour", *weights).toDF("graph", "parent", "node", *weights)
+        own = tree.join(steps, [*NODE, "parent"], "left").fillna(0.0, weights)
+        summed = _add_up_to_roots(own, weights)
         return summed.join(large.select(*NODE, *keep).dropDuplicates(NODE), NODE)
 
     doubles = "".join(f", {name} double" for name in (*weights, *keep))
@@ -80,19 +77,82 @@ def sums_from_roots(
     return solve_components(links, in_task, by_joins, schema, task_links)
 
 
-def _flood(links: DataFrame, starts: DataFrame, onward: Sequence[Column], prefer: str) -> DataFrame:
-    """Spread the values of `starts` one link per step; `onward` says what a link passes on.
+def _search_blocks(links: pd.DataFrame) -> pd.DataFrame:
+    """Spread the `fresh` labels as far as they improve on others along the given links."""
+    around, best, agenda = defaultdict(list), {}, set()
+    for graph, node, neighbour, depth, source, fresh in links[_LABELLED].itertuples(index=False):
+        around[graph, node].append(neighbour)
+        best[graph, node] = depth, source
+        if fresh:
+            agenda.add((depth, source, graph, node))
+    agenda, offers = sorted(agenda), {}
+    while agenda:
+        depth, source, graph, node = heapq.heappop(agenda)
+        if best[graph, node] == (depth, source):
+            for neighbour in around[graph, node]:
+                if (depth + 1, source) < best.get((graph, neighbour), (_UNREACHED, 0)):
+                    offers[graph, neighbour] = best[graph, neighbour] = depth + 1, source
+                    heapq.heappush(agenda, (depth + 1, source, graph, neighbour))
+    rows = [(*node, *label) for node, label in offers.items()]
+    return pd.DataFrame(rows, columns=[*NODE, "depth", "source"], dtype=np.int64)
+
+
+def flood(links: DataFrame, sources: DataFrame, block_links: int) -> DataFrame:
+    """`nearest_sources` for graphs of any size.
+
+    The links are cut into connected blocks once. A pass searches each block that has news to its
+    end inside a task, so there is a pass for each block that a shortest path crosses, not for each
+    link.
+    """
+    blocks, store = in_blocks(links, block_links), Passes()
+    start = {"depth": F.lit(0).cast("long"), "source": F.col("node"), "fresh": F.lit(True)}
+    labels = store(sources.select(*NODE).distinct().withColumns(start))
+    while not (news := labels.where("fresh")).isEmpty():
+        active = lookup_join(blocks, news, NODE, "left_semi").select("block").distinct()
+        labelled = (
+            lookup_join(blocks, active, ["block"], "left_semi")
+            .transform(lookup_join, labels, NODE, "left")
+            .fillna({"depth": _UNREACHED, "source": 0, "fresh": False})
+        )
+        offers = map_groups(labelled, ["block"], _search_blocks, _DEPTH_SCHEMA)
+        labels = store(
+            labels.withColumn("fresh", F.lit(False))
+            .unionByName(offers.withColumn("fresh", F.lit(True)))
+            .groupBy(*NODE)
+            .agg(F.min(F.struct("depth", "source", "fresh")).alias("best"))
+            .select(*NODE, "best.*")
+        )
+    return labels.drop("fresh")
+
+
+def shortest_path_tree(links: DataFrame, block_links: int) -> DataFrame:
+    """(`graph`, `node`, `root`, `depth`, `parent`) from links that know their `component`.
 
-    A node keeps the first offer it gets, or of several the one with the least `prefer`. Links are
-    undirected, so only the last two waves can hold nodes that must not be entered again.
+    The parent is the smallest neighbour that is nearer the root; a root has none.
     """
-    waves = [materialize(starts)]
-    while not waves[-1].isEmpty():
-        offers = (
-            lookup_join(links, waves[-1], NODE)
-            .groupBy("graph", "neighbour")
-            .agg(F.min_by(F.struct(*onward), prefer).alias("offer"))
-            .select("graph", F.col("neighbour").alias("node"), "offer.*")
+    roots = links.select("graph", F.col("component").alias("node"))
+    depths = flood(links, roots, block_links).withColumnRenamed("source", "root")
+    nearest = (
+        lookup_join(links, depths, NODE)
+        .groupBy("graph", "neighbour")
+        .agg(F.min(F.struct("depth", "node"))["node"])
+        .toDF(*NODE, "parent")
+    )
+    parent = F.when(F.col("depth") > 0, F.col("parent"))
+    return materialize(depths.join(nearest, NODE).withColumn("parent", parent))
+
+
+def _add_up_to_roots(tree: DataFrame, weights: list[str]) -> DataFrame:
+    """Sum each node's weights with all its ancestors', doubling the reach in every pass."""
+    store = Passes()
+    sums = store(tree.select(*NODE, "root", "parent", *weights))
+    while not sums.where(F.isnotnull("parent")).isEmpty():
+        above = sums.select(*NODE, F.struct("parent", *weights)).toDF("graph", "parent", "up")
+        further = {name: F.col(name) + F.col(f"up.{name}") for name in weights}
+        sums = store(
+            lookup_join(sums, above, ["graph", "parent"])
+            .withColumns({"parent": F.col("up.parent"), **further})
+            .drop("up")
+            .unionByName(sums.where(F.isnull("parent")))
         )
-        waves.append(materialize(offers.join(union_all(waves[-2:]), NODE, "left_anti")))
-    return union_all(waves)
+    return sums.drop("parent")

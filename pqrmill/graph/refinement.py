@@ -1,5 +1,8 @@
 """Colour refinement: the classes of nodes that their surroundings cannot tell apart."""
 
+import functools
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -7,8 +10,11 @@ from pyspark.sql import functions as F
 
 from pqrmill.graph import NODE, TASK_LINKS
 from pqrmill.graph.adjacency import Adjacency, solve_graphs
+from pqrmill.graph.paths import flood
 from pqrmill.scaling.groups import lookup_join
-from pqrmill.storage import materialize
+from pqrmill.storage import Passes, materialize
+
+PASSES_PER_LEAP = 4
 
 
 def refine_colours(links: DataFrame, colours: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
@@ -19,7 +25,8 @@ def refine_colours(links: DataFrame, colours: DataFrame, task_links: int = TASK_
     """
     coloured = lookup_join(links, colours, NODE)
     schema = "graph bigint, node bigint, colour bigint"
-    return solve_graphs(coloured, _in_task, _by_joins, schema, task_links)
+    by_joins = functools.partial(_by_joins, task_links=task_links)
+    return solve_graphs(coloured, _in_task, by_joins, schema, task_links)
 
 
 def _first_alike(*features: np.ndarray) -> np.ndarray:
@@ -32,36 +39,82 @@ def _first_alike(*features: np.ndarray) -> np.ndarray:
     return first
 
 
+def _hashes(colours: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array((2 * colours[:, None] + [1, 2]).ravel()).reshape(-1, 2)
+
+
 def _in_task(graphs: Adjacency) -> pd.DataFrame:
-    colour = _first_alike(graphs.nodes.graph.to_numpy(), graphs.nodes.colour.to_numpy())
-    while True:
-        hashes = (pd.util.hash_array(2 * colour + salt) for salt in (1, 2))
-        surroundings = (np.add.reduceat(each[graphs.target], graphs.start) for each in hashes)
-        refined = _first_alike(colour, *surroundings)
-        if (refined == colour).all():
-            return graphs.per_node(colour=graphs.ids(colour))
-        colour = refined
-
-
-def _by_joins(links: DataFrame) -> DataFrame:
-    signature = ["graph", "colour", "sum_1", "sum_2"]
-    sums = [
-        F.sum(F.xxhash64("colour", F.lit(salt)).cast("decimal(20, 0)")).alias(f"sum_{salt}")
-        for salt in (1, 2)
-    ]
-    colours, n_classes = links.select(*NODE, "colour").distinct(), 0
-    while True:
-        seen_from_afar = colours.withColumnRenamed("node", "neighbour")
-        nodes = materialize(
-            lookup_join(links.drop("colour"), seen_from_afar, ["graph", "neighbour"])
-            .groupBy(*NODE)
-            .agg(*sums)
-            .join(colours, NODE)
-        )
-        classes = nodes.groupBy(*signature).agg(F.min("node").alias("refined"))
-        colours = lookup_join(nodes, classes, signature).select(
-            *NODE, F.col("refined").alias("colour")
-        )
-        n_before, n_classes = n_classes, classes.count()
-        if n_classes == n_before:
-            return colours
+    """Only the neighbours of nodes that have just changed colour are looked at again.
+
+    When a class splits, its untouched part, or else its largest, keeps the colour.
+    """
+    first = _first_alike(graphs.nodes.graph.to_numpy(), graphs.nodes.colour.to_numpy())
+    names, colour = np.unique(first, return_inverse=True)
+    sizes, n_colours = np.bincount(colour, minlength=len(colour)), len(names)
+    surroundings = np.add.reduceat(_hashes(colour)[graphs.target], graphs.start)
+    touched = np.arange(len(colour))
+    while len(touched):
+        alike = _first_alike(colour[touched], *surroundings[touched].T)
+        examples, part, counts = np.unique(alike, return_inverse=True, return_counts=True)
+        old = colour[touched[examples]]
+        np.subtract.at(sizes, old, counts)
+        by_size = np.lexsort((-counts, old))
+        is_largest = np.empty(len(old), bool)
+        is_largest[by_size] = np.diff(old[by_size], prepend=-1) != 0
+        leaves = ~is_largest | (sizes[old] > 0)
+        new = np.where(leaves, n_colours + np.cumsum(leaves) - 1, old)
+        sizes[new], n_colours = counts, n_colours + leaves.sum()
+        colour[touched] = new[part]
+        changed = np.flatnonzero(leaves[part])
+        changes = (_hashes(new) - _hashes(old))[part[changed]]
+        affected = graphs.target[graphs.leaving(touched[changed])]
+        np.add.at(surroundings, affected, changes.repeat(graphs.degree[touched[changed]], axis=0))
+        touched = np.unique(affected)
+    return graphs.per_node(colour=graphs.ids(_first_alike(colour)))
+
+
+def _split_classes(links: DataFrame, colours: DataFrame, store: Passes) -> DataFrame:
+    """Refine once. `broke_away` marks all but the largest part of each class."""
+    sums = (F.sum(F.xxhash64("colour", F.lit(salt)).cast("decimal(20, 0)")) for salt in (1, 2))
+    seen_from_afar = colours.withColumnRenamed("node", "neighbour")
+    nodes = store(
+        lookup_join(links, seen_from_afar, ["graph", "neighbour"])
+        .groupBy(*NODE)
+        .agg(F.struct(*sums).alias("surroundings"))
+        .join(colours, NODE)
+    )
+    signature = ["graph", "colour", "surroundings"]
+    parts = nodes.groupBy(*signature).agg(F.min("node").alias("refined"), F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "refined"))["refined"].alias("largest")
+    parts = lookup_join(parts, parts.groupBy("graph", "colour").agg(largest), ["graph", "colour"])
+    broke_away = (F.col("refined") != F.col("largest")).alias("broke_away")
+    refined = lookup_join(nodes, parts, signature)
+    return store(refined.select(*NODE, F.col("refined").alias("colour"), broke_away))
+
+
+def _by_joins(coloured: DataFrame, task_links: int) -> DataFrame:
+    """Stable graphs take no part in later passes.
+
+    A split would travel along a chain by one link per pass. But equivalent nodes are equally far
+    from any set of whole classes, so from time to time the distance to the latest splits joins the
+    colour, which carries them across the whole graph at once.
+    """
+    links = coloured.select(*NODE, "neighbour")
+    colours = coloured.select(*NODE, "colour").distinct()
+    stable, store, store_stable = colours.limit(0), Passes(), Passes()
+    for number in itertools.count(1):
+        colours = _split_classes(links, colours, store)
+        splits = colours.where("broke_away")
+        changing = splits.select("graph").distinct()
+        settled = lookup_join(colours, changing, ["graph"], "left_anti").drop("broke_away")
+        if not settled.isEmpty():
+            stable = store_stable(stable.unionByName(settled))
+            if splits.isEmpty():
+                return stable
+            links = materialize(lookup_join(links, changing, ["graph"], "left_semi"))
+        if number % PASSES_PER_LEAP == 0:
+            depths = flood(links, splits, task_links)
+            colours = colours.join(depths, NODE, "left").withColumn(
+                "colour", F.struct("colour", F.coalesce("depth", F.lit(-1)))
+            )
+        colours = colours.select(*NODE, "colour")

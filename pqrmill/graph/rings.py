@@ -1,18 +1,25 @@
 """The smallest ring through every link."""
 
+import functools
 import itertools
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.graph import NODE, TASK_LINKS
 from pqrmill.graph.adjacency import Adjacency
-from pqrmill.graph.components import solve_components
+from pqrmill.graph.components import connected_components, solve_components
+from pqrmill.graph.paths import shortest_path_tree
 from pqrmill.scaling.groups import lookup_join, union_all
-from pqrmill.storage import materialize
+from pqrmill.storage import Passes, materialize
+
+LINK = ["graph", "low", "high"]
+# Enough for rings of 14 nodes, which covers those of an ordinary covalent network.
+NEAR_STEPS = 7
 
 
 def ring_sizes(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
@@ -22,7 +29,8 @@ def ring_sizes(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     or one of them runs out, so it stays near the link in a network and at the tip of a side chain.
     """
     schema = "graph bigint, low bigint, high bigint, ring_size bigint"
-    return solve_components(links, _in_task, _by_joins, schema, task_links)
+    by_joins = functools.partial(_by_joins, task_links=task_links)
+    return solve_components(links, _in_task, by_joins, schema, task_links)
 
 
 def _on_rings(graphs: Adjacency) -> np.ndarray:
@@ -82,46 +90,132 @@ def _search(around: dict[int, set[int]], a: int, b: int) -> int:
     return size
 
 
-def _by_joins(links: DataFrame) -> DataFrame:
-    """Run all searches at once. A row says how far a node is from the two ends of one link."""
-    search = ["graph", "low", "high"]
+def _by_joins(links: DataFrame, task_links: int) -> DataFrame:
+    """Settle small rings and short side chains by a few steps, and the rest on a reduced graph.
+
+    The reduced graph has no bridges, and each unbranched stretch is one long link in it.
+    """
     node, neighbour = F.col("node"), F.col("neighbour")
-    from_low, from_high = F.col("from_low"), F.col("from_high")
-    low, high = F.least(node, neighbour), F.greatest(node, neighbour)
-    reached = links.select(
-        "graph",
-        low.alias("low"),
-        high.alias("high"),
-        "node",
-        F.when(node < neighbour, 0).alias("from_low"),
-        F.when(node > neighbour, 0).alias("from_high"),
+    ends = {"low": F.least(node, neighbour), "high": F.greatest(node, neighbour)}
+    links = links.withColumns(ends).withColumn("length", F.lit(1).cast("long"))
+    near = materialize(_search_by_joins(links, links, range(NEAR_STEPS)))
+    unsettled = links.where(node < neighbour).join(near, LINK, "left_anti").select(*LINK)
+    if (unsettled := materialize(unsettled)).isEmpty():
+        return near
+    members, stretches = _stretches(_without_bridges(links, task_links), task_links)
+    asked = members.join(unsettled, LINK, "left_semi")
+    wanted = stretches.join(asked.select("graph", "stretch.*").distinct(), LINK, "left_semi")
+    sizes = _search_by_joins(stretches, wanted, itertools.count())
+    sizes = sizes.select("graph", F.struct("low", "high").alias("stretch"), "ring_size")
+    far = lookup_join(asked, sizes, ["graph", "stretch"], "left").select(
+        *LINK, F.coalesce("ring_size", "length").alias("ring_size")
     )
-    finished = []
-    for depth in itertools.count(1):
-        frontier = reached.where((from_low == depth - 1) | (from_high == depth - 1))
-        steps = (
-            lookup_join(frontier, links, NODE)
-            .where((low != F.col("low")) | (high != F.col("high")))
-            .select(
-                *search,
-                neighbour.alias("node"),
-                F.when(from_low == depth - 1, depth).alias("from_low"),
-                F.when(from_high == depth - 1, depth).alias("from_high"),
-            )
+    return near.unionByName(unsettled.join(far, LINK, "left"))
+
+
+def _without_bridges(links: DataFrame, task_links: int) -> DataFrame:
+    """The sampling of `_on_rings`. Tags climb the tree twice as far in every pass."""
+    tree = shortest_path_tree(links, task_links)
+    ends = F.least("node", "parent").alias("low"), F.greatest("node", "parent").alias("high")
+    tree_links = tree.where(F.isnotnull("parent")).select(*NODE, *ends)
+    closing = links.join(tree_links, LINK, "left_anti")
+    tags = closing.select(*NODE, F.xxhash64(*LINK).alias("tag"))
+    jumps, store_tags, store_jumps = tree.select(*NODE, "parent").dropna(), Passes(), Passes()
+    while not jumps.isEmpty():
+        climbed = lookup_join(tags, jumps, NODE).select("graph", "parent", "tag")
+        tags = store_tags(tags.union(climbed).groupBy(*NODE).agg(F.bit_xor("tag").alias("tag")))
+        further = lookup_join(jumps, jumps.toDF("graph", "parent", "above"), ["graph", "parent"])
+        jumps = store_jumps(further.select(*NODE, F.col("above").alias("parent")))
+    bridges = tree_links.join(tags.where(F.col("tag") != 0), NODE, "left_anti")
+    return materialize(links.join(bridges, LINK, "left_anti"))
+
+
+def _stretches(links: DataFrame, task_links: int) -> tuple[DataFrame, DataFrame]:
+    """Each link with its `stretch` and that one's `length`, and the stretches as long links.
+
+    A stretch goes by its first link. One that closes on itself is a ring and becomes no long link.
+    """
+    inner = links.groupBy(*NODE).count().where(F.col("count") == 2).select(*NODE)
+    within = links.select(*NODE, "neighbour")
+    for end in ("node", "neighbour"):
+        within = lookup_join(within, inner.toDF("graph", end), ["graph", end], "left_semi")
+    chains = inner.join(connected_components(within, task_links), NODE, "left")
+    chains = chains.select(*NODE, F.coalesce("component", "node").alias("chain"))
+    halves = lookup_join(links, chains, NODE, "left").withColumn(
+        "fork", F.when(F.isnull("chain"), F.col("node"))
+    )
+    whole = materialize(
+        halves.groupBy(*LINK).agg(
+            F.min("chain").alias("chain"), F.min("fork").alias("start"), F.max("fork").alias("end")
         )
-        reached = materialize(
-            reached.unionByName(steps)
-            .groupBy(*search, "node")
-            .agg(F.min(from_low).alias("from_low"), F.min(from_high).alias("from_high"))
+    ).withColumn("unit", F.struct(F.coalesce("chain", "low"), F.coalesce("chain", "high")))
+    stretches = materialize(
+        whole.groupBy("graph", "unit").agg(
+            F.min(F.struct("low", "high")).alias("stretch"),
+            F.count("*").alias("length"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
         )
-        ring_size = (F.min(from_low + from_high) + 1).cast("long")
-        both_grow = (F.count_if(from_low == depth) > 0) & (F.count_if(from_high == depth) > 0)
-        states = reached.groupBy(*search).agg(
-            ring_size.alias("ring_size"), (ring_size.isNull() & both_grow).alias("running")
+    )
+    members = lookup_join(whole.select(*LINK, "unit"), stretches, ["graph", "unit"])
+    long_links = union_all(
+        stretches.where(F.col("start") < F.col("end"))
+        .select("graph", "stretch.*", "length", *ends)
+        .toDF(*LINK, "length", "node", "neighbour")
+        for ends in (("start", "end"), ("end", "start"))
+    )
+    return members.select(*LINK, "stretch", "length"), long_links
+
+
+def _search_by_joins(links: DataFrame, searched: DataFrame, steps: Iterable[int]) -> DataFrame:
+    """The `ring_size` of the `searched` links that are settled within the steps.
+
+    All searches run at once. A row says how far a node is from one `side` of a link, and whether
+    that is `fresh` news. A ring yet to be found is longer than the nearest news of both sides.
+    """
+    onward = links.select(*NODE, "neighbour", F.struct("low", "high", "length").alias("step"))
+    side = (F.col("node") < F.col("neighbour")).alias("side")
+    reached = searched.select(*LINK, "length", "node", side).withColumns(
+        {"distance": F.lit(0).cast("long"), "fresh": F.lit(True)}
+    )
+    search, finished, store = [*LINK, "length"], [], Passes()
+
+    def nearest(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("distance")))
+
+    for _ in steps:
+        moved = (
+            lookup_join(reached.where("fresh"), onward, NODE)
+            .where((F.col("step.low") != F.col("low")) | (F.col("step.high") != F.col("high")))
+            .withColumn("node", F.col("neighbour"))
+            .withColumn("distance", F.col("distance") + F.col("step.length"))
+        )
+        reached = store(
+            reached.withColumn("fresh", F.lit(False))
+            .unionByName(moved.select(*reached.columns))
+            .groupBy(*search, "node", "side")
+            .agg(F.min(F.struct("distance", "fresh")).alias("best"))
+            .select(*search, "node", "side", "best.*")
+        )
+        side, fresh, best = F.col("side"), F.col("fresh"), F.min("through")
+        bound = F.min("news_here") + F.min("news_there") + 1
+        states = materialize(
+            reached.groupBy(*search, "node")
+            .agg(
+                (nearest(side) + nearest(~side)).alias("through"),
+                nearest(fresh & side).alias("news_here"),
+                nearest(fresh & ~side).alias("news_there"),
+            )
+            .groupBy(*search)
+            .agg(
+                (best + F.col("length")).alias("ring_size"),
+                (bound.isNotNull() & (best.isNull() | (bound < best))).alias("running"),
+            )
         )
-        finished.append(states.where(~F.col("running")).drop("running"))
-        running = states.where("running")
-        if running.isEmpty():
-            return union_all(finished)
-        recent = reached.where(F.coalesce(from_low, from_high) >= depth - 1)
-        reached = lookup_join(recent, running, search, "left_semi")
+        finished.append(states.where(~F.col("running")).select(*LINK, "ring_size"))
+        if (running := states.where("running")).isEmpty():
+            break
+        reached = lookup_join(reached, running.select(*LINK), LINK, "left_semi")
+        if len(finished) > NEAR_STEPS:
+            finished = [materialize(union_all(finished))]
+    return union_all(finished)

@@ -1,10 +1,13 @@
 """Both routes of every graph algorithm, inside tasks and by joins, against plain searches."""
 
 import random
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
-from pqrmill.graph import TASK_LINKS
+from pqrmill.graph import TASK_LINKS, refinement
+from pqrmill.graph.adjacency import Adjacency
 from pqrmill.graph.components import connected_components
 from pqrmill.graph.paths import nearest_sources, sums_from_roots
 from pqrmill.graph.refinement import refine_colours
@@ -92,3 +95,52 @@ def test_refine_colours(case):
     ]
     colours = links.selectExpr("graph", "node", "CAST(node = 3 AS bigint) AS colour").distinct()
     assert rows_of(refine_colours(links, colours, limit)) == sorted(expected)
+
+
+# The nodes along a long path, numbered at random but for the first.
+ORDER = [0, *random.Random(1).sample(range(1, 5_000), 4_999)]
+
+
+def as_links(spark, graphs: dict):
+    rows = [(g, *ends) for g in graphs for a, b in graphs[g] for ends in ((a, b), (b, a))]
+    return spark.createDataFrame(pd.DataFrame(rows, columns=["graph", "node", "neighbour"]))
+
+
+def test_a_long_chain_is_searched_in_far_fewer_passes_than_links(spark, written_plans):
+    links = as_links(spark, {1: cycle(*ORDER)[:-1]}).selectExpr("*", "1d AS weight")
+    sums = sums_from_roots(links, ["weight"], task_links=4_000)
+    assert rows_of(sums, "weight", "node") == list(enumerate(ORDER))
+    assert len(written_plans) < 80
+
+
+def test_long_rings_and_bridges_take_far_fewer_passes_than_links(spark, written_plans):
+    """A ring of 5,000, and one of 4,000 with a chord and with a tail to a ring of 100."""
+    chord, tail = (ORDER[0], ORDER[1_000]), cycle(*ORDER[3_999:4_901])[:-1]
+    large, small = cycle(*ORDER[:4_000]), cycle(*ORDER[4_900:])
+    expected = {
+        1: dict.fromkeys(cycle(*ORDER), 5_000),
+        2: dict.fromkeys([chord, *large[:1_000]], 1_001)
+        | dict.fromkeys(large[1_000:], 3_001)
+        | dict.fromkeys(tail)
+        | dict.fromkeys(small, 100),
+    }
+    sizes = [(g, *sorted(ends), size) for g in expected for ends, size in expected[g].items()]
+    assert rows_of(ring_sizes(as_links(spark, expected), 8_000)) == sorted(sizes)
+    assert len(written_plans) < 130
+
+
+def test_a_long_chain_is_refined_in_far_fewer_passes_than_links(spark, written_plans):
+    links = as_links(spark, {1: cycle(*ORDER)[:-1]})
+    colours = links.selectExpr("graph", "node", "0L AS colour").distinct()
+    refined = rows_of(refine_colours(links, colours, 8_000), "node", "colour")
+    assert refined == sorted((node, min(node, twin)) for node, twin in zip(ORDER, ORDER[::-1]))
+    assert len(written_plans) < 80
+
+
+def test_refining_a_chain_in_a_task_looks_at_each_node_a_few_times(monkeypatch):
+    sort = Mock(wraps=refinement._first_alike)
+    monkeypatch.setattr(refinement, "_first_alike", sort)
+    rows = [(1, *ends, 0) for n in range(1_999) for ends in ((n, n + 1), (n + 1, n))]
+    chain = Adjacency(pd.DataFrame(rows, columns=["graph", "node", "neighbour", "colour"]))
+    assert refinement._in_task(chain).colour.nunique() == 1_000
+    assert sum(len(call.args[0]) for call in sort.call_args_list) < 6 * 2_000

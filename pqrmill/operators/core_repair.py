@@ -14,9 +14,9 @@ from pqrmill.operators.bond_geometry import LONGEST_BOND, SHORTEST_BOND, periodi
 from pqrmill.operators.networks import bond_links
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.scaling.copies import distinct_atoms, distinct_topology_atoms
-from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.groups import fan_out, lookup_join
 from pqrmill.scaling.spatial import close_pairs, with_periodic_images
-from pqrmill.storage import materialize, materialize_all
+from pqrmill.storage import Passes, materialize, materialize_all
 
 ATOM = ["structure_id", "atom_pos"]
 SLOT = ["structure_id", "topology_pos"]
@@ -116,12 +116,13 @@ def _match(cores: DataFrame, slots: DataFrame, bonds: DataFrame) -> DataFrame:
     )
     confirmed = _check_bonds(guesses, bonds, contacts).where("n_sound > n_broken")
     matched = materialize(confirmed.select(*MATCH, F.lit("name").alias("evidence")))
-    while not (grown := materialize(_grow(matched, slots, bonds, contacts))).isEmpty():
-        matched = materialize(matched.unionByName(grown))
+    store_grown, store_matched = Passes(), Passes()
+    while not (grown := store_grown(_grow(matched, slots, bonds, contacts))).isEmpty():
+        matched = store_matched(matched.unionByName(grown))
     rest = cores.join(matched, ATOM, "left_anti"), slots.join(matched, SLOT, "left_anti")
     last = _unique_pairs(*rest, "element", "topology_element")
     matched = materialize(matched.unionByName(last.withColumn("evidence", F.lit("elimination"))))
-    misfit = (F.col("evidence") == "geometry") & (F.col("n_broken") > 0)
+    misfit = (F.col("evidence") != "name") & (F.col("n_broken") > 0)
     evidence = F.when(misfit, DOUBTFUL).otherwise(F.col("evidence")).alias("evidence")
     checked = _check_bonds(matched, bonds, contacts).select(*MATCH, evidence)
     unconfirmed = _unclaimed(guesses, matched).withColumn("evidence", F.lit(DOUBTFUL))
@@ -168,8 +169,8 @@ def repair_cores(
     topology_cores = topology_atoms.where(particle.is_core("resname"))
     cores, slots, bonds = materialize_all(
         distinct_atoms(found, "atom_name", element, "box_edge", *AXES),
-        lookup_join(misaligned, _core_slots(topology_cores), ["topology_id"]),
-        lookup_join(misaligned, _core_bonds(topology_cores, terms), ["topology_id"]),
+        fan_out(misaligned, _core_slots(topology_cores), "topology_id"),
+        fan_out(misaligned, _core_bonds(topology_cores, terms), "topology_id"),
     )
     matched = _match(cores, slots, bonds)
     paired = matched.join(cores, ATOM).join(slots, SLOT)

@@ -9,6 +9,7 @@ from pqrmill.plans import assignment, naming
 from tests import build
 from tests.brute_force import fetch, grouped
 from tests.build import add_rows, atom, job, read_rows, rows_of, stored
+from tests.worked import radii
 
 RULES = """<rules>
 <residue><name>WAT</name><useresname>POOR</useresname></residue>
@@ -56,6 +57,29 @@ def test_a_residue_gets_the_one_name_that_covers_most_of_its_atoms(spark, misnam
     ]
 
 
+def test_each_residue_is_named_by_its_own_atoms_and_collisions_are_flagged(spark, tmp_path):
+    rules = """<rules><residue><name>WAT</name><useresname>BBB</useresname>
+        <atom><name>H1</name><useatomname>HW</useatomname></atom></residue></rules>"""
+    data = add_rows(
+        tmp_path,
+        job_manifest=[job(1), job(2)],
+        structure_atoms=[
+            atom(number, pos, name, (0, 0, 0), "WAT")
+            for number, names in {1: ["O"], 2: ["H1", "HW", "X"]}.items()
+            for pos, name in enumerate(names)
+        ],
+        naming_files=[{"forcefield_id": 1, "names_xml": rules}],
+        forcefield_lines=radii(1, "WAT O 1", "BBB HW 1", "BBB X 1"),
+    )
+    renamed = naming.canonical_renaming(spark, data)
+    assert rows_of(renamed, "structure_id", "residue_name", "atom_name", "outcome") == [
+        (1, "WAT", "O", "kept"),
+        (2, "BBB", "H1", "collision"),
+        (2, "BBB", "HW", "renamed"),
+        (2, "BBB", "X", "renamed"),
+    ]
+
+
 # A made-up chain of ten atoms. Each case lists, in file order, an atom's true place and its name.
 CHAIN = "ABCDEFGHIJ"
 DAMAGED_CORES = {
@@ -93,6 +117,23 @@ def test_core_atoms_find_their_true_places(repaired, number, damage):
     assert {row.rescued for row in rows} == {not damage.startswith("atom_")}
 
 
+def test_a_distant_stray_is_not_rescued_as_the_last_of_its_element(spark, tmp_path):
+    places = {"A": 0.0, "B": 1.6, "C": 3.2, "Z": 500.0}
+    data = add_rows(
+        tmp_path,
+        job_manifest=[job(1)],
+        topology_atoms=[build.topology_atom(n, name, element="O") for n, name in enumerate("ABCD")],
+        bonded_terms=build.bonds([(1, 2), (2, 3), (3, 4)]),
+        structure_atoms=[
+            atom(1, pos, name, (x, 0, 0), atom_symbol="O")
+            for pos, (name, x) in enumerate(places.items())
+        ],
+    )
+    pairs = assignment.core_order_repair(spark, data, tmp_path / "out").where("atom_name = 'Z'")
+    assert rows_of(pairs, "topology_name", "evidence", "rescued") == [("D", "doubtful", False)]
+    assert not read_rows(tmp_path / "out", "structure_atoms")
+
+
 def test_rescued_structures_keep_all_atoms_and_convert(spark, sample_dir, tmp_path):
     assignment.core_order_repair(spark, sample_dir, tmp_path)
     rescued = Counter(number for (number,) in stored(tmp_path, "structure_atoms", "structure_id"))

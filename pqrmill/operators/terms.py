@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pqrmill.functions.numbers import agreed
 from pqrmill.functions.vectors import AXES, has_position
 from pqrmill.scaling.copies import distinct_terms
-from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join, union_all
+from pqrmill.sources.records import any_null
 from pqrmill.storage import materialize
 
 SLOTS = ("ai", "aj", "ak", "ah")
@@ -21,55 +22,46 @@ def arity() -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind, n) for kind, n in ARITY.items()))
 
 
-def listed_terms(terms: DataFrame) -> DataFrame:
-    """The bonds, angles and dihedrals, once each."""
-    return distinct_terms(terms.where(F.col("kind").isin(*ARITY)))
+def atoms_by_number(topology_atoms: DataFrame) -> DataFrame:
+    """Per atom number, a struct `atom`; its `atom_pos` is null if several atoms have the number."""
+    texts = (F.min(name).alias(name) for name in ("atomname", "atomtype"))
+    atom = F.struct(agreed("atom_pos").alias("atom_pos"), *texts).alias("atom")
+    return topology_atoms.groupBy("topology_id", "atomnr").agg(atom)
 
 
-def resolve_terms(terms: DataFrame, topology_atoms: DataFrame, n_slots: int = 4) -> DataFrame:
-    """Row for row: look up the atoms that a term's first `n_slots` numbers stand for.
+def resolve_terms(kind: str, terms: DataFrame, by_number: DataFrame) -> DataFrame:
+    """The terms of one kind, with one join for each atom number that this kind has.
 
-    Adds a struct `<slot>_atom` (`atom_pos`, `atomname`, `atomtype`) per slot, and `unresolved`,
-    which says why the term cannot be trusted: a number has no atom, or it has several.
+    Adds a struct `<slot>_atom` per slot, the term's `name`, such as `C1-C2-C3`, and `unresolved`,
+    which says why the term has no name: a number has no atom, or it has several.
     """
-    by_number = topology_atoms.groupBy("topology_id", "atomnr").agg(
-        F.struct(
-            agreed("atom_pos").alias("atom_pos"),
-            F.min("atomname").alias("atomname"),
-            F.min("atomtype").alias("atomtype"),
-        ).alias("atom")
-    )
-    unknown = ambiguous = F.lit(False)
-    for index, slot in enumerate(SLOTS[:n_slots]):
-        atom, used = f"{slot}_atom", arity() > index
-        terms = lookup_join(
-            terms.withColumn("atomnr", F.when(used, F.col(slot))),
-            by_number.withColumnRenamed("atom", atom),
-            ["topology_id", "atomnr"],
-            "left",
-        ).drop("atomnr")
-        unknown |= used & F.isnull(atom)
-        ambiguous |= used & F.isnull(f"{atom}.atom_pos")
-    return terms.withColumn(
-        "unresolved", F.when(unknown, "unknown_atom").when(ambiguous, "ambiguous_atom")
+    slots = SLOTS[: ARITY[kind]]
+    terms = terms.where(F.col("kind") == kind)
+    for slot in slots:
+        atoms = by_number.toDF("topology_id", slot, f"{slot}_atom")
+        terms = lookup_join(terms, atoms, ["topology_id", slot], "left")
+    unknown, ambiguous = (
+        any_null(f"{slot}_{part}" for slot in slots) for part in ("atom", "atom.atom_pos")
     )
-
-
-def _term_name(n_slots: int = 4) -> Column:
-    return F.concat_ws("-", *(f"{slot}_atom.atomname" for slot in SLOTS[:n_slots]))
+    name = F.concat_ws("-", *(f"{slot}_atom.atomname" for slot in slots))
+    unresolved = F.when(unknown, "unknown_atom").when(ambiguous, "ambiguous_atom")
+    return terms.withColumns({"name": F.when(~ambiguous, name), "unresolved": unresolved})
 
 
 def name_terms(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
-    """Row for row: add `name`, such as `C1-C2-C3`, or else `unresolved`."""
-    name = F.when(F.isnull("unresolved"), _term_name()).alias("name")
-    return resolve_terms(terms, topology_atoms).select(*terms.columns, name, "unresolved")
+    """Row for row: add `name` or `unresolved` to stored bonds, angles and dihedrals."""
+    by_number = atoms_by_number(topology_atoms)
+    return union_all(
+        resolve_terms(kind, terms, by_number).select(*terms.columns, "name", "unresolved")
+        for kind in ARITY
+    )
 
 
 def term_defects(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     """The terms that name unknown or ambiguous atoms, use one twice, or repeat an earlier term."""
     numbers = F.slice(F.array(*SLOTS), 1, arity())
     either_way = F.least(numbers, F.reverse(numbers)).alias("numbers")
-    checked = resolve_terms(listed_terms(terms.drop("typ")), topology_atoms).select(
+    checked = distinct_terms(name_terms(terms.drop("typ"), topology_atoms).drop("name")).select(
         *TERM_KEY,
         either_way,
         F.coalesce(
@@ -100,8 +92,8 @@ def _sound_terms(kind: str, terms: DataFrame, topology_atoms: DataFrame) -> Data
     slots = SLOTS[: ARITY[kind]]
     all_differ = F.size(F.array_distinct(F.array(*slots))) == len(slots)
     of_kind = distinct_terms(terms.where((F.col("kind") == kind) & all_differ).drop("typ"))
-    resolved = resolve_terms(of_kind, topology_atoms, len(slots)).where(F.isnull("unresolved"))
-    return resolved.withColumn("name", _term_name(len(slots)))
+    resolved = resolve_terms(kind, of_kind, atoms_by_number(topology_atoms))
+    return resolved.where(F.isnull("unresolved"))
 
 
 def _roles(resolved: DataFrame, slots: Sequence[str]) -> DataFrame:

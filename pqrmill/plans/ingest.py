@@ -30,7 +30,8 @@ def topology_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Read topology files into six typed tables and account for every data line.
 
     Writes `topology_atoms`, `atomtypes`, `molecules`, `bonds`, `angles`, `dihedrals` and `rejects`,
-    and returns per topology how many lines went into each and how many were left out.
+    and returns per topology how many lines went into each and how many were left out. The output
+    folder can be the input of any job that needs `topology_atoms` and `bonded_terms`.
     """
     corpus = Corpus(spark, data_dir)
     text = itp.Topologies(corpus["itp_lines"])
@@ -134,5 +135,4 @@ def molecules_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bonded_terms_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read bonds, angles and proper dihedrals from all topology files, named after their atoms."""
-    text = itp.Topologies(Corpus(spark, data_dir)["itp_lines"])
-    return itp.terms(itp.term_records(text.lines, itp.atoms(text.atom_records)))
+    return itp.terms(itp.Topologies(Corpus(spark, data_dir)["itp_lines"]).term_records)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.operators import networks, terms
+from pqrmill.scaling.copies import distinct_terms
 from pqrmill.sinks.tables import Output
 from pqrmill.sources.corpus import Corpus
 from pqrmill.storage import materialize
@@ -15,8 +16,8 @@ def term_names(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Terms with unknown or ambiguous atoms go to the quarantine table `unresolved_terms`.
     """
     corpus = Corpus(spark, data_dir)
-    listed = terms.listed_terms(corpus["bonded_terms"])
-    named = materialize(terms.name_terms(listed, corpus["topology_atoms"]))
+    named = terms.name_terms(corpus["bonded_terms"], corpus["topology_atoms"])
+    named = materialize(distinct_terms(named))
     unresolved = named.where(F.isnotnull("unresolved")).withColumnRenamed("unresolved", "reason")
     Output(spark, output_dir).write("unresolved_terms", unresolved.drop("name"))
     return named.where(F.isnull("unresolved")).select(*terms.TERM_KEY, "typ", "name")

@@ -1,7 +1,6 @@
 """Topology (ITP) text: bracketed sections of blank-separated fields."""
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pqrmill.scaling.groups import union_all
 from pqrmill.scaling.ordered import number_rows, running_by_position
 from pqrmill.sources.records import any_null, bad_lines, good_records, store_records, with_reason
 from pqrmill.sources.schemas import columns_of
-from pqrmill.storage import materialize
+from pqrmill.storage import materialize, side_by_side
 
 Fields = Mapping[str, Callable[[Column], Column]]
 
@@ -125,8 +124,8 @@ def molecule_records(tagged: DataFrame) -> DataFrame:
     return _parse(section_lines(tagged, "data", "moleculetype"), MOLECULE_FIELDS)
 
 
-def term_records(tagged: DataFrame, topology_atoms: DataFrame) -> DataFrame:
-    """One row per bond, angle or proper dihedral, good or bad, named after its atoms."""
+def term_records(tagged: DataFrame) -> DataFrame:
+    """One row per bond, angle or proper dihedral, good or bad."""
     kind = F.coalesce(*(F.when(F.col("section") == s, k) for s, k in TERM_KINDS.items()))
     data_lines = (
         section_lines(tagged, "data", *TERM_KINDS)
@@ -146,7 +145,12 @@ def term_records(tagged: DataFrame, topology_atoms: DataFrame) -> DataFrame:
         too_short=F.size("tokens") <= n_atoms,
         bad_number=n_numbers <= n_atoms,
     )
-    named = name_terms(records.drop("tokens", "n_atoms"), topology_atoms)
+    return records.drop("tokens", "n_atoms")
+
+
+def named_records(records: DataFrame, topology_atoms: DataFrame) -> DataFrame:
+    """Stored term records named after their atoms. One whose atoms are in doubt becomes bad."""
+    named = name_terms(records, topology_atoms)
     return named.withColumn("reason", F.coalesce("reason", "unresolved")).drop("unresolved")
 
 
@@ -180,14 +184,12 @@ class Topologies:
 
     def __init__(self, lines: DataFrame):
         self.lines = materialize(tag_lines(lines).where(F.col("line_kind") == "data"))
-
-    @cached_property
-    def atom_records(self) -> DataFrame:
-        return store_records(atom_records(self.lines))
-
-    @cached_property
-    def term_records(self) -> DataFrame:
-        return store_records(term_records(self.lines, atoms(self.atom_records)))
+        self.atom_records, unnamed = side_by_side(
+            lines.sparkSession,
+            lambda: store_records(atom_records(self.lines)),
+            lambda: materialize(term_records(self.lines)),
+        )
+        self.term_records = named_records(unnamed, atoms(self.atom_records))
 
     def rejects(self) -> DataFrame:
         """The bad records as quarantine rows."""

@@ -1,5 +1,6 @@
 """The building blocks that keep work spread out and safe from the loss of an executor."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -8,9 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pqrmill import storage
+from pqrmill.operators.terms import name_terms
 from pqrmill.scaling.copies import count_atoms, distinct_atoms
-from pqrmill.scaling.groups import lookup_join, map_groups
+from pqrmill.scaling.groups import fan_out, lookup_join, map_groups
 from pqrmill.scaling.ordered import number_rows, running_by_order, running_by_position
+from pqrmill.sources.corpus import Corpus
 from tests.build import rows_of
 
 # Makes a few kilobytes behave as many gigabytes would.
@@ -97,3 +100,24 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_keeps_only_its_last_two_passes(spark):
+    store = storage.Passes()
+    files = [urlsplit(store(spark.range(n + 1)).inputFiles()[0]).path for n in range(4)]
+    assert [Path(file).exists() for file in files] == [False, False, True, True]
+
+
+def test_a_popular_key_fans_out_over_many_tasks(spark, settings):
+    rows = spark.range(4_000).withColumn("key", F.lit(0))
+    lookup = spark.range(50).selectExpr("id AS value", "0 AS key")
+    with settings({"spark.sql.shuffle.partitions": "16"}):
+        tasks = fan_out(rows, lookup, "key").groupBy(F.spark_partition_id().alias("task")).count()
+        sizes = [size for (size,) in rows_of(tasks, "count")]
+    assert sum(sizes) == 200_000 and max(sizes) < 40_000
+
+
+def test_a_bond_takes_two_joins_to_be_named(spark, sample_dir):
+    corpus = Corpus(spark, sample_dir)
+    bonds = name_terms(corpus["bonded_terms"], corpus["topology_atoms"]).where("kind = 'bond'")
+    assert bonds._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2

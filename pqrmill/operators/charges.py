@@ -4,37 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed, is_finite
-from pqrmill.operators.ligands import LIGAND_KEY, charge_templates
+from pqrmill.operators.ligands import template_residues
+from pqrmill.operators.screening import RESIDUE_KEY, residue_fault
 from pqrmill.particle import AMINE_SILICA, CORE, Particle
 from pqrmill.scaling.groups import lookup_join
 
+CHARGE_KEY = ["topology_id", "state", "charge_key"]
 
-def _charge_lookup(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key that has a finite charge; `charge` is null where its rows disagree."""
-    charged = rows.where(is_finite("charge"))
-    return charged.groupBy("topology_id", *keys).agg(agreed("charge").alias("charge"))
 
+def charge_lookup(topology_atoms: DataFrame, particle: Particle = AMINE_SILICA) -> DataFrame:
+    """One row per `CHARGE_KEY` that has a finite charge; `charge` is null where rows disagree.
 
-def _charges_by_id(topology_atoms: DataFrame) -> DataFrame:
-    return _charge_lookup(topology_atoms.withColumnRenamed("atomnr", "atom_id"), "atom_id")
-
-
-def _charges_by_name(topology_atoms: DataFrame, particle: Particle) -> DataFrame:
-    rows = charge_templates(topology_atoms, particle).withColumnRenamed("atomname", "atom_name")
-    return _charge_lookup(rows, "state", "atom_name")
-
-
-def charge_by_atom_id(atoms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
-    """Row for row: add the `charge` of the topology atom whose number is the atom's id."""
-    return lookup_join(atoms, _charges_by_id(topology_atoms), ["topology_id", "atom_id"], "left")
-
-
-def charge_by_template(
-    atoms: DataFrame, topology_atoms: DataFrame, particle: Particle = AMINE_SILICA
-) -> DataFrame:
-    """Row for row: add the `charge` that the template of the atom's `state` has for its name."""
-    charges = _charges_by_name(topology_atoms, particle)
-    return lookup_join(atoms, charges, ["topology_id", "state", "atom_name"], "left")
+    In the state `core` the key is the number of any topology atom. In a ligand's state it is an
+    atom name of that state's template.
+    """
+    charged = topology_atoms.where(is_finite("charge"))
+    by_id = charged.select("topology_id", F.lit(CORE), F.col("atomnr").cast("string"), "charge")
+    by_name = lookup_join(
+        charged.where(particle.is_ligand("resname")),
+        template_residues(topology_atoms, particle),
+        ["topology_id", "resnr"],
+    ).select("topology_id", "state", "atomname", "charge")
+    rows = by_id.union(by_name).toDF(*CHARGE_KEY, "charge")
+    return rows.groupBy(*CHARGE_KEY).agg(agreed("charge").alias("charge"))
 
 
 def atomtype_by_position(
@@ -43,44 +35,49 @@ def atomtype_by_position(
     """Row for row: add the `atomtype` of the topology's core atom at the same position."""
     key = ["topology_id", "atom_pos"]
     types = topology_atoms.where(particle.is_core("resname")).select(*key, "atomtype")
-    return lookup_join(atoms, types.dropDuplicates(key), key, "left")
+    return lookup_join(atoms, types.distinct(), key, "left")
 
 
 def assign_charges(
     atoms: DataFrame,
-    ligands: DataFrame,
+    residues: DataFrame,
     accepted: DataFrame,
+    charges: DataFrame,
     topology_atoms: DataFrame,
     particle: Particle = AMINE_SILICA,
 ) -> DataFrame:
     """Row for row: the core and intact-ligand atoms of accepted structures, with their charges.
 
-    `ligands` are the intact ligands, and `accepted` gives each structure to convert its topology
-    and force field. Besides these ids an atom gains `state`, `charge` and `lookup_name`, the name
-    under which a force field lists it: its type in the core and its own name in a ligand.
+    `residues` summarises the atoms, `accepted` gives each structure to convert its topology and
+    force field, and `charges` is a `charge_lookup`. Besides these ids an atom gains `state`,
+    `charge` and `lookup_name`, the name under which a force field lists it: its type in the core
+    and its own name in a ligand.
     """
-    accepted = accepted.select("structure_id", "topology_id", "forcefield_id")
-    core = (
-        lookup_join(atoms.where(particle.is_core()), accepted, ["structure_id"])
-        .withColumn("state", F.lit(CORE))
-        .transform(charge_by_atom_id, topology_atoms)
-        .transform(atomtype_by_position, topology_atoms, particle)
-        .withColumnRenamed("atomtype", "lookup_name")
+    in_core, name = particle.is_core(), F.col("atom_name")
+    state = F.when(in_core, CORE).otherwise(particle.state(F.col("n_atoms")))
+    written = lookup_join(
+        residues.where(residue_fault(particle).isNull()).select(*RESIDUE_KEY, state.alias("state")),
+        accepted.select("structure_id", "topology_id", "forcefield_id"),
+        ["structure_id"],
     )
-    # The ids reach the ligand atoms through their ligands, which saves these atoms one shuffle.
-    accepted_ligands = lookup_join(ligands, accepted, ["structure_id"])
-    coating = (
-        lookup_join(atoms.where(particle.is_ligand()), accepted_ligands, LIGAND_KEY)
-        .transform(charge_by_template, topology_atoms, particle)
-        .withColumn("lookup_name", F.col("atom_name"))
+    return (
+        atoms.where(in_core | particle.is_ligand())
+        .transform(lookup_join, written, RESIDUE_KEY)
+        .withColumn("charge_key", F.when(in_core, F.col("atom_id").cast("string")).otherwise(name))
+        .transform(lookup_join, charges, CHARGE_KEY, "left")
+        .transform(atomtype_by_position, topology_atoms, particle)
+        .withColumn("lookup_name", F.when(in_core, F.col("atomtype")).otherwise(name))
+        .drop("charge_key", "atomtype")
     )
-    return core.unionByName(coating)
 
 
-def charge_conflicts(topology_atoms: DataFrame, particle: Particle = AMINE_SILICA) -> DataFrame:
+def charge_conflicts(charges: DataFrame) -> DataFrame:
     """The atom numbers and template names for which a topology has several different charges."""
-    lookups = _charges_by_id(topology_atoms).unionByName(
-        _charges_by_name(topology_atoms, particle), allowMissingColumns=True
+    by_id, key = F.col("state") == CORE, F.col("charge_key")
+    return charges.where(F.isnull("charge")).select(
+        "topology_id",
+        F.when(by_id, key).cast("long").alias("atom_id"),
+        F.when(~by_id, F.col("state")).alias("state"),
+        F.when(~by_id, key).alias("atom_name"),
+        F.lit("conflicting_charge").alias("reason"),
     )
-    conflicts = lookups.where(F.isnull("charge")).drop("charge")
-    return conflicts.withColumn("reason", F.lit("conflicting_charge"))

@@ -1,63 +1,60 @@
 """The conversion as a whole: screening, charges and radii, from typed tables or from text."""
 
-from dataclasses import dataclass
+import dataclasses
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.operators.charges import assign_charges
-from pqrmill.operators.ligands import intact_ligands
-from pqrmill.operators.pqr_text import pqr_lines
+from pqrmill.operators.charges import assign_charges, charge_lookup
 from pqrmill.operators.radii import assign_radii
 from pqrmill.operators.screening import (
     refusal,
     refused_structures,
     residue_fault,
     screen_structures,
+    summarise_residues,
+    summarise_topologies,
 )
 from pqrmill.particle import AMINE_SILICA, Particle
-from pqrmill.scaling.copies import count_atoms, distinct_atoms
+from pqrmill.scaling.copies import distinct_atoms
 from pqrmill.scaling.groups import lookup_join, union_all
 from pqrmill.sources import forcefield, itp, pdb
 from pqrmill.sources.records import file_summaries, store_records
 from pqrmill.sources.schemas import columns_of
-from pqrmill.storage import materialize, side_by_side
+from pqrmill.storage import materialize, materialize_all, side_by_side
 
 CONVERTED = "converted"
 
 
-@dataclass
 class Conversion:
     """Typed atoms with the manifest and topologies that convert them.
 
-    The small tables that several steps need, ligands and verdicts, are computed once.
+    The atoms are read twice: once, when the conversion is created, to summarise their residues,
+    and once to be converted. All checks work on the summaries.
     """
 
-    atoms: DataFrame
-    manifest: DataFrame
-    topology_atoms: DataFrame
-    particle: Particle = AMINE_SILICA
-
-    @cached_property
-    def ligands(self) -> DataFrame:
-        """The intact ligands with their states."""
-        return materialize(intact_ligands(self.atoms, self.particle))
-
-    @cached_property
-    def verdicts(self) -> DataFrame:
-        """The findings of the screening, one row per manifest row."""
-        return materialize(
-            screen_structures(
-                self.atoms, self.ligands, self.manifest, self.topology_atoms, self.particle
-            )
+    def __init__(
+        self,
+        atoms: DataFrame,
+        manifest: DataFrame,
+        topology_atoms: DataFrame,
+        particle: Particle = AMINE_SILICA,
+    ):
+        self.atoms, self.topology_atoms, self.particle = atoms, topology_atoms, particle
+        self.residues, topologies, self.charges = materialize_all(
+            summarise_residues(atoms, particle),
+            summarise_topologies(topology_atoms, particle),
+            charge_lookup(topology_atoms, particle),
         )
+        self.verdicts = screen_structures(self.residues, manifest, topologies, particle)
 
     def charged_atoms(self) -> DataFrame:
         """Row for row: the atoms that are converted, with their charges."""
         accepted = self.verdicts.where(refusal().isNull())
         return assign_charges(
-            self.atoms, self.ligands, accepted, self.topology_atoms, self.particle
+            self.atoms, self.residues, accepted, self.charges, self.topology_atoms, self.particle
         )
 
     def sized_atoms(self, entries: DataFrame) -> DataFrame:
@@ -70,61 +67,82 @@ class Conversion:
 
     def refused(self) -> DataFrame:
         """The structures that are not converted, with the `reason`."""
-        return refused_structures(self.atoms, self.verdicts)
+        return refused_structures(self.residues, self.verdicts)
+
+
+@dataclasses.dataclass(frozen=True)
+class Parameters:
+    """Topology and force-field text, parsed once for any number of conversions."""
+
+    topology_records: DataFrame
+    topologies: DataFrame
+    charges: DataFrame
+    forcefield_records: DataFrame
+    forcefield_ids: DataFrame
+
+    @classmethod
+    def parse(
+        cls,
+        itp_lines: DataFrame,
+        forcefield_lines: DataFrame,
+        particle: Particle = AMINE_SILICA,
+        stop_at_blank: bool = False,
+    ) -> "Parameters":
+        """Read both formats, and prepare what screening and charging need of each topology."""
+        records, forcefield_records = side_by_side(
+            itp_lines.sparkSession,
+            lambda: store_records(itp.atom_records(itp.tag_lines(itp_lines))),
+            lambda: store_records(forcefield.read_records(forcefield_lines, stop_at_blank)),
+        )
+        files = file_summaries(itp_lines, records, "topology_id")
+        files = files.select("topology_id", (F.col("n_bad") > 0).alias("bad_topology"))
+        topologies, charges = materialize_all(
+            files.join(summarise_topologies(itp.atoms(records), particle), "topology_id", "left"),
+            charge_lookup(itp.atoms(records), particle),
+        )
+        forcefield_ids = forcefield_lines.select("forcefield_id").distinct()
+        return cls(records, topologies, charges, forcefield_records, forcefield_ids)
+
+    def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> "Parameters":
+        """The same with only the rows that `choose` keeps of each table with a `topology_id`."""
+        tables = ("topology_records", "topologies", "charges")
+        return dataclasses.replace(self, **{name: choose(getattr(self, name)) for name in tables})
 
 
 class TextConversion:
     """The conversion of text, where an unreadable line also refuses a structure.
 
-    The three formats are parsed once, at the same time, when the conversion is created. If
-    `pdb_lines` is only a part of the corpus, `structures` should list its ids; the topologies of
-    all other structures are then left unparsed.
+    The structures are parsed when the conversion is created, while `parameters` is called. If
+    `pdb_lines` is only a part of the corpus, `structures` should list its ids. Given `outputs`, a
+    structure is converted only if it has an `output` there that no later convertible one shares.
     """
 
     def __init__(
         self,
         pdb_lines: DataFrame,
         manifest: DataFrame,
-        itp_lines: DataFrame,
-        forcefield_lines: DataFrame,
+        parameters: Callable[[], Parameters],
         particle: Particle = AMINE_SILICA,
         structures: DataFrame | None = None,
+        outputs: DataFrame | None = None,
         layout: str = "standard",
-        stop_at_blank: bool = False,
     ):
+        def parse_structures() -> tuple[DataFrame, DataFrame]:
+            records = store_records(pdb.read_records(pdb_lines, layout))
+            return records, materialize(summarise_residues(pdb.atoms(records), particle))
+
+        self.manifest, self.particle, self._outputs = manifest, particle, outputs
         self._structure_ids = pdb_lines if structures is None else structures
-        self._topology_ids = itp_lines.select("topology_id")
-        self._forcefield_ids = forcefield_lines.select("forcefield_id")
-        if structures is not None:
-            manifest = materialize(manifest.join(structures, "structure_id", "left_semi"))
-            needed = manifest.select("topology_id").distinct()
-            itp_lines = lookup_join(itp_lines, needed, ["topology_id"])
-        self.manifest, self.particle = manifest, particle
-        self._records, self._topology_records, self._forcefield_records = side_by_side(
-            pdb_lines.sparkSession,
-            lambda: store_records(pdb.read_records(pdb_lines, layout)),
-            lambda: store_records(itp.atom_records(itp.tag_lines(itp_lines))),
-            lambda: store_records(forcefield.read_records(forcefield_lines, stop_at_blank)),
+        (self._records, self._residues), self._parameters = side_by_side(
+            pdb_lines.sparkSession, parse_structures, parameters
         )
-        self._atoms = pdb.atoms(self._records)
-        self._topology_atoms = itp.atoms(self._topology_records)
-        self._ligands = materialize(intact_ligands(self._atoms, particle))
 
     @cached_property
     def statuses(self) -> DataFrame:
         """One row per delivered structure with its `status`, `atoms_in` and `atoms_out`."""
-        verdicts = screen_structures(
-            self._atoms, self._ligands, self.manifest, self._topology_atoms, self.particle
-        )
-        summaries = file_summaries(self._topology_ids, self._topology_records, "topology_id")
-        topologies = summaries.select("topology_id", (F.col("n_bad") > 0).alias("bad_topology"))
-        forcefields = self._forcefield_ids.distinct().withColumn("has_forcefield", F.lit(True))
-        structures = (
-            file_summaries(self._structure_ids, self._records, "structure_id")
-            .join(verdicts, "structure_id", "left")
-            .transform(lookup_join, topologies, ["topology_id"], "left")
-            .transform(lookup_join, forcefields, ["forcefield_id"], "left")
-        )
+        topologies = self._parameters.topologies
+        verdicts = screen_structures(self._residues, self.manifest, topologies, self.particle)
+        forcefields = self._parameters.forcefield_ids.withColumn("has_forcefield", F.lit(True))
         status = (
             F.when(F.isnull("n_convertible"), "no_manifest")
             .when(F.isnull("bad_topology") | F.isnull("has_forcefield"), "missing_input")
@@ -135,14 +153,23 @@ class TextConversion:
             .when(F.col("n_convertible") == 0, "no_atoms")
             .otherwise(CONVERTED)
         )
+        structures = (
+            file_summaries(self._structure_ids, self._records, "structure_id")
+            .join(verdicts, "structure_id", "left")
+            .transform(lookup_join, forcefields, ["forcefield_id"], "left")
+            .withColumn("status", status)
+        )
+        if self._outputs is not None:
+            structures = _refuse_name_clashes(structures, self._outputs)
+        atoms_out = F.when(F.col("status") == CONVERTED, F.col("n_convertible")).otherwise(0)
         return materialize(
             structures.select(
                 "structure_id",
                 "topology_id",
                 "forcefield_id",
-                status.alias("status"),
+                "status",
                 F.col("n_records").alias("atoms_in"),
-                F.when(status == CONVERTED, F.col("n_convertible")).otherwise(0).alias("atoms_out"),
+                atoms_out.alias("atoms_out"),
             )
         )
 
@@ -163,14 +190,15 @@ class TextConversion:
     def pqr_table(self) -> DataFrame:
         """One row per converted atom, with charge, radius and chain."""
         charged = assign_charges(
-            self._atoms, self._ligands, self.converted(), self._topology_atoms, self.particle
+            pdb.atoms(self._records),
+            self._residues,
+            self.converted(),
+            self._parameters.charges,
+            itp.atoms(self._parameters.topology_records),
+            self.particle,
         )
-        sized = assign_radii(charged, forcefield.entries(self._forcefield_records), self.particle)
-        return sized.select(*columns_of("pqr_atoms"))
-
-    def pqr_lines(self) -> DataFrame:
-        """The numbered lines of the converted structures' files."""
-        return pqr_lines(materialize(self.pqr_table()), self.particle)
+        entries = forcefield.entries(self._parameters.forcefield_records)
+        return assign_radii(charged, entries, self.particle).select(*columns_of("pqr_atoms"))
 
     def report(self) -> DataFrame:
         """The statuses, with the number of converted atoms that lack a charge or a radius."""
@@ -186,15 +214,23 @@ class TextConversion:
         """The unreadable lines, refused structures and dropped residues, each with a `reason`."""
         rejects = [
             pdb.rejects(self._records),
-            itp.rejects(self._topology_records),
-            forcefield.rejects(self._forcefield_records),
+            itp.rejects(self._parameters.topology_records),
+            forcefield.rejects(self._parameters.forcefield_records),
         ]
-        residues = count_atoms(
-            self._atoms.where(~self.particle.is_core()),
-            ["structure_id", "residue_name", "residue_number"],
-        ).withColumn("reason", residue_fault(self.particle))
+        residues = self._residues.withColumn("reason", residue_fault(self.particle))
         return {
             "rejects": union_all(rejects),
             "refused_structures": self.refused(),
-            "dropped_residues": residues.where(F.isnotnull("reason")),
+            "dropped_residues": residues.where(F.isnotnull("reason")).drop("fingerprint"),
         }
+
+
+def _refuse_name_clashes(structures: DataFrame, outputs: DataFrame) -> DataFrame:
+    structures = materialize(structures.join(outputs, "structure_id", "left"))
+    is_converted = F.col("status") == CONVERTED
+    owner = F.max("structure_id").alias("owner")
+    owners = structures.where(is_converted).groupBy("output").agg(owner)
+    clashes = is_converted & ~F.col("structure_id").eqNullSafe(F.col("owner"))
+    return lookup_join(structures, owners, ["output"], "left").withColumn(
+        "status", F.when(clashes, "name_clash").otherwise(F.col("status"))
+    )

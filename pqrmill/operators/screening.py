@@ -3,91 +3,86 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.operators.ligands import state_counts
 from pqrmill.particle import AMINE_SILICA, DROPPED, PROTONATED, UNPROTONATED, Particle
-from pqrmill.scaling.copies import count_atoms, distinct_atoms, distinct_topology_atoms
-from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.copies import bit_of, distinct_atoms, distinct_topology_atoms, word_of
+from pqrmill.scaling.groups import fan_out, lookup_join
 
+RESIDUE_KEY = ["structure_id", "residue_name", "residue_number"]
 
-def _topology_cores(topology_atoms: DataFrame, particle: Particle) -> DataFrame:
-    core = topology_atoms.where(particle.is_core("resname"))
-    return distinct_topology_atoms(core, F.col("atomname").alias("topology_name"))
 
+def summarise_residues(atoms: DataFrame, particle: Particle = AMINE_SILICA) -> DataFrame:
+    """One row per residue with `n_atoms` and `first_pos`, from one pass that absorbs copies.
 
-def _topology_summaries(topology_atoms: DataFrame, particle: Particle) -> DataFrame:
-    """Per topology, the size of its core and the states for which it has a template."""
-    residues = count_atoms(topology_atoms, ["topology_id", "resname", "resnr"])
-    state = F.when(particle.is_ligand("resname"), particle.state(F.col("n_atoms")))
-    return residues.groupBy("topology_id").agg(
-        F.lit(True).alias("has_topology"),
-        F.sum(F.when(particle.is_core("resname"), F.col("n_atoms"))).alias("n_expected"),
-        F.bool_or(state == PROTONATED).alias("has_protonated"),
-        F.bool_or(state == UNPROTONATED).alias("has_unprotonated"),
+    Those of the core have a `fingerprint`, the XOR of the 64-bit hashes of positions and names. So
+    cores are compared without joining any atom to its topology.
+    """
+    named = F.when(particle.is_core(), F.xxhash64("atom_pos", "atom_name")).alias("named")
+    return (
+        atoms.groupBy(*RESIDUE_KEY, word_of("atom_pos"), named)
+        .agg(F.bit_or(bit_of("atom_pos")).alias("bits"), F.min("atom_pos").alias("first_pos"))
+        .groupBy(*RESIDUE_KEY)
+        .agg(
+            F.sum(F.bit_count("bits")).alias("n_atoms"),
+            F.min("first_pos").alias("first_pos"),
+            F.bit_xor("named").alias("fingerprint"),
+        )
     )
 
 
-def _compare_cores(
-    atoms: DataFrame, manifest: DataFrame, topology_atoms: DataFrame, particle: Particle
-) -> DataFrame:
-    """One row per manifest row with its topology's summary, `n_core` and `core_mismatch`.
-
-    Counting the matches shows that no topology atom is left over, without having to copy the
-    topology for every structure that uses it.
-    """
-    jobs = manifest.select("structure_id", "topology_id", "forcefield_id")
-    core = lookup_join(atoms.where(particle.is_core()), jobs, ["structure_id"])
-    paired = lookup_join(
-        core, _topology_cores(topology_atoms, particle), ["topology_id", "atom_pos"], "left"
-    )
-    counts = count_atoms(
-        paired, ["structure_id"], n_matched=F.col("atom_name") == F.col("topology_name")
-    ).select("structure_id", F.col("n_atoms").alias("n_core"), "n_matched")
-    compared = lookup_join(
-        jobs.join(counts, "structure_id", "left"),
-        _topology_summaries(topology_atoms, particle),
-        ["topology_id"],
-        "left",
-    )
-    return (
-        compared.fillna(0, ["n_core", "n_matched", "n_expected"])
-        .fillna(False)
-        .withColumn("core_mismatch", F.greatest("n_core", "n_expected") > F.col("n_matched"))
+def _summarise_particles(residues: DataFrame, particle: Particle) -> DataFrame:
+    """Per structure, a struct `summary` with its `core` and the number of ligands in each state."""
+    state = F.when(particle.is_ligand(), particle.state(F.col("n_atoms")))
+    summary = F.struct(
+        F.sum(F.when(particle.is_core(), F.col("n_atoms"))).alias("n_core"),
+        F.bit_xor("fingerprint").alias("fingerprint"),
+        *(F.count_if(state == name).alias(name) for name in (PROTONATED, UNPROTONATED)),
     )
+    return residues.groupBy("structure_id").agg(summary.alias("summary"))
+
+
+def summarise_topologies(topology_atoms: DataFrame, particle: Particle = AMINE_SILICA) -> DataFrame:
+    """Per topology, the summary that a structure is `expected` to fit."""
+    atoms = topology_atoms.select("topology_id", "resname", "resnr", "atom_pos", "atomname")
+    residues = summarise_residues(atoms.toDF(*RESIDUE_KEY, "atom_pos", "atom_name"), particle)
+    return _summarise_particles(residues, particle).toDF("topology_id", "expected")
 
 
 def screen_structures(
-    atoms: DataFrame,
-    ligands: DataFrame,
+    residues: DataFrame,
     manifest: DataFrame,
-    topology_atoms: DataFrame,
+    topologies: DataFrame,
     particle: Particle = AMINE_SILICA,
 ) -> DataFrame:
-    """One verdict per manifest row. `ligands` are the intact ligands among `atoms`.
+    """One verdict per manifest row, from the summaries of residues and topologies.
 
-    `has_topology`, `core_mismatch` and `missing_template` are the findings, and `n_convertible`
-    counts the atoms of the core and of the intact ligands.
+    `has_atoms`, `has_topology`, `core_mismatch` and `missing_template` are the findings, and
+    `n_convertible` counts the atoms of the core and of the intact ligands.
     """
-    n_protonated, n_unprotonated = F.zeroifnull("n_protonated"), F.zeroifnull("n_unprotonated")
-    missing_template = ((n_protonated > 0) & ~F.col("has_protonated")) | (
-        (n_unprotonated > 0) & ~F.col("has_unprotonated")
-    )
-    n_convertible = (
-        F.col("n_core")
-        + n_protonated * particle.protonated_size
-        + n_unprotonated * particle.unprotonated_size
-    )
+
+    def differs(field: str) -> Column:
+        return ~F.col(f"summary.{field}").eqNullSafe(F.col(f"expected.{field}"))
+
+    def lacks_template(state: str) -> Column:
+        return (F.zeroifnull(f"summary.{state}") > 0) & (F.zeroifnull(f"expected.{state}") == 0)
+
+    sizes = {
+        "n_core": 1,
+        PROTONATED: particle.protonated_size,
+        UNPROTONATED: particle.unprotonated_size,
+    }
+    findings = {
+        "has_atoms": F.isnotnull("summary"),
+        "has_topology": F.isnotnull("expected"),
+        "core_mismatch": differs("n_core") | differs("fingerprint"),
+        "missing_template": lacks_template(PROTONATED) | lacks_template(UNPROTONATED),
+        "n_convertible": sum(F.zeroifnull(f"summary.{part}") * n for part, n in sizes.items()),
+    }
     return (
-        _compare_cores(atoms, manifest, topology_atoms, particle)
-        .join(ligands.groupBy("structure_id").agg(*state_counts()), "structure_id", "left")
-        .select(
-            "structure_id",
-            "topology_id",
-            "forcefield_id",
-            "has_topology",
-            "core_mismatch",
-            missing_template.alias("missing_template"),
-            n_convertible.alias("n_convertible"),
-        )
+        manifest.select("structure_id", "topology_id", "forcefield_id")
+        .join(_summarise_particles(residues, particle), "structure_id", "left")
+        .transform(lookup_join, topologies, ["topology_id"], "left")
+        .withColumns(findings)
+        .drop("summary", "expected")
     )
 
 
@@ -100,9 +95,9 @@ def refusal() -> Column:
     )
 
 
-def refused_structures(atoms: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The structures among `atoms` that are not converted, with the `reason`."""
-    judged = atoms.select("structure_id").distinct().join(verdicts, "structure_id", "left")
+def refused_structures(residues: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The structures among `residues` that are not converted, with the `reason`."""
+    judged = residues.select("structure_id").distinct().join(verdicts, "structure_id", "left")
     refused = judged.select("structure_id", "topology_id", refusal().alias("reason"))
     return refused.where(F.isnotnull("reason"))
 
@@ -114,10 +109,11 @@ def misaligned_structures(
     particle: Particle = AMINE_SILICA,
 ) -> DataFrame:
     """The structures, with their `topology_id`, whose core differs from that of the topology."""
+    residues = summarise_residues(atoms, particle)
+    topologies = summarise_topologies(topology_atoms, particle)
     return (
-        _compare_cores(atoms, manifest, topology_atoms, particle)
-        .where(F.col("has_topology") & F.col("core_mismatch"))
-        .join(atoms.select("structure_id").distinct(), "structure_id")
+        screen_structures(residues, manifest, topologies, particle)
+        .where("has_atoms AND has_topology AND core_mismatch")
         .select("structure_id", "topology_id")
     )
 
@@ -134,7 +130,9 @@ def core_mismatches(
         "topology_id",
         F.col("atom_name").alias("structure_name"),
     )
-    expected = lookup_join(misaligned, _topology_cores(topology_atoms, particle), ["topology_id"])
+    cores = topology_atoms.where(particle.is_core("resname"))
+    names = distinct_topology_atoms(cores, F.col("atomname").alias("topology_name"))
+    expected = fan_out(misaligned, names, "topology_id")
     return found.join(expected, ["structure_id", "atom_pos", "topology_id"], "full").where(
         ~F.col("structure_name").eqNullSafe(F.col("topology_name"))
     )
@@ -148,10 +146,9 @@ def residue_fault(particle: Particle = AMINE_SILICA) -> Column:
 
 
 def atom_fates(
-    atoms: DataFrame, verdicts: DataFrame, particle: Particle = AMINE_SILICA
+    residues: DataFrame, verdicts: DataFrame, particle: Particle = AMINE_SILICA
 ) -> DataFrame:
     """Per structure, how many atoms and residues are written and how many are left out, by why."""
-    residues = count_atoms(atoms, ["structure_id", "residue_name", "residue_number"])
     groups = residues.groupBy("structure_id", residue_fault(particle).alias("fault")).agg(
         F.sum("n_atoms").alias("n_atoms"), F.count("*").alias("n_residues")
     )

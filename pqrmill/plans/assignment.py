@@ -91,7 +91,7 @@ def assign_charges(spark: SparkSession, data_dir: str, output_dir: str | None =
     conversion = archive_conversion(corpus)
     Output(spark, output_dir).write_all(
         refused_structures=conversion.refused(),
-        charge_conflicts=charges.charge_conflicts(corpus["topology_atoms"], corpus.particle),
+        charge_conflicts=charges.charge_conflicts(conversion.charges),
     )
     own = ("atom_id", "atom_name", "residue_name", "residue_number")
     return distinct_atoms(conversion.charged_atoms(), *own, "state", "charge")
@@ -112,9 +112,8 @@ def assign_radii(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def atom_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every archived atom: written to the output, or left out and why."""
-    corpus = Corpus(spark, data_dir)
-    verdicts = archive_conversion(corpus).verdicts
-    return screening.atom_fates(corpus["structure_atoms"], verdicts, corpus.particle)
+    conversion = archive_conversion(Corpus(spark, data_dir))
+    return screening.atom_fates(conversion.residues, conversion.verdicts, conversion.particle)
 
 
 def radius_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ class Archive:
             ids = log.write(_DELIVERED, origins).select(key)
             log.write_all(**{name: lookup_join(rows, ids, [key]) for name, rows in tables.items()})
 
+    def delivered(self) -> DataFrame:
+        """The ids that any merge has replaced or inserted."""
+        return self._log.history(_DELIVERED).select(self._key).distinct()
+
     def read(self, table: str) -> DataFrame:
         """The present rows. `origin` is `kept`, `replaced` or `inserted`, seen from the seeds."""
         deliveries = self._log.history(_DELIVERED).groupBy(self._key)

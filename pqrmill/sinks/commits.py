@@ -2,7 +2,7 @@
 
 import contextlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +29,20 @@ class CommitLog(TableSink):
         self._open_attempt: str | None = None
         self._markers = join_path(folder, "_commits")
         self._schemas: dict[str, StructType] = {}
+        self._finished: dict[int, str] = {}
 
     def commits(self) -> dict[int, str]:
         """The number of every finished commit, with the attempt that finished it."""
         markers = (name.partition("-") for name in list_names(self.spark, self._markers))
         return {int(number): attempt for number, _, attempt in markers if number.isdigit()}
 
+    def attempt_of(self, number: int) -> str | None:
+        """The attempt that finished a commit, if any has. That never changes, so it is noted."""
+        if number not in self._finished:
+            for name in list_names(self.spark, self._markers, f"{number}-*"):
+                self._finished[number] = name.partition("-")[2]
+        return self._finished.get(number)
+
     @contextlib.contextmanager
     def commit(self, number: int | None = None) -> Iterator[None]:
         """Publish the writes inside the block together, by default under the next number."""
@@ -50,20 +58,33 @@ class CommitLog(TableSink):
         """Add rows to the open commit and return them as stored."""
         if self.open_commit is None:
             raise RuntimeError("rows can only be written inside a commit")
-        partition = f"{COMMIT}={self.open_commit}/attempt={self._open_attempt}"
         self._schemas[table] = rows.schema
-        return write_table(self.spark, rows, join_path(self.folder, table, partition))
+        path = self._path(table, self.open_commit, self._open_attempt)
+        return write_table(self.spark, rows, path)
+
+    def _path(self, table: str, number: int, attempt: str) -> str:
+        return join_path(self.folder, table, f"{COMMIT}={number}", f"attempt={attempt}")
+
+    def read_parts(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
+        """The rows that some finished commits wrote, each given as (table, commit)."""
+        paths = (self._path(table, number, self.attempt_of(number)) for table, number in parts)
+        return self.spark.read.parquet(*paths)
 
     def history(self, table: str) -> DataFrame:
-        """The rows of all finished commits and of the open one, each with its `commit_no`."""
-        attempts = filter(None, [*self.commits().values(), self._open_attempt])
+        """The rows of all finished commits and of the open one, each with its `commit_no`.
+
+        The filter names only the attempts that never finished, so it does not grow with the log.
+        """
+        counted = {*self.commits().values(), self._open_attempt}
         path, schema = join_path(self.folder, table), self._schemas.get(table)
         rows = self.spark.read.load(path, "parquet", schema)
-        return rows.where(F.col("attempt").isin(*attempts)).drop("attempt")
+        begun = list_names(self.spark, path, f"{COMMIT}=*/attempt=*")
+        unfinished = {name.removeprefix("attempt=") for name in begun} - counted
+        return rows.where(~F.col("attempt").isin(*unfinished)).drop("attempt")
 
     def last(self, table: str) -> DataFrame:
         """The present content of a table that every commit writes anew."""
-        return self.history(table).where(F.col(COMMIT) == max(self.commits())).drop(COMMIT)
+        return self.read_parts([(table, max(self.commits()))])
 
     def appended(self, table: str) -> DataFrame:
         """The present content of a table to which commits only add rows."""

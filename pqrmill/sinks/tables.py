@@ -4,10 +4,18 @@ import abc
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pqrmill.sources.schemas import RESULT_SCHEMAS
-from pqrmill.storage import join_path, next_version, scratch_folder, side_by_side, write_table
+from pqrmill.sources.schemas import RESULT_SCHEMAS, fields_of
+from pqrmill.storage import (
+    join_path,
+    latest_version,
+    next_version,
+    scratch_folder,
+    side_by_side,
+    write_table,
+)
 
 
 class TableSink(abc.ABC):
@@ -46,3 +54,11 @@ class Output(TableSink):
         if table in RESULT_SCHEMAS:
             rows = rows.to(StructType.fromDDL(RESULT_SCHEMAS[table]))
         return write_table(self.spark, rows, next_version(self.spark, self.path(table)))
+
+    def read(self, table: str) -> DataFrame:
+        """The latest version of a table with a declared schema; no rows if there is none yet."""
+        schema = RESULT_SCHEMAS[table]
+        if path := latest_version(self.spark, self.path(table)):
+            return self.spark.read.schema(schema).parquet(path)
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in fields_of(schema).items())
+        return self.spark.range(0).select(*nulls).limit(0)

@@ -2,24 +2,35 @@
 
 import json
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.functions.text import with_extension
 from pqrmill.particle import Particle
-from pqrmill.scaling.groups import lookup_join
-from pqrmill.sources import files, forcefield
+from pqrmill.scaling.groups import lookup_join, union_all
+from pqrmill.sources import forcefield
+from pqrmill.sources.files import RawFiles, has_extension, id_from_path
+from pqrmill.sources.itp import TERM_KINDS
 from pqrmill.sources.schemas import SCHEMAS, fields_of
-from pqrmill.storage import exists, join_path, latest_version
+from pqrmill.storage import exists, join_path, latest_version, materialize
+
+
+class RawFormat(NamedTuple):
+    """A table's id column, the column that names its files, and how unnamed ones are recognised."""
+
+    file_id: str
+    path_column: str
+    extensions: tuple[str, ...]
+
 
-# For each line table: its id column, the manifest column naming its files, and their extension.
 RAW_FORMATS = {
-    "pdb_lines": ("structure_id", "pdb_file", "pdb"),
-    "itp_lines": ("topology_id", "itp_file", "itp"),
-    "forcefield_lines": ("forcefield_id", "ff_file", "DAT"),
+    "pdb_lines": RawFormat("structure_id", "pdb_file", ("pdb", "ent")),
+    "itp_lines": RawFormat("topology_id", "itp_file", ("itp",)),
+    "forcefield_lines": RawFormat("forcefield_id", "ff_file", ("dat",)),
+    "naming_files": RawFormat("forcefield_id", "names_file", ("names",)),
 }
-NAMING_EXTENSION = "names"
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -45,13 +56,17 @@ class Corpus:
 
     A table is read from `<name>.parquet` or `<name>.csv`, or from the latest version that a job has
     written to the folder. Failing that, the line tables, the naming files and the file listing come
-    from the raw files below the folder. Keyword arguments replace tables with other DataFrames.
+    from raw files. Keyword arguments replace tables with other DataFrames.
+
+    `unread_files` gains a table (`file_path`, `reason`) for each kind of raw file that is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
         self.spark = spark
         self.folder = str(folder)
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
+        self._raw_files: dict[str, DataFrame] = {}
+        self.unread_files: list[DataFrame] = []
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -89,30 +104,85 @@ class Corpus:
         return plain or latest_version(self.spark, join_path(self.folder, table))
 
     def _load(self, table: str) -> DataFrame:
-        spark, folder = self.spark, self.folder
         if path := self._stored_at(table):
-            return read_table(spark, path, table)
+            return read_table(self.spark, path, table)
         if table in RAW_FORMATS:
-            file_id, path_column, extension = RAW_FORMATS[table]
-            lines = files.read_lines(spark, folder, f"*.{extension}")
-            rows = self._identify(lines, file_id, F.col(path_column))
-        elif table == "naming_files":
-            documents = files.read_documents(spark, folder, f"*.{NAMING_EXTENSION}")
-            beside_forcefield = with_extension(F.col("ff_file"), NAMING_EXTENSION)
-            rows = self._identify(documents, "forcefield_id", beside_forcefield)
+            files = self.raw_files(table)
+            read = self._raw.documents if table == "naming_files" else self._raw.lines
+            rows = lookup_join(read(files.dropDuplicates(["file_path"])), files, ["file_path"])
             rows = rows.withColumnRenamed("text", "names_xml")
         elif table == "file_listing":
-            rows = files.list_files(spark, folder)
+            rows = self._listing.unionByName(self._named) if self._has_manifest else self._listing
+        elif table == "bonded_terms" and self._stored_at("bonds"):
+            rows = union_all(
+                conform(self[name].withColumn("kind", F.lit(kind)), table)
+                for name, kind in TERM_KINDS.items()
+            )
         else:
             raise FileNotFoundError(f"{self._path(table)} does not exist")
         return conform(rows, table)
 
-    def _identify(self, rows: DataFrame, file_id: str, manifest_path: Column) -> DataFrame:
-        """Give rows of raw files the id under which the manifest, if any, knows their file."""
-        if "job_manifest" not in self._tables and not self._stored_at("job_manifest"):
-            return rows.withColumn(file_id, files.id_from_path(F.col("file_path")))
-        relative = F.regexp_replace(manifest_path, r"\A(\./)+", "").alias("file_path")
-        ids = self["job_manifest"].select(file_id, relative).dropna()
-        # One file per id, so that lines of different files are never mixed.
-        ids = ids.groupBy(file_id).agg(F.min("file_path").alias("file_path"))
-        return lookup_join(rows, ids, ["file_path"])
+    def raw_files(self, table: str) -> DataFrame:
+        """The raw files that make up a table, each with its id.
+
+        A manifest may name any path, relative to the folder or absolute. Without a manifest, files
+        are recognised by their extensions and get their ids from their names. So do the structure
+        files that a manifest overlooks, which thereby show up in the results.
+        """
+        if table not in self._raw_files:
+            file_id, _, extensions = RAW_FORMATS[table]
+            if self._has_manifest:
+                files = self._chosen_files(RAW_FORMATS[table])
+                if table == "pdb_lines":
+                    files = files.unionByName(self._overlooked_structures())
+            else:
+                files = self._listing.withColumn(file_id, id_from_path(F.col("file_path")))
+                files = self._one_per_id(files.where(has_extension(*extensions)), file_id)
+            self._raw_files[table] = materialize(files)
+        return self._raw_files[table]
+
+    @cached_property
+    def _has_manifest(self) -> bool:
+        return "job_manifest" in self._tables or bool(self._stored_at("job_manifest"))
+
+    @cached_property
+    def _raw(self) -> RawFiles:
+        return RawFiles(self.spark, self.folder)
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return self._raw.listing()
+
+    def _paths(self, kind: RawFormat) -> DataFrame:
+        beside_forcefield = with_extension(F.col("ff_file"), "names")
+        jobs = self["job_manifest"].withColumn("names_file", beside_forcefield)
+        return jobs.select(kind.file_id, F.col(kind.path_column).alias("file_path")).dropna()
+
+    @cached_property
+    def _named(self) -> DataFrame:
+        """The files that the manifest names and that exist, under the paths that it uses."""
+        paths = (self._paths(kind).select("file_path") for kind in RAW_FORMATS.values())
+        return self._raw.find(union_all(paths).distinct())
+
+    def _chosen_files(self, kind: RawFormat) -> DataFrame:
+        files = lookup_join(self._paths(kind).distinct(), self._named, ["file_path"], "left")
+        if kind.path_column != "names_file":
+            self._set_aside(files.where(F.isnull("location")), "missing")
+        return self._one_per_id(files.where(F.isnotnull("location")), kind.file_id)
+
+    def _one_per_id(self, files: DataFrame, file_id: str) -> DataFrame:
+        """The first file of each id, so that lines of different files are never mixed."""
+        first = F.min(F.struct("file_path", "location")).alias("first")
+        compared = lookup_join(files, files.groupBy(file_id).agg(first), [file_id])
+        self._set_aside(compared.where("location != first.location"), "id_has_another_file")
+        return compared.where("file_path = first.file_path").drop("first")
+
+    def _set_aside(self, files: DataFrame, reason: str) -> None:
+        paths = files.select("file_path").distinct()
+        self.unread_files.append(paths.withColumn("reason", F.lit(reason)))
+
+    def _overlooked_structures(self) -> DataFrame:
+        """Each has the hash of its path as its id, since a number in its name may be taken."""
+        files = self._listing.where(has_extension(*RAW_FORMATS["pdb_lines"].extensions))
+        overlooked = files.join(self._named, "location", "left_anti")
+        return overlooked.withColumn("structure_id", F.xxhash64("file_path"))

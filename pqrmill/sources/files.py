@@ -1,26 +1,30 @@
-"""Folders of raw files as tables. Files are known by their path relative to the folder."""
-
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+"""Folders of raw files as tables.
+
+Spark's file readers pass over empty files and names that begin with `_` or `.`, and they take their
+paths from one machine. Here the tasks list, find and read the files, so that none goes unnoticed
+and a manifest can name any number of them.
+"""
+
+import codecs
+import io
+import itertools
+import posixpath
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pqrmill.functions.text import as_integer
-from pqrmill.storage import materialize, to_uri
-
+from pqrmill.scaling.groups import lookup_join, union_all
+from pqrmill.storage import is_file, materialize, to_uri
+from pqrmill.task_files import TaskFolder
 
-def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-
-
-def _relative_path(spark: SparkSession, location: str, uri: Column) -> Column:
-    """A file's path below `location`, or its name if `location` is the file itself."""
-    folder = unquote(urlsplit(to_uri(spark, location)).path).rstrip("/") + "/"
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1))).otherwise(
-        F.substring_index(path, "/", -1)
-    )
+SPLIT_BYTES = 1 << 25
+_ROWS_AT_ONCE = 10_000
+_ENTRY = "file_path string, location string, size_bytes bigint, micros bigint"
+_FOLDER_SIZE = -1
 
 
 def id_from_path(path: Column) -> Column:
@@ -33,49 +37,127 @@ def id_from_path(path: Column) -> Column:
     return F.when(number.cast("string") == stem, number).otherwise(F.xxhash64(stem))
 
 
-def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """The path, size and modification time of every file that is not empty."""
-    files = _reader(spark, pattern).format("binaryFile").load(location)
-    return files.select(
-        _relative_path(spark, location, F.col("_metadata.file_path")).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+def has_extension(*extensions: str) -> Column:
+    """Whether `file_path` ends with one of the extensions, in any case."""
+    return F.col("file_path").rlike(rf"(?i)\.({'|'.join(extensions)})\z")
+
+
+def _entry(name: str, info: fs.FileInfo) -> tuple:
+    size = info.size if info.is_file else _FOLDER_SIZE
+    return name, info.path, size, (info.mtime_ns or 0) // 1000
+
+
+def _list_entries(folder: TaskFolder, folders: pd.DataFrame) -> Iterator[tuple]:
+    for name in folders.file_path:
+        for info in folder.file_system.get_file_info(fs.FileSelector(folder.path(name))):
+            if info.type in (fs.FileType.File, fs.FileType.Directory):
+                yield _entry(posixpath.relpath(info.path, folder.root), info)
+
+
+def _find_entries(folder: TaskFolder, paths: pd.DataFrame) -> Iterator[tuple]:
+    names = [name for name in paths.file_path if "\0" not in name]
+    infos = folder.file_system.get_file_info([folder.path(name) for name in names])
+    return (_entry(name, info) for name, info in zip(names, infos) if info.is_file)
 
 
-def read_documents(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """One row per file with its whole `text`."""
-    files = _reader(spark, pattern).text(location, wholetext=True)
-    return files.select(
-        _relative_path(spark, location, F.col("_metadata.file_path")).alias("file_path"),
-        F.make_valid_utf8("value").alias("text"),
-    )
+def _read_split(folder: TaskFolder, name: str, start: int, end: int) -> Iterator[str]:
+    """The lines that begin in a range of bytes. A compressed file is a single range."""
+    opener = folder.file_system.open_input_file if start else folder.file_system.open_input_stream
+    with io.BufferedReader(opener(folder.path(name)), 1 << 16) as stream:
+        position = stream.seek(start - 1) + len(stream.readline()) if start else 0
+        while position < end and (text := stream.readline()):
+            for line in (text if position else text.removeprefix(codecs.BOM_UTF8)).splitlines():
+                yield line.decode(errors="replace")
+            position += len(text)
 
 
-def read_lines(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """One row per line of a file or of the matching files below a folder, numbered from 1.
+def _read_splits(folder: TaskFolder, splits: pd.DataFrame) -> Iterator[tuple]:
+    for name, start, end in splits.itertuples(index=False):
+        for number, line in enumerate(_read_split(folder, name, start, end), 1):
+            yield name, start, number, line
 
-    A large file is read in many splits at once. Lines arrive in order within a split, and the
-    line counts of the earlier splits say where it begins.
+
+def _read_documents(folder: TaskFolder, files: pd.DataFrame) -> Iterator[tuple]:
+    return ((name, folder.read(name).decode("utf-8-sig", "replace")) for name in files.file_path)
+
+
+class RawFiles:
+    """The files of a folder, or the one file at a path.
+
+    Tables of files have the `file_path` by which a file is known, the `location` that all its names
+    share, `size_bytes` and `modified_at`.
     """
-    split = ["uri", "split_start"]
-    lines = materialize(
-        _reader(spark, pattern)
-        .text(location)
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("arrival"),
-            F.make_valid_utf8("value").alias("line"),
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.folder, self._only_file = str(location), None
+        if is_file(spark, location):
+            parent, self._only_file = posixpath.split(self.folder)
+            self.folder = parent or "."
+
+    def _in_tasks(self, rows: DataFrame, work: Callable[..., Iterable], schema: str) -> DataFrame:
+        """Spread rows that each stand for much work, and turn them into tuples of the schema."""
+        uri = to_uri(self.spark, self.folder)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            folder = TaskFolder(uri)
+            results = itertools.chain.from_iterable(work(folder, batch) for batch in batches)
+            while part := list(itertools.islice(results, _ROWS_AT_ONCE)):
+                yield pd.DataFrame(part)
+
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, *rows.columns).distinct().mapInPandas(run, schema)
+
+    def _entries(self, paths: DataFrame, work: Callable[..., Iterable]) -> DataFrame:
+        entries = self._in_tasks(paths.select("file_path").dropna(), work, _ENTRY)
+        return materialize(
+            entries.withColumn("modified_at", F.timestamp_micros("micros")).drop("micros")
+        )
+
+    def find(self, paths: DataFrame) -> DataFrame:
+        """The files that exist under a `file_path`, which may be relative or absolute."""
+        return self._entries(paths, _find_entries)
+
+    def listing(self) -> DataFrame:
+        """All files by their relative paths, hidden and empty ones included, level by level."""
+        paths = self.spark.range(1).select(F.lit(self._only_file or ".").alias("file_path"))
+        if self._only_file:
+            return self.find(paths)
+        is_folder, levels = F.col("size_bytes") == _FOLDER_SIZE, []
+        while not paths.isEmpty():
+            levels.append(self._entries(paths, _list_entries))
+            paths = levels[-1].where(is_folder)
+        return union_all(levels).where(~is_folder)
+
+    def documents(self, files: DataFrame) -> DataFrame:
+        """One row per file with its whole `text`."""
+        return self._in_tasks(
+            files.select("file_path"), _read_documents, "file_path string, text string"
+        )
+
+    def lines(self, files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """One row per line of the files, numbered from 1. An empty file is one blank line.
+
+        A large file is read in many splits at once, and the line counts of the earlier splits say
+        where each begins.
+        """
+        is_packed = has_extension("gz", "bz2", "zst")
+        last = F.when(is_packed, 0).otherwise(F.col("size_bytes"))
+        starts = F.sequence(F.lit(0), last, F.lit(split_bytes))
+        splits = files.withColumn("start", F.explode(starts))
+        end = F.when(is_packed, 2**63 - 1).otherwise(F.col("start") + split_bytes).alias("end")
+        lines = materialize(
+            self._in_tasks(
+                splits.select("file_path", "start", end),
+                _read_splits,
+                "file_path string, start bigint, line_no bigint, line string",
+            )
+        )
+        split = ["file_path", "start"]
+        so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("start"))
+        offsets = lines.groupBy(*split).count().withColumn("offset", so_far - F.col("count"))
+        numbered = lookup_join(lines, offsets.where("offset > 0"), split, "left").select(
+            "file_path", (F.col("line_no") + F.zeroifnull("offset")).alias("line_no"), "line"
         )
-    )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("arrival").alias("first"))
-    lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("n")
-    offsets = splits.select(
-        *split,
-        _relative_path(spark, location, F.col("uri")).alias("file_path"),
-        (lines_before + 1 - F.col("first")).alias("offset"),
-    )
-    return lines.join(offsets, split).select(
-        "file_path", (F.col("arrival") + F.col("offset")).alias("line_no"), "line"
-    )
+        empty = files.where(F.col("size_bytes") == 0)
+        return numbered.union(empty.select("file_path", F.lit(1), F.lit("")))

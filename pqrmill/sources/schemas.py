@@ -64,7 +64,8 @@ RESULT_SCHEMAS = {
         "residue_name string, chain_id string, residue_number string, x double, y double, "
         "z double, charge double, radius double"
     ),
-    "pqr_lines": "structure_id bigint, line_no bigint, line string",
+    "current_files": "structure_id bigint, path string, sha256 string",
+    "superseded_files": "structure_id bigint, path string",
     "pqr_files": (
         "structure_id bigint, pqr_file string, path string, n_lines bigint, n_bytes bigint, "
         "sha256 string"

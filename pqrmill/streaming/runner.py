@@ -4,9 +4,7 @@ import contextlib
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.commits import CommitLog
 from pqrmill.sinks.tables import Output
 from pqrmill.storage import join_path
@@ -43,7 +41,7 @@ def drain(
     """
 
     def store_once(batch: DataFrame, number: int) -> None:
-        if number in log.commits():
+        if log.attempt_of(number):
             # The batch must still be computed, or the stream's own state would miss it.
             batch.write.format("noop").mode("append").save()
             return
@@ -62,13 +60,3 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def history_of(log: CommitLog, table: str, touched: DataFrame, key: str) -> DataFrame:
-    """The stored rows, of all commits, that share `key` with a row of `touched`.
-
-    Ids tend to rise with time, so their range lets Parquet statistics skip most old commits.
-    """
-    low, high = touched.agg(F.min(key), F.max(key)).first()
-    in_range = log.history(table).where(F.col(key).between(F.lit(low), F.lit(high)))
-    return lookup_join(in_range, touched.select(key).distinct(), [key], "left_semi")

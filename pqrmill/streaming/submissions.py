@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from pqrmill.operators import manifests
 from pqrmill.scaling.groups import lookup_join
-from pqrmill.sinks.commits import COMMIT, CommitLog
+from pqrmill.sinks.commits import CommitLog
 from pqrmill.sources.corpus import Corpus
 from pqrmill.storage import materialize
 from pqrmill.streaming.runner import drain, open_log
+from pqrmill.streaming.state import StateTable
+
+_PATH = ["path_hash", "file_path"]
 
 
 def stream_manifest_state(
@@ -52,28 +55,16 @@ def stream_manifest_state(
     return log.upserted("structures", ["structure_id"])
 
 
-def _first_sightings(log: CommitLog, paths: DataFrame) -> DataFrame:
-    """For each of the paths, its earliest `modified_at` and the commit that brought it."""
-    wanted = paths.select("file_path").distinct()
-    sightings = lookup_join(log.history("sightings"), wanted, ["file_path"])
-    first = F.min(F.struct("modified_at", COMMIT)).alias("first")
-    return sightings.groupBy("file_path").agg(first).select("file_path", "first.*")
-
-
-def _affected_structures(log: CommitLog, needs: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The structures that are new, or need a file that is new or now known to be older."""
-    news = _first_sightings(log, sightings).where(F.col(COMMIT) == log.open_commit)
-    waiting = lookup_join(log.appended("needs"), news, ["file_path"], "left_semi")
-    return needs.unionByName(waiting).select("structure_id").distinct()
+def _first_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_PATH).agg(F.min("modified_at").alias("modified_at"))
 
 
-def _releases(log: CommitLog, structures: DataFrame) -> DataFrame:
-    """Those of the structures that have all their inputs, and since when."""
-    needs = materialize(lookup_join(log.appended("needs"), structures, ["structure_id"]))
+def _releases(needs: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The structures among `needs` that have all their inputs, and since when."""
     ready_at = F.greatest("submitted_at", F.max("modified_at"))
     wait = F.unix_micros("ready_at") - F.unix_micros("submitted_at")
     return (
-        lookup_join(needs, _first_sightings(log, needs), ["file_path"])
+        lookup_join(needs, _first_sightings(sightings), _PATH)
         .groupBy("structure_id", "submitted_at")
         .agg(ready_at.alias("ready_at"), F.count_distinct("role").alias("n_inputs"))
         .where(F.col("n_inputs") == len(manifests.INPUT_EXTENSIONS))
@@ -81,6 +72,21 @@ def _releases(log: CommitLog, structures: DataFrame) -> DataFrame:
     )
 
 
+def _release(log: CommitLog, needs: DataFrame, sightings: DataFrame) -> None:
+    """Review the structures that are new, or need a file that is new or now known to be older."""
+    by_structure = StateTable(log, "needs", "structure_id")
+    by_path = StateTable(log, "needs_by_path", "path_hash")
+    files = StateTable(log, "sightings", "path_hash", _first_sightings)
+    needs = by_path.add(by_structure.add(needs))
+    sightings = materialize(_first_sightings(sightings))
+    seen = files.with_earlier(sightings.withColumn("is_new", F.lit(True))).groupBy(*_PATH)
+    firsts = seen.agg(F.min(F.struct("modified_at", "is_new")).alias("first"))
+    news = files.add(firsts.where("first.is_new").select(*_PATH, "first.modified_at"))
+    affected = materialize(by_path.with_earlier(needs, news).select("structure_id").distinct())
+    all_needs = materialize(by_structure.with_earlier(needs, affected))
+    log.write("released", _releases(all_needs, files.with_earlier(news, all_needs)))
+
+
 def stream_input_readiness(
     spark: SparkSession,
     data_dir: str,
@@ -100,11 +106,8 @@ def stream_input_readiness(
 
     def store(batch: DataFrame) -> None:
         is_need = F.isnotnull("structure_id")
-        new = log.write_all(
-            needs=batch.where(is_need).select(*needs.columns),
-            sightings=batch.where(~is_need).select("file_path", "modified_at"),
-        )
-        log.write("released", _releases(log, _affected_structures(log, **new)))
+        rows = batch.dropna(subset="file_path").withColumn("path_hash", F.xxhash64("file_path"))
+        _release(log, rows.where(is_need).select(*needs.columns, "path_hash"), rows.where(~is_need))
 
     drain(needs.unionByName(sightings, allowMissingColumns=True), log, store)
     return log.upserted("released", ["structure_id"])

@@ -7,9 +7,11 @@ from pqrmill.models.titration import conditions
 from pqrmill.operators.ligands import LIGAND_KEY
 from pqrmill.particle import DROPPED, PROTONATED, UNPROTONATED, Particle
 from pqrmill.scaling.copies import bit_of, word_of
-from pqrmill.sinks.commits import COMMIT, CommitLog
+from pqrmill.sinks.commits import CommitLog
 from pqrmill.sources.corpus import Corpus
-from pqrmill.streaming.runner import drain, history_of, open_log
+from pqrmill.storage import materialize
+from pqrmill.streaming.runner import drain, open_log
+from pqrmill.streaming.state import StateTable, sharing_key
 
 POINT_KEY = ["topology_id", "ph"]
 STATES = (PROTONATED, UNPROTONATED, DROPPED)
@@ -18,11 +20,16 @@ STATES = (PROTONATED, UNPROTONATED, DROPPED)
 def _state_changes(log: CommitLog, atoms: DataFrame, particle: Particle) -> DataFrame:
     """Note which ligand atoms have come; per structure, by how much each state's count changes."""
     word_key = [*LIGAND_KEY, "word"]
-    words = atoms.withColumn("word", word_of("atom_pos")).groupBy(*word_key)
-    new = log.write("arrivals", words.agg(F.bit_or(bit_of("atom_pos")).alias("bits")))
-    earlier_bits = F.when(F.col(COMMIT) < log.open_commit, F.col("bits"))
+
+    def merge_words(words: DataFrame) -> DataFrame:
+        return words.groupBy(*word_key).agg(F.bit_or("bits").alias("bits"))
+
+    arrivals = StateTable(log, "arrivals", "structure_id", merge_words)
+    bits = atoms.withColumns({"word": word_of("atom_pos"), "bits": bit_of("atom_pos")})
+    new = arrivals.add(merge_words(bits)).withColumn("is_new", F.lit(True))
+    earlier_bits = F.when(F.isnull("is_new"), F.col("bits"))
     ligands = (
-        history_of(log, "arrivals", new, "structure_id")
+        arrivals.with_earlier(new)
         .groupBy(*word_key)
         .agg(F.bit_or("bits").alias("now"), F.bit_or(earlier_bits).alias("before"))
         .groupBy(*LIGAND_KEY)
@@ -52,10 +59,15 @@ def stream_titration_curve(
     sums = [F.sum(f"n_{state}").alias(f"n_{state}") for state in STATES]
     share = F.try_divide("n_protonated", F.col("n_protonated") + F.col("n_unprotonated"))
 
+    def add_up(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*POINT_KEY).agg(*sums)
+
+    changes = StateTable(log, "changes", "topology_id", add_up)
+
     def store(batch: DataFrame) -> None:
-        located = _state_changes(log, batch, particle).join(structures, "structure_id")
-        changes = log.write("changes", located.groupBy(*POINT_KEY).agg(*sums))
-        points = history_of(log, "changes", changes, "topology_id").groupBy(*POINT_KEY).agg(*sums)
+        changed = materialize(_state_changes(log, batch, particle))
+        located = changed.join(sharing_key(changed, "structure_id")(structures), "structure_id")
+        points = add_up(changes.with_earlier(changes.add(add_up(located))))
         log.write("points", points.withColumn("protonated_share", share))
 
     drain(corpus.stream("structure_atoms", files_per_batch).where(particle.is_ligand()), log, store)

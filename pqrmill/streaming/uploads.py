@@ -5,7 +5,8 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrmill.plans.conversion import text_conversion
+from pqrmill.operators.conversion import Parameters, TextConversion
+from pqrmill.operators.pqr_text import pqr_pieces
 from pqrmill.scaling.copies import bit_of, bits_up_to, word_of
 from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.commits import CommitLog
@@ -14,7 +15,8 @@ from pqrmill.sources import pdb
 from pqrmill.sources.corpus import Corpus
 from pqrmill.sources.records import good_records, store_records
 from pqrmill.storage import join_path, materialize
-from pqrmill.streaming.runner import drain, history_of, open_log
+from pqrmill.streaming.runner import drain, open_log
+from pqrmill.streaming.state import StateTable, sharing_key
 
 LINE_KEY = ["structure_id", "line_no"]
 
@@ -113,8 +115,8 @@ def _track_progress(log: CommitLog, lines: DataFrame) -> DataFrame:
         F.col("sent_at").alias("first_sent"),
         F.col("sent_at").alias("last_sent"),
     )
-    new = log.write("arrivals", _merge_arrivals(arrivals))
-    return _file_states(_merge_arrivals(history_of(log, "arrivals", new, "structure_id")))
+    known = StateTable(log, "arrivals", "structure_id", _merge_arrivals)
+    return _file_states(_merge_arrivals(known.with_earlier(known.add(_merge_arrivals(arrivals)))))
 
 
 def _file_states(words: DataFrame) -> DataFrame:
@@ -179,24 +181,36 @@ def stream_pqr_conversion(
     """Convert each structure file to PQR as soon as all its lines up to END have arrived.
 
     Keeps the files, `results` and the quarantine tables in `pqr_conversion/`. Lines wait there in a
-    table, not in the state of one key, so a file may be of any size.
+    table, not in the state of one key, so a file may be of any size, and they are retired once it
+    has been judged. Topologies and force fields are parsed once per run.
     """
     corpus = Corpus(spark, data_dir)
     log = open_log(spark, output_dir, "pqr_conversion")
+    judged = StateTable(log, "judged", "structure_id")
+    waiting = StateTable(log, "lines", "structure_id", merge=judged.unknown)
+
+    @functools.cache
+    def parameters() -> Parameters:
+        return Parameters.parse(corpus["itp_lines"], corpus["forcefield_lines"], corpus.particle)
 
     def store(batch: DataFrame) -> None:
-        progress = _track_progress(log, log.write("lines", batch))
-        ready = progress.where(F.col("status") == "complete").select("structure_id", "end_line")
-        if log.commits():
-            ready = ready.join(log.history("results"), "structure_id", "left_anti")
-        ready = materialize(ready)
+        new = waiting.add(batch)
+        complete = _track_progress(log, new).where(F.col("status") == "complete")
+        ready = judged.add(judged.unknown(materialize(complete.select("structure_id", "end_line"))))
         # The first commit goes on in any case, since it has to create the tables.
-        if log.commits() and ready.isEmpty():
+        if log.open_commit and ready.isEmpty():
             return
-        waiting = history_of(log, "lines", ready, "structure_id")
-        lines = lookup_join(waiting, ready, ["structure_id"]).where("line_no <= end_line")
-        conversion = text_conversion(corpus, lines, structures=ready)
-        receipts = write_pqr_files(conversion.pqr_lines(), join_path(log.folder, PQR_FOLDER))
+        lines = lookup_join(waiting.with_earlier(new, ready), ready, ["structure_id"])
+        jobs = materialize(sharing_key(ready, "structure_id")(corpus["job_manifest"]))
+        conversion = TextConversion(
+            lines.where("line_no <= end_line"),
+            jobs,
+            lambda: parameters().narrowed(sharing_key(jobs, "topology_id")),
+            corpus.particle,
+            structures=ready,
+        )
+        pieces = pqr_pieces(materialize(conversion.pqr_table()), corpus.particle)
+        receipts = write_pqr_files(pieces, join_path(log.folder, PQR_FOLDER))
         statuses = conversion.statuses.select("structure_id", "status")
         results = statuses.join(receipts, "structure_id", "left").fillna(0)
         quarantine = conversion.quarantine()

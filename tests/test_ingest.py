@@ -6,26 +6,24 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from pqrmill import cli
-from pqrmill.plans import audits, ingest, naming
+from pqrmill.plans import audits, ingest, naming, topologies
 from pqrmill.sinks.tables import Output
-from pqrmill.sources import files
 from pqrmill.sources.corpus import Corpus
+from pqrmill.sources.files import RawFiles
 from tests import mini
 from tests.build import add_rows, atom, job, read_rows, rows_of
 from tests.expected import assert_as_expected
 
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}
 
-
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = {"long.txt": [f"line {n}" * (n % 4) for n in range(5_000)], "short.txt": ["only"]}
     for name, lines in texts.items():
         (tmp_path / name).write_text("\n".join(lines))
     texts["packed.txt.gz"] = texts["long.txt"]
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress((tmp_path / "long.txt").read_bytes()))
 
-    with settings(TINY_SPLITS):
-        numbered = rows_of(files.read_lines(spark, str(tmp_path)))
+    folder = RawFiles(spark, str(tmp_path))
+    numbered = rows_of(folder.lines(folder.listing(), split_bytes=500))
 
     assert numbered == sorted((name, *line) for name in texts for line in enumerate(texts[name], 1))
 
@@ -49,6 +47,8 @@ def test_topology_files_become_six_tables_and_a_rerun_adds_nothing(spark, tmp_pa
     assert [(row["line"], row["reason"]) for row in read_rows(output, "rejects")] == [
         ("1 99 1", "unknown_atom")
     ]
+    main = topologies.bond_fragments(spark, output).where("is_main")
+    assert rows_of(main, "atomnr") == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize(

@@ -102,6 +102,14 @@ def winning_edits(changes: DataFrame) -> DataFrame:
     return edits.agg(winning_edit().alias("edit")).select("structure_id", "edit.*")
 
 
+def add_submissions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The latest submission of each structure; at equal times the delivered one."""
+    rows = stored.withColumn("is_new", F.lit(False))
+    rows = rows.unionByName(delivered.withColumn("is_new", F.lit(True)))
+    latest = F.max_by(F.struct(*delivered.columns), F.struct("submitted_at", "is_new"))
+    return rows.groupBy("structure_id").agg(latest.alias("latest")).select("latest.*")
+
+
 def apply_edits(manifest: DataFrame, winners: DataFrame) -> DataFrame:
     """The manifest after the winning edits, with `updated_at` and `origin`.
 

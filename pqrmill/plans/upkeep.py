@@ -26,43 +26,28 @@ def _judge_deliveries(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(reason.isNull()), judged.where(reason.isNotNull())
 
 
-def structure_archive_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge delivered structure files into the atom archive, replacing structures as a whole.
-
-    Returns the archive after the merge. Writes `structure_archive/` and the quarantine tables
-    `refused_deliveries` and `rejects`.
-    """
-    corpus = Corpus(spark, data_dir)
-    output, lines, key = Output(spark, output_dir), corpus["pdb_lines"], "structure_id"
+def merge_structures(corpus: Corpus, output: Output) -> Archive:
+    """The stored archive of `atoms` after the corpus's structure files have been merged into it."""
+    lines, key = corpus["pdb_lines"], "structure_id"
     records = store_records(pdb.read_records(lines))
     accepted, refused = _judge_deliveries(file_summaries(lines, records, key))
     output.write_all(refused_deliveries=refused, rejects=pdb.rejects(records))
     seed = distinct_atoms(corpus["structure_atoms"])
-    archive = Archive(spark, output.path("structure_archive"), key, atoms=seed)
+    archive = Archive(corpus.spark, output.path("structure_archive"), key, atoms=seed)
     archive.merge(accepted, atoms=pdb.atoms(records))
-    return archive.read("atoms")
+    return archive
 
 
-def topology_archive_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge delivered topology files into the archived atoms and bonded terms together.
-
-    Returns per topology its size and charge after the merge, and how many structures need
-    converting again. Writes `topology_archive/` and the quarantine tables `refused_deliveries` and
-    `rejects`.
-    """
-    corpus = Corpus(spark, data_dir)
-    output, lines, key = Output(spark, output_dir), corpus["itp_lines"], "topology_id"
+def merge_topologies(corpus: Corpus, output: Output) -> Archive:
+    """The stored archive of `atoms` and `terms` after the topology files have been merged in."""
+    lines, key = corpus["itp_lines"], "topology_id"
     text = itp.Topologies(lines)
     accepted, refused = _judge_deliveries(file_summaries(lines, text.atom_records, key))
     output.write_all(
         refused_deliveries=refused, rejects=itp.rejects(text.atom_records, text.term_records)
     )
     archive = Archive(
-        spark,
+        corpus.spark,
         output.path("topology_archive"),
         key,
         atoms=distinct_topology_atoms(corpus["topology_atoms"]),
@@ -73,6 +58,49 @@ def topology_archive_upsert(
         atoms=itp.atoms(text.atom_records),
         terms=itp.terms(text.term_records).select(*columns_of("bonded_terms")),
     )
+    return archive
+
+
+def merge_manifest(corpus: Corpus, output: Output) -> DataFrame:
+    """The stored manifest after the corpus's submissions and edits have been merged into it."""
+    log = CommitLog(corpus.spark, output.path("manifest_versions"))
+    submissions = corpus["job_manifest"]
+    edits = feed = corpus["manifest_changes"]
+    if log.commits():
+        submissions = manifests.add_submissions(log.last("submissions"), submissions)
+        edits = feed.unionByName(log.last("winning_edits"))
+    with log.commit():
+        known = log.write_all(
+            submissions=submissions,
+            winning_edits=manifests.winning_edits(edits),
+            unknown_edits=manifests.unknown_edits(feed),
+        )
+        merged = manifests.apply_edits(known["submissions"], known["winning_edits"])
+        return log.write("job_manifest", merged)
+
+
+def structure_archive_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge delivered structure files into the atom archive, replacing structures as a whole.
+
+    Returns the archive after the merge. Writes `structure_archive/` and the quarantine tables
+    `refused_deliveries` and `rejects`.
+    """
+    return merge_structures(Corpus(spark, data_dir), Output(spark, output_dir)).read("atoms")
+
+
+def topology_archive_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge delivered topology files into the archived atoms and bonded terms together.
+
+    Returns per topology its size and charge after the merge, and how many structures need
+    converting again. Writes `topology_archive/` and the quarantine tables `refused_deliveries` and
+    `rejects`.
+    """
+    corpus, key = Corpus(spark, data_dir), "topology_id"
+    archive = merge_topologies(corpus, Output(spark, output_dir))
     rows = archive.read("atoms").unionByName(archive.read("terms"), allowMissingColumns=True)
     topologies = rows.groupBy(key, "origin").agg(
         F.count("atom_pos").alias("n_atoms"),
@@ -88,19 +116,10 @@ def topology_archive_upsert(
 def manifest_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply a feed of late and repeated edits to the manifest.
 
-    Each run commits to `manifest_versions/` the merged `job_manifest` with all its columns, the
-    `winning_edits` so far and the quarantined `unknown_edits`. Since the winners include deletes,
-    an older edit that arrives in a later feed cannot bring a structure back.
+    Each run commits to `manifest_versions/` all `submissions` and `winning_edits` so far, the
+    merged `job_manifest` with all its columns, and the quarantined `unknown_edits`. A delivery need
+    therefore hold only what is new. Since the winners include deletes, an older edit that arrives
+    in a later feed cannot bring a structure back.
     """
-    corpus = Corpus(spark, data_dir)
-    log = CommitLog(spark, Output(spark, output_dir).path("manifest_versions"))
-    feed = corpus["manifest_changes"]
-    edits = feed.unionByName(log.last("winning_edits")) if log.commits() else feed
-    with log.commit():
-        winners = log.write("winning_edits", manifests.winning_edits(edits))
-        tables = log.write_all(
-            job_manifest=manifests.apply_edits(corpus["job_manifest"], winners),
-            unknown_edits=manifests.unknown_edits(feed),
-        )
-    columns = ("structure_id", *manifests.EDITED_COLUMNS, "updated_at", "origin")
-    return tables["job_manifest"].select(*columns)
+    merged = merge_manifest(Corpus(spark, data_dir), Output(spark, output_dir))
+    return merged.select("structure_id", *manifests.EDITED_COLUMNS, "updated_at", "origin")

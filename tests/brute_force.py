@@ -330,6 +330,30 @@ def stream_pqr_conversion(data_dir):
         yield structure, status, len(files[structure]), digest
 
 
+def archive_refresh(data_dir):
+    database = connect(data_dir)
+
+    def digests() -> dict:
+        files = database.execute(statements.load("archive_pqr_export")).fetchall()
+        return {structure: digest for structure, *_, digest in files}
+
+    old = digests()
+    for name in ("manifest_merge", "structure_archive_upsert", "topology_archive_upsert"):
+        database.execute(f"CREATE TABLE {name} AS {statements.load(name)}")
+    database.execute(f"""
+        CREATE TABLE accepted AS FROM topology_archive_upsert WHERE origin <> 'kept';
+        CREATE TABLE merged AS FROM topology_atoms ANTI JOIN accepted USING (topology_id) UNION ALL
+            FROM ({statements.load("topology_atoms_scan")}) SEMI JOIN accepted USING (topology_id);
+        CREATE OR REPLACE VIEW topology_atoms AS FROM merged;
+        CREATE OR REPLACE VIEW job_manifest AS FROM manifest_merge;
+        CREATE OR REPLACE VIEW structure_atoms AS FROM structure_archive_upsert""")
+    new = digests()
+    for structure in old | new:
+        before, after = old.get(structure), new.get(structure)
+        outcomes = {"added": not before, "withdrawn": not after, "changed": before != after}
+        yield structure, next(filter(outcomes.get, outcomes), "unchanged"), before, after
+
+
 VERSIONS = {
     version.__name__: version
     for version in (
@@ -344,5 +368,6 @@ VERSIONS = {
         core_motion_modes,
         titration_fit,
         stream_pqr_conversion,
+        archive_refresh,
     )
 }

@@ -3,11 +3,13 @@
 import pytest
 
 from pqrmill.plans import upkeep
+from pqrmill.plans.refresh import archive_refresh
 from pqrmill.sinks import commits
 from pqrmill.sinks.archive import Archive
 from pqrmill.sinks.commits import CommitLog
 from tests import build, mini
-from tests.build import add_rows, atom, job, minute, read_rows, rows_of
+from tests.build import add_rows, atom, job, read_rows, rows_of, stored
+from tests.worked import edit, radii
 
 
 def stop(*_):
@@ -50,10 +52,6 @@ def test_a_stopped_merge_leaves_atoms_and_terms_of_one_version(spark, tmp_path,
 
 
 def test_a_late_older_edit_does_not_revive_a_deleted_structure(spark, tmp_path):
-    def edit(change_id, structure_id, kind, at):
-        ids = {"change_id": change_id, "structure_id": structure_id, "topology_id": 9}
-        return {**ids, "change_kind": kind, "changed_at": minute(at)}
-
     manifest, output = [job(1), job(2, note="kept")], tmp_path / "out"
     feed = [edit(1, 1, "delete", 5), edit(2, 2, "upsert", 5), edit(3, 2, "purge", 6)]
     for name, edits in {"a": feed, "b": feed, "c": [edit(4, 1, "upsert", 3)]}.items():
@@ -65,3 +63,46 @@ def test_a_late_older_edit_does_not_revive_a_deleted_structure(spark, tmp_path):
     log = CommitLog(spark, output / "manifest_versions")
     assert rows_of(log.last("job_manifest"), "note") == [("kept",)]
     assert set(rows_of(log.appended("unknown_edits"), "change_id")) == {(3,)}
+
+
+def test_a_delivery_of_only_new_rows_keeps_the_stored_manifest(spark, tmp_path):
+    def merge(name, jobs, edits):
+        data = add_rows(tmp_path / name, job_manifest=jobs, manifest_changes=edits)
+        upkeep.manifest_merge(spark, data, tmp_path / "out")
+        merged = CommitLog(spark, tmp_path / "out" / "manifest_versions").last("job_manifest")
+        return rows_of(merged, "structure_id", "topology_id", "note", "origin")
+
+    first = merge("first", [job(1), job(2, note="kept")], [edit(1, 2, "upsert", 5)])
+    assert first == [(1, 1, None, "kept"), (2, 9, "kept", "updated")]
+    for name in ("second", "again"):
+        assert merge(name, [job(3)], []) == [*first, (3, 1, None, "kept")]
+
+
+def test_a_refresh_writes_only_the_files_that_change(spark, tmp_path):
+    same, moved = (mini.atom_line(1, "A", "COR", 1).replace("1.250", x) for x in ("1.250", "9.000"))
+    data = add_rows(
+        tmp_path / "in",
+        job_manifest=[job(n) for n in range(1, 6)] + [job(6, topology_id=2)],
+        manifest_changes=[edit(1, 4, "delete", 5)],
+        structure_atoms=[atom(n, 0, "A", (1.25, -0.5, 10.125)) for n in (1, 2, 3, 4, 6)],
+        pdb_lines=mini.structures({2: same, 3: moved, 5: same}),
+        topology_atoms=[build.topology_atom(0, "A", n) for n in (1, 2)],
+        bonded_terms=[],
+        itp_lines=build.lines("topology_id", 2, "[ atoms ]\n1 A 1 COR A 1 0.5 1.0 ; A"),
+        forcefield_lines=radii(1, "COR A 1"),
+    )
+    output = tmp_path / "out"
+    outcomes = ["unchanged", "unchanged", "changed", "withdrawn", "added", "changed"]
+
+    for _ in range(2):
+        result = rows_of(archive_refresh(spark, data, output), "structure_id", "outcome")
+
+        assert result == list(enumerate(outcomes, 1))
+        assert sorted(path.stem for path in (output / "pqr").rglob("*.pqr")) == ["3", "5", "6"]
+        current, superseded = (
+            dict(stored(output, table, "structure_id", "path"))
+            for table in ("current_files", "superseded_files")
+        )
+        assert (sorted(current), sorted(superseded)) == ([1, 2, 3, 5, 6], [3, 4, 6])
+        on_disk = {str(path) for path in output.rglob("*.pqr")}
+        assert on_disk == {*current.values(), *superseded.values()}

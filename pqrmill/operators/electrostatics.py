@@ -37,10 +37,20 @@ def net_charge(
 
 
 def dipole_moment(charged: DataFrame) -> DataFrame:
-    """Per structure, the dipole about its centre, from one pass: sum(q x) - sum(q) mean(x)."""
+    """Per structure, the dipole about its centre.
+
+    Positions are first taken relative to one of the structure's own atoms, so that the sums do not
+    cancel however far it lies from the origin.
+    """
     charge = F.col("charge")
-    atoms = distinct_atoms(charged.where(charge.isNotNull() & has_position()), "charge", *AXES)
-    dipole = Vector(*(F.sum(charge * at) - F.sum(charge) * F.avg(at) for at in Vector.named()))
+    placed = charged.where(charge.isNotNull() & has_position())
+    atoms = materialize(distinct_atoms(placed, "charge", *AXES))
+    origins = atoms.groupBy("structure_id").agg(
+        *Vector(*(F.min_by(axis, "atom_pos") for axis in AXES)).alias("origin_")
+    )
+    atoms = lookup_join(atoms, origins, ["structure_id"])
+    offsets = Vector.named() - Vector.named("origin_")
+    dipole = Vector(*(F.sum(charge * at) - F.sum(charge) * F.avg(at) for at in offsets))
     return atoms.groupBy("structure_id").agg(
         F.count("*").alias("n_atoms"),
         *Vector(*(F.round(part, 9) for part in dipole)).alias("d"),
@@ -48,8 +58,10 @@ def dipole_moment(charged: DataFrame) -> DataFrame:
     )
 
 
-def solver_box(sized: DataFrame, spacing: float = 0.5, margin: float = 10.0) -> DataFrame:
-    """Per structure, the box around its atoms and the grid points that cover it with a margin."""
+def solver_box(
+    sized: DataFrame, spacing: float = 0.5, margin: float = 10.0, per: str = "structure_id"
+) -> DataFrame:
+    """Per group, the box around its atoms and the grid points that cover it with a margin."""
     radius = F.coalesce("radius", F.lit(0.0))
     bounds, points = [], {}
     for axis in AXES:
@@ -57,7 +69,7 @@ def solver_box(sized: DataFrame, spacing: float = 0.5, margin: float = 10.0) ->
         bounds.append(F.round(F.min(F.col(axis) - radius), 6).alias(low))
         bounds.append(F.round(F.max(F.col(axis) + radius), 6).alias(high))
         points[f"n{axis}"] = F.ceil(F.round(F.col(high) - F.col(low) + 2 * margin, 6) / spacing + 1)
-    return sized.where(has_position()).groupBy("structure_id").agg(*bounds).withColumns(points)
+    return sized.where(has_position()).groupBy(per).agg(*bounds).withColumns(points)
 
 
 def radial_charge_profile(charged: DataFrame) -> DataFrame:

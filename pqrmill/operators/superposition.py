@@ -22,6 +22,8 @@ NOISE = 0.001
 # A mean has settled once no atom moves further than this, or than doubles can resolve at its size.
 TOLERANCE = 1e-7
 RESOLUTION = 1e-13
+# Singular values closer than this share of the largest count as equal.
+DEGENERACY = 1e-9
 MAX_PASSES = 100_000
 TASK_ATOMS = 250_000
 MEAN_KEY = [*ATOM_KEY, "atom_name", "n_frames"]
@@ -42,6 +44,14 @@ def _best_rotations(covariances: pd.Series) -> pd.Series:
     return pd.Series(list(_kabsch(np.stack(covariances).reshape(-1, 3, 3)).reshape(-1, 9)))
 
 
+def _unique_rotations(covariances: pd.Series) -> pd.Series:
+    """Null where several rotations fit equally well, as for atoms on a line."""
+    matrices = np.nan_to_num(np.stack(covariances), posinf=0, neginf=0).reshape(-1, 3, 3)
+    first, second, third = np.linalg.svdvals(matrices).T
+    margin = second + np.sign(np.linalg.det(matrices)) * third
+    return _best_rotations(covariances).where(margin > DEGENERACY * first, None)
+
+
 def _covariance() -> Column:
     """Aggregate: the nine covariances of target and own coordinates, row by row."""
     pairs = itertools.product(Vector.named("target_"), Vector.named())
@@ -87,6 +97,41 @@ def frame_rmsd(atoms: DataFrame, frames: DataFrame, particle: Particle = AMINE_S
     )
 
 
+def move_onto_first(
+    atoms: DataFrame, frames: DataFrame, particle: Particle = AMINE_SILICA
+) -> DataFrame:
+    """Move all atoms of each frame so that its core best fits that of its run's first frame.
+
+    That core is centred at the origin first. Frames without a single best fit are left out. Atoms
+    must have positions, and gain their `run_id`.
+    """
+    cores = _frame_cores(atoms, frames, particle)
+    targets, target = materialize(_first_cores(cores, frames)), Vector.named("target_")
+    origins = targets.groupBy("run_id").agg(*Vector(*map(F.avg, target)).alias("origin_"))
+    fits = materialize(
+        lookup_join(cores, targets, [*ATOM_KEY, "atom_name"])
+        .groupBy("structure_id", "run_id")
+        .agg(
+            *Vector(*map(F.avg, AXES)).alias("from_"),
+            *Vector(*map(F.avg, target)).alias("to_"),
+            F.pandas_udf(_unique_rotations, "array<double>")(_covariance()).alias("rotation"),
+        )
+        .transform(lookup_join, origins, ["run_id"])
+    )
+    back = Vector.named("origin_") - Vector.named("to_")
+    moved = _turned(Vector.named() - Vector.named("from_")) - back
+    return (
+        lookup_join(atoms, fits.where(F.isnotnull("rotation")), ["structure_id"])
+        .withColumns(dict(zip(AXES, moved)))
+        .select(*atoms.columns, "run_id")
+    )
+
+
+def _turned(point: Vector) -> Vector:
+    rows = (Vector(*(F.col("rotation")[3 * i + j] for j in range(3))) for i in range(3))
+    return Vector(*(row.dot(point) for row in rows))
+
+
 def comparable_cores(
     atoms: DataFrame, frames: DataFrame, fewest_frames: int, particle: Particle = AMINE_SILICA
 ) -> DataFrame:
@@ -134,8 +179,7 @@ def superpose(cores: DataFrame, targets: DataFrame) -> DataFrame:
     targets = targets.select(*ATOM_KEY, *Vector.named().alias("target_"))
     paired = lookup_join(cores, targets, ATOM_KEY)
     rotations = paired.groupBy("structure_id").agg(_rotation(_covariance()).alias("rotation"))
-    rows = (Vector(*(F.col("rotation")[3 * i + j] for j in range(3))) for i in range(3))
-    turned = {axis: row.dot(Vector.named()) for axis, row in zip(AXES, rows)}
+    turned = dict(zip(AXES, _turned(Vector.named())))
     return lookup_join(paired, rotations, ["structure_id"]).withColumns(turned).drop("rotation")
 
 

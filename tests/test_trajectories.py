@@ -7,7 +7,7 @@ from pqrmill.operators import frames, modes, superposition
 from pqrmill.plans import trajectories
 from pqrmill.sources.corpus import Corpus
 from tests import brute_force
-from tests.build import add_rows, atom, job, rows_of
+from tests.build import add_rows, atom, job, rows_of, stored
 from tests.expected import assert_as_expected
 
 
@@ -73,3 +73,25 @@ def test_motion_modes(spark, data_dir, gram_side):
         expected = np.linalg.svd(brute_force.displacements(cores), full_matrices=False).Vh[:3]
         vectors = np.array(found[run])[:, 2:].reshape(3, -1)
         assert np.abs(vectors @ expected.T) == pytest.approx(np.eye(3), abs=1e-5)
+
+
+def test_mean_cores_and_mode_directions_are_stored(spark, tmp_path):
+    """A rectangle whose long side alone swings, by 0.1 on either side of its mean."""
+    corners = np.array([[-1, -1, 0], [-1, 1, 0], [1, -1, 0], [1, 1, 0]])
+    data = add_rows(
+        tmp_path / "in",
+        job_manifest=[job(n, run_id=1, frame_no=n) for n in range(6)],
+        structure_atoms=[
+            atom(n, pos, f"A{pos}", point)
+            for n in range(6)
+            for pos, point in enumerate((corners * [3 + 0.1 * (-1) ** n, 1, 1] + n).tolist())
+        ],
+    )
+
+    trajectories.mean_structure(spark, data, tmp_path)
+    trajectories.core_motion_modes(spark, data, tmp_path)
+
+    means = np.array(sorted(stored(tmp_path, "mean_cores", "atom_pos", "x", "y", "z", "rmsf")))
+    assert means[:, 1:] == pytest.approx(np.c_[corners * [3, 1, 1], [0.1] * 4], abs=1e-9)
+    strongest = np.array(rows_of(Corpus(spark, tmp_path)["mode_directions"])[:4], float)[:, 3:]
+    assert strongest * np.sign(strongest[-1, 0]) == pytest.approx(corners * [0.5, 0, 0], abs=1e-6)

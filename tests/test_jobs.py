@@ -1,4 +1,4 @@
-"""Every job with an exact result, on the sample corpus and on one full of odd rows."""
+"""Every job's plans, and every exact result, on the sample corpus and one full of odd rows."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +9,10 @@ from pyspark.sql import DataFrameWriter
 from pqrmill.cli import find_jobs
 from tests.expected import assert_as_expected, has_exact_result
 
-JOBS = {name: job for name, job in find_jobs().items() if has_exact_result(name)}
+RAW_FOLDER_JOBS = ("convert_folder", "folder_conversion")
+JOBS = {name: job for name, job in find_jobs().items() if name not in RAW_FOLDER_JOBS}
+CASES = [(name, "awkward") for name in JOBS]
+CASES += [(name, "sample") for name in JOBS if has_exact_result(name)]
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition"
 
 
@@ -54,12 +57,12 @@ def results(spark, corpora, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("corpus", ["sample", "awkward"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize(("name", "corpus"), sorted(CASES))
 def test_result(name, corpus, corpora, results):
     actual = results[name, corpus].result()
     assert actual.num_rows > 0
-    assert_as_expected(name, corpora[corpus], actual)
+    if has_exact_result(name):
+        assert_as_expected(name, corpora[corpus], actual)
 
 
 def test_unscalable_steps_are_recognised(spark):

@@ -9,23 +9,33 @@ import inspect
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from pqrmill import plans, streaming
 from pqrmill.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `plans` and `streaming` that take a session and a corpus folder."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def find_jobs() -> Jobs:
+    """The jobs of `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in members:
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(module.name))
     return dict(sorted(jobs.items()))
 
 
@@ -40,13 +50,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=kind, default=parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One sub-command per job, with its help taken from the job's docstring."""
     parser = argparse.ArgumentParser(prog="pqrmill")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        summary = description.splitlines()[0]
+        summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables or files")
@@ -56,9 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and store its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs or find_jobs()).parse_args(arguments))
     job, target = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if target:

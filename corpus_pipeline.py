@@ -14,8 +14,8 @@ from pqrmill.llm.line_dedup import remove_repeated_lines
 from pqrmill.llm.merge_dropout import encode
 from pqrmill.llm.near_dedup import drop_near_duplicates
 from pqrmill.llm.piece_model import PieceModel
-from pqrmill.llm.queries import read_table, training_labels
 from pqrmill.llm.scratch import finish_phase
+from pqrmill.llm.tables import read_table, training_labels
 from pqrmill.llm.toxicity import fit_toxicity, score_toxicity
 
 

@@ -1,8 +1,4 @@
-"""Each operator applied to the whole of its table in a folder of Parquet tables.
-
-The tables are `documents` (`doc_id`, `text`), `labels` (`doc_id`, `toxic`), `benchmark` (`item_id`,
-`text`), `pages` (`page_id`, `url`, `html`) and `embeddings` (`vec_id`, `embedding`).
-"""
+"""Each operator applied to the whole of its table in a folder, as `tables` describes it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +13,11 @@ from pqrmill.llm.near_dedup import find_near_duplicates
 from pqrmill.llm.passage_dedup import remove_repeated_passages
 from pqrmill.llm.piece_model import PieceModel
 from pqrmill.llm.secret_scan import BASE_RULES, find_secrets
+from pqrmill.llm.tables import read_table, training_labels
 from pqrmill.llm.top_k import quantise, top_k
 from pqrmill.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from pqrmill.llm.warc_archive import WarcArchive
 from pqrmill.llm.warc_format import page_records, sha1_base32
-from pqrmill.storage import join_path
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(join_path(data_dir, f"{table}.parquet"))
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that are not held out."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

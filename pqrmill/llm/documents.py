@@ -50,6 +50,15 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select("row", *computed).select(*columns.values())
 
 
+def with_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join keyed texts to a table that has at most one small row per document.
+
+    That table grows with the corpus, so it is partitioned at every size. The texts stream past a
+    hash table of their partition's facts, and are neither sorted nor spilled.
+    """
+    return rows.join(facts.hint("shuffle_hash"), KEY, how)
+
+
 def digest(value: Column) -> Column:
     """128 bits of a SHA-256 digest, by which texts can be grouped without being shuffled."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

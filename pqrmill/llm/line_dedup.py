@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pqrmill.llm.arrays import GOLDEN, changes, mix, offsets_of, ranges
-from pqrmill.llm.documents import KEY, digest, keyed, unpacked, whole_text
+from pqrmill.llm.documents import KEY, digest, keyed, unpacked, whole_text, with_facts
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.llm.text_blocks import block_slices
 from pqrmill.scaling.columns import with_columns_once
@@ -84,7 +84,7 @@ def _lines_sharing_a_piece(rows: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("line_id", "line_no", "head", "tail")).alias("wanted"))
     )
-    split = rows.join(finish_phase(wanted), KEY).transform(
+    split = with_facts(rows, finish_phase(wanted)).transform(
         with_columns_once, {"lines": F.split(whole_text(), "\n")}
     )
     found = F.transform("wanted", lambda at: at.withField("line", F.get("lines", at["line_no"])))
@@ -206,7 +206,7 @@ def remove_repeated_lines(
     )
     filled = F.array_compact(F.transform("lines", lambda line, no: F.when(~_is_blank(line), no)))
     judged = (
-        rows.join(survivors, KEY, "left")
+        with_facts(rows, survivors, "left")
         .transform(with_columns_once, {"lines": F.split(whole_text(), "\n")})
         .withColumn("filled", filled)
         .withColumn("removed", F.array_except("filled", F.coalesce("survivors", F.array())))

@@ -15,7 +15,7 @@ from pqrmill.functions.numbers import zero_below
 from pqrmill.functions.vectors import AXES
 from pqrmill.operators.superposition import superpose
 from pqrmill.scaling.groups import lookup_join, map_groups
-from pqrmill.storage import materialize
+from pqrmill.storage import Passes, materialize
 
 N_MODES = 3
 # The longest side of a Gram matrix that one task is given.
@@ -127,10 +127,10 @@ def _unit_vectors_by_iteration(entries: DataFrame) -> DataFrame:
     mixed = F.transform("mix", lambda mix: _dot("weights", mix)).alias("weights")
     changes = F.zip_with("sizes", "before", lambda now, before: F.abs(now - before))
     moving = F.array_max(changes) > 1e-11 * F.col("sizes")[0]
-    previous = None
+    previous, store_image, store_shapes = None, Passes(), Passes()
     for _ in range(MAX_PASSES):
-        image = materialize(_multiply(entries, _multiply(entries, block, BLOCK), BLOCK))
-        shapes = materialize(
+        image = store_image(_multiply(entries, _multiply(entries, block, BLOCK), BLOCK))
+        shapes = store_shapes(
             image.select("*", F.posexplode("weights"))
             .groupBy("run_id", "pos")
             .agg(gram_row.alias("row"))

@@ -95,3 +95,20 @@ def test_mean_cores_and_mode_directions_are_stored(spark, tmp_path):
     assert means[:, 1:] == pytest.approx(np.c_[corners * [3, 1, 1], [0.1] * 4], abs=1e-9)
     strongest = np.array(rows_of(Corpus(spark, tmp_path)["mode_directions"])[:4], float)[:, 3:]
     assert strongest * np.sign(strongest[-1, 0]) == pytest.approx(corners * [0.5, 0, 0], abs=1e-6)
+
+
+def test_the_iteration_separates_a_nearly_flat_spectrum(spark, tmp_path):
+    """Twelve motions within a tenth of each other's strength, above a floor of noise."""
+    dice = np.random.default_rng(0)
+    shape, motions = dice.normal(size=(12, 3)) * 9, np.linalg.qr(dice.normal(size=(36, 12))).Q
+    swings = np.linalg.qr(dice.normal(size=(40, 12))).Q * np.linspace(1, 0.9, 12)
+    cores = shape + (swings @ motions.T + dice.normal(size=(40, 36)) * 0.01).reshape(40, 12, 3)
+    data = add_rows(
+        tmp_path,
+        job_manifest=[job(n, run_id=1, frame_no=n) for n in range(len(cores))],
+        structure_atoms=[
+            atom(n, pos, "A", cores[n, pos].tolist()) for n, pos in np.ndindex(cores.shape[:2])
+        ],
+    )
+    variances, _ = modes.motion_modes(comparable(spark, data, 5), gram_side=0)
+    assert_as_expected("core_motion_modes", data, variances.toArrow())

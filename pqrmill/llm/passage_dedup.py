@@ -33,6 +33,7 @@ from pqrmill.llm.documents import (
     text_function,
     unpacked,
     whole_text,
+    with_facts,
 )
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.llm.suffix_array import adjacent_common_prefixes, suffix_array
@@ -136,18 +137,21 @@ def _cut_segments(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     )
 
 
-def _earliest(segments: DataFrame, *same: str) -> DataFrame:
+def _earliest(segments: DataFrame) -> DataFrame:
     """Of equal segments only the earliest can hold the first occurrence of a window."""
     place = F.min(F.struct(*KEY, "start")).alias("place")
-    return segments.groupBy(*same).agg(place).select(*same, "place.*")
+    return segments.groupBy("anchor", "bytes").agg(place).select("anchor", "bytes", "place.*")
 
 
 def _shards(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """Segments sorted by anchor. Those of a crowded anchor are spread out window by window."""
+    """Distinct segments, sorted by anchor.
+
+    Those of a crowded anchor collapse before they move, and are then spread out window by window.
+    """
     offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes))
     window = F.substring("bytes", F.col("offset") + 1, min_bytes)
     windows = (
-        segments.where("crowded")
+        _earliest(segments.where("crowded"))
         .select("*", offsets.alias("offset"))
         .withColumns({"start": F.col("start") + F.col("offset"), "bytes": window})
         .withColumn("anchor", F.xxhash64("bytes"))
@@ -155,8 +159,9 @@ def _shards(segments: DataFrame, min_bytes: int) -> DataFrame:
     return (
         segments.where(~F.col("crowded"))
         .drop("crowded")
-        .unionByName(_earliest(windows, "anchor", "bytes"))
+        .unionByName(_earliest(windows))
         .repartition("anchor")
+        .transform(_earliest)
         .sortWithinPartitions("anchor")
     )
 
@@ -225,18 +230,17 @@ def remove_repeated_passages(
     texts = rows.select(*KEY, whole_text().alias("text"))
     shared = finish_phase(_shared_segments(texts, min_bytes, anchor_segments))
     segments = map_text_blocks(
-        texts.join(shared, KEY),
+        with_facts(texts, shared),
         lambda block: _cut_segments(block, min_bytes),
         f"{KEY_SCHEMA}, anchor bigint, crowded boolean, start int, bytes binary",
     )
-    distinct = finish_phase(_earliest(segments, "anchor", "crowded", "bytes"))
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_groups(batches, "anchor"):
             yield from _first_occurrences(shard, min_bytes).to_batches()
 
     firsts = finish_phase(
-        _shards(distinct, min_bytes)
+        _shards(finish_phase(segments), min_bytes)
         .mapInArrow(sort_shards, f"{KEY_SCHEMA}, start bigint, end bigint")
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
@@ -245,8 +249,8 @@ def remove_repeated_passages(
         lambda *columns: _remove_repeats(*columns, min_bytes), f"kept binary, spans {_SPANS_TYPE}"
     )
     return unpacked(
-        rows.join(shared, KEY, "left")
-        .join(firsts, KEY, "left")
+        with_facts(rows, shared, "left")
+        .transform(with_facts, firsts, "left")
         .select("row", remove(whole_text(), "segments", "firsts").alias("result")),
         removed_spans=F.col("result.spans"),
         kept_bytes=F.col("result.kept"),

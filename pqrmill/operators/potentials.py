@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pqrmill.functions.vectors import AXES, Vector, has_position
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.scaling.copies import distinct_atoms
-from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join, spread
 from pqrmill.scaling.spatial import CELL, CELL_KEY, POINT_KEY, cell_index
 from pqrmill.storage import materialize
 
@@ -58,10 +58,9 @@ def amine_potential(
         visits = visits.withColumn(name, F.explode(cells))
     distance = F.greatest((Vector.named() - Vector.named("source.")).length(), F.lit(1.0))
     term = BJERRUM_LENGTH * F.col("source.charge") * F.exp(-distance / DEBYE_LENGTH) / distance
-    tasks = int(charged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     potentials = (
-        visits.repartition(tasks, *CELL_KEY)
-        .join(sources.repartition(tasks, *CELL_KEY), CELL_KEY)
+        spread(visits, *CELL_KEY)
+        .join(spread(sources, *CELL_KEY), CELL_KEY)
         .where(~F.col("ligand").eqNullSafe(F.col("source.ligand")))
         .groupBy(*POINT_KEY)
         .agg((F.sum(F.rint(term / _RESOLUTION)) * _RESOLUTION).alias("potential"))

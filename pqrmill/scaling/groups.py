@@ -4,7 +4,7 @@ import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.storage import materialize
@@ -31,6 +31,12 @@ def lookup_join(
     )
 
 
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Deal out rows that each stand for much work, so that Spark cannot merge them by size."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys)
+
+
 def fan_out(rows: DataFrame, lookup: DataFrame, key: str, share: int = 64) -> DataFrame:
     """Join on a key where each row meets very many rows of `lookup`.
 
@@ -40,10 +46,9 @@ def fan_out(rows: DataFrame, lookup: DataFrame, key: str, share: int = 64) -> Da
     counts = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_shares"))
     salt = F.pmod(F.xxhash64(*rows.columns), "_shares").alias("_salt")
     salts = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_salt")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = lookup_join(rows, counts, [key]).select(*rows.columns, salt)
     copies = lookup_join(lookup, counts, [key]).select(*lookup.columns, salts)
-    return salted.repartition(tasks, key, "_salt").join(copies, [key, "_salt"]).drop("_salt")
+    return spread(salted, key, "_salt").join(copies, [key, "_salt"]).drop("_salt")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pqrmill.functions.text import as_integer
-from pqrmill.scaling.groups import lookup_join, union_all
+from pqrmill.scaling.groups import lookup_join, spread, union_all
 from pqrmill.storage import is_file, materialize, to_uri
 from pqrmill.task_files import TaskFolder
 
@@ -105,8 +105,7 @@ class RawFiles:
             while part := list(itertools.islice(results, _ROWS_AT_ONCE)):
                 yield pd.DataFrame(part)
 
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(tasks, *rows.columns).distinct().mapInPandas(run, schema)
+        return spread(rows, *rows.columns).distinct().mapInPandas(run, schema)
 
     def _entries(self, paths: DataFrame, work: Callable[..., Iterable]) -> DataFrame:
         entries = self._in_tasks(paths.select("file_path").dropna(), work, _ENTRY)

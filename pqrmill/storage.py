@@ -1,10 +1,11 @@
 """Paths on shared storage, and the scratch space in which lineage is cut."""
 
+import contextlib
 import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -15,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_open_scopes: list[str] = []
+
 
 def join_path(folder: str, *names: object) -> str:
     """Append names to a local path or a URI."""
@@ -84,9 +87,28 @@ def _application_folder(context: SparkContext, parent: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path on shared storage that lives as long as the application."""
+    """An unused path on shared storage that lives as long as the application or scope."""
     parent = _application_folder(spark.sparkContext, shared_folder(spark))
-    return join_path(parent, uuid.uuid4().hex)
+    return join_path(_open_scopes[-1] if _open_scopes else parent, uuid.uuid4().hex)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of the jobs inside the block when it ends.
+
+    This is for long-lived sessions that run one job after another. Results are read from scratch
+    tables, so save or collect them inside the block.
+    """
+    _open_scopes.append(scratch_folder(spark))
+    try:
+        yield
+    finally:
+        _remove_own(spark, _open_scopes.pop())
+
+
+def _remove_own(spark: SparkSession, scratch: str) -> None:
+    file_system, location = _locate(spark.sparkContext, scratch)
+    file_system.delete(location, True)
 
 
 def write_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -148,6 +170,5 @@ class Passes:
         self._made.append(scratch_folder(spark))
         stored = write_table(spark, rows, self._made[-1])
         if len(self._made) > 2:
-            file_system, superseded = _locate(spark.sparkContext, self._made.pop(0))
-            file_system.delete(superseded, True)
+            _remove_own(spark, self._made.pop(0))
         return stored

@@ -108,6 +108,14 @@ def test_a_loop_keeps_only_its_last_two_passes(spark):
     assert [Path(file).exists() for file in files] == [False, False, True, True]
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    outside = storage.materialize(spark.range(3))
+    with storage.scratch_scope(spark):
+        inside = Path(urlsplit(storage.materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 3
+
+
 def test_a_popular_key_fans_out_over_many_tasks(spark, settings):
     rows = spark.range(4_000).withColumn("key", F.lit(0))
     lookup = spark.range(50).selectExpr("id AS value", "0 AS key")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.scaling.groups import lookup_join
+from pqrmill.storage import Passes
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -13,14 +14,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Every link must lead from a `node` to a smaller `target`. A pass hooks the parents of a link's
     ends together and moves the node on to the smaller one, which halves the depth of every chain.
     """
-    links = finish_phase(links.select("node", "target").distinct())
+    links, store = finish_phase(links.select("node", "target").distinct()), Passes()
     while True:
         parents = links.groupBy("node").agg(F.min("target").alias("near"))
         ends = lookup_join(links.select("node", "target"), parents, ["node"])
         ends = lookup_join(ends, parents.toDF("target", "far"), ["target"], "left")
         near, far = F.col("near"), F.coalesce("far", "target")
         movers = F.array_compact(F.array("node", F.when(near != far, F.greatest(near, far))))
-        links = finish_phase(
+        links = store(
             ends.select(
                 F.explode(movers).alias("node"),
                 F.least(near, far).alias("target"),

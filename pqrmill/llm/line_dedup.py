@@ -21,7 +21,7 @@ from pqrmill.llm.documents import KEY, digest, keyed, unpacked, whole_text, with
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.llm.text_blocks import block_slices
 from pqrmill.scaling.columns import with_columns_once
-from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join, spread
 
 _PLACE = [*KEY, "line_no"]
 _VARIANTS_AT_ONCE = 1 << 18
@@ -84,8 +84,11 @@ def _lines_sharing_a_piece(rows: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("line_id", "line_no", "head", "tail")).alias("wanted"))
     )
-    split = with_facts(rows, finish_phase(wanted)).transform(
-        with_columns_once, {"lines": F.split(whole_text(), "\n")}
+    split = (
+        with_facts(rows, finish_phase(wanted))
+        .select(*KEY, "wanted", whole_text().alias("text"))
+        .dropDuplicates(KEY)
+        .transform(with_columns_once, {"lines": F.split("text", "\n")})
     )
     found = F.transform("wanted", lambda at: at.withField("line", F.get("lines", at["line_no"])))
     return split.select(*KEY, F.inline(found))
@@ -164,12 +167,9 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
                 earlier.append(line)
         yield pa.record_batch({"line_id": pa.array(repeats, pa.int64())})
 
-    # A scan would size its tasks by the lines, not by their many variants.
-    spread = candidates.select("line_id", "line", "head", "tail").repartition(
-        int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions")), "line_id"
-    )
     return (
-        spread.mapInArrow(emit, "line_id bigint, variant bigint")
+        spread(candidates.select("line_id", "line", "head", "tail"), "line_id")
+        .mapInArrow(emit, "line_id bigint, variant bigint")
         .withColumn("lines", F.count("*").over(Window.partitionBy("variant")))
         .where(F.col("lines") > 1)
         .join(candidates, "line_id")

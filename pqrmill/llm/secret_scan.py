@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.llm.arrays import to_lists
@@ -124,26 +124,28 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     A null or empty text has no spans and is its own redaction. An empty table gives an empty
     result, and input columns named like the results are replaced.
     """
-    scan = text_function(SecretScanner(rules), SPANS_TYPE)
-    scanned = packed(docs).withColumn("secrets", scan(whole_text()))
-    secrets = F.col("secrets")
-    return unpacked(scanned, secrets=secrets, redacted=_redacted(F.col("row.text"), secrets))
-
+    scanner = SecretScanner(rules)
+
+    def scan_block(texts: pa.Array) -> pa.StructArray:
+        spans = scanner(texts)
+        redacted = pa.array(map(_redact, texts, spans.to_pylist()), pa.string())
+        return pa.StructArray.from_arrays([spans, redacted], ["spans", "redacted"])
+
+    scan = text_function(scan_block, f"spans {SPANS_TYPE}, redacted string")
+    return unpacked(
+        packed(docs).withColumn("found", scan(whole_text())),
+        secrets=F.col("found.spans"),
+        redacted=F.coalesce("found.redacted", "row.text"),
+    )
 
-def _redacted(text: Column, spans: Column) -> Column:
-    """The text with `[kind]` in place of each span; one mark stands for spans that overlap."""
 
-    def advance(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        marked = F.concat(done["text"], between, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.when(span["start"] >= done["end"], marked).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
-
-    return F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end")),
-        advance,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+def _redact(text: pa.StringScalar, spans: list[dict]) -> str | None:
+    """The text with `[kind]` in place of each span or run of overlapping ones; null without any."""
+    if not spans:
+        return None
+    original, parts, done = text.as_py(), [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += [original[done : span["start"]], f"[{span['kind']}]"]
+        done = max(done, span["end"])
+    return "".join([*parts, original[done:]])

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +25,10 @@ from pqrmill.llm.documents import order_of
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.llm.text_blocks import block_slices
 from pqrmill.llm.warc_format import RECORD_END, Record, read_records, revisit_header
-from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join, spread
 from pqrmill.sinks.tables import Output
 from pqrmill.storage import latest_version, to_uri
+from pqrmill.task_files import TaskFolder
 
 _COMPRESSION_LEVEL = 3
 # Records that begin within so many bytes of a file are read back by the same task.
@@ -69,10 +69,10 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[
     blocks = (batch[rows] for batch in batches for rows in block_slices(batch["payload"]))
     if (first := next(blocks, None)) is None:
         return
-    storage, folder = fs.FileSystem.from_uri(folder_uri)
-    name = f"{uuid.uuid4().hex}.warc.gz"
-    storage.create_dir(folder)
-    with storage.open_output_stream(f"{folder}/{name}.open", compression=None) as file:
+    folder, name = TaskFolder(folder_uri), f"{uuid.uuid4().hex}.warc.gz"
+    unfinished = folder.path(f"{name}.open")
+    folder.file_system.create_dir(folder.root)
+    with folder.file_system.open_output_stream(unfinished) as file:
         for block in itertools.chain([first], blocks):
             members = [_gzip_member(record) for record in block.to_pylist()]
             offsets = file.tell() + offsets_of([len(member) for member in members])
@@ -86,7 +86,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[
                     "length": np.diff(offsets),
                 }
             )
-    storage.move(f"{folder}/{name}.open", f"{folder}/{name}")
+    folder.file_system.move(unfinished, folder.path(name))
 
 
 def _gzip_member(record: dict) -> bytes:
@@ -101,12 +101,13 @@ class _RecordReader:
     """Fetches records by their location, keeping the file of the last one open."""
 
     def __init__(self, folder_uri: str):
-        self.storage, self.folder = fs.FileSystem.from_uri(folder_uri)
+        self.folder = TaskFolder(folder_uri)
         self.open_files: dict[str, pa.NativeFile] = {}
 
     def fetch(self, file: str, offset: int, length: int) -> Record:
         if file not in self.open_files:
-            self.open_files = {file: self.storage.open_input_file(f"{self.folder}/{file}")}
+            opened = self.folder.file_system.open_input_file(self.folder.path(file))
+            self.open_files = {file: opened}
         content = gzip.decompress(self.open_files[file].read_at(length, offset))
         return next(read_records(io.BytesIO(content)))
 
@@ -196,12 +197,10 @@ class WarcArchive:
             "sha256", F.col("own").alias("source"), F.col("record_no").alias("refers_to")
         )
         files_uri = self.files_uri
-        # Left to itself, Spark would size the tasks by the headers and not by the payloads.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
             lookup_join(headers.where("is_revisit"), payloads, ["sha256"])
             .unionByName(complete, allowMissingColumns=True)
-            .repartition(tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
+            .transform(spread, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
             .sortWithinPartitions("file", "offset")
             .mapInArrow(lambda batches: _read_back(batches, files_uri), _RESTORED_SCHEMA)
         )

@@ -170,6 +170,20 @@ def _select_vocabulary(sample: DataFrame, training: Training) -> pd.Index:
     return pd.Index(best.toArrow()["feature"].to_numpy())
 
 
+def _collect_features(
+    rows: DataFrame, texts: list[str], vocabulary: pd.Index, limit: int
+) -> pa.Table:
+    """Up to `limit` rows with their texts as feature numbers, in an order that never varies."""
+
+    def describe(*columns: pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays([_known_features(c, vocabulary) for c in columns], texts)
+
+    known = text_function(describe, ", ".join(f"{name} array<bigint>" for name in texts))
+    described = rows.withColumns({"draw": F.xxhash64(*rows.columns), "known": known(*texts)})
+    drawn = described.drop(*texts).orderBy("draw").limit(limit)
+    return drawn.select("*", "known.*").drop("known").toArrow()
+
+
 def _optimise(
     labelled: pa.Table, pairs: pa.Table, width: int, training: Training
 ) -> tuple[np.ndarray, float]:
@@ -205,19 +219,13 @@ def fit_toxicity(
     """
     sample = _draw_sample(docs, labels, training)
     vocabulary = _select_vocabulary(sample, training)
-    known = text_function(lambda texts: _known_features(texts, vocabulary), "array<bigint>")
-    labelled = sample.select(F.xxhash64("text").alias("draw"), known("text").alias("text"), "toxic")
-    pairs = (
-        swapped_sentences(sample, training.identity_terms)
-        .withColumn("draw", F.xxhash64("text", "swapped"))
-        .withColumn("text", known("text"))
-        .withColumn("swapped", known("swapped"))
-        .orderBy("draw")
-        .limit(training.max_pairs)
+    pairs = swapped_sentences(sample, training.identity_terms)
+    weights, bias = _optimise(
+        _collect_features(sample, ["text"], vocabulary, training.max_documents),
+        _collect_features(pairs, ["text", "swapped"], vocabulary, training.max_pairs),
+        len(vocabulary),
+        training,
     )
-    # A fixed order of rows makes the sums, and so the model, the same in every run.
-    labelled = labelled.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
-    weights, bias = _optimise(labelled, pairs.toArrow(), len(vocabulary), training)
     return ToxicityModel(vocabulary[weights != 0], weights[weights != 0], bias)
 
 

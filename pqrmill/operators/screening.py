@@ -109,7 +109,7 @@ def misaligned_structures(
     particle: Particle = AMINE_SILICA,
 ) -> DataFrame:
     """The structures, with their `topology_id`, whose core differs from that of the topology."""
-    residues = summarise_residues(atoms, particle)
+    residues = summarise_residues(atoms.withColumn("residue_number", F.lit("")), particle)
     topologies = summarise_topologies(topology_atoms, particle)
     return (
         screen_structures(residues, manifest, topologies, particle)

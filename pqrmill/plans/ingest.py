@@ -39,8 +39,8 @@ def topology_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     by_kind = {name: terms.where(F.col("kind") == kind) for name, kind in itp.TERM_KINDS.items()}
     stored = Output(spark, output_dir).write_all(
         topology_atoms=itp.atoms(text.atom_records),
-        atomtypes=itp.atom_types(itp.atom_type_records(text.lines)),
-        molecules=itp.molecules(itp.molecule_records(text.lines)),
+        atomtypes=itp.atom_types(text.atom_type_records),
+        molecules=itp.molecules(text.molecule_records),
         **by_kind,
         rejects=text.rejects(),
     )

@@ -8,6 +8,7 @@ from pqrmill.functions.vectors import AXES, has_position
 from pqrmill.operators import electrostatics, superposition
 from pqrmill.operators.bond_geometry import broken_bonds
 from pqrmill.operators.frames import FRAME_KEY, run_frames
+from pqrmill.operators.pqr_text import pqr_pieces
 from pqrmill.operators.terms import place_terms
 from pqrmill.plans.assignment import archive_conversion
 from pqrmill.plans.conversion import export_files
@@ -77,6 +78,6 @@ def solver_batch(spark: SparkSession, data_dir: str, output_dir: str | None = No
     batch = judged.join(ready.drop(*FRAME_KEY), "structure_id", "left").withColumn("flaw", status)
     held_back = batch.where(F.col("flaw") != READY).select(*judged.columns)
     quarantine = {"refused_structures": held_back.withColumnRenamed("flaw", "reason")}
-    files = export_files(corpus, output, lambda: moved, quarantine).files
+    _, files = export_files(corpus, output, lambda: pqr_pieces(moved, corpus.particle), quarantine)
     output.write("solver_jobs", ready.join(files.select("structure_id", "path"), "structure_id"))
     return batch.withColumnRenamed("flaw", "status").drop(*(f"centre_{axis}" for axis in AXES))

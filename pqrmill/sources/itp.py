@@ -184,16 +184,18 @@ class Topologies:
 
     def __init__(self, lines: DataFrame):
         self.lines = materialize(tag_lines(lines).where(F.col("line_kind") == "data"))
-        self.atom_records, unnamed = side_by_side(
+        self.atom_records, unnamed, self.atom_type_records, self.molecule_records = side_by_side(
             lines.sparkSession,
             lambda: store_records(atom_records(self.lines)),
             lambda: materialize(term_records(self.lines)),
+            lambda: atom_type_records(self.lines),
+            lambda: molecule_records(self.lines),
         )
         self.term_records = named_records(unnamed, atoms(self.atom_records))
 
     def rejects(self) -> DataFrame:
         """The bad records as quarantine rows."""
-        definitions = (atom_type_records(self.lines), molecule_records(self.lines))
+        definitions = (self.atom_type_records, self.molecule_records)
         return rejects(self.atom_records, self.term_records, *definitions)
 
     def impropers(self) -> DataFrame:

@@ -176,7 +176,7 @@ def _second_pass(members: DataFrame, solver: _TileSolver) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Keyed rows with `n_shingles` and the key of the first document of their group, `leader`."""
+    """Keyed rows; those with words get `n_shingles` and `leader`, their group's first key."""
     solver = _TileSolver(similarity)
     nodes = finish_phase(_sketch_nodes(rows, similarity))
     members = finish_phase(_members(rows, nodes, finish_phase(_shared_bands(nodes))))
@@ -192,11 +192,7 @@ def _grouped(rows: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     )
     leaders = labelled.groupBy("component").agg(F.min(F.struct(*KEY)).alias("leader"))
     groups = lookup_join(labelled, leaders, ["component"]).select("digest", "n_shingles", "leader")
-    return (
-        rows.withColumn("digest", digest(whole_text()))
-        .transform(lookup_join, groups, ["digest"], "left")
-        .withColumn("leader", F.coalesce("leader", F.struct(*KEY)))
-    )
+    return lookup_join(rows.withColumn("digest", digest(whole_text())), groups, ["digest"], "left")
 
 
 def find_near_duplicates(
@@ -217,7 +213,7 @@ def find_near_duplicates(
         _grouped(keyed(docs), similarity, block_nodes),
         n_shingles=F.coalesce("n_shingles", F.lit(0)),
         component_id=F.coalesce(F.nullif(F.col("leader.doc_order"), F.lit(LAST)), "row.doc_id"),
-        kept=F.col("leader") == F.struct(*KEY),
+        kept=F.isnull("leader") | (F.col("leader") == F.struct(*KEY)),
     )
 
 

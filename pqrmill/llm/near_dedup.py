@@ -6,7 +6,9 @@ compares two blocks that share a band, a *tile*, and returns only a spanning for
 
 A first pass compares each block with itself and with the first block of each of its bands. That
 settles all small groups and joins the bulk of the large ones in linear time. A second pass compares
-what is left: nodes that share a band and still lie in different components.
+what is left: nodes that share a band and still lie in different components. Before it, an exact
+bound sets aside those with too many shingles of their own to be linked, such as the pages of a site
+that share only its boilerplate and would otherwise all be compared with each other.
 """
 
 import numpy as np
@@ -102,11 +104,12 @@ def _members(rows: DataFrame, nodes: DataFrame, bands: DataFrame) -> DataFrame:
     )
     onward = homes.select(F.col("node").alias("pivot"), F.col("pivot").alias("home"))
     members = nodes.join(lookup_join(homes, onward, ["pivot"]), "node")
+    sketch = ["n_shingles", "bands", "signature"]
     return (
         rows.join(members, KEY)
         .dropDuplicates(KEY)
         .withColumns({"text": whole_text(), "component": F.col("node")})
-        .select("node", "component", "home", "places", "shared", "bands", "signature", "text")
+        .select("node", "component", "home", "places", "shared", *sketch, "text")
     )
 
 
@@ -164,13 +167,43 @@ def _unsettled(members: DataFrame, components: DataFrame, block_nodes: int) -> D
     )
 
 
+def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have enough shingles in common with other components to be linked to one.
+
+    A member's `own` shingles, which no other component holds, add to the union of such a link but
+    not to its intersection. Its `slack` is the most own shingles that a partner could have.
+    """
+    sets = text_function(similarity.shingles, "array<bigint>")
+    held = members.withColumn("shingles", sets("text")).select(
+        "node", "component", F.explode("shingles").alias("shingle")
+    )
+    common = finish_phase(
+        held.groupBy("shingle")
+        .agg((F.min("component") < F.max("component")).alias("is_common"))
+        .where("is_common")
+    )
+    counts = lookup_join(held, common, ["shingle"], "left_semi").groupBy("node")
+    size, n_common = F.col("n_shingles"), F.col("n_common")
+    widest_union = F.floor(100 * n_common / similarity.min_percent)
+    return (
+        members.join(counts.agg(F.count("*").alias("n_common")), "node")
+        .withColumns({"own": size - n_common, "slack": widest_union - size})
+        .where(F.col("slack") >= 0)
+    )
+
+
 def _second_pass(members: DataFrame, solver: _TileSolver) -> DataFrame:
-    blocks = members.select(F.explode("shared"), "block", "bulk").distinct()
+    blocks = (
+        members.withColumn("band", F.explode("shared"))
+        .groupBy("band", "block", "bulk")
+        .agg(F.min("own"), F.max("slack"))
+    )
+    others = blocks.toDF("band", "right", "other_bulk", "other_own", "other_slack")
     tiles = (
-        blocks.toDF("band", "left", "bulk")
-        .transform(lookup_join, blocks.toDF("band", "right", "other"), ["band"])
+        lookup_join(blocks.toDF("band", "left", "bulk", "own", "slack"), others, ["band"])
         .where(F.col("left") <= F.col("right"))
-        .where((F.col("bulk") < 0) | (F.col("bulk") != F.col("other")))
+        .where((F.col("bulk") < 0) | (F.col("bulk") != F.col("other_bulk")))
+        .where((F.col("own") <= F.col("other_slack")) & (F.col("other_own") <= F.col("slack")))
     )
     return _solve_tiles(members, tiles.select("left", "right"), solver)
 
@@ -184,6 +217,7 @@ def _grouped(rows: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     components = smallest_reachable(_first_pass(members, solver))
     unsettled = finish_phase(_unsettled(members, components, block_nodes))
     if not unsettled.isEmpty():
+        unsettled = finish_phase(_within_reach(unsettled, similarity))
         links = _second_pass(_pack(unsettled, ["home", "bulk"], block_nodes), solver)
         components = smallest_reachable(components.unionByName(links))
 

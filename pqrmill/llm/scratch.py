@@ -2,21 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from pqrmill.storage import materialize
+from pqrmill.storage import scratch_folder, write_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def finish_phase(rows: DataFrame) -> DataFrame:
+def finish_phase(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Materialize `rows` on shared storage and let Spark free the shuffles that led to them.
 
     Spark would otherwise keep those files until it happens to collect garbage, and a job would
-    need disk for the sum of its phases instead of the largest.
+    need disk for the sum of its phases instead of the largest. A given `path` must be unused.
     """
-    settings = rows.sparkSession.conf
+    spark, settings = rows.sparkSession, rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, True)
     try:
-        return materialize(rows)
+        return write_table(spark, rows, path or scratch_folder(spark))
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)

@@ -11,9 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pqrmill.llm.arrays import changes, from_lists, owners
-from pqrmill.storage import materialize_all
+from pqrmill.llm.scratch import finish_phase
+from pqrmill.scaling.groups import spread
+from pqrmill.storage import join_path, materialize_all, scratch_folder
 
 BLOCK_POSTINGS = 500_000
+WAVE_TILES = 4_096
+# From this share of the rows on, it is faster to add to all of them than to pick out some.
+_DENSE_SHARE = 0.25
 _ACCUMULATOR_CELLS = 1 << 18
 _MAX_SCORE = 2**63 - 1
 _NO_CANDIDATE = -(2**63)
@@ -54,24 +59,30 @@ class _Postings:
         squares = np.bincount(self.rows, self.weights.astype(float) ** 2)
         self.max_norm = math.sqrt(squares.max(initial=0))
 
-    def of(self, term_index: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and weights of one term."""
+    def of(self, term_index: int, dtype: type) -> tuple[np.ndarray | slice, np.ndarray]:
+        """The rows and weights of one term; for a frequent term all rows, some with weight 0."""
         span = slice(self.offsets[term_index], self.offsets[term_index + 1])
-        return self.rows[span], self.weights[span].astype(dtype, copy=False)
+        rows, weights = self.rows[span], self.weights[span].astype(dtype, copy=False)
+        if len(rows) < _DENSE_SHARE * len(self.ids):
+            return rows, weights
+        scattered = np.zeros(len(self.ids), dtype)
+        scattered[rows] = weights
+        return slice(None), scattered
 
 
 def _accumulate(queries: _Postings, candidates: _Postings) -> np.ndarray:
-    """The dense scores of all candidates, one row per query."""
-    may_overflow = queries.max_norm * candidates.max_norm > _MAX_SCORE / 2
-    dtype = object if may_overflow else np.int64
-    width = len(candidates.ids)
-    scores = np.zeros(len(queries.ids) * width, dtype)
+    """The dense scores of all candidates, one row per query, summed in integers wide enough."""
+    bound = queries.max_norm * candidates.max_norm
+    dtype = np.int32 if bound < 2**30 else np.int64 if bound < 2**62 else object
+    scores = np.zeros((len(queries.ids), len(candidates.ids)), dtype)
     _, *shared = np.intersect1d(queries.terms, candidates.terms, True, return_indices=True)
     for in_queries, in_candidates in zip(*shared):
         query_rows, query_weights = queries.of(in_queries, dtype)
         rows, weights = candidates.of(in_candidates, dtype)
-        scores[query_rows[:, None] * width + rows] += query_weights[:, None] * weights
-    return scores.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64).reshape(-1, width)
+        is_dense = isinstance(query_rows, slice) or isinstance(rows, slice)
+        cells = (query_rows, rows) if is_dense else np.ix_(query_rows, rows)
+        scores[cells] += query_weights[:, None] * weights
+    return (scores.clip(-_MAX_SCORE, _MAX_SCORE) if dtype is object else scores).astype(np.int64)
 
 
 def _select(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,18 +125,44 @@ def _count_blocks(vectors: DataFrame, block_postings: int) -> int:
     return math.ceil((postings or 1) / block_postings)
 
 
+def _deal(vectors: DataFrame, own: str, blocks: int, other: str, partners: range) -> DataFrame:
+    """Give each vector one of its side's `blocks`, and repeat it for some of the other side's."""
+    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    partner = F.explode(F.sequence(F.lit(partners[0]), F.lit(partners[-1])))
+    return vectors.select("*", block.alias(own), partner.alias(other))
+
+
+def _search_wave(queries: DataFrame, candidates: DataFrame, k: int, skip_own: bool) -> DataFrame:
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _search_tile(asking, offered, k, skip_own)
+
+    tile = "query_block", "candidate_block"
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return (
+        spread(queries, *tile)
+        .groupBy(*tile)
+        .cogroup(spread(candidates, *tile).groupBy(*tile))
+        .applyInArrow(search, "query_id bigint, id bigint, score bigint")
+        .select("query_id", F.row_number().over(best_first).alias("rank"), "id", "score")
+        .where(F.col("rank") <= k)
+    )
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 10,
     skip_own: bool = True,
     block_postings: int = BLOCK_POSTINGS,
+    wave_tiles: int = WAVE_TILES,
 ) -> DataFrame:
     """(`query_id`, `rank`, `id`, `score`): each query's `k` best candidates, or all if fewer.
 
     Both sides are dealt by id into blocks of about `block_postings` weights, and a task scores one
-    block of queries against one of candidates. Its `k` best per query are then merged. Neither side
-    is broadcast, and equal vectors do not gather in one block.
+    block of queries against one of candidates, a tile. Its `k` best per query are then merged.
+    Neither side is broadcast, and equal vectors do not gather in one block. The queries are
+    answered in stored waves of at most `wave_tiles` tiles, or of one block if that has more, so
+    the disk that shuffles need does not grow with their number.
 
     Ties go to the smaller id. With `skip_own` a query does not find the candidate of its own id.
     An empty vector scores 0, a term given twice adds up, and scores saturate at 64 bits. Rows with
@@ -135,24 +172,14 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = materialize_all(_one_per_id(queries), _one_per_id(candidates))
-    counts = {
-        "query_block": _count_blocks(queries, block_postings),
-        "candidate_block": _count_blocks(candidates, block_postings),
-    }
-
-    def tiles(vectors: DataFrame, own: str, other: str):
-        block = F.pmod(F.xxhash64("id"), counts[own]).cast("int")
-        partners = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-        return vectors.select("*", block.alias(own), partners.alias(other)).groupBy(*counts)
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asking, offered, k, skip_own)
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (
-        tiles(queries, "query_block", "candidate_block")
-        .cogroup(tiles(candidates, "candidate_block", "query_block"))
-        .applyInArrow(search, "query_id bigint, id bigint, score bigint")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "id", "score")
-        .where(F.col("rank") <= k)
-    )
+    query_blocks = _count_blocks(queries, block_postings)
+    candidate_blocks = _count_blocks(candidates, block_postings)
+    step, folder = max(1, wave_tiles // candidate_blocks), scratch_folder(queries.sparkSession)
+    for first in range(0, query_blocks, step):
+        wave = range(first, min(first + step, query_blocks))
+        asking = _deal(
+            queries, "query_block", query_blocks, "candidate_block", range(candidate_blocks)
+        ).where(F.col("query_block").between(wave[0], wave[-1]))
+        offered = _deal(candidates, "candidate_block", candidate_blocks, "query_block", wave)
+        found = finish_phase(_search_wave(asking, offered, k, skip_own), join_path(folder, first))
+    return queries.sparkSession.read.schema(found.schema).parquet(folder, recursiveFileLookup=True)

@@ -19,8 +19,10 @@ def rows_of(result) -> list[tuple]:
     return sorted(map(tuple, result.collect()))
 
 
-@pytest.mark.parametrize("block_postings", [10**6, 60])
-def test_sparse_vectors_with_many_ties_as_brute_force(spark, block_postings):
+@pytest.mark.parametrize(
+    "sizes", [{}, {"block_postings": 60}, {"block_postings": 60, "wave_tiles": 40}]
+)
+def test_sparse_vectors_with_many_ties_as_brute_force(spark, sizes):
     draw = random.Random(0)
     vectors = {
         number: {term: draw.randint(-2, 2) for term in draw.sample(range(12), draw.randint(0, 5))}
@@ -28,10 +30,21 @@ def test_sparse_vectors_with_many_ties_as_brute_force(spark, block_postings):
     }
     vectors |= {number: {0: 2, 1: 2} for number in range(200, 300)}
     queries = {number: vectors[number] for number in range(0, 300, 7)}
-    result = top_k(table(spark, queries), table(spark, vectors), block_postings=block_postings)
+    result = top_k(table(spark, queries), table(spark, vectors), **sizes)
     assert rows_of(result) == brute_force.top_k(queries, vectors, 10)
 
 
+@pytest.mark.parametrize("largest", [2**10, 2**16, 2**30])
+def test_rare_and_frequent_terms_with_weights_of_any_width(spark, largest):
+    draw = random.Random(largest)
+    vectors = {
+        number: {term: draw.randint(-largest, largest) for term in (0, *draw.sample(range(60), 6))}
+        for number in range(150)
+    }
+    result = top_k(table(spark, vectors), table(spark, vectors))
+    assert rows_of(result) == brute_force.top_k(vectors, vectors, 10)
+
+
 def test_odd_embeddings(spark):
     rows = [
         (0, [0.5, -0.25]),

@@ -16,15 +16,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.llm.arrays import changes, from_lists, mix, offsets_of, owners, ranges, to_lists
-from pqrmill.llm.documents import KEY, keyed, packed, text_function, unpacked, whole_text
+from pqrmill.llm.arrays import (
+    changes,
+    from_lists,
+    mix,
+    octets,
+    offsets_of,
+    owners,
+    ranges,
+    to_lists,
+)
+from pqrmill.llm.documents import (
+    KEY,
+    keyed,
+    map_text_blocks,
+    packed,
+    text_function,
+    unpacked,
+    whole_text,
+)
 from pqrmill.llm.identity_terms import IDENTITY_TERMS, swapped_sentences
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.llm.text_blocks import TextBlock, word_bytes
 
 _WORD_BYTES = word_bytes(rb"[a-z0-9\x80-\xff]")
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_STEM_BYTES = 4
+# The lengths of word beginnings, through which the inflected forms of a word share a weight.
+_STEM_BYTES = range(4, 9)
 # A feature counts up to so many times in one text, so that mere length decides nothing.
 _MAX_COUNT = 3
 
@@ -35,17 +53,18 @@ class Training:
 
     The sample is a pseudo-random choice of at most `max_documents` whole labelled texts with at
     most `max_bytes` in all. At most `max_pairs` swapped sentences are drawn from it. The model
-    keeps up to `max_features` features whose G statistic with the label reaches `min_evidence`.
-    `pairing` weighs the mean squared change of the logit under a swap against the mean loss.
+    keeps up to `max_features` features whose G statistic with the label reaches `min_evidence`,
+    which by default one unrelated feature in 10,000 does. `pairing` weighs the mean squared change
+    of the logit under a swap against the mean loss, and `sparsity` the L1 norm against its sum.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 64_000_000
     max_pairs: int = 50_000
     max_features: int = 4_096
-    min_evidence: float = 20.0
+    min_evidence: float = 15.14
     pairing: float = 1.0
-    sparsity: float = 1.0
+    sparsity: float = 0.3
     steps: int = 200
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -55,12 +74,14 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     block = TextBlock.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "))
     words = block.words(_WORD_BYTES)
     text, hashes = owners(words.offsets), block.hash_spans(words.starts, words.ends)
-    long = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
-    stems = ~block.hash_spans(words.starts[long], words.starts[long] + _STEM_BYTES)
     follows = np.flatnonzero(~changes(text))
-    pairs = mix(hashes[follows - 1]) + hashes[follows]
-    features = np.concatenate([hashes, stems, pairs]).view(np.int64)
-    return np.concatenate([text, text[long], text[follows]]), features
+    found = [(text, hashes), (text[follows], mix(hashes[follows - 1]) + hashes[follows])]
+    beginnings, sizes = octets(block.data)[words.starts], words.ends - words.starts
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(sizes > size)
+        found.append((text[long], mix(beginnings[long] << np.uint64(64 - 8 * size))))
+    text, features = map(np.concatenate, zip(*found))
+    return text, features.view(np.int64)
 
 
 def _per_text(text: np.ndarray, values: np.ndarray, n_texts: int, most: int) -> pa.ListArray:
@@ -72,8 +93,12 @@ def _per_text(text: np.ndarray, values: np.ndarray, n_texts: int, most: int) ->
     return to_lists(offsets_of(np.bincount(text[order], minlength=n_texts)), values[order])
 
 
-def _all_features(texts: pa.Array) -> pa.ListArray:
-    return _per_text(*_features(texts), len(texts), most=1)
+def _count_holders(block: pa.RecordBatch) -> pa.RecordBatch:
+    """For each feature of a block, how many texts hold it and how many of those are toxic."""
+    offsets, held = from_lists(_per_text(*_features(block["text"]), len(block), most=1))
+    numbers, features = pd.factorize(held)
+    marked = np.bincount(numbers, block["toxic"].to_numpy()[owners(offsets)]).astype(np.int64)
+    return pa.record_batch({"feature": features, "holders": np.bincount(numbers), "marked": marked})
 
 
 def _known_features(texts: pa.Array, vocabulary: pd.Index) -> pa.ListArray:
@@ -157,12 +182,10 @@ def _select_vocabulary(sample: DataFrame, training: Training) -> pd.Index:
 
     holders, marked = F.col("holders"), F.col("marked")
     evidence = 2 * (row(holders, marked) + row(total - holders, toxic - marked))
-    features = text_function(_all_features, "array<bigint>")
     best = (
-        sample.select(features("text").alias("features"), "toxic")
-        .select(F.explode("features").alias("feature"), "toxic")
+        map_text_blocks(sample, _count_holders, "feature bigint, holders bigint, marked bigint")
         .groupBy("feature")
-        .agg(F.count("*").alias("holders"), F.sum("toxic").alias("marked"))
+        .agg(F.sum("holders").alias("holders"), F.sum("marked").alias("marked"))
         .where(evidence >= training.min_evidence)
         .orderBy(evidence.desc(), "feature")
         .limit(training.max_features)

@@ -48,6 +48,17 @@ def test_a_repeated_insult_counts_but_not_without_end(model):
     assert once < twice < thrice == often
 
 
+def test_an_unseen_form_of_an_insult_is_told_from_words_that_begin_alike(spark):
+    stems = [("blockhead", 1), ("blockade", 0), ("blocking", 0)] * 30
+    rows = [
+        (number, f"what a {stem}{ending}", toxic)
+        for number, ((stem, toxic), ending) in enumerate(zip(stems, words(len(stems), 0)))
+    ]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    insult, harmless = scores(fit_toxicity(labelled, labelled), "blockheaded", "blockaded")
+    assert insult > 0.9 and harmless < 0.1
+
+
 def test_only_whole_words_are_swapped_and_only_in_their_sentence(spark):
     docs = documents(spark, [(1, "Nice day! The Woman is human."), (2, None)])
     pairs = swapped_sentences(docs, [("woman", "man", "child")]).collect()

@@ -110,11 +110,6 @@ class Similarity:
             for compared in range(self.batch_hashes, self.n_hashes + 1, self.batch_hashes)
         ]
 
-    def shingles(self, texts: pa.Array) -> pa.ListArray:
-        """The full set of each text."""
-        offsets, shingles = shingle_sets(texts, self.shingle_words)
-        return to_lists(offsets, shingles.view(np.int64))
-
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The size of each set, the keys of its bands, and one byte of each MinHash value.
 

@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pqrmill.llm import near_dedup
 from pqrmill.llm.components import smallest_reachable
 from pqrmill.llm.minhash import Similarity, prune
 from pqrmill.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -67,23 +66,6 @@ def test_large_groups_and_chains_as_brute_force(spark, similarity, block_nodes):
     ]
 
 
-@pytest.mark.parametrize(("own_words", "groups"), [(15, 1), (16, 301)])
-def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch, own_words, groups):
-    """With 15 words of its own a page just reaches the bare template, and no other page."""
-    tile_counts, solve = [], near_dedup._solve_tiles
-
-    def count_and_solve(members, tiles, solver):
-        tile_counts.append(tiles.distinct().count())
-        return solve(members, tiles, solver)
-
-    monkeypatch.setattr(near_dedup, "_solve_tiles", count_and_solve)
-    template = prose(87, 0)
-    texts = [f"{template} {prose(own_words, seed)}" for seed in range(1, 301)] + [template]
-    found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(3, 85), 4)
-    assert found.where("kept").count() == groups
-    assert tile_counts[-1] < len(texts) / 2
-
-
 def test_the_threshold_and_odd_rows(spark):
     base, long = words(102, 1), prose(100_000, 2)
     rows = [

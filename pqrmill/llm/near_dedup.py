@@ -6,7 +6,9 @@ compares two blocks that share a band, a *tile*, and returns only a spanning for
 
 A first pass compares each block with itself and with the first block of each of its bands. That
 settles all small groups and joins the bulk of the large ones in linear time. A second pass compares
-what is left: nodes that share a band and still lie in different components.
+what is left: nodes that share a band and still lie in different components. Before it, an exact
+bound sets aside those with too many shingles of their own to be linked, such as the pages of a site
+that share only its boilerplate and would otherwise all be compared with each other.
 """
 
 import numpy as np
@@ -14,9 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.llm.arrays import from_lists
+from pqrmill.llm.arrays import changes, from_lists, owners
 from pqrmill.llm.components import smallest_reachable
-from pqrmill.llm.documents import KEY, LAST, digest, keyed, text_function, unpacked, whole_text
+from pqrmill.llm.documents import (
+    KEY,
+    LAST,
+    digest,
+    keyed,
+    map_text_blocks,
+    text_function,
+    unpacked,
+    whole_text,
+)
 from pqrmill.llm.minhash import SKETCH_TYPE, Similarity, intersection_sizes, prune, shingle_sets
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.scaling.groups import lookup_join
@@ -102,11 +113,12 @@ def _members(rows: DataFrame, nodes: DataFrame, bands: DataFrame) -> DataFrame:
     )
     onward = homes.select(F.col("node").alias("pivot"), F.col("pivot").alias("home"))
     members = nodes.join(lookup_join(homes, onward, ["pivot"]), "node")
+    sketch = ["n_shingles", "bands", "signature"]
     return (
         rows.join(members, KEY)
         .dropDuplicates(KEY)
         .withColumns({"text": whole_text(), "component": F.col("node")})
-        .select("node", "component", "home", "places", "shared", "bands", "signature", "text")
+        .select("node", "component", "home", "places", "shared", *sketch, "text")
     )
 
 
@@ -164,13 +176,63 @@ def _unsettled(members: DataFrame, components: DataFrame, block_nodes: int) -> D
     )
 
 
+def _common_shingles(members: DataFrame, shingle_words: int) -> DataFrame:
+    """Per `component`, `n_common`: how many of its distinct shingles another component holds too.
+
+    They are counted as all less those that it holds alone. So nothing is joined on a shingle, and
+    one that very many texts hold collapses in each task before it moves.
+    """
+
+    def held_in(block: pa.RecordBatch) -> pa.RecordBatch:
+        offsets, shingles = shingle_sets(block["text"], shingle_words)
+        holders, shingles = block["component"].to_numpy()[owners(offsets)], shingles.view(np.int64)
+        order = np.lexsort((shingles, holders))
+        once = order[changes(holders[order]) | changes(shingles[order])]
+        return pa.record_batch({"component": holders[once], "shingle": shingles[once]})
+
+    texts = members.select("component", "text")
+    held = map_text_blocks(texts, held_in, "component bigint, shingle bigint").distinct()
+    held_alone = (
+        held.groupBy("shingle")
+        .agg(F.min("component").alias("component"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+    )
+    return (
+        held.select("component", F.lit(1).alias("share"))
+        .unionByName(held_alone.select("component", F.lit(-1).alias("share")))
+        .groupBy("component")
+        .agg(F.sum("share").alias("n_common"))
+    )
+
+
+def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may have enough in common with another component to be linked to it.
+
+    At least `own` shingles of a member add to the union of such a link but not to its
+    intersection. Its `slack` is the most own shingles that a partner could have.
+    """
+    size = F.col("n_shingles")
+    intersection = F.least(size, "n_common")
+    widest_union = F.floor(100 * intersection / similarity.min_percent)
+    return (
+        lookup_join(members, _common_shingles(members, similarity.shingle_words), ["component"])
+        .withColumns({"own": size - intersection, "slack": widest_union - size})
+        .where(F.col("slack") >= 0)
+    )
+
+
 def _second_pass(members: DataFrame, solver: _TileSolver) -> DataFrame:
-    blocks = members.select(F.explode("shared"), "block", "bulk").distinct()
+    blocks = (
+        members.withColumn("band", F.explode("shared"))
+        .groupBy("band", "block", "bulk")
+        .agg(F.min("own"), F.max("slack"))
+    )
+    others = blocks.toDF("band", "right", "other_bulk", "other_own", "other_slack")
     tiles = (
-        blocks.toDF("band", "left", "bulk")
-        .transform(lookup_join, blocks.toDF("band", "right", "other"), ["band"])
+        lookup_join(blocks.toDF("band", "left", "bulk", "own", "slack"), others, ["band"])
         .where(F.col("left") <= F.col("right"))
-        .where((F.col("bulk") < 0) | (F.col("bulk") != F.col("other")))
+        .where((F.col("bulk") < 0) | (F.col("bulk") != F.col("other_bulk")))
+        .where((F.col("own") <= F.col("other_slack")) & (F.col("other_own") <= F.col("slack")))
     )
     return _solve_tiles(members, tiles.select("left", "right"), solver)
 
@@ -183,6 +245,8 @@ def _grouped(rows: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     members = _pack(members, ["home"], block_nodes)
     components = smallest_reachable(_first_pass(members, solver))
     unsettled = finish_phase(_unsettled(members, components, block_nodes))
+    if not unsettled.isEmpty():
+        unsettled = finish_phase(_within_reach(unsettled, similarity))
     if not unsettled.isEmpty():
         links = _second_pass(_pack(unsettled, ["home", "bulk"], block_nodes), solver)
         components = smallest_reachable(components.unionByName(links))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pqrmill.llm import near_dedup
 from pqrmill.llm.components import smallest_reachable
 from pqrmill.llm.minhash import Similarity, prune
 from pqrmill.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -66,6 +67,37 @@ def test_large_groups_and_chains_as_brute_force(spark, similarity, block_nodes):
     ]
 
 
+@pytest.fixture
+def tile_counts(monkeypatch):
+    """The number of tiles in each pass that the test causes."""
+    counts, solve = [], near_dedup._solve_tiles
+
+    def count_and_solve(members, tiles, solver):
+        counts.append(tiles.distinct().count())
+        return solve(members, tiles, solver)
+
+    monkeypatch.setattr(near_dedup, "_solve_tiles", count_and_solve)
+    return counts
+
+
+@pytest.mark.parametrize(("own_words", "groups"), [(15, 1), (16, 301)])
+def test_pages_of_one_template_are_not_all_compared(spark, tile_counts, own_words, groups):
+    """With 15 words of its own a page just reaches the bare template, and no other page."""
+    template = prose(87, 0)
+    texts = [f"{template} {prose(own_words, seed)}" for seed in range(1, 301)] + [template]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(3, 85), 4)
+    assert found.where("kept").count() == groups
+    assert sum(tile_counts[1:]) < len(texts) / 2
+
+
+def test_pages_with_near_copies_of_their_own_are_not_all_compared(spark, tile_counts):
+    pages = [f"{prose(87, 0)} {prose(20, seed)}" for seed in range(1, 151)]
+    texts = [f"{page} {day}" for page in pages for day in ("monday", "tuesday")]
+    found = by_id(find_near_duplicates(documents(spark, enumerate(texts)), Similarity(3, 85), 4))
+    assert [found[n].component_id for n in range(300)] == [n - n % 2 for n in range(300)]
+    assert not any(tile_counts[1:])
+
+
 def test_the_threshold_and_odd_rows(spark):
     base, long = words(102, 1), prose(100_000, 2)
     rows = [

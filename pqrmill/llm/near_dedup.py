@@ -30,11 +30,12 @@ from pqrmill.llm.documents import (
 )
 from pqrmill.llm.minhash import SKETCH_TYPE, Similarity, intersection_sizes, prune, shingle_sets
 from pqrmill.llm.scratch import finish_phase
-from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join, spread
 
 BLOCK_NODES = 256
 # A text takes one place in a block for each of so many bytes.
 _PLACE_BYTES = 8192
+_TALLY_SCHEMA = "is_total boolean, key bigint, low bigint, high bigint, shingles bigint"
 
 
 class _TileSolver:
@@ -176,32 +177,45 @@ def _unsettled(members: DataFrame, components: DataFrame, block_nodes: int) -> D
     )
 
 
+def _tally(texts: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
+    """A total of distinct shingles for each component, and -1 for each distinct shingle.
+
+    `low` and `high` are the smallest and greatest component that a row is about.
+    """
+    offsets, shingles = shingle_sets(texts["text"], shingle_words)
+    holders = texts["component"].to_numpy()[owners(offsets)]
+    order = np.lexsort((holders, shingles))
+    holders, shingles = holders[order], shingles[order].view(np.int64)
+    is_new = changes(shingles)
+    components, totals = np.unique(holders[is_new | changes(holders)], return_counts=True)
+    n_distinct = np.count_nonzero(is_new)
+    return pa.record_batch(
+        {
+            "is_total": np.repeat([True, False], [len(components), n_distinct]),
+            "key": np.append(components, shingles[is_new]),
+            "low": np.append(components, holders[is_new]),
+            "high": np.append(components, holders[np.roll(is_new, -1)]),
+            "shingles": np.append(totals, np.full(n_distinct, -1)),
+        }
+    )
+
+
 def _common_shingles(members: DataFrame, shingle_words: int) -> DataFrame:
-    """Per `component`, `n_common`: how many of its distinct shingles another component holds too.
+    """Per `component`, `n_common`: at most so many of its shingles are in another component too.
 
     They are counted as all less those that it holds alone. So nothing is joined on a shingle, and
-    one that very many texts hold collapses in each task before it moves.
+    one that very many texts hold collapses in each task before it moves. The count is exact for a
+    component that is tallied in one piece, as small ones mostly are; a bulk is spread over tasks.
     """
-
-    def held_in(block: pa.RecordBatch) -> pa.RecordBatch:
-        offsets, shingles = shingle_sets(block["text"], shingle_words)
-        holders, shingles = block["component"].to_numpy()[owners(offsets)], shingles.view(np.int64)
-        order = np.lexsort((shingles, holders))
-        once = order[changes(holders[order]) | changes(shingles[order])]
-        return pa.record_batch({"component": holders[once], "shingle": shingles[once]})
-
-    texts = members.select("component", "text")
-    held = map_text_blocks(texts, held_in, "component bigint, shingle bigint").distinct()
-    held_alone = (
-        held.groupBy("shingle")
-        .agg(F.min("component").alias("component"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-    )
+    together = F.when(F.col("bulk") < 0, F.col("component")).otherwise(F.col("node"))
+    texts = spread(members, together).select("component", "text").sortWithinPartitions("component")
     return (
-        held.select("component", F.lit(1).alias("share"))
-        .unionByName(held_alone.select("component", F.lit(-1).alias("share")))
-        .groupBy("component")
-        .agg(F.sum("share").alias("n_common"))
+        map_text_blocks(texts, lambda block: _tally(block, shingle_words), _TALLY_SCHEMA)
+        .groupBy("is_total", "key")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("shingles").alias("n"))
+        .where(F.col("low") == F.col("high"))
+        .groupBy(F.col("low").alias("component"))
+        .agg(F.sum("n").alias("n_common"))
     )
 
 

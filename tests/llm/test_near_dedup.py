@@ -98,6 +98,20 @@ def test_pages_with_near_copies_of_their_own_are_not_all_compared(spark, tile_co
     assert not any(tile_counts[1:])
 
 
+def test_common_shingles_are_exact_for_small_components_and_never_too_few(spark):
+    """Component 0 is a bulk, whose texts several tasks tally."""
+    draw, pool = random.Random(3), words(300, 3)
+    sets = [set(draw.sample(pool, 12)) for _ in range(40)]
+    component = [max(node // 2 - 5, 0) for node in range(40)]
+    rows = [(n, c, -1 if c else 0, " ".join(sets[n])) for n, c in enumerate(component)]
+    members = spark.createDataFrame(rows, "node long, component long, bulk long, text string")
+    found = dict(near_dedup._common_shingles(members, 1).collect())
+    held = {c: set().union(*(s for s, of in zip(sets, component) if of == c)) for c in component}
+    exact = {c: len(held[c] & set().union(*(held[o] for o in held if o != c))) for c in held}
+    assert found.pop(0) >= exact.pop(0)
+    assert found == exact
+
+
 def test_the_threshold_and_odd_rows(spark):
     base, long = words(102, 1), prose(100_000, 2)
     rows = [

@@ -65,3 +65,16 @@ def clean_label(text: Column) -> Column:
 def with_extension(path: Column, extension: str) -> Column:
     """Replace the last extension of a path. Dots in folder names are no extensions."""
     return F.concat(F.regexp_replace(path, r"\.[^./]*\z", ""), F.lit(f".{extension}"))
+
+
+def normal_path(path: Column) -> Column:
+    """The shortest spelling of a path: `./a//b/../c` becomes `a/c`."""
+
+    def step(parts: Column, part: Column) -> Column:
+        goes_up = (part == "..") & (F.try_element_at(parts, F.lit(-1)) != "..")
+        shorter = F.slice(parts, 1, F.size(parts) - 1)
+        return F.when(goes_up, shorter).otherwise(F.array_append(parts, part))
+
+    parts = F.filter(F.split(path, "/"), lambda part: ~part.isin("", "."))
+    kept = F.aggregate(parts, F.array().cast("array<string>"), step)
+    return F.concat(F.when(path.startswith("/"), "/").otherwise(""), F.array_join(kept, "/"))

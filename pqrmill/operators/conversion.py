@@ -1,7 +1,7 @@
 """The conversion as a whole: screening, charges and radii, from typed tables or from text."""
 
 import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ from pqrmill.sources.schemas import columns_of
 from pqrmill.storage import materialize, materialize_all, side_by_side
 
 CONVERTED = "converted"
+INPUT_ROLES = ("structure", "topology", "forcefield")
 
 
 class Conversion:
@@ -113,8 +114,12 @@ class TextConversion:
     """The conversion of text, where an unreadable line also refuses a structure.
 
     The structures are parsed when the conversion is created, while `parameters` is called. If
-    `pdb_lines` is only a part of the corpus, `structures` should list its ids. Given `outputs`, a
-    structure is converted only if it has an `output` there that no later convertible one shares.
+    the structures to judge are not just those of `pdb_lines`, `structures` should list their ids.
+
+    `faults` may give, for each of the `INPUT_ROLES`, the ids whose file could not be read, with the
+    `reason`. Such a file refuses the structures that need it, and no others. Given `outputs`, a
+    structure is converted only if its `output` there has no `obstacle` and no later convertible
+    structure shares it.
     """
 
     def __init__(
@@ -125,6 +130,7 @@ class TextConversion:
         particle: Particle = AMINE_SILICA,
         structures: DataFrame | None = None,
         outputs: DataFrame | None = None,
+        faults: Mapping[str, DataFrame] | None = None,
         layout: str = "standard",
     ):
         def parse_structures() -> tuple[DataFrame, DataFrame]:
@@ -132,6 +138,7 @@ class TextConversion:
             return records, materialize(summarise_residues(pdb.atoms(records), particle))
 
         self.manifest, self.particle, self._outputs = manifest, particle, outputs
+        self._faults = faults or {}
         self._structure_ids = pdb_lines if structures is None else structures
         (self._records, self._residues), self._parameters = side_by_side(
             pdb_lines.sparkSession, parse_structures, parameters
@@ -139,13 +146,21 @@ class TextConversion:
 
     @cached_property
     def statuses(self) -> DataFrame:
-        """One row per delivered structure with its `status`, `atoms_in` and `atoms_out`."""
+        """One row per delivered structure with its `status`, `atoms_in` and `atoms_out`.
+
+        `detail` names the fault of an unreadable input, or what a name clashes with.
+        """
         topologies = self._parameters.topologies
         verdicts = screen_structures(self._residues, self.manifest, topologies, self.particle)
         forcefields = self._parameters.forcefield_ids.withColumn("has_forcefield", F.lit(True))
+        lacks_topology = F.isnull("bad_topology") & F.isnull("topology_fault")
+        lacks_forcefield = F.isnull("has_forcefield") & F.isnull("forcefield_fault")
         status = (
             F.when(F.isnull("n_convertible"), "no_manifest")
-            .when(F.isnull("bad_topology") | F.isnull("has_forcefield"), "missing_input")
+            .when(lacks_topology | lacks_forcefield, "missing_input")
+            .when(F.isnotnull("structure_fault"), "unreadable_structure")
+            .when(F.isnotnull("topology_fault"), "unreadable_topology")
+            .when(F.isnotnull("forcefield_fault"), "unreadable_forcefield")
             .when(F.col("n_bad") > 0, "bad_structure")
             .when(F.col("bad_topology"), "bad_topology")
             .when(F.col("core_mismatch"), "core_mismatch")
@@ -153,11 +168,14 @@ class TextConversion:
             .when(F.col("n_convertible") == 0, "no_atoms")
             .otherwise(CONVERTED)
         )
+        fault = F.coalesce(*(f"{role}_fault" for role in INPUT_ROLES))
         structures = (
             file_summaries(self._structure_ids, self._records, "structure_id")
             .join(verdicts, "structure_id", "left")
             .transform(lookup_join, forcefields, ["forcefield_id"], "left")
+            .transform(_with_faults, self._faults)
             .withColumn("status", status)
+            .withColumn("detail", F.when(F.col("status").startswith("unreadable"), fault))
         )
         if self._outputs is not None:
             structures = _refuse_name_clashes(structures, self._outputs)
@@ -168,6 +186,7 @@ class TextConversion:
                 "topology_id",
                 "forcefield_id",
                 "status",
+                "detail",
                 F.col("n_records").alias("atoms_in"),
                 atoms_out.alias("atoms_out"),
             )
@@ -178,9 +197,10 @@ class TextConversion:
         return self.statuses.where(F.col("status") == CONVERTED)
 
     def refused(self) -> DataFrame:
-        """The structures that are not converted, with the `reason`."""
+        """The structures that are not converted, with the `reason` and its `detail`."""
         refused = self.statuses.where(F.col("status") != CONVERTED)
-        return refused.select("structure_id", "topology_id", F.col("status").alias("reason"))
+        reason = F.col("status").alias("reason")
+        return refused.select("structure_id", "topology_id", reason, "detail")
 
     def undelivered(self) -> DataFrame:
         """The manifest rows for whose structure there is no text."""
@@ -202,13 +222,8 @@ class TextConversion:
 
     def report(self) -> DataFrame:
         """The statuses, with the number of converted atoms that lack a charge or a radius."""
-        gaps = (
-            self.pqr_table()
-            .groupBy("structure_id")
-            .agg(*(F.count_if(F.isnull(name)).alias(f"no_{name}") for name in ("charge", "radius")))
-        )
         statuses = self.statuses.select("structure_id", "status", "atoms_in", "atoms_out")
-        return statuses.join(gaps, "structure_id", "left").fillna(0)
+        return statuses.join(count_gaps(self.pqr_table()), "structure_id", "left").fillna(0)
 
     def quarantine(self) -> dict[str, DataFrame]:
         """The unreadable lines, refused structures and dropped residues, each with a `reason`."""
@@ -225,12 +240,33 @@ class TextConversion:
         }
 
 
+def count_gaps(pqr_table: DataFrame) -> DataFrame:
+    """Per structure, the atoms that have `no_charge` and `no_radius`."""
+    gaps = (F.count_if(F.isnull(name)).alias(f"no_{name}") for name in ("charge", "radius"))
+    return pqr_table.groupBy("structure_id").agg(*gaps)
+
+
+def _with_faults(structures: DataFrame, faults: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `<role>_fault` for each of the inputs: why its file could not be read, or null."""
+    for role in INPUT_ROLES:
+        key, name = f"{role}_id", f"{role}_fault"
+        if role not in faults:
+            structures = structures.withColumn(name, F.lit(None).cast("string"))
+        else:
+            structures = lookup_join(structures, faults[role].toDF(key, name), [key], "left")
+    return structures
+
+
 def _refuse_name_clashes(structures: DataFrame, outputs: DataFrame) -> DataFrame:
     structures = materialize(structures.join(outputs, "structure_id", "left"))
     is_converted = F.col("status") == CONVERTED
     owner = F.max("structure_id").alias("owner")
-    owners = structures.where(is_converted).groupBy("output").agg(owner)
+    owners = structures.where(is_converted & F.isnull("obstacle")).groupBy("output").agg(owner)
     clashes = is_converted & ~F.col("structure_id").eqNullSafe(F.col("owner"))
-    return lookup_join(structures, owners, ["output"], "left").withColumn(
-        "status", F.when(clashes, "name_clash").otherwise(F.col("status"))
+    obstacle = F.coalesce("obstacle", F.lit("shared_output"))
+    return lookup_join(structures, owners, ["output"], "left").withColumns(
+        {
+            "status": F.when(clashes, "name_clash").otherwise(F.col("status")),
+            "detail": F.when(clashes, obstacle).otherwise(F.col("detail")),
+        }
     )

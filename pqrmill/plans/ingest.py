@@ -1,4 +1,8 @@
-"""Jobs that read structure, topology, force-field and naming text into typed tables."""
+"""Jobs that read structure, topology, force-field and naming text into typed tables.
+
+A raw file counts whole or not at all. The jobs that store tables list those that could not be read
+in `unread_files`, one row each, and with `strict` they fail on any before they write.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +12,26 @@ from pqrmill.scaling.groups import union_all
 from pqrmill.sinks.tables import Output
 from pqrmill.sources import forcefield, itp, naming, pdb
 from pqrmill.sources.corpus import Corpus
+from pqrmill.sources.raw_inputs import LINE_TABLES
 from pqrmill.sources.records import store_records
+from pqrmill.strict import fail_on
+
+
+def _store(
+    corpus: Corpus, output_dir: str | None, strict: bool, **tables: DataFrame
+) -> dict[str, DataFrame]:
+    unread = corpus.raw.quarantine()
+    if strict:
+        fail_on(*unread.values())
+    return Output(corpus.spark, output_dir).write_all(**tables, **unread)
 
 
 def structure_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: str = "standard"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layout: str = "standard",
+    strict: bool = False,
 ) -> DataFrame:
     """Read structure files into a typed atom table, setting bad lines aside.
 
@@ -20,13 +39,13 @@ def structure_ingest(
     """
     corpus = Corpus(spark, data_dir)
     records = store_records(pdb.read_records(corpus["pdb_lines"], layout))
-    tables = Output(spark, output_dir).write_all(
-        structure_atoms=pdb.atoms(records), rejects=pdb.rejects(records)
-    )
-    return tables["structure_atoms"]
+    tables = {"structure_atoms": pdb.atoms(records), "rejects": pdb.rejects(records)}
+    return _store(corpus, output_dir, strict, **tables)["structure_atoms"]
 
 
-def topology_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def topology_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Read topology files into six typed tables and account for every data line.
 
     Writes `topology_atoms`, `atomtypes`, `molecules`, `bonds`, `angles`, `dihedrals` and `rejects`,
@@ -37,7 +56,10 @@ def topology_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     text = itp.Topologies(corpus["itp_lines"])
     terms = itp.terms(text.term_records)
     by_kind = {name: terms.where(F.col("kind") == kind) for name, kind in itp.TERM_KINDS.items()}
-    stored = Output(spark, output_dir).write_all(
+    stored = _store(
+        corpus,
+        output_dir,
+        strict,
         topology_atoms=itp.atoms(text.atom_records),
         atomtypes=itp.atom_types(text.atom_type_records),
         molecules=itp.molecules(text.molecule_records),
@@ -61,7 +83,7 @@ def topology_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def forcefield_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read force-field files into a typed table of charges and radii.
 
@@ -69,9 +91,8 @@ def forcefield_ingest(
     """
     corpus = Corpus(spark, data_dir)
     records = forcefield.read_records(corpus["forcefield_lines"])
-    tables = Output(spark, output_dir).write_all(
-        forcefield_entries=forcefield.entries(records), rejects=forcefield.rejects(records)
-    )
+    entries, rejects = forcefield.entries(records), forcefield.rejects(records)
+    tables = _store(corpus, output_dir, strict, forcefield_entries=entries, rejects=rejects)
     return tables["forcefield_entries"]
 
 
@@ -81,7 +102,7 @@ def forcefield_until_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naming_rules_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read the XML naming rules of every force field into a table of aliases, in their order.
 
@@ -89,21 +110,23 @@ def naming_rules_ingest(
     """
     corpus = Corpus(spark, data_dir)
     files = corpus["naming_files"]
-    tables = Output(spark, output_dir).write_all(
-        naming_rules=naming.read_rules(files), malformed_naming_files=naming.malformed_files(files)
-    )
+    rules, broken = naming.read_rules(files), naming.malformed_files(files)
+    tables = _store(corpus, output_dir, strict, naming_rules=rules, malformed_naming_files=broken)
     return tables["naming_rules"]
 
 
-def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Collect every unreadable line of the three line formats, with a reason. Writes `rejects`."""
     corpus = Corpus(spark, data_dir)
+    pdb_lines, itp_lines, forcefield_lines = corpus.tables(*LINE_TABLES)
     rejects = [
-        pdb.read_rejects(corpus["pdb_lines"]),
-        itp.Topologies(corpus["itp_lines"]).rejects(),
-        forcefield.rejects(forcefield.read_records(corpus["forcefield_lines"])),
+        pdb.read_rejects(pdb_lines),
+        itp.Topologies(itp_lines).rejects(),
+        forcefield.rejects(forcefield.read_records(forcefield_lines)),
     ]
-    return Output(spark, output_dir).write("rejects", union_all(rejects))
+    return _store(corpus, output_dir, strict, rejects=union_all(rejects))["rejects"]
 
 
 def _tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:

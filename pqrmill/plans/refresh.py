@@ -9,8 +9,9 @@ from pqrmill.plans import upkeep
 from pqrmill.plans.conversion import archive_pqr_export
 from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.archive import Archive
-from pqrmill.sinks.pqr_files import PQR_FOLDER, superseded_files, write_pqr_files
+from pqrmill.sinks.pqr_files import superseded_files, write_pqr_files
 from pqrmill.sinks.tables import Output
+from pqrmill.sinks.targets import PQR_FOLDER
 from pqrmill.sources.corpus import Corpus
 from pqrmill.storage import latest_version, materialize, side_by_side
 

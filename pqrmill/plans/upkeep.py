@@ -1,7 +1,8 @@
 """Jobs that merge deliveries and edits into stored copies of the archive and the manifest.
 
 The first run copies the input tables into `output_dir`; later runs merge into that copy. The input
-tables are never changed.
+tables are never changed. A raw delivery that cannot be read to its end replaces nothing, and is
+listed in `unread_files`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,8 @@ def merge_structures(corpus: Corpus, output: Output) -> Archive:
     lines, key = corpus["pdb_lines"], "structure_id"
     records = store_records(pdb.read_records(lines))
     accepted, refused = _judge_deliveries(file_summaries(lines, records, key))
-    output.write_all(refused_deliveries=refused, rejects=pdb.rejects(records))
+    unread = corpus.raw.quarantine("pdb_lines")
+    output.write_all(refused_deliveries=refused, rejects=pdb.rejects(records), **unread)
     seed = distinct_atoms(corpus["structure_atoms"])
     archive = Archive(corpus.spark, output.path("structure_archive"), key, atoms=seed)
     archive.merge(accepted, atoms=pdb.atoms(records))
@@ -44,7 +46,9 @@ def merge_topologies(corpus: Corpus, output: Output) -> Archive:
     text = itp.Topologies(lines)
     accepted, refused = _judge_deliveries(file_summaries(lines, text.atom_records, key))
     output.write_all(
-        refused_deliveries=refused, rejects=itp.rejects(text.atom_records, text.term_records)
+        refused_deliveries=refused,
+        rejects=itp.rejects(text.atom_records, text.term_records),
+        **corpus.raw.quarantine("itp_lines"),
     )
     archive = Archive(
         corpus.spark,

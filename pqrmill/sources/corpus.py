@@ -2,35 +2,17 @@
 
 import json
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrmill.functions.text import with_extension
 from pqrmill.particle import Particle
-from pqrmill.scaling.groups import lookup_join, union_all
+from pqrmill.scaling.groups import union_all
 from pqrmill.sources import forcefield
-from pqrmill.sources.files import RawFiles, has_extension, id_from_path
 from pqrmill.sources.itp import TERM_KINDS
+from pqrmill.sources.raw_inputs import RAW_FORMATS, RawInputs
 from pqrmill.sources.schemas import SCHEMAS, fields_of
-from pqrmill.storage import exists, join_path, latest_version, materialize
-
-
-class RawFormat(NamedTuple):
-    """A table's id column, the column that names its files, and how unnamed ones are recognised."""
-
-    file_id: str
-    path_column: str
-    extensions: tuple[str, ...]
-
-
-RAW_FORMATS = {
-    "pdb_lines": RawFormat("structure_id", "pdb_file", ("pdb", "ent")),
-    "itp_lines": RawFormat("topology_id", "itp_file", ("itp",)),
-    "forcefield_lines": RawFormat("forcefield_id", "ff_file", ("dat",)),
-    "naming_files": RawFormat("forcefield_id", "names_file", ("names",)),
-}
+from pqrmill.storage import exists, join_path, latest_version
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -56,23 +38,47 @@ class Corpus:
 
     A table is read from `<name>.parquet` or `<name>.csv`, or from the latest version that a job has
     written to the folder. Failing that, the line tables, the naming files and the file listing come
-    from raw files. Keyword arguments replace tables with other DataFrames.
-
-    `unread_files` gains a table (`file_path`, `reason`) for each kind of raw file that is read.
+    from raw files, of which `raw` keeps account. Keyword arguments replace tables with other
+    DataFrames.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
         self.spark = spark
         self.folder = str(folder)
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
-        self._raw_files: dict[str, DataFrame] = {}
-        self.unread_files: list[DataFrame] = []
+        self.raw = RawInputs(spark, self.folder, self._manifest)
+
+    @classmethod
+    def with_manifest(cls, spark: SparkSession, folder: str, manifest: str | None) -> "Corpus":
+        """The corpus of a folder with the manifest at a path, if one is given, for its own."""
+        replaced = {"job_manifest": read_table(spark, manifest, "job_manifest")} if manifest else {}
+        return cls(spark, folder, **replaced)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
             self._tables[table] = self._load(table)
         return self._tables[table]
 
+    def has(self, table: str) -> bool:
+        """Whether the table is at hand without reading raw files."""
+        return table in self._tables or bool(self._stored_at(table))
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables. Those that come from raw files are read at the same time."""
+        self.raw.read(*(name for name in names if name in RAW_FORMATS and not self.has(name)))
+        return [self[name] for name in names]
+
+    def delivered(self, table: str) -> DataFrame:
+        """The ids of a line table, with repeats, and those whose raw file could not be read."""
+        file_id = RAW_FORMATS[table].file_id
+        ids, faults = self[table].select(file_id), self.raw.faults(table)
+        return ids if faults is None else ids.union(faults.select(file_id))
+
+    def by_paths(self) -> "Corpus":
+        """The same folder, with topologies and force fields known by their paths and not by ids."""
+        ids = {"topology_id": F.xxhash64("itp_file"), "forcefield_id": F.xxhash64("ff_file")}
+        return Corpus(self.spark, self.folder, job_manifest=self["job_manifest"].withColumns(ids))
+
     @cached_property
     def particle(self) -> Particle:
         """The kind of particle studied; an optional `particle.json` overrides the defaults."""
@@ -95,6 +101,9 @@ class Corpus:
         # too old to be picked up.
         return reader.option("maxFileAge", "36500d").parquet(self._path(f"{{{table}}}"))
 
+    def _manifest(self) -> DataFrame | None:
+        return self["job_manifest"] if self.has("job_manifest") else None
+
     def _path(self, table: str, extension: str = "parquet") -> str:
         return join_path(self.folder, f"{table}.{extension}")
 
@@ -107,12 +116,9 @@ class Corpus:
         if path := self._stored_at(table):
             return read_table(self.spark, path, table)
         if table in RAW_FORMATS:
-            files = self.raw_files(table)
-            read = self._raw.documents if table == "naming_files" else self._raw.lines
-            rows = lookup_join(read(files.dropDuplicates(["file_path"])), files, ["file_path"])
-            rows = rows.withColumnRenamed("text", "names_xml")
+            rows = self.raw.rows(table)
         elif table == "file_listing":
-            rows = self._listing.unionByName(self._named) if self._has_manifest else self._listing
+            rows = self.raw.listing()
         elif table == "bonded_terms" and self._stored_at("bonds"):
             rows = union_all(
                 conform(self[name].withColumn("kind", F.lit(kind)), table)
@@ -121,68 +127,3 @@ class Corpus:
         else:
             raise FileNotFoundError(f"{self._path(table)} does not exist")
         return conform(rows, table)
-
-    def raw_files(self, table: str) -> DataFrame:
-        """The raw files that make up a table, each with its id.
-
-        A manifest may name any path, relative to the folder or absolute. Without a manifest, files
-        are recognised by their extensions and get their ids from their names. So do the structure
-        files that a manifest overlooks, which thereby show up in the results.
-        """
-        if table not in self._raw_files:
-            file_id, _, extensions = RAW_FORMATS[table]
-            if self._has_manifest:
-                files = self._chosen_files(RAW_FORMATS[table])
-                if table == "pdb_lines":
-                    files = files.unionByName(self._overlooked_structures())
-            else:
-                files = self._listing.withColumn(file_id, id_from_path(F.col("file_path")))
-                files = self._one_per_id(files.where(has_extension(*extensions)), file_id)
-            self._raw_files[table] = materialize(files)
-        return self._raw_files[table]
-
-    @cached_property
-    def _has_manifest(self) -> bool:
-        return "job_manifest" in self._tables or bool(self._stored_at("job_manifest"))
-
-    @cached_property
-    def _raw(self) -> RawFiles:
-        return RawFiles(self.spark, self.folder)
-
-    @cached_property
-    def _listing(self) -> DataFrame:
-        return self._raw.listing()
-
-    def _paths(self, kind: RawFormat) -> DataFrame:
-        beside_forcefield = with_extension(F.col("ff_file"), "names")
-        jobs = self["job_manifest"].withColumn("names_file", beside_forcefield)
-        return jobs.select(kind.file_id, F.col(kind.path_column).alias("file_path")).dropna()
-
-    @cached_property
-    def _named(self) -> DataFrame:
-        """The files that the manifest names and that exist, under the paths that it uses."""
-        paths = (self._paths(kind).select("file_path") for kind in RAW_FORMATS.values())
-        return self._raw.find(union_all(paths).distinct())
-
-    def _chosen_files(self, kind: RawFormat) -> DataFrame:
-        files = lookup_join(self._paths(kind).distinct(), self._named, ["file_path"], "left")
-        if kind.path_column != "names_file":
-            self._set_aside(files.where(F.isnull("location")), "missing")
-        return self._one_per_id(files.where(F.isnotnull("location")), kind.file_id)
-
-    def _one_per_id(self, files: DataFrame, file_id: str) -> DataFrame:
-        """The first file of each id, so that lines of different files are never mixed."""
-        first = F.min(F.struct("file_path", "location")).alias("first")
-        compared = lookup_join(files, files.groupBy(file_id).agg(first), [file_id])
-        self._set_aside(compared.where("location != first.location"), "id_has_another_file")
-        return compared.where("file_path = first.file_path").drop("first")
-
-    def _set_aside(self, files: DataFrame, reason: str) -> None:
-        paths = files.select("file_path").distinct()
-        self.unread_files.append(paths.withColumn("reason", F.lit(reason)))
-
-    def _overlooked_structures(self) -> DataFrame:
-        """Each has the hash of its path as its id, since a number in its name may be taken."""
-        files = self._listing.where(has_extension(*RAW_FORMATS["pdb_lines"].extensions))
-        overlooked = files.join(self._named, "location", "left_anti")
-        return overlooked.withColumn("structure_id", F.xxhash64("file_path"))

@@ -1,91 +1,218 @@
 """Folders of raw files as tables.
 
-Spark's file readers pass over empty files and names that begin with `_` or `.`, and they take their
-paths from one machine. Here the tasks list, find and read the files, so that none goes unnoticed
-and a manifest can name any number of them.
+Spark's file readers pass over empty files and names that begin with `_` or `.`, guess compression
+from the name, keep the first half of a damaged file, and take their paths from one machine. Here
+the tasks list, find and read the files, so that each is either read whole or reported, and a
+manifest can name any number of them.
 """
 
-import codecs
-import io
-import itertools
 import posixpath
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pqrmill.functions.text import as_integer
 from pqrmill.scaling.groups import lookup_join, spread, union_all
-from pqrmill.storage import is_file, materialize, to_uri
+from pqrmill.sources.decoding import (
+    MISSING,
+    UnreadableFile,
+    detect_codec,
+    lasting_errors,
+    read_blocks,
+)
+from pqrmill.storage import is_file, materialize, materialize_all, to_uri
 from pqrmill.task_files import TaskFolder
 
+FILE, FOLDER = "file", "folder"
 SPLIT_BYTES = 1 << 25
-_ROWS_AT_ONCE = 10_000
-_ENTRY = "file_path string, location string, size_bytes bigint, micros bigint"
-_FOLDER_SIZE = -1
+
+_BATCH_BYTES = 1 << 22
+_ROW_BYTES = 512
+_ENTRY = pa.schema(
+    {
+        "file_path": pa.string(),
+        "location": pa.string(),
+        "kind": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
+# A block of lines that has `before` lines before it in its split, or the fault of a split.
+_BLOCK = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "file_path": pa.string(),
+        "start": pa.int64(),
+        "codec": pa.string(),
+        "before": pa.int64(),
+        "n_lines": pa.int64(),
+        "n_replaced": pa.int64(),
+        "reason": pa.string(),
+        "detail": pa.string(),
+        "lines": pa.list_(pa.string()),
+    }
+)
+
+Work = Callable[[TaskFolder, dict], Iterable[dict]]
 
 
 def id_from_path(path: Column) -> Column:
     """The id of a file that no manifest names: 17 for `17.pdb`, else a hash of its path.
 
-    The extension plays no part, so `a.names` belongs to the force field `a.DAT`.
+    The extension plays no part, so `a.names` belongs to the force field `a.DAT.gz`.
     """
-    stem = F.regexp_replace(path, r"\.[^./]*\z", "")
+    stem = F.regexp_replace(without_packing(path), r"\.[^./]*\z", "")
     number = as_integer(stem)
     return F.when(number.cast("string") == stem, number).otherwise(F.xxhash64(stem))
 
 
-def has_extension(*extensions: str) -> Column:
-    """Whether `file_path` ends with one of the extensions, in any case."""
-    return F.col("file_path").rlike(rf"(?i)\.({'|'.join(extensions)})\z")
-
-
-def _entry(name: str, info: fs.FileInfo) -> tuple:
-    size = info.size if info.is_file else _FOLDER_SIZE
-    return name, info.path, size, (info.mtime_ns or 0) // 1000
-
+def without_packing(path: Column) -> Column:
+    """The name that a file had before a compressor added its ending."""
+    return F.regexp_replace(path, r"(?i)\.(gz|bz2|zst|lz4)\z", "")
 
-def _list_entries(folder: TaskFolder, folders: pd.DataFrame) -> Iterator[tuple]:
-    for name in folders.file_path:
-        for info in folder.file_system.get_file_info(fs.FileSelector(folder.path(name))):
-            if info.type in (fs.FileType.File, fs.FileType.Directory):
-                yield _entry(posixpath.relpath(info.path, folder.root), info)
 
+def has_extension(*extensions: str) -> Column:
+    """Whether `file_path` has one of the extensions, in any case, perhaps before a compressor's."""
+    return without_packing(F.col("file_path")).rlike(rf"(?i)\.({'|'.join(extensions)})\z")
+
+
+def _entry(folder: TaskFolder, name: str, info: fs.FileInfo) -> dict:
+    kind = {fs.FileType.File: FILE, fs.FileType.Directory: FOLDER}.get(info.type, MISSING)
+    entry = {"file_path": name, "location": folder.location(name), "kind": kind}
+    if info.is_file:
+        entry |= {"size_bytes": info.size, "modified_at": (info.mtime_ns or 0) // 1000}
+    return entry
+
+
+def _list_entries(folder: TaskFolder, parent: dict) -> Iterator[dict]:
+    selector = fs.FileSelector(folder.path(parent["file_path"]))
+    above = f"{folder.location(parent['file_path'])}/"
+    with lasting_errors():
+        infos = folder.file_system.get_file_info(selector)
+    for info in infos:
+        entry = _entry(folder, posixpath.relpath(info.path, folder.root), info)
+        # A link that leads back up would be followed for ever.
+        if not above.startswith(f"{entry['location']}/"):
+            yield entry
+
+
+def _find_entry(folder: TaskFolder, wanted: dict) -> Iterator[dict]:
+    name = wanted["file_path"]
+    if "\0" in name:
+        raise UnreadableFile("bad_path", "the path holds a null character")
+    with lasting_errors():
+        yield _entry(folder, name, folder.file_system.get_file_info(folder.path(name)))
+
+
+def _read_split(folder: TaskFolder, split: dict) -> Iterator[dict]:
+    before = 0
+    try:
+        with lasting_errors(), folder.open(split["file_path"]) as file:
+            if file.size() != split["size_bytes"]:
+                raise UnreadableFile("changed", f"it had {split['size_bytes']} bytes when found")
+            split = split | {"codec": detect_codec(file)}
+            for text, n_replaced in read_blocks(file, split["codec"], split["start"], split["end"]):
+                counts = {"n_lines": text.count("\n") + 1, "n_replaced": n_replaced}
+                yield split | counts | {"before": before, "text": text}
+                before += counts["n_lines"]
+    except UnreadableFile as fault:
+        yield split | dict(zip(("reason", "detail"), fault.args))
+
+
+def _to_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """Arrow cuts the `text` of all rows into `lines` in one call."""
+    batch = pa.RecordBatch.from_pylist(rows, schema)
+    if "lines" not in schema.names:
+        return batch
+    texts = pa.array((row.get("text") for row in rows), pa.string())
+    return batch.drop_columns("lines").append_column("lines", pc.split_pattern(texts, "\n"))
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += _ROW_BYTES + len(row.get("text", ""))
+        if size >= _BATCH_BYTES:
+            yield _to_batch(waiting, schema)
+            waiting, size = [], 0
+    if waiting:
+        yield _to_batch(waiting, schema)
+
+
+class RawText(NamedTuple):
+    """What reading has made of some files, each known by its `file_id` and `file_path`.
+
+    `outcomes` has one row per file with its `codec`, and either `n_lines` and `n_replaced`, the
+    number of stray bytes that were no UTF-8, or the `reason` and `detail` of its first fault.
+    `blocks` holds the lines of the files without a fault, and none of the others.
+    """
 
-def _find_entries(folder: TaskFolder, paths: pd.DataFrame) -> Iterator[tuple]:
-    names = [name for name in paths.file_path if "\0" not in name]
-    infos = folder.file_system.get_file_info([folder.path(name) for name in names])
-    return (_entry(name, info) for name, info in zip(names, infos) if info.is_file)
+    blocks: DataFrame
+    outcomes: DataFrame
 
+    def lines(self) -> DataFrame:
+        """One row per line, numbered from 1. An empty file is one blank line."""
+        lines = self.blocks.select("*", F.posexplode("lines").alias("index", "line"))
+        line_no = (F.col("before") + F.col("index") + 1).alias("line_no")
+        return lines.select("file_id", "file_path", line_no, "line")
 
-def _read_split(folder: TaskFolder, name: str, start: int, end: int) -> Iterator[str]:
-    """The lines that begin in a range of bytes. A compressed file is a single range."""
-    opener = folder.file_system.open_input_file if start else folder.file_system.open_input_stream
-    with io.BufferedReader(opener(folder.path(name)), 1 << 16) as stream:
-        position = stream.seek(start - 1) + len(stream.readline()) if start else 0
-        while position < end and (text := stream.readline()):
-            for line in (text if position else text.removeprefix(codecs.BOM_UTF8)).splitlines():
-                yield line.decode(errors="replace")
-            position += len(text)
+    def documents(self) -> DataFrame:
+        """One row per file with its whole `text`, for formats that cannot be read by lines."""
+        ordered = F.sort_array(F.collect_list(F.struct("before", "lines")))["lines"]
+        text = F.array_join(F.flatten(ordered), "\n").alias("text")
+        return self.blocks.groupBy("file_id", "file_path").agg(text)
 
+    def faults(self) -> DataFrame:
+        """The outcomes of the files that could not be read."""
+        return self.outcomes.where(F.isnotnull("reason"))
 
-def _read_splits(folder: TaskFolder, splits: pd.DataFrame) -> Iterator[tuple]:
-    for name, start, end in splits.itertuples(index=False):
-        for number, line in enumerate(_read_split(folder, name, start, end), 1):
-            yield name, start, number, line
 
+def _settle(blocks: DataFrame) -> RawText:
+    """Judge each file by all of its splits, and place each split behind the earlier ones.
 
-def _read_documents(folder: TaskFolder, files: pd.DataFrame) -> Iterator[tuple]:
-    return ((name, folder.read(name).decode("utf-8-sig", "replace")) for name in files.file_path)
+    Only the later splits of large files and the splits of faulty ones need anything done to them,
+    so the lines meet a table that is mostly small enough to be broadcast.
+    """
+    file, split = ["file_id", "file_path"], ["file_id", "file_path", "start"]
+    fault = F.min(F.when(F.isnotnull("reason"), F.struct("start", "reason", "detail")))
+    counts = (F.when(fault.isNull(), F.sum(name)).alias(name) for name in ("n_lines", "n_replaced"))
+    outcomes = blocks.groupBy(*file).agg(F.max("codec").alias("codec"), *counts, fault.alias("at"))
+    whole_file = Window.partitionBy(*file)
+    splits = (
+        blocks.groupBy(*split)
+        .agg(F.sum("n_lines").alias("n_lines"), F.count("reason").alias("n_faults"))
+        .select(
+            *split,
+            (F.sum("n_lines").over(whole_file.orderBy("start")) - F.col("n_lines")).alias("offset"),
+            (F.sum("n_faults").over(whole_file) > 0).alias("rejected"),
+        )
+    )
+    outcomes, special = materialize_all(
+        outcomes.select("*", "at.reason", "at.detail").drop("at"),
+        splits.where("rejected OR offset > 0"),
+    )
+    placed = (
+        lookup_join(blocks, special, split, "left")
+        .where(~F.col("rejected").eqNullSafe(True))
+        .select(*file, (F.col("before") + F.zeroifnull("offset")).alias("before"), "lines")
+    )
+    return RawText(placed, outcomes)
 
 
 class RawFiles:
     """The files of a folder, or the one file at a path.
 
-    Tables of files have the `file_path` by which a file is known, the `location` that all its names
-    share, `size_bytes` and `modified_at`.
+    Tables of entries have the `file_path` by which each is known, the `location` that all its names
+    share, and its `kind`: `file`, `folder`, `missing`, `forbidden` or `bad_path`. A file also has
+    `size_bytes` and `modified_at`.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -95,68 +222,66 @@ class RawFiles:
             parent, self._only_file = posixpath.split(self.folder)
             self.folder = parent or "."
 
-    def _in_tasks(self, rows: DataFrame, work: Callable[..., Iterable], schema: str) -> DataFrame:
-        """Spread rows that each stand for much work, and turn them into tuples of the schema."""
+    def _in_tasks(self, rows: DataFrame, work: Work, schema: pa.Schema) -> DataFrame:
+        """Spread rows that each stand for much work, and store the rows that they turn into."""
         uri = to_uri(self.spark, self.folder)
 
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             folder = TaskFolder(uri)
-            results = itertools.chain.from_iterable(work(folder, batch) for batch in batches)
-            while part := list(itertools.islice(results, _ROWS_AT_ONCE)):
-                yield pd.DataFrame(part)
+            given = (row for batch in batches for row in batch.to_pylist())
+            return _in_batches((result for row in given for result in work(folder, row)), schema)
 
-        return spread(rows, *rows.columns).distinct().mapInPandas(run, schema)
+        dealt = spread(rows, *rows.columns).distinct()
+        return materialize(dealt.mapInArrow(run, from_arrow_schema(schema)))
 
-    def _entries(self, paths: DataFrame, work: Callable[..., Iterable]) -> DataFrame:
-        entries = self._in_tasks(paths.select("file_path").dropna(), work, _ENTRY)
-        return materialize(
-            entries.withColumn("modified_at", F.timestamp_micros("micros")).drop("micros")
-        )
+    def _entries(self, paths: DataFrame, work: Work) -> DataFrame:
+        def guarded(folder: TaskFolder, row: dict) -> Iterator[dict]:
+            try:
+                yield from work(folder, row)
+            except UnreadableFile as fault:
+                yield row | {"kind": fault.args[0]}
+
+        return self._in_tasks(paths.select("file_path").dropna(), guarded, _ENTRY)
+
+    def locate(self, paths: DataFrame) -> DataFrame:
+        """An entry for every `file_path`, which may be relative or absolute and need not exist."""
+        return self._entries(paths, _find_entry)
 
     def find(self, paths: DataFrame) -> DataFrame:
-        """The files that exist under a `file_path`, which may be relative or absolute."""
-        return self._entries(paths, _find_entries)
+        """The files that exist under a `file_path`."""
+        return self.locate(paths).where(F.col("kind") == FILE)
 
-    def listing(self) -> DataFrame:
-        """All files by their relative paths, hidden and empty ones included, level by level."""
+    @cached_property
+    def entries(self) -> DataFrame:
+        """All that lies below the folder, by relative paths. It is listed level by level."""
         paths = self.spark.range(1).select(F.lit(self._only_file or ".").alias("file_path"))
         if self._only_file:
-            return self.find(paths)
-        is_folder, levels = F.col("size_bytes") == _FOLDER_SIZE, []
+            return self.locate(paths)
+        levels = []
         while not paths.isEmpty():
             levels.append(self._entries(paths, _list_entries))
-            paths = levels[-1].where(is_folder)
-        return union_all(levels).where(~is_folder)
+            paths = levels[-1].where(F.col("kind") == FOLDER)
+        return union_all(levels)
 
-    def documents(self, files: DataFrame) -> DataFrame:
-        """One row per file with its whole `text`."""
-        return self._in_tasks(
-            files.select("file_path"), _read_documents, "file_path string, text string"
-        )
+    def listing(self) -> DataFrame:
+        """All files, hidden and empty ones included."""
+        return self.entries.where(F.col("kind") == FILE)
 
-    def lines(self, files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-        """One row per line of the files, numbered from 1. An empty file is one blank line.
+    def read(self, files: DataFrame, split_bytes: int | None = None) -> RawText:
+        """Read found files, each whole or not at all. The `file_id` defaults to a hash of the path.
 
-        A large file is read in many splits at once, and the line counts of the earlier splits say
-        where each begins.
+        Plain text and gzip, bzip2, Zstandard and LZ4 are told apart by content. A large plain file
+        is read in many splits at once. A file is rejected if any split finds it `truncated`,
+        `corrupt`, `not_text`, `changed` in size or `missing` since it was found, `forbidden`, or
+        holding a `line_too_long` to be text. Other errors fail the task, which Spark then repeats.
         """
-        is_packed = has_extension("gz", "bz2", "zst")
-        last = F.when(is_packed, 0).otherwise(F.col("size_bytes"))
-        starts = F.sequence(F.lit(0), last, F.lit(split_bytes))
-        splits = files.withColumn("start", F.explode(starts))
-        end = F.when(is_packed, 2**63 - 1).otherwise(F.col("start") + split_bytes).alias("end")
-        lines = materialize(
-            self._in_tasks(
-                splits.select("file_path", "start", end),
-                _read_splits,
-                "file_path string, start bigint, line_no bigint, line string",
-            )
-        )
-        split = ["file_path", "start"]
-        so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("start"))
-        offsets = lines.groupBy(*split).count().withColumn("offset", so_far - F.col("count"))
-        numbered = lookup_join(lines, offsets.where("offset > 0"), split, "left").select(
-            "file_path", (F.col("line_no") + F.zeroifnull("offset")).alias("line_no"), "line"
-        )
-        empty = files.where(F.col("size_bytes") == 0)
-        return numbered.union(empty.select("file_path", F.lit(1), F.lit("")))
+        step = split_bytes or SPLIT_BYTES
+        file_id = F.col("file_id") if "file_id" in files.columns else F.xxhash64("file_path")
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(step))
+        splits = files.select(
+            file_id.cast("long").alias("file_id"),
+            "file_path",
+            "size_bytes",
+            F.explode(starts).alias("start"),
+        ).withColumn("end", F.col("start") + step)
+        return _settle(self._in_tasks(splits, _read_split, _BLOCK))

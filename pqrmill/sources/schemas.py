@@ -64,6 +64,11 @@ RESULT_SCHEMAS = {
         "residue_name string, chain_id string, residue_number string, x double, y double, "
         "z double, charge double, radius double"
     ),
+    "repaired_atoms": (
+        "structure_id bigint, atom_pos bigint, repair string, old_atom_name string, "
+        "old_atom_id bigint, new_atom_name string, new_atom_id bigint, new_atom_pos bigint"
+    ),
+    "completed_ligands": SCHEMAS["structure_atoms"] + ", parent_pos bigint, added boolean",
     "current_files": "structure_id bigint, path string, sha256 string",
     "superseded_files": "structure_id bigint, path string",
     "pqr_files": (

@@ -7,6 +7,7 @@ as tables.
 
 import functools
 import re
+from collections.abc import Iterable
 from pathlib import Path
 
 
@@ -20,18 +21,18 @@ def names() -> list[str]:
     return sorted(_files())
 
 
-def _with_prerequisites(name: str) -> dict[str, str]:
+def _with_prerequisites(name: str, files: dict[str, Path]) -> dict[str, str]:
     """The texts of a statement and of all it uses, each after those that it needs."""
-    text = _files()[name].read_text(encoding="utf-8")
+    text = files[name].read_text(encoding="utf-8")
     texts: dict[str, str] = {}
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):
-            texts |= _with_prerequisites(used)
+            texts |= _with_prerequisites(used, files)
     return texts | {name: text}
 
 
-def load(name: str) -> str:
-    """One self-contained query for the statement."""
-    texts = _with_prerequisites(name)
+def load(name: str, more: Iterable[Path] = ()) -> str:
+    """One self-contained query for the statement. `more` may list files of further statements."""
+    texts = _with_prerequisites(name, _files() | {path.stem: path for path in more})
     tables = (f"{table} AS MATERIALIZED (\n{text})" for table, text in texts.items())
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"

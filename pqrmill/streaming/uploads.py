@@ -10,7 +10,8 @@ from pqrmill.operators.pqr_text import pqr_pieces
 from pqrmill.scaling.copies import bit_of, bits_up_to, word_of
 from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.commits import CommitLog
-from pqrmill.sinks.pqr_files import PQR_FOLDER, write_pqr_files
+from pqrmill.sinks.pqr_files import write_pqr_files
+from pqrmill.sinks.targets import PQR_FOLDER
 from pqrmill.sources import pdb
 from pqrmill.sources.corpus import Corpus
 from pqrmill.sources.records import good_records, store_records
@@ -202,15 +203,18 @@ def stream_pqr_conversion(
             return
         lines = lookup_join(waiting.with_earlier(new, ready), ready, ["structure_id"])
         jobs = materialize(sharing_key(ready, "structure_id")(corpus["job_manifest"]))
+        corpus.tables("itp_lines", "forcefield_lines")
         conversion = TextConversion(
             lines.where("line_no <= end_line"),
             jobs,
             lambda: parameters().narrowed(sharing_key(jobs, "topology_id")),
             corpus.particle,
             structures=ready,
+            faults=corpus.raw.faults_by_role(),
         )
         pieces = pqr_pieces(materialize(conversion.pqr_table()), corpus.particle)
-        receipts = write_pqr_files(pieces, join_path(log.folder, PQR_FOLDER))
+        folder = join_path(log.folder, PQR_FOLDER)
+        receipts = write_pqr_files(pieces, folder, inputs=corpus.raw.locations_in_use())
         statuses = conversion.statuses.select("structure_id", "status")
         results = statuses.join(receipts, "structure_id", "left").fillna(0)
         quarantine = conversion.quarantine()

@@ -1,12 +1,13 @@
 """Files on shared storage as a task sees them."""
 
 import hashlib
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 
 class TaskFolder:
@@ -19,10 +20,19 @@ class TaskFolder:
         """The normalised path that a name stands for."""
         return posixpath.normpath(posixpath.join(self.root, name))
 
+    def location(self, name: str) -> str:
+        """What all names of one file have in common, links resolved. The file need not exist."""
+        kind, path = self.file_system.type_name, self.path(name)
+        return f"{kind}:{os.path.realpath(path) if kind == 'local' else path}"
+
+    def open(self, name: str) -> NativeFile:
+        """A file to read at any position, byte for byte, whatever its extension suggests."""
+        return self.file_system.open_input_file(self.path(name))
+
     def read(self, name: str) -> bytes:
         """The content of a file."""
-        with self.file_system.open_input_stream(self.path(name)) as stream:
-            return stream.read()
+        with self.open(name) as file:
+            return file.read()
 
     def publish(self, name: str, blocks: Iterable[bytes]) -> str:
         """Write a file block by block and return its SHA-256 digest.

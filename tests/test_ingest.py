@@ -23,7 +23,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress((tmp_path / "long.txt").read_bytes()))
 
     folder = RawFiles(spark, str(tmp_path))
-    numbered = rows_of(folder.lines(folder.listing(), split_bytes=500))
+    numbered = rows_of(folder.read(folder.listing(), split_bytes=500).lines().drop("file_id"))
 
     assert numbered == sorted((name, *line) for name in texts for line in enumerate(texts[name], 1))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pqrmill.cli import find_jobs
 from tests.expected import assert_as_expected, has_exact_result
 
-RAW_FOLDER_JOBS = ("convert_folder", "folder_conversion")
+RAW_FOLDER_JOBS = ("convert_folder", "folder_conversion", "raw_file_audit", "output_plan")
 JOBS = {name: job for name, job in find_jobs().items() if name not in RAW_FOLDER_JOBS}
 CASES = [(name, "awkward") for name in JOBS]
 CASES += [(name, "sample") for name in JOBS if has_exact_result(name)]

@@ -5,14 +5,10 @@ import hashlib
 import pytest
 
 from pqrmill.plans import audits, conversion
+from pqrmill.strict import RefusedInputError
 from tests import mini
 from tests.build import add_rows, job, rows_of, stored
-
-
-def write_files(folder, texts: dict[str, str]) -> None:
-    for name, text in texts.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(text)
+from tests.raw import write_files
 
 
 @pytest.fixture
@@ -52,7 +48,7 @@ def test_a_strict_run_fails_on_any_file_left_unread(spark, tmp_path):
         job(number, pdb_file=pdb_file, itp_file=itp_file, ff_file="f.DAT")
         for number, pdb_file, itp_file in [(1, "a.pdb", "t.itp"), (2, "gone.pdb", "u.itp")]
     ]
-    with pytest.raises(conversion.RefusedStructuresError, match="another_file: 1, missing: 1"):
+    with pytest.raises(RefusedInputError, match="another_file: 1, missing: 1"):
         conversion.structures_to_pqr(spark, add_rows(tmp_path, job_manifest=jobs), strict=True)
 
 

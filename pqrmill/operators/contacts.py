@@ -12,6 +12,9 @@ from pqrmill.scaling.groups import lookup_join, with_group_size
 from pqrmill.scaling.spatial import close_pairs, nearest_sites
 from pqrmill.storage import materialize
 
+# A ligand whose root is at most so many angstroms from a core atom is bound to it.
+GRAFT_LENGTH = 2.2
+
 
 def steric_clashes(atoms: DataFrame, limit: float = 1.2) -> DataFrame:
     """The pairs of atoms from different residues that are less than `limit` angstroms apart."""
@@ -35,7 +38,7 @@ def steric_clashes(atoms: DataFrame, limit: float = 1.2) -> DataFrame:
 
 
 def ligand_anchors(
-    atoms: DataFrame, particle: Particle = AMINE_SILICA, graft_length: float = 2.2
+    atoms: DataFrame, particle: Particle = AMINE_SILICA, graft_length: float = GRAFT_LENGTH
 ) -> DataFrame:
     """For the root atom of every ligand, the nearest core atom and whether it is bound to it."""
     placed = atoms.where(has_position())

@@ -24,6 +24,13 @@ class Particle:
     unprotonated_size: int = 12
     # The four heavy atoms of a ligand, from the one bound to the core to the amine nitrogen.
     backbone: Sequence[str] = ("C1", "C2", "C3", "N")
+    # The hydrogens of each of them. The last is the one that only a protonated ligand has.
+    hydrogens: Sequence[Sequence[str]] = (
+        ("H11", "H12"),
+        ("H21", "H22"),
+        ("H31", "H32"),
+        ("HN1", "HN2", "HN3"),
+    )
     amine_hydrogen: str = "HN1"
     counter_ion: str = "CL"
 
@@ -35,6 +42,10 @@ class Particle:
     def amine_atom(self) -> str:
         return self.backbone[-1]
 
+    @property
+    def proton(self) -> str:
+        return self.hydrogens[-1][-1]
+
     def is_core(self, residue_name: str = "residue_name") -> Column:
         return F.col(residue_name) == self.core
 

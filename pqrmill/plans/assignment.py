@@ -52,6 +52,18 @@ def _misaligned(corpus: Corpus) -> DataFrame:
     )
 
 
+def core_pairs(corpus: Corpus) -> DataFrame:
+    """The core atoms of the misaligned structures, paired with those of their topologies."""
+    return core_repair.repair_cores(
+        corpus["structure_atoms"],
+        _misaligned(corpus),
+        corpus["job_manifest"],
+        corpus["topology_atoms"],
+        corpus["bonded_terms"],
+        corpus.particle,
+    )
+
+
 def alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the positions where a structure's core atoms disagree with those of its topology."""
     corpus = Corpus(spark, data_dir)
@@ -69,15 +81,7 @@ def core_order_repair(
     that could be rescued are written to `structure_atoms`, in an order that converts.
     """
     corpus = Corpus(spark, data_dir)
-    atoms = corpus["structure_atoms"]
-    pairs = core_repair.repair_cores(
-        atoms,
-        _misaligned(corpus),
-        corpus["job_manifest"],
-        corpus["topology_atoms"],
-        corpus["bonded_terms"],
-        corpus.particle,
-    )
+    atoms, pairs = corpus["structure_atoms"], core_pairs(corpus)
     Output(spark, output_dir).write("structure_atoms", core_repair.reorder_atoms(atoms, pairs))
     return pairs
 

@@ -1,5 +1,6 @@
 """How operators tell documents apart, run array code over their texts and attach results."""
 
+import string
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -59,6 +60,22 @@ def with_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFra
     return rows.join(facts.hint("shuffle_hash"), KEY, how)
 
 
+def in_sorted_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows into balanced ranges. Equal ones from different splits may go to several."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("split", F.spark_partition_id())
+        .repartitionByRange(tasks, *order, "split")
+        .drop("split")
+        .sortWithinPartitions(*order)
+    )
+
+
+def lower_ascii(text: Column | str) -> Column:
+    """The text with A-Z, and nothing else, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def digest(value: Column) -> Column:
     """128 bits of a SHA-256 digest, by which texts can be grouped without being shuffled."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -4,21 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.llm.decontamination import find_contamination
+from pqrmill.llm.divergence import audit_sources
 from pqrmill.llm.licence_catalogue import builtin_catalogue
 from pqrmill.llm.licence_scan import find_licences
 from pqrmill.llm.line_dedup import remove_repeated_lines
 from pqrmill.llm.merge_dropout import encode
+from pqrmill.llm.merkle import MerkleManifest, proof_digest
 from pqrmill.llm.minhash import Similarity
 from pqrmill.llm.near_dedup import find_near_duplicates
 from pqrmill.llm.passage_dedup import remove_repeated_passages
 from pqrmill.llm.piece_model import PieceModel
 from pqrmill.llm.secret_scan import BASE_RULES, find_secrets
 from pqrmill.llm.tables import read_table, training_labels
+from pqrmill.llm.text_encoder import TextEncoder
+from pqrmill.llm.token_store import TokenStore
 from pqrmill.llm.top_k import quantise, top_k
 from pqrmill.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from pqrmill.llm.warc_archive import WarcArchive
 from pqrmill.llm.warc_format import page_records, sha1_base32
 
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has not seen the held-out labels."""
@@ -115,3 +121,51 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = quantise(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 1024)
     queries = vectors.where(F.col("id") % 100 == 0)
     return top_k(queries, vectors).withColumnRenamed("id", "vec_id")
+
+
+def manifest_report(manifest: MerkleManifest, docs: DataFrame) -> DataFrame:
+    """For each document of a manifest, its digests and whether `docs` still holds it unaltered."""
+    return manifest.verify(docs).select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest("proof").alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def build_manifest(docs: DataFrame, folder: str | None = None) -> MerkleManifest:
+    """The manifest of a `documents` table, with one binary tree per language."""
+    return MerkleManifest.build(docs, MANIFEST_FIELDS, partition_column="lang", folder=folder)
+
+
+def document_proofs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a Merkle manifest of the documents in a new folder, and return the proof of each."""
+    return build_manifest(read_table(spark, data_dir, "documents"), output_dir).proofs()
+
+
+def verified_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Hold the documents against a manifest that `document_proofs` has stored earlier."""
+    docs = read_table(spark, data_dir, "documents")
+    return manifest_report(MerkleManifest(spark, manifest_dir), docs)
+
+
+def stored_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_file: str | None = None,
+    end_id: int = 2,
+) -> DataFrame:
+    """Write the token ids of all documents as binary files, and describe what is read back."""
+    store = TokenStore(spark, output_dir)
+    store.write(read_table(spark, data_dir, "documents"), TextEncoder(tokenizer_file), end_id)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return store.read_bytes().select("doc_id", "start", "n_tokens", checksum)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the other sources of its language by distance from each, and the terms it overuses."""
+    return audit_sources(read_table(spark, data_dir, "documents"))

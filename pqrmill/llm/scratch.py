@@ -1,11 +1,35 @@
 """Scratch tables between the phases of a long job."""
 
-from pyspark.sql import DataFrame
+import collections
+import contextlib
+import threading
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 
 from pqrmill.storage import scratch_folder, write_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
+# Per session, what the setting was when each of its running phases began.
+_earlier_settings: dict[SparkSession, list[str]] = collections.defaultdict(list)
+
+
+@contextlib.contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Phases of several threads may overlap; the last to end restores what the first one found."""
+    with _lock:
+        _earlier_settings[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_settings[spark].pop())
+            if not _earlier_settings[spark]:
+                del _earlier_settings[spark]
+
 
 def finish_phase(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Materialize `rows` on shared storage and let Spark free the shuffles that led to them.
@@ -13,10 +37,6 @@ def finish_phase(rows: DataFrame, path: str | None = None) -> DataFrame:
     Spark would otherwise keep those files until it happens to collect garbage, and a job would
     need disk for the sum of its phases instead of the largest. A given `path` must be unused.
     """
-    spark, settings = rows.sparkSession, rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
-    try:
+    spark = rows.sparkSession
+    with _freeing_shuffles(spark):
         return write_table(spark, rows, path or scratch_folder(spark))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

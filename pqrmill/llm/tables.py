@@ -1,7 +1,8 @@
 """The input of the text queries: a folder of Parquet tables named `<table>.parquet`.
 
-The tables are `documents` (`doc_id`, `text`), `labels` (`doc_id`, `toxic`), `benchmark` (`item_id`,
-`text`), `pages` (`page_id`, `url`, `html`) and `embeddings` (`vec_id`, `embedding`).
+The tables are `documents` (`doc_id`, `text`, `lang`, `source`, `n_chars`), `labels` (`doc_id`,
+`toxic`), `benchmark` (`item_id`, `text`), `pages` (`page_id`, `url`, `html`) and `embeddings`
+(`vec_id`, `embedding`).
 """
 
 from pyspark.sql import DataFrame, SparkSession

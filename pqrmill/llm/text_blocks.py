@@ -3,7 +3,7 @@
 import dataclasses
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,20 @@ def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sl
     return itertools.starmap(slice, itertools.pairwise(cuts))
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join or cut batches into runs of whole rows that take about `block_bytes` each."""
+    waiting, size = [], 0
+    for batch in batches:
+        for rows in block_slices(batch["text"], min(block_bytes, BLOCK_BYTES)):
+            waiting.append(batch[rows])
+            size += waiting[-1].nbytes
+            if size >= block_bytes:
+                block, waiting, size = pa.concat_batches(waiting), [], 0
+                yield block
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def word_bytes(pattern: bytes) -> bytes:
     """A translation table that is 1 for the bytes of a character class and 0 for all others."""
     is_member = re.compile(pattern).fullmatch

@@ -1,7 +1,9 @@
 """What the operators compute, in the plainest Python."""
 
+import hashlib
 import itertools
 import re
+from collections import Counter
 
 # Kind, pattern, the group whose length counts, and its least length.
 BASE_SECRETS = (
@@ -96,3 +98,69 @@ def top_k(queries: dict, candidates: dict, k: int) -> list[tuple[int, int, int,
         )
         results += [(query_id, n, other, -loss) for n, (loss, other) in enumerate(losses[:k], 1)]
     return sorted(results)
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_leaf(*fields) -> str:
+    return sha256(*("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def merkle_tree(nodes: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and for each leaf its left and right siblings on every level."""
+    proofs, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for proof, place in zip(proofs, places):
+            run, slot = runs[place // arity], place % arity
+            proof.append(("".join(run[:slot]), "".join(run[slot + 1 :])))
+        nodes, places = [sha256(*run) for run in runs], [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def merkle_proofs(partitions: list[str | None], leaves: list[str], arity: int) -> list[tuple]:
+    """(steps, subroot, root) for leaves that are in order within each partition."""
+    names = sorted(set(partitions), key=lambda name: (name is not None, (name or "").encode()))
+    members = [[n for n, own in enumerate(partitions) if own == name] for name in names]
+    trees = [merkle_tree([leaves[n] for n in numbers], arity) for numbers in members]
+    root, upper_steps = merkle_tree([subroot for subroot, _ in trees], arity)
+    found = {
+        number: (steps + upper, subroot, root)
+        for numbers, (subroot, proofs), upper in zip(members, trees, upper_steps)
+        for number, steps in zip(numbers, proofs)
+    }
+    return [found[number] for number in range(len(leaves))]
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def divergence(docs: list[tuple], min_documents: int, top_terms: int, scale: int) -> list[tuple]:
+    """The audit of (lang, source, text) rows."""
+    docs = [(lang or "", source or "", terms(text)) for lang, source, text in docs]
+    findings = []
+    for lang in {doc[0] for doc in docs}:
+        texts = [(source, own) for language, source, own in docs if language == lang]
+        holders = Counter(term for _, own in texts for term in set(own))
+        kept = [term for term in holders if holders[term] >= min_documents]
+        counts = {source: Counter() for source, _ in texts} | {None: Counter()}
+        for source, own in texts:
+            counts[source].update(own)
+            counts[None].update(own)
+        totals = {source: sum(own[term] + 5 for term in kept) for source, own in counts.items()}
+        shares = {
+            source: {term: 1 + scale * (own[term] + 5) // totals[source] for term in kept}
+            for source, own in counts.items()
+        }
+        usual = shares.pop(None)
+        for source, own in shares.items():
+            others = shares.keys() - {source}
+            pairs = {other: sum(abs(own[t] - shares[other][t]) for t in kept) for other in others}
+            excess = {t: own[t] - usual[t] for t in kept if counts[source][t] and own[t] > usual[t]}
+            for part, values, limit in (("pair", pairs, None), ("term", excess, top_terms)):
+                best = sorted(values.items(), key=lambda item: (-item[1], item[0].encode()))[:limit]
+                findings += [(lang, source, part, *item, n) for n, item in enumerate(best, 1)]
+    return sorted(findings)

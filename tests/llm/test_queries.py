@@ -1,15 +1,19 @@
 """The queries on the sample tables, against SQL, brute force or held-out labels."""
 
 import hashlib
+import struct
 import zlib
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from pqrmill import statements
 from pqrmill.llm import queries
+from pqrmill.llm.text_encoder import DEFAULT_TOKENIZER
+from pqrmill.llm.tokenizer_files import tokenizer_file
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.texts import by_id
@@ -22,7 +26,14 @@ def texts(sample_dir) -> dict[int, str]:
 
 
 @pytest.mark.parametrize(
-    "name", ["near_duplicate_groups", "archived_pages", "benchmark_overlap", "nearest_embeddings"]
+    "name",
+    [
+        "near_duplicate_groups",
+        "archived_pages",
+        "benchmark_overlap",
+        "nearest_embeddings",
+        "source_divergence",
+    ],
 )
 def test_result_equals_its_statement(spark, sample_dir, name):
     database = duckdb.connect()
@@ -75,3 +86,13 @@ def test_no_line_is_left_twice(spark, sample_dir, texts):
 
 def test_all_tokens_decode(spark, sample_dir, texts):
     assert queries.dropout_tokens(spark, sample_dir).where("lossless").count() == len(texts)
+
+
+def test_stored_tokens_are_those_of_the_library(spark, sample_dir, texts):
+    tokenizer, start = Tokenizer.from_file(str(tokenizer_file(DEFAULT_TOKENIZER))), 0
+    found = by_id(queries.stored_tokens(spark, sample_dir))
+    for number, text in texts.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        assert tuple(found[number]) == (number, start, len(ids), checksum)
+        start += len(ids)

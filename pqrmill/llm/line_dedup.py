@@ -38,7 +38,7 @@ def _pieces(line: Column, length: Column, max_edits: int) -> Column:
 
     The pieces are laid out for the shorter line of a pair. The first and last stay at the ends of
     the other line, where they need no deletions: `head` and `tail` say how many characters that
-    spares. Those between may shift.
+    spares. Those between may shift. The pieces of very short lines are empty, so all of them pass.
     """
 
     def layout(size: Column) -> Column:
@@ -58,10 +58,10 @@ def _pieces(line: Column, length: Column, max_edits: int) -> Column:
     return F.flatten(F.transform(F.array_distinct(F.array(*sizes)), layout))
 
 
-def _distinct_lines(rows: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
+def _distinct_lines(rows: DataFrame, max_edits: int) -> DataFrame:
     """The first place of every distinct line that is not blank, with a `line_id` and `pieces`."""
     line, length = F.col("line"), F.col("length")
-    pieces = F.when(length >= min_fuzzy_chars, _pieces(line, length, max_edits))
+    pieces = _pieces(line, length, max_edits)
     return (
         rows.select(*KEY, F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
         .where(~_is_blank(line))
@@ -180,14 +180,12 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 16
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove from `text` each line that is within `max_edits` of an earlier line of the input.
 
     Lines end at line feeds, and an edit inserts, deletes or replaces one code point. Earlier means
-    in a document with a smaller id, or above in the same one. Lines shorter than `min_fuzzy_chars`
-    match only exactly, and blank lines always stay. The new columns are `n_lines`, the lines that
+    in a document with a smaller id, or above in the same one. The bound holds for lines of every
+    length, except that blank lines always stay. The new columns are `n_lines`, the lines that
     are not blank, and `removed_lines`, the numbers of those removed, counted from 0. A line of `n`
     characters has about `n ** max_edits` variants, so bounds above 1 suit short lines only.
 
@@ -197,7 +195,7 @@ def remove_repeated_lines(
     replaced.
     """
     rows = keyed(docs)
-    lines = finish_phase(_distinct_lines(rows, max_edits, min_fuzzy_chars))
+    lines = finish_phase(_distinct_lines(rows, max_edits))
     candidates = finish_phase(_lines_sharing_a_piece(rows, lines))
     survivors = finish_phase(
         lines.join(_near_repeats(candidates, max_edits), "line_id", "left_anti")

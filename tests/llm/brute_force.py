@@ -52,16 +52,14 @@ def edit_distance(first: str, second: str) -> int:
     return costs[-1]
 
 
-def without_repeated_lines(texts: list[str], max_edits: int, min_fuzzy_chars: int) -> list[str]:
+def without_repeated_lines(texts: list[str], max_edits: int) -> list[str]:
     seen: set[str] = set()
 
     def stays(line: str) -> bool:
         if not line.strip(" \t\r"):
             return True
         repeats = line in seen or any(
-            min(len(line), len(other)) >= min_fuzzy_chars
-            and abs(len(line) - len(other)) <= max_edits
-            and edit_distance(line, other) <= max_edits
+            abs(len(line) - len(other)) <= max_edits and edit_distance(line, other) <= max_edits
             for other in seen
         )
         seen.add(line)
@@ -164,3 +162,20 @@ def divergence(docs: list[tuple], min_documents: int, top_terms: int, scale: int
                 best = sorted(values.items(), key=lambda item: (-item[1], item[0].encode()))[:limit]
                 findings += [(lang, source, part, *item, n) for n, item in enumerate(best, 1)]
     return sorted(findings)
+
+
+def hits(text: str, items: dict[int, str], window: int) -> tuple[int, int, list[str]]:
+    """A text's words, those inside any window of an item, and the items whose windows occur."""
+
+    def words(text: str) -> list[bytes]:
+        return re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
+
+    own, hit, found = words(text), set(), set()
+    for item, its_words in zip(items, map(words, items.values())):
+        size = min(window, len(its_words))
+        windows = [its_words[at : at + size] for at in range(len(its_words) - size + 1)]
+        for at in range(len(own)):
+            if size and own[at : at + size] in windows:
+                hit.update(range(at, at + size))
+                found.add(str(item))
+    return len(own), len(hit), sorted(found)

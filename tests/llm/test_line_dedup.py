@@ -39,14 +39,14 @@ def edited(line: str, draw: random.Random) -> str:
     return line
 
 
-@pytest.mark.parametrize(("max_edits", "min_fuzzy_chars"), [(0, 16), (1, 16), (1, 0), (2, 8)])
-def test_edited_lines_as_brute_force(spark, max_edits, min_fuzzy_chars):
+@pytest.mark.parametrize("max_edits", [0, 1, 2])
+def test_edited_lines_as_brute_force(spark, max_edits):
     draw = random.Random(max_edits)
     bases = [prose(6, size)[:size] for size in (1, 7, 8, 15, 16, 17, 23, 24, 32, 41)] + ["a" * 24]
     texts = ["\n".join(edited(base, draw) for base in draw.choices(bases, k=6)) for _ in range(60)]
     docs = documents(spark, enumerate(texts))
-    found = by_id(remove_repeated_lines(docs, max_edits, min_fuzzy_chars))
-    expected = brute_force.without_repeated_lines(texts, max_edits, min_fuzzy_chars)
+    found = by_id(remove_repeated_lines(docs, max_edits))
+    expected = brute_force.without_repeated_lines(texts, max_edits)
     assert [found[number].text for number in range(len(texts))] == expected
 
 
@@ -65,7 +65,7 @@ def test_odd_rows(spark):
     assert len(result) == len(rows) and all(row.lines == "theirs" for row in result)
     assert {(row.doc_id, row.text, row.n_lines, *row.removed_lines) for row in result} == {
         (1, "page one of the manual\n\nend\n ", 3, 4),
-        (2, "page one of the manaul\n\nand", 3, 0),
+        (2, "page one of the manaul\n", 3, 0, 3),
         (3, None, 0),
         (4, "", 0),
         (5, long, 2, 1),

@@ -1,118 +1,103 @@
-"""Finding benchmark passages in training text with an Aho-Corasick automaton.
+"""Finding benchmark passages in training text with one Aho-Corasick automaton.
 
 Texts are normalised to their words: runs of ASCII letters, digits and non-ASCII characters, with
 A-Z in lower case. The patterns are the windows of consecutive words of all benchmark items.
 """
 
-import math
 from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.llm.arrays import merge_spans, to_lists
+from pqrmill.llm.arrays import merge_spans, offsets_of, ranges, to_lists
 from pqrmill.llm.documents import packed, text_function, unpacked, whole_text
 from pqrmill.llm.text_blocks import TextBlock, Words, word_bytes
-from pqrmill.storage import materialize
+from pqrmill.llm.word_automaton import UNKNOWN, WordAutomaton
+from pqrmill.llm.workers import per_worker
 
-# A byte of pattern takes up to 60 bytes in the automaton of each Python worker.
-AUTOMATON_BYTES = 4_000_000
+# The most that each Python worker gives to the automaton: enough for about two million words.
+AUTOMATON_BYTES = 500_000_000
 
+_STATE_BYTES = 16
+_SCAN_BYTES = 1 << 20
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 _WORD_BYTES = word_bytes(_WORD.encode())
-_GAPS_TO_SPACES = bytes(byte if _WORD_BYTES[byte] else ord(" ") for byte in range(256))
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SPAN_FIELDS = ["start", "end", "first_word", "n_words"]
 _SPANS_TYPE = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>>"
 _HITS_TYPE = f"struct<n_words: bigint, spans: {_SPANS_TYPE}, items: array<string>>"
 
 
-def benchmark_windows(benchmark: DataFrame, window: int, fields: Sequence[str]) -> DataFrame:
-    """(`pattern`, `item`): the distinct windows of each field, with a space around every word."""
-    lowered = F.translate("field", _UPPER_CASE, _UPPER_CASE.lower())
-    size = F.size("words")
-    windows = F.transform(
-        F.sequence(F.lit(1), F.greatest(size - window + 1, F.lit(1))),
-        lambda first: F.format_string(" %s ", F.array_join(F.slice("words", first, window), " ")),
-    )
-    return (
-        benchmark.select(
-            F.col("item_id").cast("string").alias("item"),
-            F.explode(F.array(*fields)).alias("field"),
-        )
-        .select("item", F.regexp_extract_all(lowered, F.lit(f"{_WORD}+"), 0).alias("words"))
-        .where(size > 0)
-        .select(F.explode(windows).alias("pattern"), "item")
-        .distinct()
-    )
+def _normalise(texts: pa.Array | pa.ChunkedArray) -> tuple[TextBlock, Words, pa.Array]:
+    """The texts in lower case, where their words stand, and the words themselves."""
+    block = TextBlock.of(texts).lowered()
+    words = block.words(_WORD_BYTES)
+    gaps = bytes(byte for byte in range(256) if not _WORD_BYTES[byte])
+    parts = offsets_of(words.ends - words.starts), block.content.translate(None, gaps)
+    buffers = [None, *map(pa.py_buffer, parts)]
+    return block, words, pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(first.astype(np.int64) << 32 | second), 1 << 32)
 
 
 class _Scanner:
-    """Adds the occurrences of some windows to what is known about a block of texts."""
-
-    def __init__(self, windows: pa.Table):
-        self.windows = windows
-        self.automaton: ahocorasick.Automaton | None = None
-
-    def _build(self) -> ahocorasick.Automaton:
-        """Built in the task, since the windows are much smaller. It reads bytes as Latin-1."""
-        automaton = ahocorasick.Automaton()
-        for number, pattern in enumerate(self.windows["pattern"].to_pylist()):
-            automaton.add_word(pattern.encode().decode("latin-1"), (number, pattern.count(" ") - 1))
-        automaton.make_automaton()
-        return automaton
-
-    def _occurrences(self, block: TextBlock, words: Words) -> np.ndarray:
-        """Three rows: the number of each occurring window, its first word and its last."""
-        if not len(self.windows):
-            return np.zeros((3, 0), np.int64)
-        self.automaton = self.automaton or self._build()
-        spaced = np.frombuffer(block.content.translate(_GAPS_TO_SPACES), np.uint8)
-        is_kept = spaced != ord(" ")
-        is_kept[words.ends] = True
-        normalised = " " + spaced[is_kept].tobytes().decode("latin-1")
-        matches = ((end, *found) for end, found in self.automaton.iter(normalised))
-        ends, numbers, sizes = np.fromiter(matches, np.dtype((np.int64, 3))).T
-        last = np.searchsorted(np.cumsum(words.ends - words.starts + 1), ends)
-        first = last - sizes + 1
-        in_one_text = block.text_at(words.starts[first]) == block.text_at(words.starts[last])
-        return np.stack([numbers, first, last])[:, in_one_text]
-
-    def __call__(self, texts: pa.Array, spans: pa.ListArray, items: pa.ListArray) -> pa.StructArray:
-        block = TextBlock.of(texts).lowered()
-        words = block.words(_WORD_BYTES)
-        numbers, first, last = self._occurrences(block, words)
-        owners = block.text_at(words.starts[first])
-
-        item_sets = [set(known or ()) for known in items.to_pylist()]
-        for text, number in set(zip(owners.tolist(), numbers.tolist())):
-            item_sets[text].update(self.windows["items"][number].as_py())
-
-        # Words are numbered with a gap after each text here, so that no span joins two.
+    """The windows of some (`item`, `text`) rows, ready to be found in blocks of texts."""
+
+    def __init__(self, benchmark: pa.Table, window: int):
+        _, words, spellings = _normalise(benchmark["text"])
+        encoded, sizes = spellings.dictionary_encode(), np.diff(words.offsets)
+        counts = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+        starts, lengths = ranges(words.offsets[:-1], counts), sizes.clip(max=window).repeat(counts)
+        self.vocabulary = encoded.dictionary
+        self.automaton = WordAutomaton(encoded.indices.to_numpy(), starts, lengths)
+        self.names = benchmark["item"].unique().drop_null().sort()
+        items = pc.index_in(benchmark["item"], self.names).fill_null(-1).to_numpy().repeat(counts)
+        named = items >= 0
+        self.finals, self.items = _distinct_pairs(self.automaton.finals[named], items[named])
+
+    def _items_of(self, texts: np.ndarray, finals: np.ndarray, n_texts: int) -> pa.ListArray:
+        texts, finals = _distinct_pairs(texts, finals)
+        low, high = (np.searchsorted(self.finals, finals, side) for side in ("left", "right"))
+        counts = high - low
+        texts, items = _distinct_pairs(texts.repeat(counts), self.items[ranges(low, counts)])
+        return to_lists(np.searchsorted(texts, np.arange(n_texts + 1)), self.names.take(items))
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        block, words, spellings = _normalise(texts)
+        symbols = pc.index_in(spellings, self.vocabulary).fill_null(UNKNOWN).to_numpy()
+        # A gap follows the words of each text, so that no window or span joins two.
         bases = words.offsets + np.arange(len(words.offsets))
-        known = spans.flatten()
-        known_first = bases[spans.value_parent_indices()] + known.field("first_word")
-        first, beyond = merge_spans(
-            np.concatenate([first + owners, known_first]),
-            np.concatenate([last + owners + 1, known_first + known.field("n_words")]),
-        )
-        owners = np.searchsorted(bases, first, side="right") - 1
+        last, finals = self.automaton.matches(np.insert(symbols, words.offsets[1:], UNKNOWN))
+        items = self._items_of(np.searchsorted(bases, last, "right") - 1, finals, len(block))
+
+        first, beyond = merge_spans(last + 1 - self.automaton.depth(finals), last + 1)
+        owners = np.searchsorted(bases, first, "right") - 1
         edges = np.stack([words.starts[first - owners], words.ends[beyond - owners - 1]])
-        merged = [*block.code_points_before(edges), first - bases[owners], beyond - first]
-        merged = pa.StructArray.from_arrays(merged, _SPAN_FIELDS)
+        spans = [*block.code_points_before(edges), first - bases[owners], beyond - first]
+        spans = pa.StructArray.from_arrays(spans, _SPAN_FIELDS)
         return pa.StructArray.from_arrays(
-            [
-                np.diff(words.offsets),
-                to_lists(np.searchsorted(first, bases), merged),
-                pa.array(map(sorted, item_sets), pa.list_(pa.string())),
-            ],
+            [np.diff(words.offsets), to_lists(np.searchsorted(first, bases), spans), items],
             ["n_words", "spans", "items"],
         )
 
 
+def _checked_texts(benchmark: DataFrame, fields: Sequence[str], window: int, room: int) -> pa.Table:
+    """The distinct (`item`, `text`), once it is known that their automaton fits into `room`."""
+    texts = benchmark.select(
+        F.col("item_id").cast("string").alias("item"),
+        F.explode(F.array(*fields).cast("array<string>")).alias("text"),
+    ).distinct()
+    n_words = F.regexp_count("text", F.lit(f"[A-Z{_WORD}]+")).cast("bigint")
+    size = F.sum(n_words * window * _STATE_BYTES + F.octet_length(F.concat_ws("", "item", "text")))
+    if (needed := texts.agg(size).first()[0] or 0) > room:
+        raise ValueError(f"the benchmark needs {needed} bytes in every worker, but may take {room}")
+    return texts.dropna(subset="text").toArrow()
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -129,28 +114,21 @@ def find_contamination(
     code points of the original text; `item_ids`, sorted as strings; and `contaminated`, which is
     true if some words, and at least `min_hit_percent` of them, are hit.
 
-    One automaton holds all windows and reads each text once, with no shuffle. Windows of more than
-    `automaton_bytes` in all are dealt over several automata, each of which takes a pass.
+    One automaton holds all windows. It is sent once to each executor and reads each text once,
+    with no shuffle. A benchmark that could need more than `automaton_bytes` raises an error.
 
     Every row is scanned whole and on its own, whatever its id and however often it is repeated.
     Null texts have no words. Repeated items count once, and an item without an id hits words but
     is not listed. An empty benchmark hits nothing, an empty table gives an empty result, and input
     columns named like the results are replaced.
     """
-    windows = materialize(benchmark_windows(benchmark, window, fields))
-    size = windows.agg(F.sum(F.octet_length(F.concat_ws("", "pattern", "item")))).first()[0]
-    passes = math.ceil((size or 1) / automaton_bytes)
-    rows = packed(docs).withColumn("hits", F.lit(None).cast(_HITS_TYPE))
-    for number in range(passes):
-        share = windows.where(F.pmod(F.xxhash64("pattern"), passes) == number)
-        share = share.groupBy("pattern").agg(F.collect_list("item").alias("items"))
-        scan = text_function(_Scanner(share.toArrow()), _HITS_TYPE)
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("hits", scan(whole_text(), "hits.spans", "hits.items"))
+    items = _checked_texts(benchmark, fields, window, automaton_bytes)
+    scanner = per_worker(docs.sparkSession, _Scanner(items, window))
+    scan = text_function(lambda texts: scanner.value(texts), _HITS_TYPE, _SCAN_BYTES)
     n_words = F.col("hits.n_words")
     n_hit = F.aggregate("hits.spans.n_words", F.lit(0).cast("bigint"), lambda total, n: total + n)
     return unpacked(
-        rows,
+        packed(docs).withColumn("hits", scan(whole_text())),
         n_words=n_words,
         n_hit=n_hit,
         hit_spans=F.col("hits.spans"),

@@ -1,6 +1,9 @@
+import random
+
 import pytest
 
 from pqrmill.llm.decontamination import find_contamination
+from tests.llm import brute_force
 from tests.llm.texts import by_id, documents, prose, with_clashing_columns
 
 ITEM = [f"w{number}" for number in range(20)]
@@ -17,8 +20,7 @@ def benchmark_items(spark):
     return spark.createDataFrame(rows, "item_id bigint, text string, answer string")
 
 
-@pytest.mark.parametrize("automaton_bytes", [1_000_000, 200])
-def test_hits_at_the_thresholds_and_in_odd_rows(spark, benchmark_items, automaton_bytes):
+def test_hits_at_the_thresholds_and_in_odd_rows(spark, benchmark_items):
     window = " ".join(ITEM[:13])
     quoted = ",\n  ".join(ITEM).upper()
     rows = [
@@ -33,9 +35,7 @@ def test_hits_at_the_thresholds_and_in_odd_rows(spark, benchmark_items, automato
         (None, f"{prose(150_000, 2)} {window}"),
     ]
     docs = with_clashing_columns(documents(spark, rows))
-    result = find_contamination(
-        docs, benchmark_items, ["text", "answer"], automaton_bytes=automaton_bytes
-    )
+    result = find_contamination(docs, benchmark_items, ["text", "answer"])
     found = by_id(result)
     assert result.count() == len(rows) and found[1].hits == "theirs"
     assert {n: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for n, r in found.items()} == {
@@ -63,3 +63,33 @@ def test_empty_tables(spark, benchmark_items):
     assert find_contamination(documents(spark, []), benchmark_items).isEmpty()
     alone = find_contamination(documents(spark, [(1, "a b")]), benchmark_items.limit(0)).first()
     assert (alone.n_words, alone.contaminated) == (2, False)
+
+
+@pytest.mark.parametrize("window", [1, 5])
+def test_overlapping_windows_and_short_items_as_brute_force(spark, window):
+    draw = random.Random(window)
+
+    def text(size: int) -> str:
+        return "".join(draw.choice("aAbcé") + draw.choice([" ", ", ", "\n"]) for _ in range(size))
+
+    items = {number: text(size) for number, size in enumerate([0, 2, 3, 4, 5, 6, 9, 12] * 2, 5)}
+    texts = [text(size) for size in range(0, 300, 3)]
+    benchmark = documents(spark, items.items()).toDF("item_id", "text")
+    found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark, window=window))
+    for number, own in enumerate(texts):
+        row = found[number]
+        assert (row.n_words, row.n_hit, row.item_ids) == brute_force.hits(own, items, window)
+
+
+def test_a_million_words_take_one_scan_and_no_copy(spark, written_plans):
+    words = "transform(sequence(1, 50), n -> hex(pmod(xxhash64(id, n), 50000)))"
+    benchmark = spark.range(20_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    docs = documents(spark, [(1, benchmark.where("item_id = 777").first().text)], partitions=1)
+
+    result = find_contamination(docs, benchmark)
+
+    assert [(row.n_hit, row.item_ids) for row in result.collect()] == [(50, ["777"])]
+    assert result._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert not written_plans
+    with pytest.raises(ValueError, match="in every worker"):
+        find_contamination(docs, benchmark, automaton_bytes=200_000_000)

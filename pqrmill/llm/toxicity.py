@@ -1,6 +1,6 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-It is a logistic regression on the counts of words, word beginnings and word pairs. Labelled
+It is a logistic regression on log2(1 + count) of words, word beginnings and word pairs. Labelled
 data tends to name some groups of people mostly in attacks, from which a plain model learns that
 the name is toxic. Here every labelled sentence that names a group is paired with the same sentence
 about other groups, and any difference between their scores is penalised.
@@ -23,7 +23,6 @@ from pqrmill.llm.arrays import (
     octets,
     offsets_of,
     owners,
-    ranges,
     to_lists,
 )
 from pqrmill.llm.documents import (
@@ -43,8 +42,7 @@ _WORD_BYTES = word_bytes(rb"[a-z0-9\x80-\xff]")
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # The lengths of word beginnings, through which the inflected forms of a word share a weight.
 _STEM_BYTES = range(4, 9)
-# A feature counts up to so many times in one text, so that mere length decides nothing.
-_MAX_COUNT = 3
+_COUNT_BITS = 32
 
 
 @dataclasses.dataclass(frozen=True)
@@ -53,7 +51,7 @@ class Training:
 
     The sample is a pseudo-random choice of at most `max_documents` whole labelled texts with at
     most `max_bytes` in all. At most `max_pairs` swapped sentences are drawn from it. The model
-    keeps up to `max_features` features whose G statistic with the label reaches `min_evidence`,
+    keeps all of the sample's features whose G statistic with the label reaches `min_evidence`,
     which by default one unrelated feature in 10,000 does. `pairing` weighs the mean squared change
     of the logit under a swap against the mean loss, and `sparsity` the L1 norm against its sum.
     """
@@ -61,7 +59,6 @@ class Training:
     max_documents: int = 20_000
     max_bytes: int = 64_000_000
     max_pairs: int = 50_000
-    max_features: int = 4_096
     min_evidence: float = 15.14
     pairing: float = 1.0
     sparsity: float = 0.3
@@ -84,42 +81,45 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, features.view(np.int64)
 
 
-def _per_text(text: np.ndarray, values: np.ndarray, n_texts: int, most: int) -> pa.ListArray:
-    """The sorted values of each text, none of them more than `most` times."""
+def _tally(text: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (text, value) in order, and how often each occurs."""
     order = np.argsort(values)
     order = order[np.argsort(text[order], kind="stable")]
     firsts = np.flatnonzero(changes(text[order]) | changes(values[order]))
-    order = order[ranges(firsts, np.diff(firsts, append=len(order)).clip(max=most))]
-    return to_lists(offsets_of(np.bincount(text[order], minlength=n_texts)), values[order])
+    return text[order[firsts]], values[order[firsts]], np.diff(firsts, append=len(order))
 
 
 def _count_holders(block: pa.RecordBatch) -> pa.RecordBatch:
     """For each feature of a block, how many texts hold it and how many of those are toxic."""
-    offsets, held = from_lists(_per_text(*_features(block["text"]), len(block), most=1))
+    text, held, _ = _tally(*_features(block["text"]))
     numbers, features = pd.factorize(held)
-    marked = np.bincount(numbers, block["toxic"].to_numpy()[owners(offsets)]).astype(np.int64)
+    marked = np.bincount(numbers, block["toxic"].to_numpy()[text]).astype(np.int64)
     return pa.record_batch({"feature": features, "holders": np.bincount(numbers), "marked": marked})
 
 
 def _known_features(texts: pa.Array, vocabulary: pd.Index) -> pa.ListArray:
-    """For each text, the number in the vocabulary of every occurrence that counts."""
+    """For each text, its features' numbers in the vocabulary, with their counts in the low bits."""
     text, features = _features(texts)
     numbers = vocabulary.get_indexer(features)
-    return _per_text(text[numbers >= 0], numbers[numbers >= 0], len(texts), _MAX_COUNT)
+    text, numbers, counts = _tally(text[numbers >= 0], numbers[numbers >= 0])
+    sizes = np.bincount(text, minlength=len(texts))
+    return to_lists(offsets_of(sizes), numbers << _COUNT_BITS | counts)
 
 
 class _Counts:
-    """A sparse matrix of counts, from the list of columns that occur in each row."""
+    """A sparse matrix from `_known_features`. Logarithms keep mere length from deciding."""
 
     def __init__(self, lists: pa.Array | pa.ChunkedArray, width: int):
-        offsets, self.columns = from_lists(lists)
+        offsets, entries = from_lists(lists)
+        self.columns, counts = np.divmod(entries, 1 << _COUNT_BITS)
+        self.values = np.log2(1 + counts)
         self.rows, self.height, self.width = owners(offsets), len(lists), width
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], self.height)
+        return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, values[self.rows], self.width)
+        return np.bincount(self.columns, self.values * values[self.rows], self.width)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -168,7 +168,7 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, training: Training) -> Data
 
 
 def _select_vocabulary(sample: DataFrame, training: Training) -> pd.Index:
-    """The features whose presence says most about the label."""
+    """The features whose presence says enough about the label."""
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic in (0, total):
         return pd.Index([], np.int64)
@@ -182,15 +182,14 @@ def _select_vocabulary(sample: DataFrame, training: Training) -> pd.Index:
 
     holders, marked = F.col("holders"), F.col("marked")
     evidence = 2 * (row(holders, marked) + row(total - holders, toxic - marked))
-    best = (
+    telling = (
         map_text_blocks(sample, _count_holders, "feature bigint, holders bigint, marked bigint")
         .groupBy("feature")
         .agg(F.sum("holders").alias("holders"), F.sum("marked").alias("marked"))
         .where(evidence >= training.min_evidence)
-        .orderBy(evidence.desc(), "feature")
-        .limit(training.max_features)
+        .select("feature")
     )
-    return pd.Index(best.toArrow()["feature"].to_numpy())
+    return pd.Index(np.sort(telling.toArrow()["feature"]))
 
 
 def _collect_features(
@@ -207,22 +206,32 @@ def _collect_features(
     return drawn.select("*", "known.*").drop("known").toArrow()
 
 
+class PairedLoss:
+    """The summed log loss of labelled texts, plus the penalty on the logit gaps of pairs."""
+
+    def __init__(self, labelled: pa.Table, pairs: pa.Table, width: int, pairing: float):
+        self.documents, self.toxic = _Counts(labelled["text"], width), labelled["toxic"].to_numpy()
+        self.original, self.swapped = (_Counts(pairs[side], width) for side in ("text", "swapped"))
+        self.pairing = pairing * len(labelled) / max(len(pairs), 1)
+
+    def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """The derivatives by the weights and, last, by the bias."""
+        errors = _sigmoid(bias + self.documents.times(weights)) - self.toxic
+        gaps = 2 * self.pairing * (self.original.times(weights) - self.swapped.times(weights))
+        pull = self.original.transposed_times(gaps) - self.swapped.transposed_times(gaps)
+        return np.append(self.documents.transposed_times(errors) + pull, errors.sum())
+
+
 def _optimise(
     labelled: pa.Table, pairs: pa.Table, width: int, training: Training
 ) -> tuple[np.ndarray, float]:
     """Minimise log loss, pairing penalty and L1 norm, by Adam with soft thresholding."""
-    documents, toxic = _Counts(labelled["text"], width), labelled["toxic"].to_numpy()
-    original, swapped = _Counts(pairs["text"], width), _Counts(pairs["swapped"], width)
-    pairing = 2 * training.pairing * len(labelled) / max(len(pairs), 1)
+    loss, toxic = PairedLoss(labelled, pairs, width, training.pairing), labelled["toxic"].to_numpy()
     penalties = np.append(np.full(width, training.sparsity), 0)
     solution = np.append(np.zeros(width), np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
     mean, square = np.zeros_like(solution), np.zeros_like(solution)
     for step in range(1, training.steps + 1):
-        weights, bias = solution[:-1], solution[-1]
-        errors = _sigmoid(bias + documents.times(weights)) - toxic
-        gaps = pairing * (original.times(weights) - swapped.times(weights))
-        pull = original.transposed_times(gaps) - swapped.transposed_times(gaps)
-        gradient = np.append(documents.transposed_times(errors) + pull, errors.sum())
+        gradient = loss.gradient(solution[:-1], solution[-1])
         mean += (gradient - mean) / min(step, 5)
         square += (gradient**2 - square) / min(step, 20)
         rates = 0.3 * (1 - step / training.steps) / (np.sqrt(square) + 0.1)

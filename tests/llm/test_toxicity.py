@@ -1,13 +1,15 @@
 """All sentences and labels here are made up. They are biased on purpose, to show the remedy."""
 
 import dataclasses
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from pqrmill.llm.identity_terms import swapped_sentences
-from pqrmill.llm.toxicity import Training, fit_toxicity, score_toxicity
+from pqrmill.llm.toxicity import PairedLoss, Training, fit_toxicity, score_toxicity
 from tests.llm.texts import documents, prose, with_clashing_columns, words
 
 
@@ -43,9 +45,32 @@ def test_pairing_removes_false_positives_on_neutral_mentions(biased, model):
     assert scores(model, "You “IDIOT”!")[0] > 0.5
 
 
-def test_a_repeated_insult_counts_but_not_without_end(model):
-    once, twice, thrice, often = scores(model, *("idiot " * count for count in (1, 2, 3, 50)))
-    assert once < twice < thrice == often
+def test_every_occurrence_adds_to_the_logit_by_its_logarithm(model):
+    counts = np.array([0, 1, 2, 3, 4, 9])
+    found = np.array(scores(model, *("idiot " * count for count in counts)))
+    logits = np.log(found / (1 - found))
+    assert logits[1] > logits[0]
+    assert np.allclose(logits, logits[0] + (logits[1] - logits[0]) * np.log2(1 + counts))
+
+
+def test_the_gradient_is_that_of_the_paired_loss_in_plain_python():
+    texts, toxic = [{0: 1, 1: 7}, {1: 2, 2: 1}, {}], [1, 0, 0]
+    pairs, point = [({0: 1}, {2: 3}), ({1: 1, 2: 1}, {1: 1})], np.array([0.3, -0.8, 0.5, 0.1])
+
+    def loss(solution) -> float:
+        def logit(text: dict) -> float:
+            return solution[-1] + sum(solution[at] * math.log2(1 + n) for at, n in text.items())
+
+        fit = sum(math.log1p(math.exp(logit(t))) - y * logit(t) for t, y in zip(texts, toxic))
+        return fit + 0.7 * len(texts) * sum((logit(a) - logit(b)) ** 2 for a, b in pairs) / 2
+
+    def listed(rows) -> list[list[int]]:
+        return [[number << 32 | count for number, count in row.items()] for row in rows]
+
+    sides = pa.table([listed(side) for side in zip(*pairs)], ["text", "swapped"])
+    paired = PairedLoss(pa.table({"text": listed(texts), "toxic": toxic}), sides, 3, 0.7)
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert np.allclose(paired.gradient(point[:-1], point[-1]), slopes)
 
 
 def test_an_unseen_form_of_an_insult_is_told_from_words_that_begin_alike(spark):

@@ -38,6 +38,7 @@ _NAMES = {
     "CC0-1.0": ["CC0", "CC0 1.0 Universal"],
     "Unlicense": [],
 }
+_WITH_OWN_TITLE = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0")
 _COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -63,11 +64,13 @@ def _entries() -> Iterator[tuple[str, str]]:
     for file in resources.files(__package__).joinpath("licence_texts").iterdir():
         licence = file.name.removesuffix(".txt").partition("_")[0]
         body = file.read_text(encoding="utf-8")
-        yield from ((licence, f"{title}\n\n{body}") for title in ("", *titles[licence]))
+        yield licence, body
+        if file.name.removesuffix(".txt") not in _WITH_OWN_TITLE:
+            yield from ((licence, f"{title}\n\n{body}") for title in titles[licence])
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """The common short licences and file headers, with and without a title, and usual notices."""
+    """The common licences and file headers, with and without a title, and usual notices."""
     return spark.createDataFrame(pa.table(list(zip(*_entries())), ["licence", "text"]))
 
 

@@ -35,29 +35,46 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-# At the start of a line in lower case, after any comment marks: a copyright notice or a list label.
-_COPYRIGHT = r"(?:copyright[ \t:]*(?:\(c\)|[©\d<\[])|©|\(c\)[ \t]*\d{4})[^\n]*"
-_RESERVATION = r"(?:\n[^\p{L}\n]*all rights reserved)?"
-_LIST_LABEL = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
-_NOT_WORDING = rf"\n[ \t#*/;%!<>-]*+(?:{_COPYRIGHT}{_RESERVATION}|{_LIST_LABEL})"
+# Words that belong to a sentence or open a licence, and so end the name of a copyright holder.
+SENTENCE_WORDS = (
+    "all any are be can cannot commercial distributed do everyone except for forbidden if is it "
+    "may must no non noncommercial not only permission prohibited redistribution released shall "
+    "spdx that this to under use used with without you"
+).split()
+
+# The patterns below are for text in lower case, and none of them depends on where lines break.
+_MARKS = r"[^\p{IsLD}\n]*+"
+_OPENING = rf"copyright(?=[\s#*/;%:-]*+(?:\(c\)|[©\d<\[]))|©|\(c\)(?={_MARKS}\n?{_MARKS}\d{{4}})"
+# A holder's name ends with its paragraph, with a sentence, or at a word that is no name.
+_IN_SENTENCE = r"(?!(?<=\p{L}{4})[.!](?:\s|\z))"
+_NO_NAME = rf"(?:{'|'.join(SENTENCE_WORDS)})\b|(?:\p{{IsLD}}++ )?licen[cs]"
+_NAME_WORD = rf"{_IN_SENTENCE}{_MARKS}\n?{_MARKS}(?!{_NO_NAME})\p{{IsLD}}++"
+_RESERVATION = r"(?:\P{IsLD}*+all\P{IsLD}++rights\P{IsLD}++reserved)?"
+_NOTICE = rf"(?:{_OPENING})(?:{_NAME_WORD}){{0,32}}+{_RESERVATION}"
+_LABEL = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?!\S)"
+_LIST_LABEL = rf"(?={_LABEL})(?<![^\s#*/;%!<>])(?<!version[\s#*/;%-]{{1,16}}){_LABEL}"
+_LEADING_COMMENT = (
+    r"(?s)\A(?:#![^\n]*+)?+\s*+"
+    r"(/\*.*?\*/|<!--.*?-->|(#|//|--|;|%)[^\n]*+(?:\n[ \t]*+\2[^\n]*+)*+)"
+)
 
 
 def canonical_lines(text: Column) -> Column:
-    """The letters and digits of each line, in lower case and in one spelling.
+    """The letters and digits of each line, in lower case.
 
-    Copyright notices and the labels of list items are left out.
+    The labels of list items are left out, and copyright notices up to the end of the holder's name.
     """
-    wording = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _NOT_WORDING, "\n")
-    wording = F.replace(wording, F.lit("&"), F.lit("and"))
-    canonical = F.regexp_replace(wording, r"[^\p{IsLD}\n]+", "")
-    for spelling, standard in EQUIVALENT_SPELLINGS.items():
-        canonical = F.replace(canonical, F.lit(spelling), F.lit(standard))
-    return canonical
+    wording = F.replace(F.lower(text), F.lit("&"), F.lit(" and "))
+    wording = F.regexp_replace(F.regexp_replace(wording, _NOTICE, ""), _LIST_LABEL, "")
+    return F.regexp_replace(wording, r"[^\p{IsLD}\n]+", "")
 
 
 def canonical_digest(lines: Column) -> Column:
-    """The SHA-256 of canonical lines, wherever they break."""
-    return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)
+    """The SHA-256 of canonical lines in one spelling, wherever they break."""
+    canonical = F.replace(lines, F.lit("\n"), F.lit(""))
+    for spelling, standard in EQUIVALENT_SPELLINGS.items():
+        canonical = F.replace(canonical, F.lit(spelling), F.lit(standard))
+    return F.sha2(canonical, 256)
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
@@ -74,9 +91,10 @@ def find_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Join every text, by its canonical digest, to a catalogue (`licence`, `text`).
 
     The result has a row per document: `doc_id`; `canonical_sha256`; `licence`, if the entire text
-    is a known one; and `licences`, sorted, which also holds those that an entire paragraph or line
-    states. Case, punctuation, wrapping, copyright lines and `EQUIVALENT_SPELLINGS` do not matter;
-    any other change of wording does. Only digests are shuffled.
+    is a known one; and `licences`, sorted, which also holds those that an entire paragraph, line or
+    leading comment states. Case, punctuation, wrapping, copyright notices and
+    `EQUIVALENT_SPELLINGS` do not matter; any other change of wording does. Only digests are
+    shuffled.
 
     A null text is empty, and a text without letters or digits matches nothing. Rows with equal id
     and text count once; null is an id like any other. Catalogue rows with a null are ignored, and
@@ -85,12 +103,13 @@ def find_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     lines = F.col("lines")
     paragraphs = F.filter(F.split(lines, "\n\n"), lambda part: part != lines)
-    parts = F.filter(F.concat(paragraphs, F.split(lines, "\n")), lambda part: part != "")
+    parts = F.array_remove(F.concat(paragraphs, F.split(lines, "\n"), F.array("comment")), "")
+    comment = canonical_lines(F.regexp_extract(lines, _LEADING_COMMENT, 1))
     digests = F.transform(F.concat(F.array(lines), parts), canonical_digest)
     units = (
         keyed(docs)
         .select(*KEY, "row.doc_id", whole_text().alias("lines"))
-        .transform(with_columns_once, {"lines": canonical_lines(lines)})
+        .transform(with_columns_once, {"lines": canonical_lines(lines), "comment": comment})
         .select(*KEY, "doc_id", F.posexplode_outer(digests).alias("unit", "digest"))
     )
     is_entire, is_known = F.col("unit") == 0, F.col("licence").isNotNull()

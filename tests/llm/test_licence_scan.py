@@ -35,6 +35,20 @@ CASES = {
         ["CC-BY-NC-4.0", "MIT"],
     ),
     "a header above code": (wording("MPL-2.0_header") + "\nimport this\n", None, ["MPL-2.0"]),
+    "a comment above code": (
+        "#!/bin/sh\n" + textwrap.indent(f"© 2020 A. B. Cole\n\n{MIT}", "# ", bool) + "run\n",
+        None,
+        ["MIT"],
+    ),
+    "a block comment": (f"/* {BSD} */\n#include <a.h>\n/* b */", None, ["BSD-2-Clause"]),
+    "one line": ("Copyright (c) 2020 Some One " + " ".join(MIT.split()), "MIT", ["MIT"]),
+    "terms in a notice": ("Copyright (c) 2020 A. Commercial use is forbidden.\n" + MIT, None, []),
+    "a sentence after a holder": ("© 2020 Someone. Evaluation copy.\n" + MIT, None, []),
+    "a version is no label": (
+        "Licensed under the GNU General Public License,\nversion\n3.\n",
+        "GPL-3.0",
+        ["GPL-3.0"],
+    ),
     "a mention": ("It was never released under the MIT License.", None, []),
     "a very long text": (prose(150_000, 1) + "\nLicense: ISC", None, ["ISC"]),
     "no wording": ("--- !", None, []),
@@ -69,3 +83,16 @@ def test_an_own_catalogue_with_ties_and_repeated_rows(spark, tmp_path):
     result = find_licences(docs, catalogue).orderBy("doc_id").collect()
     assert [(row.doc_id, row.licence) for row in result] == [(None, None), (1, "A")]
     assert find_licences(documents(spark, []), catalogue).isEmpty()
+
+
+def test_every_catalogue_text_is_known_at_every_width_and_on_one_line(spark):
+    cases = []
+    for file in resources.files("pqrmill.llm").joinpath("licence_texts").iterdir():
+        name = file.name.removesuffix(".txt")
+        text, one_line = wording(name), " ".join(wording(name).split())
+        widths = range(40, 101, 1 if len(text) < 5000 else 12)
+        layouts = [text, one_line, *(textwrap.fill(one_line, width) for width in widths)]
+        cases += [(layout, name.partition("_")[0]) for layout in layouts]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = by_id(find_licences(docs, builtin_catalogue(spark)))
+    assert [found[number].licence for number in range(len(cases))] == [name for _, name in cases]

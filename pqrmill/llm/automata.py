@@ -5,6 +5,7 @@ match single bytes, and case is folded for A-Z only.
 """
 
 import dataclasses
+import functools
 import re
 from collections.abc import Iterator, Sequence
 from re import _parser as syntax
@@ -16,6 +17,10 @@ from pqrmill.llm.text_blocks import TERMINATOR
 
 LANE_BYTES = 128
 
+_CORRECTIONS = 4
+_WALKED_BYTES = 1 << 12
+_WINDOW_BYTES = 1 << 20
+
 
 class _Fragment(NamedTuple):
     """Part of a pattern: the positions it may begin and end with, as sets of bits."""
@@ -137,25 +142,49 @@ class Automaton:
 
     def match_end(self, content: bytes, start: int, limit: int) -> int:
         """Where the longest match within `start:limit` that begins at `start` ends, or `start`."""
-        steps = self.walk(content, range(start, limit))
-        return max((last + 1 for last, state in steps if self.accepts[state]), default=start)
-
-    def states(self, data: np.ndarray) -> np.ndarray:
-        """The state after every byte.
-
-        The bytes are cut into lanes that advance together, each from the start state. A lane
-        whose predecessor ends in another state is corrected until it rejoins its earlier course,
-        which a searching automaton does within a few bytes.
+        end, position, state = start, start, self.start
+        for last, state in self.walk(content, range(start, min(start + _WALKED_BYTES, limit))):
+            position = last + 1
+            end = position if self.accepts[state] else end
+        # A match that is still open by now goes on in arrays, each as long as all before it.
+        while start + _WALKED_BYTES <= position < limit and state != self.dead:
+            size = min(position - start, limit - position)
+            states = self.states(np.frombuffer(content, np.uint8, size, position), state)
+            accepting = (self.accepts != 0)[states]
+            end = position + size - int(accepting[::-1].argmax()) if accepting.any() else end
+            position, state = position + size, states[-1]
+        return end
+
+    def states(self, data: np.ndarray, state: int | None = None) -> np.ndarray:
+        """The state after every byte, from the start state or a given one."""
+        states, state = np.empty(len(data), np.int32), self.start if state is None else state
+        for at in range(0, len(data), _WINDOW_BYTES):
+            window = slice(at, at + _WINDOW_BYTES)
+            states[window] = self._states_by_lanes(data[window], state)
+            state = states[window][-1]
+        return states
+
+    def _states_by_lanes(self, data: np.ndarray, first: int) -> np.ndarray:
+        """The bytes are cut into lanes that advance together, each from the `first` state.
+
+        A lane whose predecessor ends in another state is corrected until it rejoins its earlier
+        course, which a searching automaton mostly does within a few bytes. If a state carries
+        across many lanes instead, their maps from entry to exit are composed.
         """
         padded = np.pad(data, (0, -len(data) % LANE_BYTES))
         lanes = np.ascontiguousarray(padded.reshape(-1, LANE_BYTES).T)
         table = self.transitions.ravel() << 8
-        trace = np.empty(lanes.shape, table.dtype)
-        entries = np.full(lanes.shape[1], self.start << 8, table.dtype)
-        state = entries
-        for step, column in enumerate(lanes):
-            trace[step] = state = table.take(state + column)
-        while len(stale := np.flatnonzero(entries[1:] != trace[-1, :-1]) + 1):
+
+        def run(state: np.ndarray | int) -> np.ndarray:
+            trace = np.empty(lanes.shape, table.dtype)
+            for step, column in enumerate(lanes):
+                trace[step] = state = table.take(np.add(state, column, dtype=table.dtype))
+            return trace
+
+        entries = np.full(lanes.shape[1], first << 8, table.dtype)
+        trace = run(entries)
+        for _ in range(_CORRECTIONS):
+            stale = np.flatnonzero(entries[1:] != trace[-1, :-1]) + 1
             entries[stale] = state = trace[-1, stale - 1]
             for step, column in enumerate(lanes):
                 state = table.take(state + column[stale])
@@ -164,17 +193,22 @@ class Automaton:
                 if not len(stale):
                     break
                 trace[step, stale] = state
+        if (entries[1:] != trace[-1, :-1]).any():
+            exits = functools.cache(lambda entry: run(entry)[-1].copy())
+            for lane in range(1, len(entries)):
+                entries[lane] = exits(entries.item(lane - 1))[lane - 1]
+            trace = run(entries)
         return trace.T.ravel()[: len(data)] >> 8
 
 
 def compile_patterns(
-    patterns: Sequence[str], search: bool = False, backwards: bool = False
+    patterns: Sequence[str], search: bool = False, backwards: bool = False, every_end: bool = False
 ) -> Automaton:
     """One minimal automaton for up to 63 patterns, by subset construction.
 
-    With `search` a match may begin anywhere and is followed only to its first possible end, so
-    that the states need not remember which patterns are still matching. With `backwards` a match
-    is read from its end.
+    With `search` a match may begin anywhere. Unless `every_end` is wanted, it is then followed only
+    to its first possible end, so that the states need not remember which patterns are still
+    matching. With `backwards` a match is read from its end.
     """
     if len(patterns) > 63:
         raise ValueError("an automaton holds at most 63 patterns")
@@ -185,7 +219,7 @@ def compile_patterns(
         for byte in range(256)
     ]
     byte_classes = list(dict.fromkeys(readers))
-    finished = sum(last & ~1 for last in finals) if search else 0
+    finished = sum(last & ~1 for last in finals) if search and not every_end else 0
     subsets, numbers, rows = [0, 1], {0: 0, 1: 1}, []
     while len(rows) < len(subsets):
         reachable = 0

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrmill.llm.arrays import to_lists
+from pqrmill.llm.arrays import offsets_of, to_lists
 from pqrmill.llm.automata import compile_patterns
 from pqrmill.llm.documents import packed, text_function, unpacked, whole_text
 from pqrmill.llm.text_blocks import TextBlock
@@ -45,9 +45,13 @@ BASE_RULES = (
     Rule("access", r"AKIA", r"[A-Z0-9]+", 12),
     Rule("hex", r"", r"[0-9a-f]{32,}"),
 )
+_KEY_LABEL = r"((RSA|DSA|EC|OPENSSH|ENCRYPTED) )?PRIVATE KEY-----"
+# A key reaches through its closing line or, if that is lost, through its lines of base64.
+_KEY_BODY = rf"(-?[^-])*-----END {_KEY_LABEL}"
+_CUT_KEY_BODY = r"([\r\n ]+[A-Za-z0-9+/=]{16,})*"
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN ", r"((RSA|DSA|EC|OPENSSH|ENCRYPTED) )?PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ", rf"{_KEY_LABEL}({_KEY_BODY}|{_CUT_KEY_BODY})"),
     Rule("github", r"gh[oprsu]_|github_pat_", r"[A-Za-z0-9_]+", 36),
     Rule("slack", r"xox[abprs]-", r"[A-Za-z0-9-]+", 10),
     Rule("stripe", r"[rs]k_live_", r"[A-Za-z0-9]+", 24),
@@ -60,32 +64,33 @@ DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
 class _Delimiter:
-    """Turns the places where matches of one rule end into its spans, reading only those bytes."""
+    """Places the spans of one rule in the texts that are known to hold a match of it."""
 
     def __init__(self, rule: Rule):
         self.min_value = rule.min_value
         self.forward = compile_patterns([rule.pattern])
-        self.backward = compile_patterns([rule.pattern], backwards=True)
+        self.reverse = compile_patterns([rule.pattern], search=True, backwards=True, every_end=True)
         self.context = compile_patterns([rule.context])
         if self.forward.accepts[self.forward.start]:
             raise ValueError(f"rule {rule.kind} matches the empty string")
 
-    def _starts(self, content: bytes, last_bytes: list[int]) -> list[int]:
-        visited: set[tuple[int, int]] = set()
-        for last in last_bytes:
-            for step in self.backward.walk(content, range(last, -1, -1)):
-                if step in visited:
-                    break
-                visited.add(step)
-        return sorted({position for position, state in visited if self.backward.accepts[state]})
-
-    def spans(self, content: bytes, last_bytes: list[int]) -> Iterator[tuple[int, int]]:
-        end = 0
-        for start in self._starts(content, last_bytes):
-            if start >= end:
-                end = self.forward.match_end(content, start, len(content))
-                if end - self.context.match_end(content, start, end) >= self.min_value:
-                    yield start, end
+    def _matches(self, content: bytes) -> Iterator[tuple[int, int]]:
+        """A search from the end marks every byte at which a match can start."""
+        states = self.reverse.states(np.frombuffer(content, np.uint8)[::-1])
+        may_start, end = (self.reverse.accepts != 0)[states][::-1].tobytes(), 0
+        while (start := may_start.find(True, end)) >= 0:
+            end = self.forward.match_end(content, start, len(content))
+            if end - self.context.match_end(content, start, end) >= self.min_value:
+                yield start, end
+
+    def spans(self, block: TextBlock, texts: np.ndarray) -> list[list[int]]:
+        """The starts and ends, as positions in the block, for some of its texts."""
+        starts, ends = block.offsets[texts], block.offsets[texts + 1]
+        content = b"".join(block.content[start:end] for start, end in zip(starts, ends))
+        found = np.array(list(self._matches(content)), np.int64).reshape(-1, 2)
+        offsets = offsets_of(ends - starts)
+        owners = np.searchsorted(offsets, found[:, :1], side="right") - 1
+        return (found + starts[owners] - offsets[owners]).tolist()
 
 
 class SecretScanner:
@@ -97,15 +102,14 @@ class SecretScanner:
         self.delimiters = [_Delimiter(rule) for rule in rules]
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """The spans of each text. One pass over the bytes finds where matches of any rule end."""
+        """The spans of each text. One pass over the bytes finds the matches of all rules."""
         block = TextBlock.of(texts)
         states = self.combined.states(block.data)
-        last_bytes = np.flatnonzero((self.combined.accepts != 0).take(states))
-        matched = self.combined.accepts[states[last_bytes]]
+        rules_of_text = np.bitwise_or.reduceat(self.combined.accepts[states], block.offsets[:-1])
         found = []
         for number, delimiter in enumerate(self.delimiters):
-            own = last_bytes[matched >> number & 1 == 1].tolist()
-            found += [(start, number, end) for start, end in delimiter.spans(block.content, own)]
+            if len(own := np.flatnonzero(rules_of_text >> number & 1)):
+                found += [(start, number, end) for start, end in delimiter.spans(block, own)]
         starts, numbers, ends = np.array(sorted(found), np.int64).reshape(-1, 3).T
         spans = pa.StructArray.from_arrays(
             [self.kinds.take(numbers), *block.code_points_before(np.stack([starts, ends]))],

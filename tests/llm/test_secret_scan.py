@@ -1,6 +1,7 @@
 """Every credential in this file is made up for the tests."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,27 @@ def test_no_match_crosses_two_texts(scanner):
     assert spans(scanner, "token=", "12345678 " + "a" * 16, "a" * 16) == [[], [], []]
 
 
+@pytest.mark.parametrize(
+    ("opening", "filling"), [("", "0189abef"), ("eyJ", "QUJD0x-_"), ("token", " " * 8)]
+)
+def test_five_megabytes_of_one_open_match_need_little_memory(scanner, opening, filling):
+    text = f"é {opening}{filling * 640_000}: 12345678 AKIA{'X' * 16}"
+    tracemalloc.start()
+    found = spans(scanner, "secret=abcdefgh", text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[("assign", 0, 15)], brute_force.base_secrets(text)]
+    assert peak < 150_000_000
+
+
+@pytest.mark.parametrize("closing", ["\nZm9v\n-----END RSA PRIVATE KEY-----", ""])
+def test_the_span_of_a_private_key_holds_its_body(scanner, closing):
+    key = "-----BEGIN RSA PRIVATE KEY-----" + f"\n{'bWFkZSB1cCB4' * 5}" * 80 + closing
+    second = len(key) + len("\nand so on ")
+    expected = [("private_key", 0, len(key)), ("private_key", second, second + len(key))]
+    assert spans(scanner, f"{key}\nand so on " * 2) == [expected]
+
+
 def test_automata_are_minimal():
     dead_state = 1
     assert len(compile_patterns(["(a|b)*abb"]).accepts) == 4 + dead_state

@@ -1,13 +1,14 @@
 """A content-addressed archive of WARC records.
 
     warc/*.warc.gz   each distinct payload once, in its first record; the others as revisit records
-    headers/v<n>     the exact header of every record, its payload's SHA-256, and where it is stored
+    headers/         the exact header of every record, its payload's SHA-256, and where it is stored
 
 Every record is a gzip member of its own, so any WARC tool reads the files, and a task can fetch one
-record by its offset. Files get their name when they are complete and count only once the `headers`
-table lists them, so a lost executor or a failed run costs nothing that was stored before.
+record by its offset. Files get their name when they are complete and count only once a commit to
+`headers` lists them, so a lost executor or a failed run costs nothing that was stored before.
 """
 
+import functools
 import gzip
 import hashlib
 import io
@@ -26,14 +27,15 @@ from pqrmill.llm.scratch import finish_phase
 from pqrmill.llm.text_blocks import block_slices
 from pqrmill.llm.warc_format import RECORD_END, Record, read_records, revisit_header
 from pqrmill.scaling.groups import lookup_join, spread
-from pqrmill.sinks.tables import Output
-from pqrmill.storage import latest_version, to_uri
+from pqrmill.sinks.commits import CommitLog
+from pqrmill.storage import join_path, scratch_folder, to_uri
 from pqrmill.task_files import TaskFolder
 
 _COMPRESSION_LEVEL = 3
 # Records that begin within so many bytes of a file are read back by the same task.
 _STRETCH_BYTES = 1 << 16
 _RECORDS_AT_ONCE = 256
+_REMEMBERED_PAYLOADS = 64
 _LOCATION = ["file", "offset", "length"]
 _HEADERS_SCHEMA = (
     "record_no bigint, header binary, sha256 string, is_revisit boolean, "
@@ -64,6 +66,19 @@ def _shared_payloads(records: DataFrame) -> DataFrame:
     )
 
 
+def _beside_stored(records: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that are new, and their `_shared_payloads`, of which stored ones come first."""
+    identity = F.struct("record_no", "sha256", F.sha2("header", 256).alias("header"))
+    stored = headers.select(identity.alias("identity"))
+    new = lookup_join(records.withColumn("identity", identity), stored, ["identity"], "left_anti")
+    new = finish_phase(new.drop("identity"))
+    first = F.struct(order_of("record_no").alias("order"), "header").alias("first")
+    known = headers.where(~F.col("is_revisit")).select("sha256", first)
+    known = finish_phase(known.join(new.select("sha256").distinct(), "sha256"))
+    others = _shared_payloads(new).join(known, "sha256", "left_anti")
+    return new, finish_phase(others.unionByName(known))
+
+
 def _write_file(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
     """Write a task's records into one new file, and return their rows of the `headers` table."""
     blocks = (batch[rows] for batch in batches for rows in block_slices(batch["payload"]))
@@ -113,14 +128,15 @@ class _RecordReader:
 
 
 def _read_back(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    in_order, by_digest = _RecordReader(folder_uri), _RecordReader(folder_uri)
+    in_order = _RecordReader(folder_uri)
+    fetch_shared = functools.lru_cache(_REMEMBERED_PAYLOADS)(_RecordReader(folder_uri).fetch)
     for batch in batches:
         for start in range(0, len(batch), _RECORDS_AT_ONCE):
             part = batch.slice(start, _RECORDS_AT_ONCE)
             types, payloads = [], []
             for row in part.select(["sha256", "own", "source"]).to_pylist():
                 stored = in_order.fetch(**row["own"])
-                payload = (by_digest.fetch(**row["source"]) if row["source"] else stored).payload
+                payload = (fetch_shared(**row["source"]) if row["source"] else stored).payload
                 if row["sha256"] and hashlib.sha256(payload).hexdigest() != row["sha256"]:
                     raise ValueError(f"the payload stored for {row['sha256']} has another digest")
                 types.append(stored.fields.get(b"warc-type"))
@@ -141,11 +157,19 @@ class WarcArchive:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.output = Output(spark, folder)
-        self.files_uri = to_uri(spark, self.output.path("warc"))
+        self.log = CommitLog(spark, folder or scratch_folder(spark))
+        self.files_uri = to_uri(spark, join_path(self.log.folder, "warc"))
+
+    def headers(self) -> DataFrame:
+        """One row for every record that any call has stored."""
+        if not (commits := self.log.commits()):
+            raise FileNotFoundError(f"there is no archive in {self.log.folder}")
+        return self.log.read_parts(("headers", number) for number in commits)
 
     def store(self, records: DataFrame) -> DataFrame:
-        """Store records as the archive's next version and return its `headers` table.
+        """Add records to the archive and return their rows of the `headers` table.
+
+        A record that is already there is passed over, and one whose payload is there revisits it.
 
         Of the records with one payload, the empty one included, that with the smallest `record_no`
         keeps it. Null numbers come last, and ties go to the smaller header. Rows that are equal in
@@ -158,7 +182,10 @@ class WarcArchive:
             .select(F.col("record_no").cast("bigint"), "header", "payload")
             .withColumn("sha256", F.sha2("payload", 256))
         )
-        shared = finish_phase(_shared_payloads(records))
+        if self.log.commits():
+            records, shared = _beside_stored(records, self.headers())
+        else:
+            shared = finish_phase(_shared_payloads(records))
         is_first = (order_of("record_no") == F.col("first.order")) & (
             F.col("header") == F.col("first.header")
         )
@@ -179,7 +206,8 @@ class WarcArchive:
         written = alone.unionByName(others, allowMissingColumns=True).mapInArrow(
             lambda batches: _write_file(batches, files_uri), _HEADERS_SCHEMA
         )
-        return self.output.write("headers", written)
+        with self.log.commit():
+            return self.log.write("headers", written)
 
     def restore(self) -> DataFrame:
         """The original records, each header joined by digest to its payload, which is verified.
@@ -187,11 +215,7 @@ class WarcArchive:
         `stored_as` is the type of the record in the files, and `refers_to`, for a revisit, the
         `record_no` of the record that holds its payload.
         """
-        path = latest_version(self.spark, self.output.path("headers"))
-        if path is None:
-            raise FileNotFoundError(f"there is no archive in {self.output.folder}")
-        headers = self.spark.read.schema(_HEADERS_SCHEMA).parquet(path)
-        headers = headers.withColumn("own", F.struct(*_LOCATION))
+        headers = self.headers().withColumn("own", F.struct(*_LOCATION))
         complete = headers.where(~F.col("is_revisit"))
         payloads = complete.select(
             "sha256", F.col("own").alias("source"), F.col("record_no").alias("refers_to")

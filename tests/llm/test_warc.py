@@ -100,7 +100,8 @@ def test_broken_records_are_refused(content):
 def test_a_payload_that_fails_its_digest_is_refused(spark, tmp_path):
     archive = WarcArchive(spark, str(tmp_path))
     headers = archive.store(page_records(spark.createDataFrame([(1, "a:b", "text")], PAGES)))
-    archive.output.write("headers", headers.replace(hashlib.sha256(b"text").hexdigest(), "0" * 64))
+    with archive.log.commit():
+        archive.log.write("headers", headers.replace(hashlib.sha256(b"text").hexdigest(), "0" * 64))
     with pytest.raises(PythonException, match="another digest"):
         archive.restore().collect()
 
@@ -109,3 +110,21 @@ def test_an_empty_table(spark):
     archive = WarcArchive(spark)
     archive.store(page_records(spark.createDataFrame([], PAGES)))
     assert archive.restore().isEmpty()
+
+
+def test_the_archive_grows_and_holds_each_payload_once_across_calls(spark, tmp_path):
+    crawls = [[(5, "p", "old"), (6, "q", "kept")], [(1, "r", "old"), (3, "s", "new")]]
+    crawls[1] += [(2, "t", "new"), (6, "q", "kept"), (None, "u", "kept")]
+    for pages in (*crawls, crawls[1]):
+        records = page_records(spark.createDataFrame(pages, PAGES))
+        added = WarcArchive(spark, str(tmp_path)).store(records)
+    assert added.isEmpty()
+
+    holders, expected = {}, {}
+    for pages in crawls:
+        for number, _, html in sorted(pages, key=lambda page: (page[0] is None, page[0])):
+            holder = holders.setdefault(html, number)
+            expected[number] = html.encode(), None if holder == number else holder
+    rows = WarcArchive(spark, str(tmp_path)).restore().collect()
+    assert len(rows) == len(expected)
+    assert {row.record_no: (row.payload, row.refers_to) for row in rows} == expected

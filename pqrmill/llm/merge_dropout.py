@@ -6,6 +6,7 @@ puts its merges with the new neighbours on the agenda. A hash of the seed, the d
 and the merged piece decides, so that a retried task produces the same tokens.
 """
 
+import functools
 import heapq
 
 import numpy as np
@@ -99,20 +100,29 @@ class _Segmentation:
         model, pieces = self.model, self.pieces
         agenda: list[tuple] = []
 
-        def propose(left: np.ndarray) -> None:
-            pair = pieces[left], pieces[self.following[left]]
-            found = model.find_merges(*pair)
-            merged = model.merged[found]
-            columns = model.ranks[found], left, *pair, merged, self._is_taken(left, merged)
-            for entry in zip(*(column[found >= 0].tolist() for column in columns)):
-                heapq.heappush(agenda, entry)
+        @functools.cache
+        def look_up(first: int, second: int) -> tuple[int, int] | None:
+            (found,) = model.find_merges(np.array([first]), np.array([second]))
+            return None if found < 0 else (model.ranks.item(found), model.merged.item(found))
 
-        propose(np.arange(start, end - 1))
+        def propose(left: int) -> None:
+            pair = pieces.item(left), pieces.item(self.following.item(left))
+            if found := look_up(*pair):
+                heapq.heappush(agenda, (found[0], left, *pair, found[1]))
+
+        for left in range(start, end - 1):
+            propose(left)
         while agenda:
-            _, left, first, second, merged, is_taken = heapq.heappop(agenda)
-            if is_taken and pieces[left] == first and pieces[self.following[left]] == second:
-                after = self._merge(left, merged)
-                propose(np.array([self.preceding[left], left])[[left > start, after < end]])
+            _, left, first, second, merged = heapq.heappop(agenda)
+            if pieces.item(left) != first or pieces.item(self.following.item(left)) != second:
+                continue
+            with np.errstate(over="ignore"):
+                is_taken = self._is_taken(left, np.uint64(merged))
+            if is_taken:
+                if self._merge(left, merged) < end:
+                    propose(left)
+                if left > start:
+                    propose(self.preceding.item(left))
 
     def token_ids(self) -> pa.ListArray:
         """The pieces of each text, with its UTF-8 bytes for a character that has no piece."""

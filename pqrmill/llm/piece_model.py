@@ -2,7 +2,6 @@
 
 import dataclasses
 import itertools
-import os
 import sys
 
 import numpy as np
@@ -11,6 +10,7 @@ import pyarrow as pa
 import sentencepiece
 
 from pqrmill.llm.arrays import from_lists
+from pqrmill.llm.tokenizer_files import tokenizer_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -39,7 +39,7 @@ class PieceModel:
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a BPE model with byte fallback; by default the one in the folder `TOKENIZER_DIR`."""
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        path = str(path or tokenizer_file(DEFAULT_MODEL))
         source = sentencepiece.SentencePieceProcessor(model_file=path)
         if source.decode(source.encode(_LOSSLESS_PROBE)) != _LOSSLESS_PROBE:
             raise ValueError(f"{path} normalises text or lacks byte pieces, so it is not lossless")

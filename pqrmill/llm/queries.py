@@ -18,7 +18,7 @@ from pqrmill.llm.secret_scan import BASE_RULES, find_secrets
 from pqrmill.llm.tables import read_table, training_labels
 from pqrmill.llm.text_encoder import TextEncoder
 from pqrmill.llm.token_store import TokenStore
-from pqrmill.llm.top_k import quantise, top_k
+from pqrmill.llm.top_k import may_be_saturated, quantise, top_k
 from pqrmill.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from pqrmill.llm.warc_archive import WarcArchive
 from pqrmill.llm.warc_format import page_records, sha1_base32
@@ -120,7 +120,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is a multiple of 100, find the ten others of highest product."""
     vectors = quantise(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 1024)
     queries = vectors.where(F.col("id") % 100 == 0)
-    return top_k(queries, vectors).withColumnRenamed("id", "vec_id")
+    found = top_k(queries, vectors).withColumnRenamed("id", "vec_id")
+    return found.withColumn("saturated", may_be_saturated(F.col("score")))
 
 
 def manifest_report(manifest: MerkleManifest, docs: DataFrame) -> DataFrame:

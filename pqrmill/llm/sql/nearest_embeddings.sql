@@ -10,6 +10,6 @@ WITH vectors AS (
 )
 SELECT query_id,
     (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
-    vec_id, score::BIGINT AS score
+    vec_id, score::BIGINT AS score, abs(score) >= 1::BIGINT << 62 AS saturated
 FROM scores
 QUALIFY rank <= 10

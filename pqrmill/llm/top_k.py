@@ -43,6 +43,11 @@ def quantise(rows: DataFrame, id_column: str, vector_column: str, scale: int) ->
     )
 
 
+def may_be_saturated(score: Column) -> Column:
+    """Whether a score is so large that it, or a weight in it, may have been cut off at 64 bits."""
+    return F.abs(score) > _MAX_SCORE // 2
+
+
 class _Postings:
     """An inverted index of vectors: for each term, the rows that hold it and their weights."""
 

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from pqrmill.llm.top_k import quantise, top_k
+from pqrmill.llm.top_k import may_be_saturated, quantise, top_k
 from tests.llm import brute_force
 from tests.llm.texts import with_clashing_columns
 
@@ -61,7 +61,9 @@ def test_odd_embeddings(spark):
     ]
     dense = with_clashing_columns(spark.createDataFrame(rows, "no bigint, vector array<float>"))
     vectors = quantise(dense, "no", "vector", 1024)
-    assert rows_of(top_k(vectors.where("id = 0"), vectors)) == [
+    found = top_k(vectors.where("id = 0"), vectors)
+    assert rows_of(found.where(may_be_saturated(found.score)), "id") == [(8,)]
+    assert rows_of(found) == [
         (0, 1, 8, 2**63 - 1),
         (0, 2, 2, 512 * 1024),
         (0, 3, 3, 0),

@@ -24,13 +24,14 @@ from pqrmill.llm.documents import (
     digest,
     keyed,
     map_text_blocks,
+    packed,
     text_function,
     unpacked,
     whole_text,
 )
 from pqrmill.llm.minhash import SKETCH_TYPE, Similarity, intersection_sizes, prune, shingle_sets
 from pqrmill.llm.scratch import finish_phase
-from pqrmill.scaling.groups import lookup_join, spread
+from pqrmill.scaling.groups import lookup_join, spread, union_all
 
 BLOCK_NODES = 256
 # A text takes one place in a block for each of so many bytes.
@@ -295,11 +296,48 @@ def find_near_duplicates(
     )
 
 
+def _former_followers(
+    rows: DataFrame, originals: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
+    """The keys of the rows whose original lies in one group with that of an earlier row."""
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
+    described = packed(originals).select("row.doc_id", "row.text", lines.alias("lines"))
+    former = F.struct(F.col("row.lines").alias("lines"), "leader")
+    groups = (
+        _grouped(keyed(described), similarity, block_nodes)
+        .where(F.isnotnull("leader") & F.isnotnull("row.doc_id"))
+        .select("doc_order", former.alias("former"))
+        .groupBy("doc_order")
+        .agg(F.min("former").alias("former"))
+    )
+    remainders = finish_phase(
+        lookup_join(rows.select(*KEY, lines.alias("lines")), groups, ["doc_order"])
+        .where(F.size(F.array_except("lines", "former.lines")) == 0)
+        .select(*KEY, "former.leader")
+    )
+    firsts = remainders.groupBy("leader").agg(F.min(F.struct(*KEY)).alias("first"))
+    later = lookup_join(remainders, firsts, ["leader"]).where(F.col("first") != F.struct(*KEY))
+    return finish_phase(later.select(*KEY))
+
+
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_nodes: int = BLOCK_NODES,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The documents that `find_near_duplicates` keeps, unchanged, with repeated rows only once."""
+    """The documents that `find_near_duplicates` keeps, unchanged, with repeated rows only once.
+
+    Once repeated lines have been removed, what is left of a near copy no longer resembles the text
+    that it copies. `originals` may hold the documents as they were before. Only the first of the
+    documents whose originals form a group then stays as well. An original counts for the document
+    of its id if it has all of that one's lines; of several under one id, only one is tried.
+    """
     rows = keyed(docs)
-    followers = _grouped(rows, similarity, block_nodes).where(F.col("leader") != F.struct(*KEY))
+    followers = []
+    if originals is not None and not docs.isEmpty():
+        followers.append(_former_followers(rows, originals, similarity, block_nodes))
+    grouped = _grouped(rows, similarity, block_nodes)
+    followers.append(grouped.where(F.col("leader") != F.struct(*KEY)).select(*KEY))
     once = rows.repartition(*KEY).dropDuplicates(KEY)
-    return unpacked(once.join(followers.select(*KEY), KEY, "left_anti"))
+    return unpacked(once.join(union_all(followers), KEY, "left_anti"))

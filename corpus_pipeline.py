@@ -1,8 +1,12 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns they were given.
-Nulls, empty texts and repeated rows are treated as the operators in `pqrmill.llm` describe, and an
-empty table stays empty.
+
+Every stage reads texts whole, however long. Null and empty texts pass all stages and get no tokens.
+Documents go by `doc_id`, null last, and different texts under one id are different documents,
+ordered by their hash. Repeated rows stay until near deduplication keeps one of them. Other columns
+pass through untouched, except that the last stage replaces those named like its results. An empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +48,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles overlap by 80 % or more."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group whose five-word shingles overlap by 80 % or more.
+
+    The texts are compared as they are now, and also as the folder's `documents` had them, since
+    the stage before takes from a near copy just those lines by which it could be recognised.
+    """
+    return drop_near_duplicates(docs, originals=read_table(spark, sf_dir, "documents"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,12 +11,15 @@ from tests.llm.texts import documents, prose, with_clashing_columns
 
 FOOTER = "Subscribe to our newsletter"
 CLEAN = {number: prose(40, number) for number in range(60)}
+LINES = [prose(40, number) for number in range(600, 620)]
 PLANTED = {
     **{number: f"{prose(40, number)} you idiot" for number in range(100, 120)},
     200: f"{prose(40, 200)}\n{FOOTER}",
     201: f"{prose(40, 201)}\n{FOOTER}!",
     202: CLEAN[0],
     300: f"{CLEAN[1]} and more",
+    310: "\n".join(LINES),
+    311: "\n".join([*LINES[:16], *(f"{line} as edited" for line in LINES[16:])]),
     400: f"{prose(20, 400)} {prose(15, 999)}",
     500: None,
     501: "",
@@ -49,7 +52,7 @@ def test_each_stage_catches_its_cases_and_keeps_the_columns(spark, folder):
     assert dropped == {
         "toxicity": set(range(100, 120)),
         "line_dedup": {202},
-        "near_dedup": {300},
+        "near_dedup": {300, 311},
         "decontamination": {400},
     }
     rows = docs.collect()
@@ -59,10 +62,23 @@ def test_each_stage_catches_its_cases_and_keeps_the_columns(spark, folder):
 
 def test_the_tokens_spell_what_was_kept(spark, folder):
     rows = decode(corpus_pipeline.run(spark, folder), PieceModel.load()).collect()
-    kept = CLEAN | {200: PLANTED[200], 201: prose(40, 201), 500: "", 501: ""}
+    kept = CLEAN | {200: PLANTED[200], 201: prose(40, 201), 310: PLANTED[310], 500: "", 501: ""}
     assert sorted((row.doc_id, row.text) for row in rows) == sorted(kept.items())
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, folder, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), folder).isEmpty()
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_clean_odd_rows_pass_each_stage_whole(spark, folder, name):
+    rows = [(None, prose(30, 700)), (310, prose(30, 701)), (311, prose(30, 702)), (5, None)]
+    rows += [(311, prose(30, 703)), (6, f"{prose(30_000, 704)}\n{'-' * 50_000}")]
+    docs = with_clashing_columns(documents(spark, rows))
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+
+    found = (decode(result, PieceModel.load()) if name == "sentencepiece" else result).collect()
+    assert {(row.doc_id, row.text or None) for row in found} == set(rows)
+    assert [(row.row, row.tokens, row.lines) for row in found] == [("theirs",) * 3] * len(rows)

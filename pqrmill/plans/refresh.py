@@ -13,9 +13,11 @@ from pqrmill.sinks.pqr_files import superseded_files, write_pqr_files
 from pqrmill.sinks.tables import Output
 from pqrmill.sinks.targets import PQR_FOLDER
 from pqrmill.sources.corpus import Corpus
+from pqrmill.sources.schemas import columns_of
 from pqrmill.storage import latest_version, materialize, side_by_side
 
 _FILE = ["structure_id", "path", "sha256"]
+_INPUTS = columns_of("applied_inputs")
 
 
 def _exported_files(corpus: Corpus, export: Output) -> DataFrame:
@@ -24,14 +26,23 @@ def _exported_files(corpus: Corpus, export: Output) -> DataFrame:
     return export.read("pqr_files").select(*_FILE)
 
 
-def _mark_touched(jobs: DataFrame, *archives: Archive) -> DataFrame:
-    """A job is `touched` if it was edited, has no file yet, or has an input that was delivered."""
-    jobs = jobs.withColumn("touched", (F.col("origin") != "kept") | F.isnull("path"))
-    for delivered in map(Archive.delivered, archives):
-        marked = delivered.withColumn("delivered", F.lit(True))
-        jobs = lookup_join(jobs, marked, delivered.columns, "left")
-        jobs = jobs.withColumn("touched", F.coalesce("delivered", "touched")).drop("delivered")
-    return materialize(jobs)
+def _with_deliveries(manifest: DataFrame, structures: Archive, topologies: Archive) -> DataFrame:
+    """Add the commits that last delivered each job's structure and topology; 0 if none has."""
+    for role, archive in {"structure": structures, "topology": topologies}.items():
+        key, commit = f"{role}_id", f"{role}_commit"
+        manifest = lookup_join(manifest, archive.delivered().toDF(key, commit), [key], "left")
+        manifest = manifest.withColumn(commit, F.zeroifnull(commit).cast("long"))
+    return materialize(manifest.select(*_INPUTS, "origin"))
+
+
+def _changed_jobs(jobs: DataFrame, exported: DataFrame, output: Output) -> DataFrame:
+    """The jobs whose inputs are not those that the last refresh, or else the export, applied."""
+    if latest_version(output.spark, output.path("applied_inputs")):
+        applied = output.read("applied_inputs")
+    else:
+        applied = jobs.where("origin = 'kept' AND structure_commit = 0 AND topology_commit = 0")
+        applied = applied.join(exported, "structure_id", "left_semi")
+    return materialize(jobs.select(*_INPUTS).subtract(applied.select(*_INPUTS)))
 
 
 def archive_refresh(
@@ -42,11 +53,12 @@ def archive_refresh(
     The export is that of `archive_pqr_export` in `export_dir`, by default `export/`. It is made if
     there is none, and never altered. Edits and deliveries are merged into stored copies, with
     their quarantine tables, in `manifest/`, `structures/` and `topologies/`. Only structures that
-    one of these touches are converted again, and new files go below `pqr/`.
+    one of these has touched since the last refresh are converted again. A file is written, below
+    `pqr/`, only if its bytes differ from those of the current one.
 
-    Writes `current_files`, `superseded_files` and, for the touched structures,
-    `refused_structures`. Returns whether each file is `added`, `withdrawn`, `changed` or
-    `unchanged` since the export.
+    Writes `current_files`, `superseded_files`, `refused_structures` and `applied_inputs`, from
+    which the next run tells what is new. Returns whether each file is `added`, `withdrawn`,
+    `changed` or `unchanged` since the export.
     """
     corpus, output = Corpus(spark, data_dir), Output(spark, output_dir)
     old, manifest, structures, topologies = side_by_side(
@@ -56,8 +68,10 @@ def archive_refresh(
         lambda: upkeep.merge_structures(corpus, Output(spark, output.path("structures"))),
         lambda: upkeep.merge_topologies(corpus, Output(spark, output.path("topologies"))),
     )
-    jobs = _mark_touched(manifest.join(old, "structure_id", "left"), structures, topologies)
-    touched = jobs.where("touched")
+    jobs = _with_deliveries(manifest, structures, topologies)
+    touched = _changed_jobs(jobs, old, output)
+    has_run = latest_version(spark, output.path("current_files"))
+    previous = output.read("current_files") if has_run else old
     needed = touched.select("topology_id").distinct()
     conversion = Conversion(
         materialize(lookup_join(structures.read("atoms"), touched, ["structure_id"], "left_semi")),
@@ -65,21 +79,28 @@ def archive_refresh(
         materialize(lookup_join(topologies.read("atoms"), needed, ["topology_id"], "left_semi")),
         corpus.particle,
     )
+    digests = previous.select("structure_id", F.col("sha256").alias("unless_sha256"))
     receipts = write_pqr_files(
         pqr_pieces(materialize(conversion.pqr_table(corpus.forcefield_entries)), corpus.particle),
         output.path(PQR_FOLDER),
-        touched.select("structure_id", F.col("sha256").alias("unless_sha256")),
+        touched.select("structure_id").join(digests, "structure_id", "left"),
+        corpus.raw.locations_in_use(),
     )
     same_bytes = ["structure_id", "sha256"]
+    untouched = jobs.join(touched, "structure_id", "left_anti")
     current = materialize(
-        jobs.where(~F.col("touched"))
-        .select(*_FILE)
-        .unionByName(old.join(receipts, same_bytes, "left_semi"))
-        .unionByName(receipts.select(*_FILE).join(old, same_bytes, "left_anti"))
+        previous.join(untouched, "structure_id", "left_semi")
+        .unionByName(previous.join(receipts, same_bytes, "left_semi"))
+        .unionByName(receipts.select(*_FILE).join(previous, same_bytes, "left_anti"))
     )
-    earlier = old.unionByName(output.read("current_files"))
-    output.write("superseded_files", superseded_files(output, earlier, current))
-    output.write_all(current_files=current, refused_structures=conversion.refused())
+    output.write("superseded_files", superseded_files(output, previous, current))
+    refused = conversion.refused()
+    if earlier := latest_version(spark, output.path("refused_structures")):
+        standing = spark.read.parquet(earlier).join(untouched, "structure_id", "left_semi")
+        refused = refused.unionByName(standing)
+    output.write_all(current_files=current, refused_structures=refused)
+    # Written last, so that a run that stops before it is done again.
+    output.write("applied_inputs", jobs)
     before, after = F.col("old_sha256"), F.col("new_sha256")
     outcome = (
         F.when(before.isNull(), "added")

@@ -39,8 +39,8 @@ class Archive:
             log.write_all(**{name: lookup_join(rows, ids, [key]) for name, rows in tables.items()})
 
     def delivered(self) -> DataFrame:
-        """The ids that any merge has replaced or inserted."""
-        return self._log.history(_DELIVERED).select(self._key).distinct()
+        """The ids that any merge has replaced or inserted, with the last `commit_no` that did."""
+        return self._log.history(_DELIVERED).groupBy(self._key).agg(F.max(COMMIT).alias(COMMIT))
 
     def read(self, table: str) -> DataFrame:
         """The present rows. `origin` is `kept`, `replaced` or `inserted`, seen from the seeds."""

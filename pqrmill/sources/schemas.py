@@ -69,6 +69,10 @@ RESULT_SCHEMAS = {
         "old_atom_id bigint, new_atom_name string, new_atom_id bigint, new_atom_pos bigint"
     ),
     "completed_ligands": SCHEMAS["structure_atoms"] + ", parent_pos bigint, added boolean",
+    "applied_inputs": (
+        "structure_id bigint, topology_id bigint, forcefield_id bigint, structure_commit bigint, "
+        "topology_commit bigint"
+    ),
     "current_files": "structure_id bigint, path string, sha256 string",
     "superseded_files": "structure_id bigint, path string",
     "pqr_files": (

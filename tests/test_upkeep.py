@@ -1,9 +1,10 @@
 """Merges into stored copies: successive deliveries, reruns and stops."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from pqrmill.plans import upkeep
-from pqrmill.plans.refresh import archive_refresh
+from pqrmill.plans import refresh, upkeep
 from pqrmill.sinks import commits
 from pqrmill.sinks.archive import Archive
 from pqrmill.sinks.commits import CommitLog
@@ -78,7 +79,7 @@ def test_a_delivery_of_only_new_rows_keeps_the_stored_manifest(spark, tmp_path):
         assert merge(name, [job(3)], []) == [*first, (3, 1, None, "kept")]
 
 
-def test_a_refresh_writes_only_the_files_that_change(spark, tmp_path):
+def test_a_refresh_writes_only_the_files_that_change(spark, tmp_path, monkeypatch):
     same, moved = (mini.atom_line(1, "A", "COR", 1).replace("1.250", x) for x in ("1.250", "9.000"))
     data = add_rows(
         tmp_path / "in",
@@ -94,10 +95,16 @@ def test_a_refresh_writes_only_the_files_that_change(spark, tmp_path):
     output = tmp_path / "out"
     outcomes = ["unchanged", "unchanged", "changed", "withdrawn", "added", "changed"]
 
-    for _ in range(2):
-        result = rows_of(archive_refresh(spark, data, output), "structure_id", "outcome")
+    tables = ("job_manifest", "manifest_changes", "structure_atoms", "topology_atoms")
+    nothing = dict.fromkeys([*tables, "bonded_terms", "pdb_lines", "itp_lines"], [])
+    empty = add_rows(tmp_path / "empty", forcefield_lines=radii(1, "COR A 1"), **nothing)
+    convert, written = Mock(wraps=refresh.Conversion), set()
+    monkeypatch.setattr(refresh, "Conversion", convert)
+
+    for delivery, n_converted in [(data, 4), (data, 4), (empty, 0)]:
+        result = refresh.archive_refresh(spark, delivery, output)
 
-        assert result == list(enumerate(outcomes, 1))
+        assert rows_of(result, "structure_id", "outcome") == list(enumerate(outcomes, 1))
         assert sorted(path.stem for path in (output / "pqr").rglob("*.pqr")) == ["3", "5", "6"]
         current, superseded = (
             dict(stored(output, table, "structure_id", "path"))
@@ -106,3 +113,6 @@ def test_a_refresh_writes_only_the_files_that_change(spark, tmp_path):
         assert (sorted(current), sorted(superseded)) == ([1, 2, 3, 5, 6], [3, 4, 6])
         on_disk = {str(path) for path in output.rglob("*.pqr")}
         assert on_disk == {*current.values(), *superseded.values()}
+        written |= {(path, path.stat().st_mtime_ns) for path in output.rglob("*.pqr")}
+        assert len(written) == len(on_disk), "a file was written again"
+        assert convert.call_args.args[0].count() == n_converted

@@ -1,8 +1,10 @@
 """What a stream has learned in earlier batches, kept so that a batch reads only what it needs."""
 
+import functools
+import operator
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.scaling.groups import lookup_join
@@ -11,27 +13,39 @@ from pqrmill.sinks.commits import CommitLog
 MERGE_FACTOR = 8
 KEY_RANGES = 64
 
+_PREFIX_LENGTHS = (0, 2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 128)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def _stretch(keys: DataFrame, key: str) -> Column:
+    """Groups neighbouring keys as finely as about `KEY_RANGES` groups allow.
+
+    Integers go by their high bits and texts by their first characters.
+    """
+    if dict(keys.dtypes)[key] == "string":
+        prefixes = [F.substring(key, 1, length) for length in _PREFIX_LENGTHS]
+        counts = keys.agg(*(F.approx_count_distinct(prefix, 0.2) for prefix in prefixes)).first()
+        return [prefix for prefix, count in zip(prefixes, counts) if count <= KEY_RANGES][-1]
+    low, high = keys.agg(F.min(key), F.max(key)).fillna(0).first()
+    return F.shiftright(key, ((high - low) // KEY_RANGES).bit_length())
+
+
 def sharing_key(touched: DataFrame, key: str) -> Transform:
-    """A filter for the rows whose integer `key` occurs in `touched`.
+    """A filter for the rows whose `key`, an integer or a text, occurs in `touched`.
 
     It names a few narrow ranges that hold these keys, so that Parquet statistics skip the rest of
     a sorted table. One key far from the others, such as a late low id, gets a range of its own.
     """
-    keys = touched.select(key).dropna().distinct()
-    low, high = touched.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return lambda rows: rows.where(F.lit(False))
-    stretch = F.shiftright(key, ((high - low) // KEY_RANGES).bit_length())
-    ranges = touched.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    in_ranges = " OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for _, first, last in ranges)
-    return lambda rows: lookup_join(rows.where(in_ranges), keys, [key], "left_semi")
+    keys = touched.select(key).dropna()
+    ranges = keys.groupBy(_stretch(keys, key)).agg(F.min(key), F.max(key)).collect()
+    tests = (F.col(key).between(first, last) for _, first, last in ranges)
+    in_ranges = functools.reduce(operator.or_, tests, F.lit(False))
+    return lambda rows: lookup_join(rows.where(in_ranges), keys.distinct(), [key], "left_semi")
 
 
 class StateTable:
-    """Rows that every commit of a stream adds to, in files sorted by an integer `key`.
+    """Rows that every commit of a stream adds to, in files sorted by `key`.
 
     Every 8th commit merges the files of the 8 before it, every 64th those of 64, and so on, so the
     number of files to consult grows with the logarithm of the history. `merge` may combine or

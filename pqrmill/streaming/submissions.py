@@ -11,7 +11,7 @@ from pqrmill.storage import materialize
 from pqrmill.streaming.runner import drain, open_log
 from pqrmill.streaming.state import StateTable
 
-_PATH = ["path_hash", "file_path"]
+_PATH = ["file_path"]
 
 
 def stream_manifest_state(
@@ -75,8 +75,8 @@ def _releases(needs: DataFrame, sightings: DataFrame) -> DataFrame:
 def _release(log: CommitLog, needs: DataFrame, sightings: DataFrame) -> None:
     """Review the structures that are new, or need a file that is new or now known to be older."""
     by_structure = StateTable(log, "needs", "structure_id")
-    by_path = StateTable(log, "needs_by_path", "path_hash")
-    files = StateTable(log, "sightings", "path_hash", _first_sightings)
+    by_path = StateTable(log, "needs_by_path", "file_path")
+    files = StateTable(log, "sightings", "file_path", _first_sightings)
     needs = by_path.add(by_structure.add(needs))
     sightings = materialize(_first_sightings(sightings))
     seen = files.with_earlier(sightings.withColumn("is_new", F.lit(True))).groupBy(*_PATH)
@@ -97,7 +97,8 @@ def stream_input_readiness(
 
     Keeps `released` in `input_readiness/`; a late sighting with an earlier time corrects a release.
     The two streams meet in stored tables: a stream-stream join could not revise a row, and would
-    hold nearly all submissions under the one key of the usual force-field file.
+    hold nearly all submissions under the one key of the usual force-field file. The tables are
+    sorted by path, so a batch reads only the state of the folders that it touches.
     """
     corpus = Corpus(spark, data_dir)
     log = open_log(spark, output_dir, "input_readiness")
@@ -106,8 +107,8 @@ def stream_input_readiness(
 
     def store(batch: DataFrame) -> None:
         is_need = F.isnotnull("structure_id")
-        rows = batch.dropna(subset="file_path").withColumn("path_hash", F.xxhash64("file_path"))
-        _release(log, rows.where(is_need).select(*needs.columns, "path_hash"), rows.where(~is_need))
+        rows = batch.dropna(subset="file_path")
+        _release(log, rows.where(is_need).select(*needs.columns), rows.where(~is_need))
 
     drain(needs.unionByName(sightings, allowMissingColumns=True), log, store)
     return log.upserted("released", ["structure_id"])

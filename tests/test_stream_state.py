@@ -26,6 +26,27 @@ def early_merges(monkeypatch):
     monkeypatch.setattr(state, "MERGE_FACTOR", 3)
 
 
+@pytest.mark.usefixtures("early_merges")
+def test_a_thousand_paths_read_as_much_state_late_as_early(spark, settings, tmp_path):
+    log, size, reads = CommitLog(spark, tmp_path), 25_000, {}
+    table = StateTable(log, "files", "path")
+
+    def paths(start: int, end: int):
+        path = f"format_string('runs/%03d/frame_%05d.pdb', id div {size}, id % {size}) AS path"
+        return spark.range(start, end, numPartitions=1).selectExpr(path)
+
+    for number in range(11):
+        with log.commit():
+            table.add(paths(number * size, (number + 1) * size))
+            if number in (4, 10):
+                with settings({"spark.sql.adaptive.enabled": "false"}):
+                    touched = paths(7, 8).union(paths(number * size - 999, number * size))
+                    found = table.with_earlier(touched.limit(0), touched)
+                    assert rows_of(found) == rows_of(touched)
+                    reads[number] = scanned_rows(found)
+    assert 0 < reads[10] <= 2 * size and reads[10] <= 1.5 * reads[4]
+
+
 @pytest.mark.usefixtures("early_merges")
 def test_a_late_low_id_does_not_make_a_batch_read_all_history(spark, settings, tmp_path):
     log, size, reads = CommitLog(spark, tmp_path), 30_000, {}

@@ -1,13 +1,14 @@
 """Token ids for many texts at once, from a tokenizer file of the `tokenizers` library.
 
-A byte-level BPE tokenizer never merges a visible character with a space or line feed after it. So
-texts can be cut there into *words* without changing an id, and the library is asked only about the
-words that a task has not met yet, which is about one in eight. Any other kind of tokenizer gets
-whole texts.
+A byte-level BPE tokenizer never merges a visible character with a space or line feed after it, nor
+a letter with a punctuation mark. So texts can be cut there into *words* without changing an id, and
+the library is asked only about the few words that the encoder has not met yet. Any other kind of
+tokenizer gets whole texts.
 """
 
 import json
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from pqrmill.llm.tokenizer_files import tokenizer_file
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The definition travels to every executor.
 MAX_TOKENIZER_BYTES = 1 << 26
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 21
 
 _ID_LISTS = pa.list_(pa.uint32())
 _SEQUENCE_BYTES = 1 << 11
@@ -39,9 +40,15 @@ def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
-def _is_word_break(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    is_visible = (before > ord(" ")) & (before <= ord("~"))
-    return is_visible & ((after == ord(" ")) | (after == ord("\n")))
+def _word_breaks(added_tokens: list[dict]) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut between them: never in an added token."""
+    breaks = np.zeros((256, 256), bool)
+    breaks[ord("!") : ord("~") + 1, list(b" \n")] = True
+    breaks[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    for token in added_tokens:
+        content = list(token["content"].encode())
+        breaks[content[:-1], content[1:]] = False
+    return breaks
 
 
 def _token_sizes(definition: dict) -> np.ndarray | None:
@@ -57,7 +64,6 @@ def _token_sizes(definition: dict) -> np.ndarray | None:
         or not splitter["use_regex"]
         or any(model[name] for name in decorations)
         or not model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
-        or any(" " in text or "\n" in text for text in added)
         or any(token[rule] for token in added.values() for rule in context_rules)
     ):
         return None
@@ -80,7 +86,9 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._definition = tokenizer.to_str()
-        self._token_sizes = _token_sizes(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._token_sizes = _token_sizes(definition)
+        self._breaks = _word_breaks(definition["added_tokens"])
         self._tokenizer: Tokenizer | None = None
         self._forget()
 
@@ -96,13 +104,16 @@ class TextEncoder:
             return from_lists(self._ask_library(texts))
         offsets, data = _bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _is_word_break(data[:-1], data[1:])
+        is_cut[1:-1] = self._is_break(data[:-1], data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _cut(data, cuts).dictionary_encode()
         word_offsets, ids = from_lists(self._recall(words.dictionary).take(words.indices))
         return word_offsets[np.searchsorted(cuts, offsets)], ids
 
+    def _is_break(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._breaks.ravel()[before.astype(np.uint16) << 8 | after]
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
@@ -110,7 +121,9 @@ class TextEncoder:
         """The ids of distinct words."""
         if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > 16 * REMEMBERED_WORDS:
             self._forget()
-        numbers = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the many known words up among the few given ones keeps the hash table small.
+        places, numbers = pc.index_in(self._words, words), np.full(len(words), -1)
+        numbers[places.drop_null()] = np.flatnonzero(places.is_valid())
         new = np.flatnonzero(numbers < 0)
         numbers[new] = len(self._words) + np.arange(len(new))
         unknown = words.take(new)
@@ -122,7 +135,7 @@ class TextEncoder:
         """Words go to the library in a row wherever a word break lies between them."""
         offsets, data = _bytes_of(words)
         opens_sequence = changes(offsets // _SEQUENCE_BYTES)
-        opens_sequence[1:-1] |= ~_is_word_break(data[offsets[1:-1] - 1], data[offsets[1:-1]])
+        opens_sequence[1:-1] |= ~self._is_break(data[offsets[1:-1] - 1], data[offsets[1:-1]])
         opens_sequence[-1] = True
         _, ids = from_lists(self._ask_library(_cut(data, offsets[opens_sequence])))
         return to_lists(np.searchsorted(offsets_of(self._token_sizes[ids]), offsets), ids)

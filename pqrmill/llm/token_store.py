@@ -24,6 +24,7 @@ from pqrmill.llm.scratch import finish_phase
 from pqrmill.llm.text_blocks import regrouped
 from pqrmill.llm.text_encoder import TextEncoder
 from pqrmill.llm.token_format import TOKEN_ID, Documents, TokenFile, TokenFileWriter
+from pqrmill.llm.workers import per_worker
 from pqrmill.scaling.groups import spread
 from pqrmill.scaling.ordered import running_by_order
 from pqrmill.sinks.tables import Output
@@ -100,11 +101,11 @@ class TokenStore:
         """
         if not 0 < percentile <= 100 or not 0 <= (end_id or 0) < 2**32:
             raise ValueError("the percentile must lie in (0, 100], and the end id fit 32 bits")
-        uri, run = self._uri, uuid.uuid4().hex
+        uri, run, shared = self._uri, uuid.uuid4().hex, per_worker(self.spark, encoder)
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = regrouped(batches, min(_TEXT_BYTES_AT_ONCE, file_tokens))
-            encoded = (_encoded(texts, encoder, end_id) for texts in blocks)
+            encoded = (_encoded(texts, shared.value, end_id) for texts in blocks)
             prefix = f"tokens/{run}/{TaskContext.get().partitionId():08}"
             return _write_files(encoded, TaskFolder(uri), prefix, percentile, file_tokens)
 

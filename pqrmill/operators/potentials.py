@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pqrmill.functions.vectors import AXES, Vector, has_position
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.scaling.copies import distinct_atoms
-from pqrmill.scaling.groups import lookup_join, spread
+from pqrmill.scaling.groups import fan_out, lookup_join
 from pqrmill.scaling.spatial import CELL, CELL_KEY, POINT_KEY, cell_index
 from pqrmill.storage import materialize
 
@@ -14,6 +14,7 @@ from pqrmill.storage import materialize
 BJERRUM_LENGTH = 7.0
 DEBYE_LENGTH = 8.0
 CELL_EDGE = 32.0
+VISITS_PER_SHARE = 512
 # Terms are added as whole multiples of this, so that their order cannot change the sum.
 _RESOLUTION = 2.0**-24
 
@@ -38,7 +39,8 @@ def amine_potential(
     """Per amine nitrogen, the Debye-Hückel potential of all charges outside its own ligand.
 
     The unit is kT per elementary charge, and the error is at most `tolerance`. A nitrogen visits
-    only the grid cells within reach, which grows with the logarithm of the structure's size.
+    only the grid cells within reach, which grows with the logarithm of the structure's size. The
+    visitors of a crowded cell are dealt over as many tasks as they need.
     """
     ligand = F.when(particle.is_ligand(), F.col("residue_number")).alias("ligand")
     is_amine = particle.is_ligand() & (F.col("atom_name") == particle.amine_atom)
@@ -56,11 +58,12 @@ def amine_potential(
         span = F.greatest(part - reach, F.lit(0.0)), F.least(part + reach, limit)
         cells = F.sequence(*(cell_index(end, CELL_EDGE) for end in span))
         visits = visits.withColumn(name, F.explode(cells))
+    cell = F.struct(*CELL_KEY).alias("cell")
+    visits = materialize(visits.select(cell, *POINT_KEY, "ligand", *AXES))
     distance = F.greatest((Vector.named() - Vector.named("source.")).length(), F.lit(1.0))
     term = BJERRUM_LENGTH * F.col("source.charge") * F.exp(-distance / DEBYE_LENGTH) / distance
     potentials = (
-        spread(visits, *CELL_KEY)
-        .join(spread(sources, *CELL_KEY), CELL_KEY)
+        fan_out(visits, sources.select(cell, "source"), "cell", VISITS_PER_SHARE)
         .where(~F.col("ligand").eqNullSafe(F.col("source.ligand")))
         .groupBy(*POINT_KEY)
         .agg((F.sum(F.rint(term / _RESOLUTION)) * _RESOLUTION).alias("potential"))

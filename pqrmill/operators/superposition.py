@@ -12,7 +12,7 @@ from pqrmill.functions.vectors import AXES, Vector, has_position
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.scaling.copies import distinct_atoms
 from pqrmill.scaling.groups import lookup_join, map_groups, union_all, with_group_size
-from pqrmill.storage import materialize
+from pqrmill.storage import Passes, materialize
 
 ATOM_KEY = ["run_id", "atom_pos"]
 # Fewer atoms than this do not fix a rotation.
@@ -203,13 +203,13 @@ def _means_in_task(runs: pd.DataFrame) -> pd.DataFrame:
 
 
 def _means_by_joins(cores: DataFrame) -> DataFrame:
-    """A run that has settled takes no part in later passes."""
-    targets, settled = cores.where("is_first"), []
+    """A run that has settled is only carried along by later passes."""
+    targets, settled, store = cores.where("is_first"), [], Passes()
     mean = Vector(*map(F.avg, AXES))
     previous = Vector(*map(F.first, Vector.named("target_")))
     limit = F.greatest(F.lit(TOLERANCE), RESOLUTION * F.max(Vector.named().length()))
     for _ in range(MAX_PASSES):
-        means = materialize(
+        latest = (
             superpose(cores, targets)
             .groupBy(*MEAN_KEY)
             .agg(
@@ -218,11 +218,12 @@ def _means_by_joins(cores: DataFrame) -> DataFrame:
                 (mean - previous).length().alias("moved"),
             )
         )
+        means = store(union_all([latest, *settled]))
         runs = means.groupBy("run_id").agg((F.max("moved") > limit).alias("moving"))
         moving = runs.where("moving")
-        settled.append(lookup_join(means, moving, ["run_id"], "left_anti"))
         if moving.isEmpty():
-            return union_all(settled).drop("moved")
+            return means.drop("moved")
+        settled = [lookup_join(means, moving, ["run_id"], "left_anti")]
         targets = lookup_join(means, moving, ["run_id"], "left_semi")
     raise RuntimeError(f"a mean core has not settled after {MAX_PASSES} passes")
 

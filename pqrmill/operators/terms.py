@@ -50,7 +50,7 @@ def resolve_terms(kind: str, terms: DataFrame, by_number: DataFrame) -> DataFram
 
 def name_terms(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     """Row for row: add `name` or `unresolved` to stored bonds, angles and dihedrals."""
-    by_number = atoms_by_number(topology_atoms)
+    by_number = materialize(atoms_by_number(topology_atoms))
     return union_all(
         resolve_terms(kind, terms, by_number).select(*terms.columns, "name", "unresolved")
         for kind in ARITY

@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from pqrmill.plans import conversion, folders, ingest, upkeep
+from pqrmill.sinks.commits import CommitLog
 from pqrmill.sources import files
 from pqrmill.sources.files import RawFiles
 from pqrmill.strict import RefusedInputError
@@ -79,6 +80,22 @@ def test_a_strict_run_fails_before_it_writes(spark, folder, tmp_path):
     assert snapshot(tmp_path) == before
 
 
+def test_a_restart_converts_what_a_restored_file_has_held_up(spark, tmp_path):
+    contents = {"1.pdb": mini.PDB, "2.pdb": truncated(mini.PDB)}
+    contents |= {"t": mini.ITP, "f": mini.FORCEFIELD}
+    jobs = [job(n, pdb_file=f"{n}.pdb", itp_file="t", ff_file="f") for n in (1, 2)]
+    data = add_rows(write_files(tmp_path / "in", contents), job_manifest=jobs)
+
+    first = rows_of(conversion.conversion_resume(spark, data, tmp_path / "out"))
+    refused = CommitLog(spark, tmp_path / "out" / "progress").last("refused_structures")
+    write_files(tmp_path / "in", {"2.pdb": mini.PDB})
+    second = rows_of(conversion.conversion_resume(spark, data, tmp_path / "out"))
+
+    assert first == [(1, "new", 29), (2, "new", 0)]
+    assert rows_of(refused) == [(2, 1, "unreadable_structure", "truncated")]
+    assert second == [(1, "done", 0), (2, "new", 29)]
+
+
 def test_the_audit_says_what_each_file_is_and_how_many_need_it(spark, folder):
     n_pdb, n_itp, n_ff = (text.count("\n") for text in (mini.PDB, mini.ITP, mini.FORCEFIELD))
     assert rows_of(folders.raw_file_audit(spark, folder)) == [

@@ -62,7 +62,7 @@ def test_odd_embeddings(spark):
     dense = with_clashing_columns(spark.createDataFrame(rows, "no bigint, vector array<float>"))
     vectors = quantise(dense, "no", "vector", 1024)
     found = top_k(vectors.where("id = 0"), vectors)
-    assert rows_of(found.where(may_be_saturated(found.score)), "id") == [(8,)]
+    assert rows_of(found.where(may_be_saturated(found.score)).select("id")) == [(8,)]
     assert rows_of(found) == [
         (0, 1, 8, 2**63 - 1),
         (0, 2, 2, 512 * 1024),

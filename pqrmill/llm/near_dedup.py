@@ -78,13 +78,14 @@ class _TileSolver:
         return pa.table({"node": names[joined], "target": names[roots[joined]]})
 
 
-def _sketch_nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketch_nodes(rows: DataFrame, similarity: Similarity, gone: DataFrame | None) -> DataFrame:
     """One `node` per distinct text with words: its digest, first document, size and sketch."""
     sketch = text_function(similarity.sketch, SKETCH_TYPE)
     text = whole_text()
     places = F.ceil(F.octet_length(text) / _PLACE_BYTES).alias("places")
+    sketched = rows.select(*KEY, digest(text).alias("digest"), places, sketch(text).alias("sketch"))
     return (
-        rows.select(*KEY, digest(text).alias("digest"), places, sketch(text).alias("sketch"))
+        (sketched if gone is None else sketched.join(gone, KEY, "left_anti"))
         .where(F.col("sketch.n_shingles") > 0)
         .groupBy("digest")
         .agg(F.min(F.struct(*KEY, "places", "sketch.*")).alias("first"))
@@ -252,10 +253,15 @@ def _second_pass(members: DataFrame, solver: _TileSolver) -> DataFrame:
     return _solve_tiles(members, tiles.select("left", "right"), solver)
 
 
-def _grouped(rows: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Keyed rows; those with words get `n_shingles` and `leader`, their group's first key."""
+def _grouped(
+    rows: DataFrame, similarity: Similarity, block_nodes: int, gone: DataFrame | None = None
+) -> DataFrame:
+    """Keyed rows; those with words get `n_shingles` and `leader`, their group's first key.
+
+    Documents whose keys are among those already `gone` link nothing and lead no group.
+    """
     solver = _TileSolver(similarity)
-    nodes = finish_phase(_sketch_nodes(rows, similarity))
+    nodes = finish_phase(_sketch_nodes(rows, similarity, gone))
     members = finish_phase(_members(rows, nodes, finish_phase(_shared_bands(nodes))))
     members = _pack(members, ["home"], block_nodes)
     components = smallest_reachable(_first_pass(members, solver))
@@ -329,15 +335,14 @@ def drop_near_duplicates(
     """The documents that `find_near_duplicates` keeps, unchanged, with repeated rows only once.
 
     Once repeated lines have been removed, what is left of a near copy no longer resembles the text
-    that it copies. `originals` may hold the documents as they were before. Only the first of the
-    documents whose originals form a group then stays as well. An original counts for the document
-    of its id if it has all of that one's lines; of several under one id, only one is tried.
+    that it copies. `originals` may hold the documents as they were before. Of documents whose
+    originals form a group, all but the first then go beforehand. An original counts for the
+    document of its id if it has all of that one's lines; of several under one id, one is tried.
     """
-    rows = keyed(docs)
-    followers = []
+    rows, gone = keyed(docs), []
     if originals is not None and not docs.isEmpty():
-        followers.append(_former_followers(rows, originals, similarity, block_nodes))
-    grouped = _grouped(rows, similarity, block_nodes)
-    followers.append(grouped.where(F.col("leader") != F.struct(*KEY)).select(*KEY))
+        gone.append(_former_followers(rows, originals, similarity, block_nodes))
+    grouped = _grouped(rows, similarity, block_nodes, *gone)
+    gone.append(grouped.where(F.col("leader") != F.struct(*KEY)).select(*KEY))
     once = rows.repartition(*KEY).dropDuplicates(KEY)
-    return unpacked(once.join(union_all(followers), KEY, "left_anti"))
+    return unpacked(once.join(union_all(gone), KEY, "left_anti"))

@@ -31,7 +31,7 @@ from pqrmill.llm.documents import (
 )
 from pqrmill.llm.minhash import SKETCH_TYPE, Similarity, intersection_sizes, prune, shingle_sets
 from pqrmill.llm.scratch import finish_phase
-from pqrmill.scaling.groups import lookup_join, spread, union_all
+from pqrmill.scaling.groups import lookup_join, union_all
 
 BLOCK_NODES = 256
 # A text takes one place in a block for each of so many bytes.
@@ -210,7 +210,9 @@ def _common_shingles(members: DataFrame, shingle_words: int) -> DataFrame:
     component that is tallied in one piece, as small ones mostly are; a bulk is spread over tasks.
     """
     together = F.when(F.col("bulk") < 0, F.col("component")).otherwise(F.col("node"))
-    texts = spread(members, together).select("component", "text").sortWithinPartitions("component")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = members.repartitionByRange(tasks, together)
+    texts = dealt.select("component", "text").sortWithinPartitions("component")
     return (
         map_text_blocks(texts, lambda block: _tally(block, shingle_words), _TALLY_SCHEMA)
         .groupBy("is_total", "key")

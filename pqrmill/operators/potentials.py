@@ -1,22 +1,55 @@
-"""The screened electrostatic potential at amine groups."""
+"""The screened electrostatic potential at amine groups.
 
-from pyspark.sql import DataFrame
+A nitrogen visits the grid cells within its structure's reach. Where an eighth of a cell holds many
+charges, these form a *cluster*. A nitrogen takes as many clusters by their multipole moments as its
+error budget allows, and meets only the other charges one by one.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pqrmill.functions import multipoles
+from pqrmill.functions.multipoles import N_MOMENTS
 from pqrmill.functions.vectors import AXES, Vector, has_position
 from pqrmill.particle import AMINE_SILICA, Particle
 from pqrmill.scaling.copies import distinct_atoms
 from pqrmill.scaling.groups import fan_out, lookup_join
 from pqrmill.scaling.spatial import CELL, CELL_KEY, POINT_KEY, cell_index
-from pqrmill.storage import materialize
+from pqrmill.storage import materialize, materialize_all
 
 # The Bjerrum and Debye lengths of water with about 0.15 molar salt, in angstroms.
 BJERRUM_LENGTH = 7.0
 DEBYE_LENGTH = 8.0
+# Atoms that are closer count as this far apart.
+CLOSEST = 1.0
 CELL_EDGE = 32.0
+CLUSTER_EDGE = CELL_EDGE / 2
+# Fewer charges are not worth a series.
+SMALLEST_CLUSTER = 32
 VISITS_PER_SHARE = 512
-# Terms are added as whole multiples of this, so that their order cannot change the sum.
+
+_NO_CLUSTER = -1
+# Terms are added as whole multiples of these, so that their order cannot change a sum.
 _RESOLUTION = 2.0**-24
+_MOMENT_RESOLUTION = 2.0**-32
+_WEIGHT_RESOLUTION = 2.0**-50
+
+
+class Interactions(NamedTuple):
+    """What each nitrogen meets: single charges as `pairs`, and whole clusters as `far` visits.
+
+    Far visits and the `clustered` charges have a `cluster`, and `x`, `y` and `z` in Debye lengths
+    from its centre.
+    """
+
+    pairs: DataFrame
+    far: DataFrame
+    clustered: DataFrame
 
 
 def _extents(atoms: DataFrame, tolerance: float) -> DataFrame:
@@ -33,41 +66,158 @@ def _extents(atoms: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
+def _sources(boxed: DataFrame) -> DataFrame:
+    """Every charge as a `source`, with its `cell` and the `centre` of its eighth of that cell."""
+    low = Vector.named("low_")
+    at = Vector.named() - low
+    cell = (cell_index(part, CELL_EDGE).alias(name) for name, part in zip(CELL, at))
+    steps = ((cell_index(part, CLUSTER_EDGE) + 0.5) * CLUSTER_EDGE for part in at)
+    centre = Vector(*(corner + step for corner, step in zip(low, steps)))
+    return boxed.where(F.col("charge") != 0).select(
+        F.struct("structure_id", *cell).alias("cell"),
+        F.struct(*centre.alias()).alias("centre"),
+        F.struct("ligand", "charge", *AXES).alias("source"),
+    )
+
+
+def _visits(boxed: DataFrame) -> DataFrame:
+    """A copy of each nitrogen for every `cell` of its structure's box that is within reach."""
+    at, size = (Vector.named(prefix) - Vector.named("low_") for prefix in ("", "high_"))
+    visits, reach = boxed.where("is_amine"), F.col("reach")
+    for name, part, limit in zip(CELL, at, size):
+        span = F.greatest(part - reach, F.lit(0.0)), F.least(part + reach, limit)
+        cells = F.sequence(*(cell_index(end, CELL_EDGE) for end in span))
+        visits = visits.withColumn(name, F.explode(cells))
+    return visits.select(F.struct(*CELL_KEY).alias("cell"), *POINT_KEY, "ligand", "reach", *AXES)
+
+
+def _from_centre(prefix: str = "") -> Vector:
+    offset = Vector.named(prefix) - Vector.named("centre.")
+    return Vector(*(part / DEBYE_LENGTH for part in offset))
+
+
+def _clusters(sources: DataFrame) -> DataFrame:
+    """The crowded eighths of cells, numbered, with what the error of their moments depends on."""
+    radius = _from_centre("source.").length()
+    units = F.rint(multipoles.tail_weight(F.col("source.charge"), radius) / _WEIGHT_RESOLUTION) + 1
+    return (
+        sources.groupBy("cell", "centre")
+        .agg(
+            F.count("*").alias("n_charges"),
+            F.max(radius).alias("radius"),
+            (F.sum(units) * _WEIGHT_RESOLUTION).alias("weight"),
+        )
+        .where(F.col("n_charges") >= SMALLEST_CLUSTER)
+        .where(F.col("radius") <= multipoles.MAX_RADIUS)
+        .withColumn("cluster", F.monotonically_increasing_id())
+    )
+
+
+def _cluster_visits(visits: DataFrame, clusters: DataFrame, budget: float) -> DataFrame:
+    """Each nitrogen with every cluster within reach, and whether that `is_far` enough for moments.
+
+    The clusters with the smallest error bounds are far, for as long as the bounds fit the budget.
+    """
+    distance, radius = F.col("distance"), F.col("radius")
+    error = BJERRUM_LENGTH * multipoles.error_bound(F.col("weight"), radius, distance)
+    gap = (distance - radius) * DEBYE_LENGTH
+    cheapest_first = Window.partitionBy(*POINT_KEY).orderBy("error")
+    is_far = F.isnotnull("error") & (F.sum("error").over(cheapest_first) <= budget)
+    return (
+        lookup_join(visits, clusters, ["cell"])
+        .withColumn("distance", _from_centre().length())
+        .where(gap <= F.col("reach"))
+        .withColumn("error", F.when(gap >= CLOSEST, error))
+        .select("cell", "cluster", "centre", *POINT_KEY, "ligand", *AXES, is_far.alias("is_far"))
+    )
+
+
+def interactions(atoms: DataFrame, tolerance: float) -> Interactions:
+    """Decide how each atom that `is_amine` meets the charges of its structure.
+
+    Half of the tolerance goes to the charges beyond reach, and half to the moments. A cluster that
+    holds a part of the nitrogen's own `ligand` is never far, since that part must not count.
+    """
+    boxed = lookup_join(atoms, _extents(atoms, tolerance / 2), ["structure_id"])
+    sources, visits = materialize_all(_sources(boxed), _visits(boxed))
+    clusters = materialize(_clusters(sources))
+    sources = lookup_join(sources, clusters, ["cell", "centre"], "left")
+    clustered = sources.where(F.isnotnull("cluster"))
+    owners = clustered.select("cluster", "source.ligand", F.lit(True).alias("is_own")).distinct()
+    met = materialize(
+        _cluster_visits(visits, clusters, tolerance / 2)
+        .transform(lookup_join, owners, ["cluster", "ligand"], "left")
+        .withColumn("is_far", F.col("is_far") & F.isnull("is_own"))
+    )
+    group = F.struct("cell", F.coalesce("cluster", F.lit(_NO_CLUSTER)).alias("cluster"))
+    near = visits.unionByName(met.where("NOT is_far"), allowMissingColumns=True)
+    pairs = fan_out(
+        near.select(group.alias("group"), *POINT_KEY, "ligand", *AXES),
+        sources.select(group.alias("group"), "source"),
+        "group",
+        VISITS_PER_SHARE,
+    )
+    return Interactions(
+        pairs.where(~F.col("ligand").eqNullSafe(F.col("source.ligand"))),
+        met.where("is_far").select("cluster", *POINT_KEY, *_from_centre().alias()),
+        clustered.select("cluster", "source.charge", *_from_centre("source.").alias()),
+    )
+
+
+def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        batch = batch.sort_by("cluster")
+        clusters, starts = np.unique(batch["cluster"], return_index=True)
+        terms = multipoles.source_terms(np.array([batch[axis].to_numpy() for axis in AXES]))
+        units = np.rint(terms * batch["charge"].to_numpy() / _MOMENT_RESOLUTION)
+        sums = np.add.reduceat(units, starts, axis=1).T.ravel() * _MOMENT_RESOLUTION
+        offsets = np.arange(len(clusters) + 1, dtype=np.int32) * N_MOMENTS
+        moments = pa.ListArray.from_arrays(offsets, sums)
+        yield pa.record_batch({"cluster": clusters, "moments": moments})
+
+
+def _series(moments: pa.Array, x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+    terms = multipoles.point_terms(np.array([axis.to_numpy() for axis in (x, y, z)]))
+    return pa.array(sum(terms * moments.flatten().to_numpy().reshape(-1, N_MOMENTS).T))
+
+
+def _far_terms(met: Interactions) -> DataFrame:
+    """One `term` per far visit. Moments are summed in each task before they move."""
+    totals = F.array(*(F.sum(F.col("moments")[index]) for index in range(N_MOMENTS)))
+    moments = (
+        lookup_join(met.clustered, met.far.select("cluster").distinct(), ["cluster"], "left_semi")
+        .mapInArrow(_partial_moments, "cluster bigint, moments array<double>")
+        .groupBy("cluster")
+        .agg(totals.alias("moments"))
+    )
+    visits = fan_out(met.far, materialize(moments), "cluster", VISITS_PER_SHARE)
+    return visits.select(*POINT_KEY, F.arrow_udf(_series, "double")("moments", *AXES).alias("term"))
+
+
+def _pair_term() -> Column:
+    distance = F.greatest((Vector.named() - Vector.named("source.")).length(), F.lit(CLOSEST))
+    return F.col("source.charge") * F.exp(-distance / DEBYE_LENGTH) * DEBYE_LENGTH / distance
+
+
 def amine_potential(
     charged: DataFrame, particle: Particle = AMINE_SILICA, tolerance: float = 0.01
 ) -> DataFrame:
     """Per amine nitrogen, the Debye-Hückel potential of all charges outside its own ligand.
 
-    The unit is kT per elementary charge, and the error is at most `tolerance`. A nitrogen visits
-    only the grid cells within reach, which grows with the logarithm of the structure's size. The
-    visitors of a crowded cell are dealt over as many tasks as they need.
+    The unit is kT per elementary charge, and the error is at most `tolerance`. In dense matter only
+    the charges within about 40 Å are met one by one, however large the structure. The visitors of
+    a crowded cell are dealt over as many tasks as they need.
     """
     ligand = F.when(particle.is_ligand(), F.col("residue_number")).alias("ligand")
     is_amine = particle.is_ligand() & (F.col("atom_name") == particle.amine_atom)
     placed = charged.where(has_position()).withColumn("is_amine", is_amine)
     atoms = materialize(distinct_atoms(placed, ligand, "is_amine", "state", "charge", *AXES))
-    boxed = lookup_join(atoms, _extents(atoms, tolerance), ["structure_id"])
-    at, size = (Vector.named(prefix) - Vector.named("low_") for prefix in ("", "high_"))
-    sources = boxed.where(F.col("charge") != 0).select(
-        "structure_id",
-        *(cell_index(part, CELL_EDGE).alias(name) for name, part in zip(CELL, at)),
-        F.struct("ligand", "charge", *AXES).alias("source"),
-    )
-    visits, reach = boxed.where("is_amine"), F.col("reach")
-    for name, part, limit in zip(CELL, at, size):
-        span = F.greatest(part - reach, F.lit(0.0)), F.least(part + reach, limit)
-        cells = F.sequence(*(cell_index(end, CELL_EDGE) for end in span))
-        visits = visits.withColumn(name, F.explode(cells))
-    cell = F.struct(*CELL_KEY).alias("cell")
-    visits = materialize(visits.select(cell, *POINT_KEY, "ligand", *AXES))
-    distance = F.greatest((Vector.named() - Vector.named("source.")).length(), F.lit(1.0))
-    term = BJERRUM_LENGTH * F.col("source.charge") * F.exp(-distance / DEBYE_LENGTH) / distance
-    potentials = (
-        fan_out(visits, sources.select(cell, "source"), "cell", VISITS_PER_SHARE)
-        .where(~F.col("ligand").eqNullSafe(F.col("source.ligand")))
-        .groupBy(*POINT_KEY)
-        .agg((F.sum(F.rint(term / _RESOLUTION)) * _RESOLUTION).alias("potential"))
-    )
+    met = interactions(atoms, tolerance)
+    terms = met.pairs.select(*POINT_KEY, _pair_term().alias("term"))
+    if not met.far.isEmpty():
+        terms = terms.unionByName(_far_terms(met))
+    units = F.rint(F.col("term") * (BJERRUM_LENGTH / DEBYE_LENGTH / _RESOLUTION))
+    potentials = terms.groupBy(*POINT_KEY).agg((F.sum(units) * _RESOLUTION).alias("potential"))
     own = atoms.groupBy("structure_id", "ligand").agg(F.count("charge").alias("n_own"))
     totals = own.groupBy("structure_id").agg(F.sum("n_own").alias("n_charged"))
     return (

@@ -47,7 +47,7 @@ def output_plan(spark: SparkSession, data_dir: str, manifest: str | None = None)
     Returns each manifest row that names a structure file, with its `pqr_file`, whether a file
     `exists` there, `n_sharing`, the structures whose outputs are that same file, and any
     `obstacle` for which it would be refused: `replaces_structure`, `replaces_topology`,
-    `replaces_forcefield`, `folder`, `forbidden` or `bad_path`.
+    `replaces_forcefield`, `folder`, `forbidden`, `bad_path`, `not_a_folder` or `read_only`.
     """
     corpus = Corpus.with_manifest(spark, data_dir, manifest)
     names = corpus["job_manifest"].select("structure_id", manifests.pqr_file().alias("file_name"))

@@ -111,6 +111,12 @@ def _find_entry(folder: TaskFolder, wanted: dict) -> Iterator[dict]:
         yield _entry(folder, name, folder.file_system.get_file_info(folder.path(name)))
 
 
+def _find_target(folder: TaskFolder, wanted: dict) -> Iterator[dict]:
+    for entry in _find_entry(folder, wanted):
+        with lasting_errors():
+            yield entry | {"kind": folder.obstacle_above(entry["file_path"]) or entry["kind"]}
+
+
 def _read_split(folder: TaskFolder, split: dict) -> Iterator[dict]:
     before = 0
     try:
@@ -247,6 +253,10 @@ class RawFiles:
         """An entry for every `file_path`, which may be relative or absolute and need not exist."""
         return self._entries(paths, _find_entry)
 
+    def locate_targets(self, paths: DataFrame) -> DataFrame:
+        """As `locate`, with the kind `not_a_folder` or `read_only` where no file can be written."""
+        return self._entries(paths, _find_target)
+
     def find(self, paths: DataFrame) -> DataFrame:
         """The files that exist under a `file_path`."""
         return self.locate(paths).where(F.col("kind") == FILE)

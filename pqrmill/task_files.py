@@ -1,5 +1,6 @@
 """Files on shared storage as a task sees them."""
 
+import functools
 import hashlib
 import os
 import posixpath
@@ -15,6 +16,7 @@ class TaskFolder:
 
     def __init__(self, uri: str):
         self.file_system, self.root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+        self._obstacle_at = functools.lru_cache(4096)(self._look_at_folder)
 
     def path(self, name: str) -> str:
         """The normalised path that a name stands for."""
@@ -25,6 +27,22 @@ class TaskFolder:
         kind, path = self.file_system.type_name, self.path(name)
         return f"{kind}:{os.path.realpath(path) if kind == 'local' else path}"
 
+    def _look_at_folder(self, path: str) -> str | None:
+        found, parent = self.file_system.get_file_info(path), posixpath.dirname(path)
+        is_local = self.file_system.type_name == "local"
+        if found.type == fs.FileType.Directory:
+            return "read_only" if is_local and not os.access(path, os.W_OK | os.X_OK) else None
+        if found.type != fs.FileType.NotFound or (is_local and os.path.islink(path)):
+            return "not_a_folder"
+        return None if parent == path else self._obstacle_at(parent)
+
+    def obstacle_above(self, name: str) -> str | None:
+        """Why a file of this name could not be published, going by its nearest existing parent.
+
+        That may be `not_a_folder` or, as far as a mounted file system tells, `read_only`.
+        """
+        return self._obstacle_at(posixpath.dirname(self.path(name)))
+
     def open(self, name: str) -> NativeFile:
         """A file to read at any position, byte for byte, whatever its extension suggests."""
         return self.file_system.open_input_file(self.path(name))

@@ -1,11 +1,13 @@
 """No PQR file ever replaces an input, however the paths are spelled. All files are made up."""
 
 import hashlib
+import os
 
 import pytest
 
 from pqrmill.plans import conversion, folders
 from pqrmill.strict import RefusedInputError
+from pqrmill.task_files import TaskFolder
 from tests import mini
 from tests.build import add_rows, atom, job, read_rows, rows_of, stored, topology_atom
 from tests.raw import snapshot, write_files
@@ -93,3 +95,24 @@ def test_an_export_fails_rather_than_replace_its_force_field(spark, tmp_path):
     with pytest.raises(RefusedInputError, match="replaces_forcefield: 1"):
         conversion.archive_pqr_export(spark, tmp_path, tmp_path / "out")
     assert (tmp_path / taken).read_text() == mini.FORCEFIELD
+
+
+def test_a_folder_that_cannot_be_made_refuses_only_its_own_structures(spark, tmp_path):
+    contents = {f"in/{name}.pdb": mini.PDB for name in ("a/deep/x", "b/x", "c/x")}
+    write_files(tmp_path, contents | {"t": mini.ITP, "f": mini.FORCEFIELD, "out/pqr/a": "keep"})
+    output = tmp_path / "out"
+    (output / "pqr" / "b").symlink_to("nowhere")
+
+    conversion.convert_folder(spark, tmp_path / "in", output, tmp_path / "t", tmp_path / "f")
+
+    assert snapshot(output / "pqr") == {"a": b"keep", "c/x.pqr": mini.PQR.encode()}
+    assert stored(output, "refused_structures", "detail") == [("not_a_folder",)] * 2
+
+
+def test_the_nearest_existing_folder_must_be_writable(tmp_path, monkeypatch):
+    write_files(tmp_path, {"locked/open/a.pqr": ""})
+    # Permissions are simulated, since they would not bind an administrator.
+    monkeypatch.setattr(os, "access", lambda path, _: not path.endswith("locked"))
+    names = ("a.pqr", "locked/a.pqr", "locked/new/a.pqr", "locked/open/a.pqr")
+    obstacles = map(TaskFolder(tmp_path.as_uri()).obstacle_above, names)
+    assert list(obstacles) == [None, "read_only", "read_only", None]

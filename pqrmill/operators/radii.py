@@ -27,6 +27,16 @@ def assign_radii(
     return sized.withColumn("chain_id", particle.chain())
 
 
+def radii_digests(entries: DataFrame, particle: Particle = AMINE_SILICA) -> DataFrame:
+    """Per force field, a `radii_digest` of just those radii that can reach a PQR file.
+
+    Comments, the order of lines, repeated entries, charges and other residues do not change it.
+    """
+    used = _radius_lookup(entries).where(particle.is_core() | particle.is_ligand()).dropna()
+    digest = F.bit_xor(F.xxhash64(*NAME_KEY, F.col("radius").cast("string")))
+    return used.groupBy("forcefield_id").agg(digest.alias("radii_digest"))
+
+
 def repeated_entries(entries: DataFrame) -> DataFrame:
     """The names that a force field lists more than once, and whether their radii disagree."""
     names = entries.groupBy("forcefield_id", "resname", "atom_name").agg(

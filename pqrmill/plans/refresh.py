@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pqrmill.operators.conversion import Conversion
 from pqrmill.operators.pqr_text import pqr_pieces
+from pqrmill.operators.radii import radii_digests
 from pqrmill.plans import upkeep
 from pqrmill.plans.conversion import archive_pqr_export
 from pqrmill.scaling.groups import lookup_join
@@ -53,8 +54,9 @@ def archive_refresh(
     The export is that of `archive_pqr_export` in `export_dir`, by default `export/`. It is made if
     there is none, and never altered. Edits and deliveries are merged into stored copies, with
     their quarantine tables, in `manifest/`, `structures/` and `topologies/`. Only structures that
-    one of these has touched since the last refresh are converted again. A file is written, below
-    `pqr/`, only if its bytes differ from those of the current one.
+    one of these has touched since the last refresh, or whose force field has had a radius changed
+    since then, are converted again. The first refresh must have the force fields of the export. A
+    file is written, below `pqr/`, only if its bytes differ from those of the current one.
 
     Writes `current_files`, `superseded_files`, `refused_structures` and `applied_inputs`, from
     which the next run tells what is new. Returns whether each file is `added`, `withdrawn`,
@@ -68,6 +70,8 @@ def archive_refresh(
         lambda: upkeep.merge_structures(corpus, Output(spark, output.path("structures"))),
         lambda: upkeep.merge_topologies(corpus, Output(spark, output.path("topologies"))),
     )
+    radii = radii_digests(corpus.forcefield_entries, corpus.particle)
+    manifest = lookup_join(manifest, radii, ["forcefield_id"], "left")
     jobs = _with_deliveries(manifest, structures, topologies)
     touched = _changed_jobs(jobs, old, output)
     has_run = latest_version(spark, output.path("current_files"))

@@ -71,7 +71,7 @@ RESULT_SCHEMAS = {
     "completed_ligands": SCHEMAS["structure_atoms"] + ", parent_pos bigint, added boolean",
     "applied_inputs": (
         "structure_id bigint, topology_id bigint, forcefield_id bigint, structure_commit bigint, "
-        "topology_commit bigint"
+        "topology_commit bigint, radii_digest bigint"
     ),
     "current_files": "structure_id bigint, path string, sha256 string",
     "superseded_files": "structure_id bigint, path string",

@@ -116,3 +116,25 @@ def test_a_refresh_writes_only_the_files_that_change(spark, tmp_path, monkeypatc
         written |= {(path, path.stat().st_mtime_ns) for path in output.rglob("*.pqr")}
         assert len(written) == len(on_disk), "a file was written again"
         assert convert.call_args.args[0].count() == n_converted
+
+
+def test_a_refresh_follows_a_changed_radius_and_ignores_other_edits(spark, tmp_path, monkeypatch):
+    tables = {
+        "job_manifest": [job(1), job(2, topology_id=2), job(3, forcefield_id=2)],
+        "structure_atoms": [atom(n, 0, name, (0, 0, 0)) for n, name in enumerate("ABA", 1)],
+        "topology_atoms": [build.topology_atom(0, "A"), build.topology_atom(0, "B", 2)],
+    } | dict.fromkeys(["manifest_changes", "bonded_terms", "pdb_lines", "itp_lines"], [])
+    before = radii(1, "COR A 1", "COR B 1") + radii(2, "COR A 1")
+    after = radii(1, "COR A 2", "COR B 1") + radii(2, "SOL O 3", "COR A 1.0", "COR A 1")
+    output, convert = tmp_path / "out", Mock(wraps=refresh.Conversion)
+    monkeypatch.setattr(refresh, "Conversion", convert)
+
+    for name, lines in {"before": before, "after": after}.items():
+        delivery = add_rows(tmp_path / name, forcefield_lines=lines, **tables)
+        result = refresh.archive_refresh(spark, delivery, output)
+
+    outcomes = ["changed", "unchanged", "unchanged"]
+    assert rows_of(result, "structure_id", "outcome") == list(enumerate(outcomes, 1))
+    assert rows_of(convert.call_args.args[1], "structure_id") == [(1,), (2,)]
+    (written,) = (output / "pqr").rglob("*.pqr")
+    assert written.name == "1.pqr" and " 2.0000\n" in written.read_text()

@@ -179,3 +179,21 @@ def hits(text: str, items: dict[int, str], window: int) -> tuple[int, int, list[
                 hit.update(range(at, at + size))
                 found.add(str(item))
     return len(own), len(hit), sorted(found)
+
+
+def licences(text: str, catalogue: dict[str, str], spellings: dict[str, str]) -> tuple:
+    """The licence that a text is, and all that it states, by comparing wordings one by one.
+
+    Copyright notices must have lines of their own, which then count as blank.
+    """
+    text = re.sub(r"(?m)^Copyright \(c\).*", "", text)
+
+    def wording(part: str) -> list[str]:
+        return [spellings.get(word, word) for word in re.findall(r"\w+", part.lower())]
+
+    def stated_by(*parts: str) -> list[str]:
+        wordings = [wording(part) for part in parts]
+        return sorted(name for name, known in catalogue.items() if wording(known) in wordings)
+
+    entire = min(stated_by(text), default=None)
+    return entire, stated_by(text, *text.split("\n\n"), *text.split("\n"))

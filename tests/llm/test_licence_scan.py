@@ -1,12 +1,14 @@
 """The copyright holders in this file are made up."""
 
+import random
 import textwrap
 from importlib import resources
 
 import pytest
 
 from pqrmill.llm.licence_catalogue import builtin_catalogue, read_catalogue
-from pqrmill.llm.licence_scan import find_licences
+from pqrmill.llm.licence_scan import EQUIVALENT_SPELLINGS, find_licences
+from tests.llm import brute_force
 from tests.llm.texts import by_id, documents, prose, with_clashing_columns
 
 
@@ -96,3 +98,30 @@ def test_every_catalogue_text_is_known_at_every_width_and_on_one_line(spark):
     docs = documents(spark, enumerate(text for text, _ in cases))
     found = by_id(find_licences(docs, builtin_catalogue(spark)))
     assert [found[number].licence for number in range(len(cases))] == [name for _, name in cases]
+
+
+def test_restyled_and_reworded_texts_as_brute_force(spark):
+    """The licences of this catalogue are made up."""
+    draw = random.Random(0)
+    catalogue = {
+        f"L{seed}": f"{prose(4, seed)} {spelling} {prose(seed, -seed - 99)}"
+        for seed, spelling in enumerate(EQUIVALENT_SPELLINGS)
+    }
+
+    def restyled(word: str) -> str:
+        word = draw.choice([word, EQUIVALENT_SPELLINGS.get(word, word)])
+        styles = [word, word.upper(), f"“{word}”,", f"{word};", f"not {word}", ""]
+        return draw.choices(styles, [60, 20, 10, 10, 1, 1])[0]
+
+    def paragraph() -> str:
+        body = " ".join(map(restyled, draw.choice(list(catalogue.values())).split()))
+        notice = draw.choice(["", "Copyright (c) 2001 Some Holder.\n"])
+        return notice + textwrap.fill(body, draw.choice([30, 72, 999]))
+
+    joints = draw.choices(["\n", "\n\n"], k=300)
+    texts = [joint.join(paragraph() for _ in range(draw.randint(1, 3))) for joint in joints]
+    known = spark.createDataFrame(list(catalogue.items()), "licence string, text string")
+    found = by_id(find_licences(documents(spark, enumerate(texts)), known))
+    expected = [brute_force.licences(text, catalogue, EQUIVALENT_SPELLINGS) for text in texts]
+    assert [(found[n].licence, found[n].licences) for n in range(len(texts))] == expected
+    assert 50 < sum(entire is not None for entire, _ in expected) < 150

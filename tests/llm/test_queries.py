@@ -1,5 +1,6 @@
 """The queries on the sample tables, against SQL, brute force or held-out labels."""
 
+import base64
 import hashlib
 import struct
 import zlib
@@ -84,6 +85,18 @@ def test_no_line_is_left_twice(spark, sample_dir, texts):
     assert len(left) == len(set(left)) == sum(row.n_lines - row.n_removed for row in rows)
 
 
+def test_archived_pages_as_brute_force(spark, sample_dir):
+    rows, holders = queries.archived_pages(spark, sample_dir).collect(), {}
+    found = {row.page_id: tuple(row) for row in rows}
+    for page in pq.read_table(Path(sample_dir, "pages.parquet")).sort_by("page_id").to_pylist():
+        number, payload = page["page_id"], (page["html"] or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        holder = holders.setdefault(payload, number)
+        kind = ("response", None) if holder == number else ("revisit", holder)
+        assert found.pop(number) == (number, len(payload), digest, *kind)
+    assert not found
+
+
 def test_all_tokens_decode(spark, sample_dir, texts):
     assert queries.dropout_tokens(spark, sample_dir).where("lossless").count() == len(texts)
 

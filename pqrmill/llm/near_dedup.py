@@ -4,16 +4,18 @@ Exact copies collapse into one *node* first. Nodes that share a band are candida
 are ever listed: nodes of one neighbourhood are packed into *blocks* of bounded size, and a task
 compares two blocks that share a band, a *tile*, and returns only a spanning forest of its links.
 
-A first pass compares each block with itself and with the first block of each of its bands. That
+A first pass compares each block with itself and with the few that lead most of its bands. That
 settles all small groups and joins the bulk of the large ones in linear time. A second pass compares
 what is left: nodes that share a band and still lie in different components. Before it, an exact
 bound sets aside those with too many shingles of their own to be linked, such as the pages of a site
-that share only its boilerplate and would otherwise all be compared with each other.
+that share only its boilerplate and would otherwise all be compared with each other. Where a band
+still holds many unlinked nodes, they form the *crowd*. Its blocks are not paired off: a node goes
+only to the tiles in which an exact filter on its rarest shingles leaves it a partner.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pqrmill.llm.arrays import changes, from_lists, owners
@@ -30,12 +32,19 @@ from pqrmill.llm.documents import (
     whole_text,
 )
 from pqrmill.llm.minhash import SKETCH_TYPE, Similarity, intersection_sizes, prune, shingle_sets
+from pqrmill.llm.prefix_filter import possible_links
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.scaling.groups import lookup_join, union_all
 
 BLOCK_NODES = 256
 # A text takes one place in a block for each of so many bytes.
 _PLACE_BYTES = 8192
+# The blocks that each meets in the first pass without a likely copy; the second sees to the rest.
+_FIRST_PARTNERS = 4
+# A band is crowded if its nodes outside any bulk fill more blocks than this.
+_CROWDED_BLOCKS = 4
+# The crowd is packed like a bulk, under a number that no component has.
+_CROWD = LAST
 _TALLY_SCHEMA = "is_total boolean, key bigint, low bigint, high bigint, shingles bigint"
 
 
@@ -134,26 +143,51 @@ def _pack(members: DataFrame, same: list[str], block_nodes: int) -> DataFrame:
 
 
 def _solve_tiles(members: DataFrame, tiles: DataFrame, solver: _TileSolver) -> DataFrame:
-    blocks = F.array_distinct(F.array("left", "right"))
-    sides = tiles.distinct().withColumn("block", F.explode(blocks))
-    contents = members.select("block", "component", "bands", "signature", "text")
+    """The links of tiles, which hold two whole blocks unless they list their `nodes`."""
+    if "nodes" in tiles.columns:
+        key, wanted = "node", F.col("nodes")
+    else:
+        key, wanted = "block", F.array_distinct(F.array("left", "right"))
+    sides = tiles.distinct().select("left", "right", F.explode(wanted).alias(key))
+    contents = members.select("node", "block", "component", "bands", "signature", "text")
     return (
-        lookup_join(contents, sides, ["block"])
+        lookup_join(contents, sides, [key])
         .groupBy("left", "right")
         .applyInArrow(lambda tile: solver.links(tile), "node bigint, target bigint")
     )
 
 
-def _first_pass(members: DataFrame, solver: _TileSolver) -> DataFrame:
-    blocks = members.select(F.explode("shared").alias("band"), F.col("block").alias("right"))
-    firsts = blocks.groupBy("band").agg(F.min("right").alias("first"))
-    tiles = lookup_join(blocks.distinct(), firsts, ["band"]).select(
-        F.explode(F.array("first", "right")).alias("left"), "right"
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Each block with itself and with some of the blocks that come first in its bands.
+
+    These are the few that lead most of its bands, and any that leads a quarter of the bands of one
+    node, as the block of a near copy does.
+    """
+    bands = members.select(
+        "node",
+        F.size("bands").alias("n_bands"),
+        F.explode("shared").alias("band"),
+        F.col("block").alias("right"),
+    )
+    firsts = bands.groupBy("band").agg(F.min("right").alias("first"))
+    is_likely = 4 * F.col("count") >= F.col("n_bands")
+    best_first = Window.partitionBy("right").orderBy(F.desc("n_led"), F.desc("left"))
+    return (
+        lookup_join(bands, firsts, ["band"])
+        .groupBy("first", "right", "node", "n_bands")
+        .count()
+        .withColumn("left", F.explode(F.array("first", "right")))
+        .groupBy("left", "right")
+        .agg(F.sum("count").alias("n_led"), F.bool_or(is_likely).alias("is_likely"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("is_likely") | (F.col("rank") <= 1 + _FIRST_PARTNERS))
+        .select("left", "right")
     )
-    return _solve_tiles(members, tiles, solver)
 
 
-def _unsettled(members: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:
+def _unsettled(
+    members: DataFrame, solved: DataFrame, components: DataFrame, block_nodes: int
+) -> DataFrame:
     """The members of bands that hold several components and blocks not yet compared.
 
     A component that fills a block or more is a `bulk`: it gets blocks of its own, which need not be
@@ -167,8 +201,13 @@ def _unsettled(members: DataFrame, components: DataFrame, block_nodes: int) -> D
         bands.groupBy("band", "block")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .groupBy("band")
-        .agg(((F.count("*") > 2) & (F.min("low") < F.max("high"))).alias("is_open"))
+        .agg(
+            ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
+            F.min("block").alias("left"),
+            F.when(F.count("*") == 2, F.max("block")).alias("right"),
+        )
         .where("is_open")
+        .transform(lookup_join, solved, ["left", "right"], "left_anti")
     )
     waiting = lookup_join(bands, open_bands, ["band"], "left_semi").groupBy("node")
     waiting = waiting.agg(F.collect_list("band").alias("shared"))
@@ -239,7 +278,30 @@ def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _second_pass(members: DataFrame, solver: _TileSolver) -> DataFrame:
+def _crowd(members: DataFrame, block_nodes: int) -> DataFrame:
+    """The nodes outside any bulk that have a crowded band."""
+    bands = members.where("bulk < 0").select("node", "places", F.explode("shared").alias("band"))
+    places = bands.groupBy("band").agg(F.sum("places").alias("places"))
+    crowded = places.where(F.col("places") > _CROWDED_BLOCKS * block_nodes)
+    return lookup_join(bands, crowded, ["band"], "left_semi").select("node").distinct()
+
+
+def _crowd_tiles(crowd: DataFrame, solved: DataFrame, similarity: Similarity) -> DataFrame:
+    """The tiles, other than those `solved`, that may hold a link, with the `nodes` at its ends."""
+    left, right = F.least("a.block", "b.block"), F.greatest("a.block", "b.block")
+    ends = F.explode(F.array("a.node", "b.node"))
+    return (
+        possible_links(crowd.select("node", "component", "block", "n_shingles", "text"), similarity)
+        .select(left.alias("left"), right.alias("right"), ends.alias("node"))
+        .distinct()
+        .groupBy("left", "right")
+        .agg(F.collect_list("node").alias("nodes"))
+        .join(solved, ["left", "right"], "left_anti")
+    )
+
+
+def _open_tiles(members: DataFrame) -> DataFrame:
+    """The pairs of blocks that share a band, are within reach and are not of one bulk."""
     blocks = (
         members.withColumn("band", F.explode("shared"))
         .groupBy("band", "block", "bulk")
@@ -252,7 +314,20 @@ def _second_pass(members: DataFrame, solver: _TileSolver) -> DataFrame:
         .where((F.col("bulk") < 0) | (F.col("bulk") != F.col("other_bulk")))
         .where((F.col("own") <= F.col("other_slack")) & (F.col("other_own") <= F.col("slack")))
     )
-    return _solve_tiles(members, tiles.select("left", "right"), solver)
+    return tiles.select("left", "right")
+
+
+def _second_pass(
+    members: DataFrame, solved: DataFrame, solver: _TileSolver, block_nodes: int
+) -> DataFrame:
+    crowd, links = finish_phase(_crowd(members, block_nodes)), []
+    if not crowd.isEmpty():
+        tiles = _crowd_tiles(members.join(crowd, "node"), solved, solver.similarity)
+        links.append(_solve_tiles(members, finish_phase(tiles), solver))
+        members = members.join(crowd.withColumn("crowd", F.lit(_CROWD)), "node", "left")
+        members = members.withColumn("bulk", F.coalesce("crowd", "bulk"))
+    members = _pack(members, ["home", "bulk"], block_nodes)
+    return union_all([*links, _solve_tiles(members, _open_tiles(members), solver)])
 
 
 def _grouped(
@@ -266,12 +341,13 @@ def _grouped(
     nodes = finish_phase(_sketch_nodes(rows, similarity, gone))
     members = finish_phase(_members(rows, nodes, finish_phase(_shared_bands(nodes))))
     members = _pack(members, ["home"], block_nodes)
-    components = smallest_reachable(_first_pass(members, solver))
-    unsettled = finish_phase(_unsettled(members, components, block_nodes))
+    tiles = finish_phase(_first_tiles(members))
+    components = smallest_reachable(_solve_tiles(members, tiles, solver))
+    unsettled = finish_phase(_unsettled(members, tiles, components, block_nodes))
     if not unsettled.isEmpty():
         unsettled = finish_phase(_within_reach(unsettled, similarity))
     if not unsettled.isEmpty():
-        links = _second_pass(_pack(unsettled, ["home", "bulk"], block_nodes), solver)
+        links = _second_pass(unsettled, tiles, solver, block_nodes)
         components = smallest_reachable(components.unionByName(links))
 
     labelled = nodes.join(components, "node", "left").withColumn(

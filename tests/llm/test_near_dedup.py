@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ from pqrmill.llm import near_dedup
 from pqrmill.llm.components import smallest_reachable
 from pqrmill.llm.minhash import Similarity, prune
 from pqrmill.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from pqrmill.llm.prefix_filter import possible_links
 from tests.llm import brute_force
 from tests.llm.texts import by_id, documents, prose, with_clashing_columns, words
 
@@ -98,6 +100,35 @@ def test_pages_with_near_copies_of_their_own_are_not_all_compared(spark, tile_co
     assert not any(tile_counts[1:])
 
 
+@pytest.mark.parametrize("n_pages", [300, 600])
+def test_pages_that_end_in_stock_words_take_a_tile_per_link(spark, tile_counts, n_pages):
+    """Hardly a shingle belongs to one page alone. Every twentieth page has a near copy."""
+    draw, stock = random.Random(2), words(12, 5)
+    texts = [f"{prose(87, 0)} {' '.join(draw.choices(stock, k=18))}" for _ in range(n_pages)]
+    texts += [" ".join(text.split()[:-7] + draw.choices(stock, k=7)) for text in texts[::20]]
+    found = by_id(find_near_duplicates(documents(spark, enumerate(texts)), Similarity(3, 85), 16))
+    expected = brute_force.components(texts, 3, 85)
+    assert [found[number].component_id for number in range(len(texts))] == expected
+    assert tile_counts[0] <= n_pages / 2 and sum(tile_counts[1:]) <= n_pages / 10
+
+
+@pytest.mark.parametrize("min_percent", [50, 85])
+def test_the_filter_on_rare_shingles_loses_no_similar_pair(spark, min_percent):
+    draw, pool = random.Random(4), words(24, 4)
+    sets = [set(draw.sample(pool, draw.randint(1, 22))) for _ in range(200)]
+    sets += [set(pool[:20]), set(pool[:17]), set(pool[:10])]
+    rows = [(node, node % 150, len(held), " ".join(held)) for node, held in enumerate(sets)]
+    texts = spark.createDataFrame(rows, "node long, component long, n_shingles long, text string")
+    pairs = possible_links(texts, Similarity(1, min_percent)).select("a.node", "b.node").collect()
+    found = {tuple(sorted(pair)) for pair in pairs}
+    similar = {
+        (a, b)
+        for a, b in itertools.combinations(range(len(sets)), 2)
+        if b - a != 150 and 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])
+    }
+    assert similar <= found and len(found) < 2 * len(similar)
+
+
 def test_common_shingles_are_exact_for_small_components_and_never_too_few(spark):
     """Component 0 is a bulk, whose texts several tasks tally."""
     draw, pool = random.Random(3), words(300, 3)

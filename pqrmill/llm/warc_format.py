@@ -5,19 +5,27 @@ A row has a `record_no`, the exact `header` bytes up to the payload, HTTP header
 payload. The record is the two in a row, followed by `RECORD_END`.
 """
 
-import gzip
 import io
-import itertools
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from pqrmill.scaling.groups import spread
+from pqrmill.sources.decoding import PLAIN, detect_codec
+from pqrmill.sources.files import RawFiles, has_extension
+from pqrmill.storage import exists, to_uri
+from pqrmill.task_files import TaskFolder
 
 RECORD_END = b"\r\n\r\n"
 _REVISIT_PROFILE = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORDS_AT_ONCE = 256
+_BATCH_BYTES = 1 << 22
+_FILE_RECORDS = pa.schema(
+    {"file": pa.string(), "record_no": pa.int64(), "header": pa.binary(), "payload": pa.binary()}
+)
 _HTTP_HEADER = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
@@ -116,27 +124,44 @@ def page_records(pages: DataFrame, fetched_at: str = "1970-01-01T00:00:00Z") ->
     return rows.select("record_no", header.alias("header"), "payload")
 
 
+def file_batches(folder: TaskFolder, name: str) -> Iterator[pa.RecordBatch]:
+    """The records of one file, a few megabytes at a time. A `ValueError` names a damaged file."""
+    rows, size = [], 0
+    with folder.open(name) as file:
+        codec = detect_codec(file)
+        file.seek(0)
+        unpacked = file if codec == PLAIN else pa.CompressedInputStream(file, codec)
+        records = read_records(io.BufferedReader(unpacked, _BATCH_BYTES))
+        try:
+            for number, (_, header, payload) in enumerate(records):
+                rows.append(dict(zip(_FILE_RECORDS.names, (name, number, header, payload))))
+                size += len(header) + len(payload or b"")
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _FILE_RECORDS)
+                    rows, size = [], 0
+        except (ValueError, OSError) as error:
+            raise ValueError(f"{name} cannot be read: {error}") from error
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _FILE_RECORDS)
+
+
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the `.warc` and `.warc.gz` files below a folder, numbered within each `file`.
+    """The records of the `.warc` files below a folder, numbered within each `file`.
 
-    A task holds one file as it is stored and unpacks it record by record.
+    `file` is the path from the folder. Plain and compressed files are told apart by content, and
+    an empty file has no records. Tasks list the folder and stream the files, so a task needs
+    memory for its largest record and a few buffers, however large a file is.
     """
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    files = RawFiles(spark, folder)
+    uri = to_uri(spark, files.folder)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in itertools.chain.from_iterable(zip(*b.columns) for b in batches):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            stream = gzip.open(stream) if path.as_py().endswith(".gz") else stream
-            numbered = enumerate(read_records(stream))
-            while part := list(itertools.islice(numbered, _RECORDS_AT_ONCE)):
-                yield pa.record_batch(
-                    {
-                        "file": pa.repeat(path, len(part)),
-                        "record_no": [number for number, _ in part],
-                        "header": [record.header for _, record in part],
-                        "payload": pa.array([record.payload for _, record in part], pa.binary()),
-                    }
-                )
-
-    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
-    files = spark.read.load(folder, "binaryFile", **options).select("path", "content")
-    return files.mapInArrow(parse, "file string, record_no bigint, header binary, payload binary")
+        crawl = TaskFolder(uri)
+        for batch in batches:
+            for name in batch["file_path"].to_pylist():
+                yield from file_batches(crawl, name)
+
+    names = files.listing().where(has_extension("warc")).select("file_path")
+    return spread(names, "file_path").mapInArrow(parse, from_arrow_schema(_FILE_RECORDS))

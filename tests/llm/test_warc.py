@@ -4,12 +4,21 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from pqrmill.llm.warc_archive import WarcArchive
-from pqrmill.llm.warc_format import page_records, read_records, read_warc_files, record_bytes
+from pqrmill.llm.warc_format import (
+    file_batches,
+    page_records,
+    read_records,
+    read_warc_files,
+    record_bytes,
+)
+from pqrmill.task_files import TaskFolder
 from tests.llm.texts import prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -89,6 +98,44 @@ def test_foreign_files_are_reconstructed(spark, tmp_path):
     assert [kind for _, kind in rows] == ["request", "response", "revisit"]
 
 
+def test_files_are_unpacked_by_content_whatever_their_name(spark, tmp_path):
+    records = [foreign(number, "resource", b"page %d" % number) for number in range(3)]
+    files = {
+        "plain.warc.gz": b"".join(records),
+        "members.warc": b"".join(map(gzip.compress, records)),
+        "deeper/_hidden.WARC.zst": pa.compress(b"".join(records), "zstd", asbytes=True),
+    }
+    (tmp_path / "deeper").mkdir()
+    for name, content in (files | {"empty.warc": b"", "notes.txt": b"no records"}).items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_warc_files(spark, str(tmp_path)).select("file", "record_no", record_bytes())
+    assert sorted(map(tuple, rows.collect())) == [
+        (name, number, record) for name in sorted(files) for number, record in enumerate(records)
+    ]
+    with pytest.raises(FileNotFoundError):
+        read_warc_files(spark, str(tmp_path / "absent"))
+
+
+def test_a_large_file_is_never_held_whole(tmp_path):
+    with open(tmp_path / "large.warc", "wb") as file:
+        file.writelines(foreign(number, "resource", b"x" * 100_000) for number in range(800))
+    tracemalloc.start()
+    try:
+        batches = file_batches(TaskFolder(tmp_path.as_uri()), "large.warc")
+        counts, sizes = zip(*((batch.num_rows, batch.nbytes) for batch in batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(counts) == 800 and max(sizes) < 5_000_000 and peak < 20_000_000
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_cut_file_is_refused_by_name(tmp_path, pack):
+    (tmp_path / "cut.warc").write_bytes(pack(foreign(0, "resource", b"abc"))[:-5])
+    with pytest.raises(ValueError, match="cut.warc"):
+        list(file_batches(TaskFolder(tmp_path.as_uri()), "cut.warc"))
+
+
 @pytest.mark.parametrize(
     "content", [b"<html>", b"WARC/1.1\r\n", foreign(0, "resource", b"abc")[:-5]]
 )

@@ -5,13 +5,17 @@ substring in it that hashes lowest. Equal windows have equal anchors, and neighb
 mostly share theirs; a run of those is a *segment*. Segments are dealt into shards by anchor, so the
 suffix array of a shard sees all occurrences of each of its windows, and the result is exact.
 Segments whose anchor occurs only once in the corpus cannot repeat, so their bytes stay at home.
+
+The larger a corpus, the greater the share of its anchors that recur, and since segments overlap,
+they can be several times as long as the texts. So the shards are filled and sorted in *waves* of
+bounded size, each of which frees its disk space before the next begins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrmill.llm.arrays import (
@@ -38,26 +42,30 @@ from pqrmill.llm.documents import (
 from pqrmill.llm.scratch import finish_phase
 from pqrmill.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from pqrmill.llm.text_blocks import BLOCK_BYTES, TextBlock
-from pqrmill.scaling.groups import lookup_join
+from pqrmill.scaling.groups import lookup_join, spread, union_all
+from pqrmill.storage import BULKY_TEXT, interim_paths
 
 ANCHOR_SEGMENTS = 1_000
 _SEGMENT_WINDOWS = 256
+_SMALLEST_WAVE = 1 << 26
+# What the shard and place of a segment add to its bytes.
+_PLACE_BYTES = 24
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 
-def _anchor_hashes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, int]:
-    """The hash of the substring at each position, and its length: about a third of a window."""
+def _anchor_hashes(data: np.ndarray, min_bytes: int, thirds: int) -> tuple[np.ndarray, int]:
+    """The hash of the substring at each position, and its length: about `thirds` of a window."""
     hashes, length = octets(data)[: len(data) - 7] * GOLDEN, 8
-    while 6 * length <= min_bytes:
+    while 6 * length <= thirds * min_bytes:
         hashes ^= hashes >> 29
         hashes = (hashes[:-length] * GOLDEN + hashes[length:]) * GOLDEN
         length *= 2
     return hashes, length
 
 
-def _anchor_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_runs(data: np.ndarray, min_bytes: int, thirds: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the leftmost lowest substring moves, and the anchors from there on."""
-    hashes, length = _anchor_hashes(data, min_bytes)
+    hashes, length = _anchor_hashes(data, min_bytes, thirds)
     lowest = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     reach, substrings = 1, min_bytes - length + 1
     while step := min(reach, substrings - reach):
@@ -67,14 +75,14 @@ def _anchor_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarr
     return starts, hashes[lowest[starts].astype(np.uint32)].view(np.int64)
 
 
-def _find_segments(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+def _find_segments(docs: pa.RecordBatch, min_bytes: int, thirds: int = 1) -> pa.RecordBatch:
     """Segments as windows `start:end` of their text, with the `occurrences` of their anchor."""
     block = TextBlock.of(docs["text"])
     data = np.pad(block.data, (0, min_bytes - 1))
     parts = []
     for first in range(0, len(block.content), 2 * BLOCK_BYTES):
         part = data[first : first + 2 * BLOCK_BYTES + min_bytes - 1]
-        moves, anchors = _anchor_runs(part, min_bytes)
+        moves, anchors = _anchor_runs(part, min_bytes, thirds)
         parts.append((first + moves, anchors))
     moves, anchors = map(np.concatenate, zip(*parts))
 
@@ -91,7 +99,7 @@ def _find_segments(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     occurrences = np.diff(first, append=len(opens))
     return pa.record_batch(
         {
-            **{name: docs[name].take(texts[first]) for name in KEY},
+            **{name: docs[name].take(texts[first]) for name in docs.schema.names if name != "text"},
             "anchor": anchors[first],
             "start": starts[first].astype(np.int32),
             "end": ends[first + occurrences - 1].astype(np.int32),
@@ -101,7 +109,7 @@ def _find_segments(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
 
 
 def _shared_segments(texts: DataFrame, min_bytes: int, anchor_segments: int) -> DataFrame:
-    """Per document, the `segments` whose anchor occurs again, and whether it is `crowded`."""
+    """Per document, the `segments` whose anchor recurs, with its `shard` and if it is `crowded`."""
     segments = map_text_blocks(
         texts,
         lambda docs: _find_segments(docs, min_bytes),
@@ -113,12 +121,20 @@ def _shared_segments(texts: DataFrame, min_bytes: int, anchor_segments: int) ->
         .where(F.col("total") > 1)
         .select("anchor", (F.col("total") > anchor_segments).alias("crowded"))
     )
-    return (
-        lookup_join(segments, finish_phase(repeated), ["anchor"])
-        .repartition(*KEY)
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("anchor", "crowded", "start", "end")).alias("segments"))
-    )
+    segment = F.struct(F.hash("anchor").alias("shard"), "crowded", "start", "end")
+    with interim_paths(texts.sparkSession) as interim:
+        return finish_phase(
+            lookup_join(segments, finish_phase(repeated, interim()), ["anchor"])
+            .select(*KEY, segment.alias("segment"))
+            .repartition(*KEY)
+            .groupBy(*KEY)
+            .agg(F.collect_set("segment").alias("segments"))
+        )
+
+
+def _cut(block: TextBlock, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = [offsets_of(sizes).astype(np.int32), block.data[ranges(starts, sizes)]]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, buffers)])
 
 
 def _cut_segments(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
@@ -126,13 +142,27 @@ def _cut_segments(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     texts = docs["segments"].value_parent_indices()
     starts = segments.field("start").to_numpy()
     sizes = segments.field("end").to_numpy() - starts + min_bytes - 1
-    content = block.data[ranges(block.offsets[texts] + starts, sizes)]
-    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(content)]
     return pa.record_batch(
         {
             **{name: docs[name].take(texts) for name in KEY},
-            **{name: segments.field(name) for name in ("anchor", "crowded", "start")},
-            "bytes": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
+            **{name: segments.field(name) for name in ("shard", "start")},
+            "bytes": _cut(block, block.offsets[texts] + starts, sizes),
+        }
+    )
+
+
+def _recut_segments(segments: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Cut segments, given as `text`, by anchors of twice the length, which far fewer share."""
+    block = TextBlock.of(segments["text"])
+    placed = pa.record_batch({"owner": np.arange(len(block)), "text": segments["text"]})
+    finer = _find_segments(placed, min_bytes, thirds=2)
+    owners, starts, ends = (finer[name].to_numpy() for name in ("owner", "start", "end"))
+    return pa.record_batch(
+        {
+            **{name: segments[name].take(owners) for name in KEY},
+            "shard": finer["anchor"],
+            "start": segments["start"].to_numpy()[owners] + starts,
+            "bytes": _cut(block, block.offsets[owners] + starts, ends - starts + min_bytes - 1),
         }
     )
 
@@ -140,30 +170,72 @@ def _cut_segments(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
 def _earliest(segments: DataFrame) -> DataFrame:
     """Of equal segments only the earliest can hold the first occurrence of a window."""
     place = F.min(F.struct(*KEY, "start")).alias("place")
-    return segments.groupBy("anchor", "bytes").agg(place).select("anchor", "bytes", "place.*")
+    return segments.groupBy("shard", "bytes").agg(place).select("shard", "bytes", "place.*")
+
+
+def _total(rows: DataFrame, size: Column | str) -> int:
+    return rows.agg(F.sum(size)).first()[0] or 0
+
 
+def _waves(n_bytes: int, wave_bytes: int) -> list[Callable[[Column], Column]]:
+    """For each of as many waves as `n_bytes` need, the test whether a shard belongs to it."""
+    count = -(-n_bytes // wave_bytes)
+    return [lambda shard, wave=wave: F.pmod(shard, count) == wave for wave in range(count)]
 
-def _shards(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """Distinct segments, sorted by anchor.
 
-    Those of a crowded anchor collapse before they move, and are then spread out window by window.
+def _segment_waves(
+    marked: DataFrame, crowded: bool, min_bytes: int, wave_bytes: int
+) -> Iterator[DataFrame]:
+    """The crowded segments of the `marked` texts, or all others, with their `bytes`."""
+    listed = marked.select(F.inline("segments")).where(F.col("crowded") == crowded)
+    size = F.col("end") - F.col("start") + min_bytes + _PLACE_BYTES
+    for in_wave in _waves(_total(listed, size), wave_bytes):
+        chosen = F.filter("segments", lambda one: (one.crowded == crowded) & in_wave(one.shard))
+        yield map_text_blocks(
+            marked.select(*KEY, "text", chosen.alias("segments")).where(F.size("segments") > 0),
+            lambda block: _cut_segments(block, min_bytes),
+            f"{KEY_SCHEMA}, shard int, start int, bytes binary",
+        )
+
+
+def _crowd_waves(
+    segments: DataFrame, min_bytes: int, anchor_segments: int, wave_bytes: int
+) -> Iterator[DataFrame]:
+    """Segments of crowded anchors collapse before they move, and are dealt out by longer anchors.
+
+    Only where these are crowded too are they spread out window by window.
     """
-    offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes))
-    window = F.substring("bytes", F.col("offset") + 1, min_bytes)
-    windows = (
-        _earliest(segments.where("crowded"))
-        .select("*", offsets.alias("offset"))
-        .withColumns({"start": F.col("start") + F.col("offset"), "bytes": window})
-        .withColumn("anchor", F.xxhash64("bytes"))
-    )
-    return (
-        segments.where(~F.col("crowded"))
-        .drop("crowded")
-        .unionByName(_earliest(windows))
-        .repartition("anchor")
-        .transform(_earliest)
-        .sortWithinPartitions("anchor")
+    finer = map_text_blocks(
+        _earliest(segments).withColumnRenamed("bytes", "text"),
+        lambda block: _recut_segments(block, min_bytes),
+        f"{KEY_SCHEMA}, shard bigint, start int, bytes binary",
     )
+    last = F.length("bytes") - min_bytes
+    window = F.substring("bytes", F.col("offset") + 1, min_bytes)
+    with interim_paths(segments.sparkSession) as interim:
+        finer = finish_phase(_earliest(finer), interim(), **BULKY_TEXT)
+        crowded = finer.groupBy("shard").agg(F.count("*").alias("n"), F.sum(last + 1).alias("size"))
+        crowded = finish_phase(crowded.where(F.col("n") > anchor_segments), interim())
+        yield lookup_join(finer, crowded, ["shard"], "left_anti").repartition("shard")
+        windows = (
+            spread(lookup_join(finer, crowded, ["shard"], "left_semi"), "bytes")
+            .withColumn("offset", F.explode(F.sequence(F.lit(0), last)))
+            .withColumns({"start": F.col("start") + F.col("offset"), "bytes": window})
+            .withColumn("shard", F.xxhash64("bytes"))
+        )
+        for in_wave in _waves(_total(crowded, "size") * (min_bytes + _PLACE_BYTES), wave_bytes):
+            yield _earliest(windows.where(in_wave(F.col("shard"))))
+
+
+def _shard_waves(
+    marked: DataFrame, min_bytes: int, anchor_segments: int, wave_bytes: int
+) -> Iterator[DataFrame]:
+    """Distinct segments, each shard in one task. A wave must be used before the next is taken."""
+    for segments in _segment_waves(marked, False, min_bytes, wave_bytes):
+        yield _earliest(segments.repartition("shard"))
+    # Cutting a segment again makes about three of it.
+    for segments in _segment_waves(marked, True, min_bytes, -(-wave_bytes // 3)):
+        yield from _crowd_waves(segments, min_bytes, anchor_segments, wave_bytes)
 
 
 def _first_occurrences(shard: pa.Table, min_bytes: int) -> pa.Table:
@@ -184,6 +256,33 @@ def _first_occurrences(shard: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table({**places, "start": starts + shift, "end": ends + shift})
 
 
+def _firsts(
+    texts: DataFrame,
+    shared: DataFrame,
+    min_bytes: int,
+    anchor_segments: int,
+    wave_bytes: int | None,
+) -> DataFrame:
+    """Per document, the runs of windows in its `shared` segments that are `firsts`."""
+    spark, schema = texts.sparkSession, f"{KEY_SCHEMA}, start bigint, end bigint"
+
+    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in whole_groups(batches, "shard"):
+            yield from _first_occurrences(shard, min_bytes).to_batches()
+
+    with interim_paths(spark) as for_results:
+        with interim_paths(spark) as for_texts:
+            marked = with_facts(texts, shared).withColumn("n_bytes", F.octet_length("text"))
+            marked = finish_phase(marked, for_texts(), **BULKY_TEXT)
+            wave_bytes = wave_bytes or max(_total(marked, "n_bytes") // 2, _SMALLEST_WAVE)
+            found = [spark.createDataFrame([], schema).limit(0)]
+            for shards in _shard_waves(marked, min_bytes, anchor_segments, wave_bytes):
+                wave = shards.sortWithinPartitions("shard").mapInArrow(sort_shards, schema)
+                found.append(finish_phase(wave, for_results()))
+        firsts = F.collect_list(F.struct("start", "end")).alias("firsts")
+        return finish_phase(union_all(found).repartition(*KEY).groupBy(*KEY).agg(firsts))
+
+
 def _remove_repeats(
     texts: pa.Array, examined: pa.ListArray, first: pa.ListArray, min_bytes: int
 ) -> pa.StructArray:
@@ -209,7 +308,10 @@ def _remove_repeats(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 100, anchor_segments: int = ANCHOR_SEGMENTS
+    docs: DataFrame,
+    min_bytes: int = 100,
+    anchor_segments: int = ANCHOR_SEGMENTS,
+    wave_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` bytes which also starts earlier.
 
@@ -217,7 +319,8 @@ def remove_repeated_passages(
     on the input, may overlap and never cross documents. The new columns are `removed_spans`, the
     maximal removed runs (`start`, exclusive `end`) in UTF-8 bytes; `kept_bytes`; and `kept_text`,
     in which the rest of a cut character is U+FFFD. An anchor of more than `anchor_segments`
-    segments is spread over many shards, which changes no result.
+    segments is spread over many shards, and about `wave_bytes` of segments, by default half the
+    size of the texts, are shuffled at a time. Neither changes any result.
 
     A null text is empty, and texts shorter than `min_bytes` lose nothing. Rows with equal id and
     text are one document and get the same result; null ids come last, and different texts under
@@ -226,25 +329,12 @@ def remove_repeated_passages(
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
+    if wave_bytes is not None and wave_bytes < 1:
+        raise ValueError("wave_bytes must be positive")
     rows = keyed(docs)
     texts = rows.select(*KEY, whole_text().alias("text"))
-    shared = finish_phase(_shared_segments(texts, min_bytes, anchor_segments))
-    segments = map_text_blocks(
-        with_facts(texts, shared),
-        lambda block: _cut_segments(block, min_bytes),
-        f"{KEY_SCHEMA}, anchor bigint, crowded boolean, start int, bytes binary",
-    )
-
-    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in whole_groups(batches, "anchor"):
-            yield from _first_occurrences(shard, min_bytes).to_batches()
-
-    firsts = finish_phase(
-        _shards(finish_phase(segments), min_bytes)
-        .mapInArrow(sort_shards, f"{KEY_SCHEMA}, start bigint, end bigint")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
-    )
+    shared = _shared_segments(texts, min_bytes, anchor_segments)
+    firsts = _firsts(texts, shared, min_bytes, anchor_segments, wave_bytes)
     remove = text_function(
         lambda *columns: _remove_repeats(*columns, min_bytes), f"kept binary, spans {_SPANS_TYPE}"
     )

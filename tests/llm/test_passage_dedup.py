@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +49,28 @@ def test_repeats_within_one_very_long_text_and_short_periods(spark):
     assert_as_brute_force(spark, [passage + prose(70_000, 99) * 2 + passage, *periodic], 100)
 
 
+@pytest.mark.parametrize("options", [(1000, 25_000), (1, 75_000)])
+def test_small_waves_find_the_same_and_leave_no_copy_of_the_texts(
+    spark, monkeypatch, tmp_path, written_plans, options
+):
+    passage = prose(60, 1)
+    texts = [prose(5, n) + passage[n:] + prose(5, 100 + n) for n in range(2, 30)]
+    monkeypatch.setattr("pqrmill.storage.shared_folder", lambda spark: str(tmp_path))
+    assert_as_brute_force(spark, texts, 100, anchor_segments=options[0], wave_bytes=options[1])
+    assert sum("sort_shards" in plan for plan in written_plans) > 1
+    left = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert left == {"doc_order", "text_hash", "segments", "firsts"}
+
+
+def test_a_common_phrase_in_different_places_is_not_spread_window_by_window(spark, written_plans):
+    draw = random.Random(0)
+    phrases = [draw.randbytes(26).hex() for _ in range(6)]
+    texts = ["".join(phrase + draw.randbytes(50).hex() for phrase in phrases) for _ in range(99)]
+    assert_as_brute_force(spark, [*texts, texts[0]], 100, anchor_segments=20)
+    assert any("hashpartitioning(shard" in plan and "count(1)" in plan for plan in written_plans)
+    assert not any("explode(sequence" in plan for plan in written_plans)
+
+
 def test_the_threshold_and_odd_rows(spark):
     shared = "".join(map(str, range(10, 60)))
     rows = [

@@ -76,20 +76,24 @@ def point_terms(offsets: np.ndarray) -> np.ndarray:
     return radial[_DEGREES] * _harmonics(offsets, lengths)
 
 
-def tail_weight(charge: Column, radius: Column) -> Column:
+def tail_weight(charge: np.ndarray | Column, radius: np.ndarray | Column) -> np.ndarray | Column:
     """An upper bound of |charge| * i_n(radius) for the first degree that the moments leave out."""
-    degree = ORDER + 1
-    growth = F.pow(radius, degree) * F.exp(radius * radius / (4 * degree + 6))
-    return F.abs(charge) * growth / float(_odd_factorial(2 * degree + 1))
+    degree, library = ORDER + 1, F if isinstance(radius, Column) else np
+    growth = radius**degree * library.exp(radius * radius / (4 * degree + 6))
+    return library.abs(charge) * growth / float(_odd_factorial(2 * degree + 1))
 
 
-def error_bound(weight: Column, radius: Column, distance: Column) -> Column:
-    """The most by which moments can be off at a `distance`; null where that is too close to tell.
+def error_bound(
+    weight: np.ndarray | Column, radius: np.ndarray | Column, distance: np.ndarray | Column
+) -> np.ndarray | Column:
+    """The most by which moments can be off at a `distance`; null or infinite if that is too close.
 
     `weight` is the sum of the sources' `tail_weight`, and none lies beyond `radius`. Each degree
     that is left out is at most `ratio` times the one before, so they sum as a geometric series.
     """
-    degree, inverse = ORDER + 1, F.try_divide(F.lit(1.0), distance)
+    degree, library = ORDER + 1, F if isinstance(distance, Column) else np
+    inverse = F.try_divide(F.lit(1.0), distance) if library is F else 1 / distance
     ratio = radius * (inverse + 1 / (2 * degree + 1))
-    first = (2 * degree + 1) * weight * F.exp(-distance) * _outer(degree, inverse)
-    return F.when(ratio < 1, first / (1 - ratio))
+    first = (2 * degree + 1) * weight * library.exp(-distance) * _outer(degree, inverse)
+    bound = first / (1 - ratio)
+    return F.when(ratio < 1, bound) if library is F else np.where(ratio < 1, bound, np.inf)

@@ -1,8 +1,9 @@
 """The screened electrostatic potential at amine groups.
 
-A nitrogen visits the grid cells within its structure's reach. Where an eighth of a cell holds many
-charges, these form a *cluster*. A nitrogen takes as many clusters by their multipole moments as its
-error budget allows, and meets only the other charges one by one.
+A nitrogen visits the few large *blocks* of space within its structure's reach, and only these
+visits and the charges are shuffled. Within a block, the charges of each small cube form a
+*cluster*. As far as its error budget allows, a visitor neglects the faintest clusters and takes
+others by their multipole moments. It meets only the remaining charges one by one.
 """
 
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from pqrmill.functions import multipoles
 from pqrmill.functions.multipoles import N_MOMENTS
 from pqrmill.functions.vectors import AXES, Vector, has_position
 from pqrmill.particle import AMINE_SILICA, Particle
-from pqrmill.scaling.copies import distinct_atoms
-from pqrmill.scaling.groups import fan_out, lookup_join
+from pqrmill.scaling.chunks import distinct_in_chunks
+from pqrmill.scaling.groups import lookup_join, spread
 from pqrmill.scaling.spatial import CELL, CELL_KEY, POINT_KEY, cell_index
 from pqrmill.storage import materialize, materialize_all
 
@@ -27,171 +29,236 @@ BJERRUM_LENGTH = 7.0
 DEBYE_LENGTH = 8.0
 # Atoms that are closer count as this far apart.
 CLOSEST = 1.0
-CELL_EDGE = 32.0
-CLUSTER_EDGE = CELL_EDGE / 2
+SHORTEST_REACH = 32.0
+BLOCK_EDGE = 128.0
+CLUSTER_EDGE = 16.0
 # Fewer charges are not worth a series.
 SMALLEST_CLUSTER = 32
-VISITS_PER_SHARE = 512
+# A block with no more charges than this is not worth dividing into clusters.
+FEW_SOURCES = 256
+# A block of silica fits into one part. Denser ones are dealt into several, whose potentials add up.
+SOURCES_PER_PART = 150_000
+VISITS_PER_SHARE = 32_768
 
-_NO_CLUSTER = -1
-# Terms are added as whole multiples of these, so that their order cannot change a sum.
+# Terms are added as whole multiples of this, so that their order cannot change a sum.
 _RESOLUTION = 2.0**-24
-_MOMENT_RESOLUTION = 2.0**-32
-_WEIGHT_RESOLUTION = 2.0**-50
 
 
 class Interactions(NamedTuple):
     """What each nitrogen meets: single charges as `pairs`, and whole clusters as `far` visits.
 
-    Far visits and the `clustered` charges have a `cluster`, and `x`, `y` and `z` in Debye lengths
-    from its centre.
+    A far visit has the `term` of its series. Both tables are far larger than the atoms, and are
+    meant to be summed in the tasks that produce them.
     """
 
     pairs: DataFrame
     far: DataFrame
-    clustered: DataFrame
 
 
-def _extents(atoms: DataFrame, tolerance: float) -> DataFrame:
-    """Per structure, its bounding box, and the `reach` beyond which charges are negligible.
+def _block_index(coordinate: Column) -> Column:
+    """The origin is in the middle of a block, so that a small structure mostly lies in one."""
+    return cell_index(coordinate + BLOCK_EDGE / 2, BLOCK_EDGE)
 
-    All charges together add less than `tolerance` from there, even if they have the same sign.
-    """
-    most_charge = F.count("charge") * F.max(F.abs("charge"))
-    damping = most_charge * BJERRUM_LENGTH / (CELL_EDGE * tolerance)
-    return atoms.groupBy("structure_id").agg(
-        F.greatest(DEBYE_LENGTH * F.log1p(damping), F.lit(CELL_EDGE)).alias("reach"),
+
+def _blocks(sources: DataFrame) -> DataFrame:
+    """Per block, the number, greatest magnitude and bounding box of its charges."""
+    return sources.groupBy(*CELL_KEY).agg(
+        F.count("*").alias("n_charges"),
+        F.ceil(F.count("*") / SOURCES_PER_PART).alias("n_parts"),
+        F.max(F.abs("charge")).alias("strongest"),
         *Vector(*map(F.min, AXES)).alias("low_"),
         *Vector(*map(F.max, AXES)).alias("high_"),
     )
 
 
-def _sources(boxed: DataFrame) -> DataFrame:
-    """Every charge as a `source`, with its `cell` and the `centre` of its eighth of that cell."""
-    low = Vector.named("low_")
-    at = Vector.named() - low
-    cell = (cell_index(part, CELL_EDGE).alias(name) for name, part in zip(CELL, at))
-    steps = ((cell_index(part, CLUSTER_EDGE) + 0.5) * CLUSTER_EDGE for part in at)
-    centre = Vector(*(corner + step for corner, step in zip(low, steps)))
-    return boxed.where(F.col("charge") != 0).select(
-        F.struct("structure_id", *cell).alias("cell"),
-        F.struct(*centre.alias()).alias("centre"),
-        F.struct("ligand", "charge", *AXES).alias("source"),
+def _visits(amines: DataFrame, blocks: DataFrame, tolerance: float) -> DataFrame:
+    """Each nitrogen as a `visitor` of every block within reach, with its error budgets there.
+
+    All charges together add less than a quarter of `tolerance` from beyond reach, even if they have
+    the same sign. Another quarter is `for_neglect`. The half `for_series` goes mostly to the
+    nearest blocks.
+    """
+    damping = F.sum("n_charges") * F.max("strongest") * BJERRUM_LENGTH / SHORTEST_REACH
+    reach = F.greatest(DEBYE_LENGTH * F.log1p(4 * damping / tolerance), F.lit(SHORTEST_REACH))
+    extents = blocks.groupBy("structure_id").agg(
+        reach.alias("reach"),
+        *(F.min(name).alias(f"first_{name}") for name in CELL),
+        *(F.max(name).alias(f"last_{name}") for name in CELL),
+    )
+    visits, at = lookup_join(amines, extents, ["structure_id"]), Vector.named()
+    for name, part in zip(CELL, at):
+        first = F.greatest(_block_index(part - F.col("reach")), f"first_{name}")
+        last = F.least(_block_index(part + F.col("reach")), f"last_{name}")
+        visits = visits.withColumn(name, F.explode(F.when(first <= last, F.sequence(first, last))))
+    sides = zip(Vector.named("low_") - at, at - Vector.named("high_"))
+    gap = Vector(*(F.greatest(*both, F.lit(0.0)) for both in sides)).length()
+    need, own = F.ceil(2**20 * F.pow(1 + gap / SHORTEST_REACH, -4)), Window.partitionBy(*POINT_KEY)
+    visitor = F.struct(
+        "atom_pos",
+        "ligand",
+        *AXES,
+        (tolerance / 4 / F.sum("n_parts").over(own)).alias("for_neglect"),
+        (tolerance / 2 * need / F.sum(need * F.col("n_parts")).over(own)).alias("for_series"),
+    )
+    return (
+        lookup_join(visits, blocks, CELL_KEY)
+        .where(gap <= F.col("reach"))
+        .select(*CELL_KEY, "n_parts", visitor.alias("visitor"))
     )
 
 
-def _visits(boxed: DataFrame) -> DataFrame:
-    """A copy of each nitrogen for every `cell` of its structure's box that is within reach."""
-    at, size = (Vector.named(prefix) - Vector.named("low_") for prefix in ("", "high_"))
-    visits, reach = boxed.where("is_amine"), F.col("reach")
-    for name, part, limit in zip(CELL, at, size):
-        span = F.greatest(part - reach, F.lit(0.0)), F.least(part + reach, limit)
-        cells = F.sequence(*(cell_index(end, CELL_EDGE) for end in span))
-        visits = visits.withColumn(name, F.explode(cells))
-    return visits.select(F.struct(*CELL_KEY).alias("cell"), *POINT_KEY, "ligand", "reach", *AXES)
+def _meetings(atoms: DataFrame, tolerance: float) -> DataFrame:
+    """One row for each part of a block's `sources` and each share of its `visitors`."""
+    block = dict(zip(CELL, map(_block_index, Vector.named())))
+    sources = atoms.where(F.col("charge") != 0).withColumns(block)
+    blocks, key = materialize(_blocks(sources)), [*CELL_KEY, "part"]
+    visits, dense = materialize_all(
+        _visits(atoms.where("is_amine"), blocks, tolerance),
+        blocks.where("n_parts > 1").select(*CELL_KEY, "n_parts"),
+    )
+    parts = (
+        lookup_join(sources, dense, CELL_KEY, "left")
+        .withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("atom_pos"), "n_parts")))
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct(*AXES, "charge", "ligand"))).alias("sources"))
+    )
+    shares = visits.groupBy(*CELL_KEY).agg(F.ceil(F.count("*") / VISITS_PER_SHARE).alias("shares"))
+    parties = (
+        lookup_join(visits, shares, CELL_KEY)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .groupBy(*key, F.pmod(F.xxhash64("visitor.atom_pos"), "shares").alias("share"))
+        .agg(F.sort_array(F.collect_list("visitor")).alias("visitors"))
+    )
+    return parties.join(parts.hint("merge"), key)
 
 
-def _from_centre(prefix: str = "") -> Vector:
-    offset = Vector.named(prefix) - Vector.named("centre.")
-    return Vector(*(part / DEBYE_LENGTH for part in offset))
+def _points(atoms: pa.StructArray) -> np.ndarray:
+    return np.array([atoms.field(axis).to_numpy() for axis in AXES])
 
 
-def _clusters(sources: DataFrame) -> DataFrame:
-    """The crowded eighths of cells, numbered, with what the error of their moments depends on."""
-    radius = _from_centre("source.").length()
-    units = F.rint(multipoles.tail_weight(F.col("source.charge"), radius) / _WEIGHT_RESOLUTION) + 1
-    return (
-        sources.groupBy("cell", "centre")
-        .agg(
-            F.count("*").alias("n_charges"),
-            F.max(radius).alias("radius"),
-            (F.sum(units) * _WEIGHT_RESOLUTION).alias("weight"),
-        )
-        .where(F.col("n_charges") >= SMALLEST_CLUSTER)
-        .where(F.col("radius") <= multipoles.MAX_RADIUS)
-        .withColumn("cluster", F.monotonically_increasing_id())
-    )
+def _slices(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
 
 
-def _cluster_visits(visits: DataFrame, clusters: DataFrame, budget: float) -> DataFrame:
-    """Each nitrogen with every cluster within reach, and whether that `is_far` enough for moments.
+def _cheapest(costs: np.ndarray, budgets: pa.Array) -> np.ndarray:
+    """In each row, mark the smallest costs, as many as fit the row's budget together."""
+    ordered = np.sort(costs, axis=1)
+    fits = ordered.cumsum(axis=1) <= budgets.to_numpy()[:, None]
+    return costs < np.where(fits, np.inf, ordered).min(axis=1, keepdims=True)
 
-    The clusters with the smallest error bounds are far, for as long as the bounds fit the budget.
+
+class _Meeting:
+    """Sources in the order of their clusters, and which are `near` to and `far` from each visitor.
+
+    `centres`, the sources' `offsets` from them and the visitors' `places` are in Debye lengths.
     """
-    distance, radius = F.col("distance"), F.col("radius")
-    error = BJERRUM_LENGTH * multipoles.error_bound(F.col("weight"), radius, distance)
-    gap = (distance - radius) * DEBYE_LENGTH
-    cheapest_first = Window.partitionBy(*POINT_KEY).orderBy("error")
-    is_far = F.isnotnull("error") & (F.sum("error").over(cheapest_first) <= budget)
-    return (
-        lookup_join(visits, clusters, ["cell"])
-        .withColumn("distance", _from_centre().length())
-        .where(gap <= F.col("reach"))
-        .withColumn("error", F.when(gap >= CLOSEST, error))
-        .select("cell", "cluster", "centre", *POINT_KEY, "ligand", *AXES, is_far.alias("is_far"))
-    )
+
+    def __init__(self, sources: pa.StructArray, visitors: pa.StructArray):
+        cubes = np.floor(_points(sources) / CLUSTER_EDGE)
+        order = np.lexsort(cubes)
+        opens = np.append(True, np.diff(cubes[:, order]).any(axis=0))
+        self.sources, self.visitors = sources.take(order), visitors
+        self.starts, self.cluster = np.flatnonzero(opens), opens.cumsum() - 1
+        self.charges = self.sources.field("charge").to_numpy()
+        self.centres = (cubes[:, order[self.starts]] + 0.5) * (CLUSTER_EDGE / DEBYE_LENGTH)
+        self.offsets = _points(self.sources) / DEBYE_LENGTH - self.centres[:, self.cluster]
+        self.places = _points(visitors) / DEBYE_LENGTH
+        self.near, self.far = map(np.concatenate, zip(*self._choices()))
+
+    def _own_clusters(self) -> np.ndarray:
+        names = self.visitors.field("ligand")
+        holds = np.zeros((len(names) + 1, len(self.starts)), bool)
+        owners = pc.index_in(self.sources.field("ligand"), names).fill_null(len(names))
+        holds[owners.to_numpy(), self.cluster] = True
+        return holds[pc.index_in(names, names).to_numpy()]
+
+    def _choices(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        lengths = np.linalg.norm(self.offsets, axis=0)
+        radius = np.maximum.reduceat(lengths, self.starts)
+        weight = np.bincount(self.cluster, multipoles.tail_weight(self.charges, lengths))
+        strength = np.bincount(self.cluster, np.abs(self.charges))
+        is_worth = np.bincount(self.cluster) >= SMALLEST_CLUSTER
+        has_series = is_worth & (radius <= multipoles.MAX_RADIUS) & ~self._own_clusters()
+        unit, closest = BJERRUM_LENGTH / DEBYE_LENGTH, CLOSEST / DEBYE_LENGTH
+        for rows in _slices(len(self.visitors), 64):
+            budgets = self.visitors[rows]
+            distance = np.linalg.norm(self.places[:, rows, None] - self.centres[:, None], axis=0)
+            gap = np.maximum(distance - radius, closest)
+            counts = ~_cheapest(unit * strength * np.exp(-gap) / gap, budgets.field("for_neglect"))
+            tried = _, cluster = np.nonzero(counts & has_series[rows] & (gap > closest))
+            error = np.full(distance.shape, np.inf)
+            error[tried] = multipoles.error_bound(weight[cluster], radius[cluster], distance[tried])
+            is_far = _cheapest(unit * error, budgets.field("for_series"))
+            yield counts & ~is_far, is_far
+
+
+def _each_meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, _Meeting]]:
+    for batch in batches:
+        for structure, sources, visitors in zip(*batch.columns):
+            yield structure, _Meeting(sources.values, visitors.values)
+
+
+def _near_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per cluster, its `sources` and the `visitors` that must meet them one by one."""
+
+    def lists(values: pa.Array, starts: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+    for structure, met in _each_meeting(batches):
+        clusters, visited = lists(met.sources, met.starts), np.flatnonzero(met.near.any(axis=0))
+        for some in _slices(len(visited), 16):
+            owners, visitors = np.nonzero(met.near[:, visited[some]].T)
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            yield pa.record_batch(
+                {
+                    "structure_id": pa.repeat(structure, len(starts)),
+                    "sources": clusters.take(visited[some]),
+                    "visitors": lists(met.visitors.take(visitors), starts),
+                }
+            )
+
+
+def _far_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One `term` for each visitor and cluster that is far from it."""
+    for structure, met in _each_meeting(batches):
+        moments = np.zeros((len(met.starts), N_MOMENTS))
+        needed = np.flatnonzero(met.far.any(axis=0)[met.cluster])
+        for some in map(needed.__getitem__, _slices(len(needed), 4096)):
+            clusters, starts = np.unique(met.cluster[some], return_index=True)
+            terms = multipoles.source_terms(met.offsets[:, some]) * met.charges[some]
+            moments[clusters] += np.add.reduceat(terms, starts, axis=1).T
+        visits = np.flatnonzero(met.far)
+        for some in _slices(len(visits), 4096):
+            visitors, clusters = np.divmod(visits[some], len(met.starts))
+            terms = multipoles.point_terms(met.places[:, visitors] - met.centres[:, clusters])
+            yield pa.record_batch(
+                {
+                    "structure_id": pa.repeat(structure, len(visitors)),
+                    "atom_pos": met.visitors.field("atom_pos").take(visitors),
+                    "term": np.einsum("vm,mv->v", moments[clusters], terms),
+                }
+            )
 
 
 def interactions(atoms: DataFrame, tolerance: float) -> Interactions:
     """Decide how each atom that `is_amine` meets the charges of its structure.
 
-    Half of the tolerance goes to the charges beyond reach, and half to the moments. A cluster that
-    holds a part of the nitrogen's own `ligand` is never far, since that part must not count.
+    Half of the tolerance goes to the charges that are left out, and half to the moments. A cluster
+    that holds a part of the nitrogen's own `ligand` is never far, since that part must not count.
     """
-    boxed = lookup_join(atoms, _extents(atoms, tolerance / 2), ["structure_id"])
-    sources, visits = materialize_all(_sources(boxed), _visits(boxed))
-    clusters = materialize(_clusters(sources))
-    sources = lookup_join(sources, clusters, ["cell", "centre"], "left")
-    clustered = sources.where(F.isnotnull("cluster"))
-    owners = clustered.select("cluster", "source.ligand", F.lit(True).alias("is_own")).distinct()
-    met = materialize(
-        _cluster_visits(visits, clusters, tolerance / 2)
-        .transform(lookup_join, owners, ["cluster", "ligand"], "left")
-        .withColumn("is_far", F.col("is_far") & F.isnull("is_own"))
-    )
-    group = F.struct("cell", F.coalesce("cluster", F.lit(_NO_CLUSTER)).alias("cluster"))
-    near = visits.unionByName(met.where("NOT is_far"), allowMissingColumns=True)
-    pairs = fan_out(
-        near.select(group.alias("group"), *POINT_KEY, "ligand", *AXES),
-        sources.select(group.alias("group"), "source"),
-        "group",
-        VISITS_PER_SHARE,
+    meetings, is_small = _meetings(atoms, tolerance), F.size("sources") <= FEW_SOURCES
+    small = meetings.where(is_small).select("structure_id", "sources", "visitors")
+    large = spread(meetings.where(~is_small), *CELL_KEY, "part", "share").select(*small.columns)
+    pairs = (
+        small.unionByName(large.mapInArrow(_near_clusters, small.schema))
+        .select("structure_id", "sources", F.inline("visitors"))
+        .select(*POINT_KEY, "ligand", *AXES, F.explode("sources").alias("source"))
     )
     return Interactions(
         pairs.where(~F.col("ligand").eqNullSafe(F.col("source.ligand"))),
-        met.where("is_far").select("cluster", *POINT_KEY, *_from_centre().alias()),
-        clustered.select("cluster", "source.charge", *_from_centre("source.").alias()),
-    )
-
-
-def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        batch = batch.sort_by("cluster")
-        clusters, starts = np.unique(batch["cluster"], return_index=True)
-        terms = multipoles.source_terms(np.array([batch[axis].to_numpy() for axis in AXES]))
-        units = np.rint(terms * batch["charge"].to_numpy() / _MOMENT_RESOLUTION)
-        sums = np.add.reduceat(units, starts, axis=1).T.ravel() * _MOMENT_RESOLUTION
-        offsets = np.arange(len(clusters) + 1, dtype=np.int32) * N_MOMENTS
-        moments = pa.ListArray.from_arrays(offsets, sums)
-        yield pa.record_batch({"cluster": clusters, "moments": moments})
-
-
-def _series(moments: pa.Array, x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
-    terms = multipoles.point_terms(np.array([axis.to_numpy() for axis in (x, y, z)]))
-    return pa.array(sum(terms * moments.flatten().to_numpy().reshape(-1, N_MOMENTS).T))
-
-
-def _far_terms(met: Interactions) -> DataFrame:
-    """One `term` per far visit. Moments are summed in each task before they move."""
-    totals = F.array(*(F.sum(F.col("moments")[index]) for index in range(N_MOMENTS)))
-    moments = (
-        lookup_join(met.clustered, met.far.select("cluster").distinct(), ["cluster"], "left_semi")
-        .mapInArrow(_partial_moments, "cluster bigint, moments array<double>")
-        .groupBy("cluster")
-        .agg(totals.alias("moments"))
+        large.mapInArrow(_far_terms, atoms.select(*POINT_KEY, F.lit(0.0).alias("term")).schema),
     )
-    visits = fan_out(met.far, materialize(moments), "cluster", VISITS_PER_SHARE)
-    return visits.select(*POINT_KEY, F.arrow_udf(_series, "double")("moments", *AXES).alias("term"))
 
 
 def _pair_term() -> Column:
@@ -206,16 +273,15 @@ def amine_potential(
 
     The unit is kT per elementary charge, and the error is at most `tolerance`. In dense matter only
     the charges within about 40 Å are met one by one, however large the structure. The visitors of
-    a crowded cell are dealt over as many tasks as they need.
+    a popular block are dealt over as many tasks as they need.
     """
     ligand = F.when(particle.is_ligand(), F.col("residue_number")).alias("ligand")
     is_amine = particle.is_ligand() & (F.col("atom_name") == particle.amine_atom)
     placed = charged.where(has_position()).withColumn("is_amine", is_amine)
-    atoms = materialize(distinct_atoms(placed, ligand, "is_amine", "state", "charge", *AXES))
+    chosen = placed.select(*POINT_KEY, ligand, "is_amine", "state", "charge", *AXES)
+    atoms = materialize(distinct_in_chunks(chosen).drop("chunk"))
     met = interactions(atoms, tolerance)
-    terms = met.pairs.select(*POINT_KEY, _pair_term().alias("term"))
-    if not met.far.isEmpty():
-        terms = terms.unionByName(_far_terms(met))
+    terms = met.pairs.select(*POINT_KEY, _pair_term().alias("term")).unionByName(met.far)
     units = F.rint(F.col("term") * (BJERRUM_LENGTH / DEBYE_LENGTH / _RESOLUTION))
     potentials = terms.groupBy(*POINT_KEY).agg((F.sum(units) * _RESOLUTION).alias("potential"))
     own = atoms.groupBy("structure_id", "ligand").agg(F.count("charge").alias("n_own"))

@@ -84,8 +84,9 @@ def archive_refresh(
         corpus.particle,
     )
     digests = previous.select("structure_id", F.col("sha256").alias("unless_sha256"))
+    table = conversion.pqr_table(corpus.forcefield_entries, with_chunk=True)
     receipts = write_pqr_files(
-        pqr_pieces(materialize(conversion.pqr_table(corpus.forcefield_entries)), corpus.particle),
+        pqr_pieces(table, corpus.particle),
         output.path(PQR_FOLDER),
         touched.select("structure_id").join(digests, "structure_id", "left"),
         corpus.raw.locations_in_use(),

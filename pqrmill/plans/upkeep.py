@@ -5,12 +5,15 @@ tables are never changed. A raw delivery that cannot be read to its end replaces
 listed in `unread_files`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import finite, total
 from pqrmill.operators import manifests
-from pqrmill.scaling.copies import distinct_atoms, distinct_terms, distinct_topology_atoms
+from pqrmill.scaling.chunks import without_copies
+from pqrmill.scaling.copies import distinct_terms, distinct_topology_atoms
 from pqrmill.sinks.archive import Archive
 from pqrmill.sinks.commits import CommitLog
 from pqrmill.sinks.tables import Output
@@ -34,7 +37,7 @@ def merge_structures(corpus: Corpus, output: Output) -> Archive:
     accepted, refused = _judge_deliveries(file_summaries(lines, records, key))
     unread = corpus.raw.quarantine("pdb_lines")
     output.write_all(refused_deliveries=refused, rejects=pdb.rejects(records), **unread)
-    seed = distinct_atoms(corpus["structure_atoms"])
+    seed = partial(without_copies, corpus["structure_atoms"])
     archive = Archive(corpus.spark, output.path("structure_archive"), key, atoms=seed)
     archive.merge(accepted, atoms=pdb.atoms(records))
     return archive

@@ -1,5 +1,7 @@
 """A stored archive in which a delivery replaces whole structures or topologies."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from pqrmill.sinks.commits import COMMIT, CommitLog
 
 _DELIVERED = "delivered"
 
+# Rows, or a function that is asked for them only if the archive is new.
+Seed = DataFrame | Callable[[], DataFrame]
+
 
 class Archive:
     """Tables that share the id column `key`, starting out as a copy of `seeds`.
@@ -16,7 +21,7 @@ class Archive:
     each id from the last commit that delivered it, so old and new rows are never mixed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, **seeds: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, key: str, **seeds: Seed):
         self._log = CommitLog(spark, folder)
         self._key = key
         self._seeds = seeds
@@ -25,8 +30,9 @@ class Archive:
         """Replace all rows of the `accepted` ids by their rows in `tables`."""
         key, log = self._key, self._log
         if not log.commits():
+            seeds = {name: seed() if callable(seed) else seed for name, seed in self._seeds.items()}
             with log.commit():
-                log.write_all(**self._seeds)
+                log.write_all(**seeds)
         stored = union_all(log.history(name).select(key, COMMIT) for name in self._seeds)
         seeded = stored.where(F.col(COMMIT) == 0).select(key).distinct()
         origins = (

@@ -212,7 +212,7 @@ def stream_pqr_conversion(
             structures=ready,
             faults=corpus.raw.faults_by_role(),
         )
-        pieces = pqr_pieces(materialize(conversion.pqr_table()), corpus.particle)
+        pieces = pqr_pieces(conversion.pqr_table(), corpus.particle)
         folder = join_path(log.folder, PQR_FOLDER)
         receipts = write_pqr_files(pieces, folder, inputs=corpus.raw.locations_in_use())
         statuses = conversion.statuses.select("structure_id", "status")

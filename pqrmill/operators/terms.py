@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from pqrmill.functions.numbers import agreed
 from pqrmill.functions.vectors import AXES, has_position
+from pqrmill.scaling.chunks import CHUNK_KEY, atom_chunk, index_in
+from pqrmill.scaling.columns import with_columns_once
 from pqrmill.scaling.copies import distinct_terms
 from pqrmill.scaling.groups import lookup_join, union_all
+from pqrmill.scaling.ordered import chunk_of
 from pqrmill.sources.records import any_null
 from pqrmill.storage import materialize
 
@@ -96,17 +99,37 @@ def _sound_terms(kind: str, terms: DataFrame, topology_atoms: DataFrame) -> Data
     return resolved.where(F.isnull("unresolved"))
 
 
-def _roles(resolved: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """One row per term and slot, with the position and name of the atom that must fill it."""
-    ends = (
-        F.struct(
-            F.lit(index).alias("slot"),
-            F.col(f"{slot}_atom.atom_pos"),
-            F.col(f"{slot}_atom.atomname").alias("atom_name"),
-        )
-        for index, slot in enumerate(slots)
+def _atom_chunks(atoms: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per chunk of a structure, its `topology_id` and its atoms that have a position, as arrays."""
+    fields = ["atom_pos", "atom_name", *AXES]
+    topologies = lookup_join(
+        atoms.select("structure_id", atom_chunk()).distinct(),
+        manifest.select("structure_id", "topology_id").distinct(),
+        ["structure_id"],
     )
-    return resolved.select("topology_id", "term_no", F.inline(F.array(*ends)))
+    return (
+        atoms.where(has_position() & F.isnotnull("atom_pos") & F.isnotnull("atom_name"))
+        .select("structure_id", atom_chunk(), *fields)
+        .repartition(*CHUNK_KEY)
+        .groupBy(*CHUNK_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("atoms"))
+        .select(*CHUNK_KEY, *(f"atoms.{name}" for name in fields))
+        .join(topologies.hint("merge"), CHUNK_KEY)
+    )
+
+
+def _look_up_atoms(chunks: DataFrame, resolved: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """Each term in every structure that has its `chunk`, with the coordinates found there."""
+    indexes, coordinates = {}, {}
+    for slot in slots:
+        position, index = f"{slot}_atom.atom_pos", F.col(f"{slot}_index")
+        in_chunk = chunk_of(position) == F.col("chunk")
+        indexes[f"{slot}_index"] = F.when(in_chunk, index_in(F.col("atom_pos"), F.col(position)))
+        fits = F.get("atom_name", index) == F.col(f"{slot}_atom.atomname")
+        coordinates |= {f"{slot}_{axis}": F.when(fits, F.get(axis, index)) for axis in AXES}
+    met = lookup_join(chunks, resolved.hint("merge"), ["topology_id", "chunk"]).withColumns(indexes)
+    columns = ["structure_id", *resolved.drop("chunk").columns, *coordinates]
+    return with_columns_once(met, coordinates).select(*columns)
 
 
 def place_terms(
@@ -118,25 +141,26 @@ def place_terms(
     name, with a position, at each place. Besides the term's `name` and numbers, every slot has the
     columns `<slot>_atom` and `<slot>_x`, `<slot>_y`, `<slot>_z`.
 
-    Each atom looks up the few terms it takes part in, and a term's atoms are then gathered, mostly
-    before the shuffle. So the atoms are read once and no topology is copied per structure.
+    Atoms travel to their topology in chunks, from which each term picks its own. So no topology is
+    copied per structure, and only the placed terms that span several chunks are ever shuffled.
     """
     slots = SLOTS[: ARITY[kind]]
-    resolved = materialize(_sound_terms(kind, terms, topology_atoms))
-    located = lookup_join(
-        atoms.where(has_position()),
-        manifest.select("structure_id", "topology_id"),
-        ["structure_id"],
-    )
-    coordinates = [
-        F.max(F.when(F.col("slot") == index, F.col(axis))).alias(f"{slot}_{axis}")
-        for index, slot in enumerate(slots)
-        for axis in AXES
-    ]
-    placed = (
-        lookup_join(located, _roles(resolved, slots), ["topology_id", "atom_pos", "atom_name"])
+    resolved = materialize(_sound_terms(kind, terms, topology_atoms).dropna(subset="term_no"))
+    chunks = _atom_chunks(atoms, manifest)
+    coordinates = [f"{slot}_{axis}" for slot in slots for axis in AXES]
+    touched = [chunk_of(f"{slot}_atom.atom_pos") for slot in slots]
+    spans = F.least(*touched) < F.greatest(*touched)
+    compact = resolved.where(~spans).withColumn("chunk", touched[0])
+    placed = _look_up_atoms(chunks, compact, slots).dropna(subset=coordinates)
+    if resolved.where(spans).isEmpty():
+        return placed
+    each_chunk = F.explode(F.array_distinct(F.array(*touched)))
+    gathered = (
+        _look_up_atoms(chunks, resolved.where(spans).withColumn("chunk", each_chunk), slots)
         .groupBy("structure_id", "topology_id", "term_no")
-        .agg(*coordinates)
+        .agg(*(F.max(name).alias(name) for name in coordinates))
         .dropna()
     )
-    return lookup_join(placed, resolved, ["topology_id", "term_no"])
+    return placed.unionByName(
+        lookup_join(gathered, resolved.where(spans), ["topology_id", "term_no"])
+    )

@@ -60,3 +60,25 @@ def test_a_core_of_several_chunks_is_charged_by_its_scattered_ids(spark, tmp_pat
     tables = Corpus(spark, folder).tables("structure_atoms", "job_manifest", "topology_atoms")
     charged = rows_of(Conversion(*tables).charged_atoms(), "atom_pos", "charge", "lookup_name")
     assert charged == [(n, own if own - 1 in ids else None, f"T{n}") for n, own in ids.items()]
+
+
+def test_placed_dihedrals_are_counted_without_being_shuffled(spark, zigzag_dir, no_broadcasts):
+    states = geometry.torsion_states(spark, zigzag_dir)
+    assert not any("term_no" in keys for keys in shuffle_keys(plan_of(states)))
+    assert rows_of(states) == [(1, "C-C-C-C", 2, 0, 0)]
+
+
+def test_terms_are_placed_across_chunks_gaps_and_copies(spark, tmp_path):
+    """The second structure lacks one atom and has another under the wrong name."""
+    positions = [0, 5, 4_095, 4_096, 9_000]
+    whole = [atom(1, pos, "C", (pos * 3, 0, 0)) for pos in positions]
+    faulty = [atom(2, pos, "C" if pos else "X", (pos * 3, 0, 0)) for pos in positions[:-1]]
+    folder = add_rows(
+        tmp_path,
+        job_manifest=[job(1), job(2)],
+        structure_atoms=[*whole, *whole, *faulty],
+        topology_atoms=[topology_atom(pos, "C") for pos in positions],
+        bonded_terms=bonds([(1, 6), (4_096, 4_097), (9_001, 6)]),
+    )
+    found = rows_of(geometry.broken_bonds(spark, folder), "structure_id", "term_no", "length")
+    assert found == [(1, 1, 15), (1, 2, 3), (1, 3, 26_985), (2, 2, 3)]

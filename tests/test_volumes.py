@@ -82,3 +82,9 @@ def test_terms_are_placed_across_chunks_gaps_and_copies(spark, tmp_path):
     )
     found = rows_of(geometry.broken_bonds(spark, folder), "structure_id", "term_no", "length")
     assert found == [(1, 1, 15), (1, 2, 3), (1, 3, 26_985), (2, 2, 3)]
+
+
+def test_placed_angles_are_summarised_without_being_shuffled(spark, zigzag_dir, no_broadcasts):
+    stats = geometry.bond_angle_stats(spark, zigzag_dir)
+    assert not any("term_no" in keys for keys in shuffle_keys(plan_of(stats)))
+    assert rows_of(stats) == [(1, "C", "C", "C", 2, 90, 90, 90)]

@@ -12,7 +12,7 @@ from pqrmill.operators.pqr_text import pqr_pieces
 from pqrmill.operators.terms import place_terms
 from pqrmill.plans.assignment import archive_conversion
 from pqrmill.plans.conversion import export_files
-from pqrmill.scaling.copies import distinct_atoms
+from pqrmill.scaling.chunks import distinct_in_chunks
 from pqrmill.scaling.groups import lookup_join
 from pqrmill.sinks.tables import Output
 from pqrmill.sources.corpus import Corpus
@@ -58,11 +58,10 @@ def solver_batch(spark: SparkSession, data_dir: str, output_dir: str | None = No
     corpus, output = Corpus(spark, data_dir), Output(spark, output_dir)
     conversion = archive_conversion(corpus)
     frames = materialize(run_frames(corpus["job_manifest"], conversion.residues))
-    sized = lookup_join(conversion.sized_atoms(corpus.forcefield_entries), frames, ["structure_id"])
+    sized = conversion.sized_atoms(corpus.forcefield_entries, among=frames)
+    table = distinct_in_chunks(sized.select(*columns_of("pqr_atoms"), "state")).drop("chunk")
     atoms, broken = side_by_side(
-        spark,
-        lambda: materialize(distinct_atoms(sized.select(*columns_of("pqr_atoms"), "state"))),
-        lambda: _broken_structures(corpus),
+        spark, lambda: materialize(table), lambda: _broken_structures(corpus)
     )
     judged = _judge(corpus, frames, atoms, broken)
     sound = judged.where(F.isnull("flaw")).drop("flaw")

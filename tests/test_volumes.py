@@ -88,3 +88,12 @@ def test_placed_angles_are_summarised_without_being_shuffled(spark, zigzag_dir,
     stats = geometry.bond_angle_stats(spark, zigzag_dir)
     assert not any("term_no" in keys for keys in shuffle_keys(plan_of(stats)))
     assert rows_of(stats) == [(1, "C", "C", "C", 2, 90, 90, 90)]
+
+
+def test_solver_frames_are_charged_and_freed_of_copies_in_one_shuffle(
+    spark, sample_dir, written_plans
+):
+    solver_batch.solver_batch(spark, sample_dir)
+    readings = (plan.partition("structure_atoms.parquet") for plan in written_plans)
+    (after_scan,) = (steps for steps, scan, _ in readings if scan and "radius#" in steps)
+    assert shuffle_keys(after_scan) == [{"structure_id", "atom_pos"}]

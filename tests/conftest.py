@@ -67,6 +67,28 @@ def written_plans(monkeypatch, settings):
         yield plans
 
 
+@pytest.fixture
+def small_batches(spark, monkeypatch):
+    """Fails any Python task that is handed more than 8 MB of rows at once."""
+    frame = type(spark.range(0))
+
+    def watch(method, size_of):
+        original = getattr(frame, method)
+
+        def checked(batch):
+            if size_of(batch) > 8e6:
+                raise MemoryError(f"a batch of {size_of(batch)} bytes")
+            return batch
+
+        def watched(rows, work, schema):
+            return original(rows, lambda batches: work(map(checked, batches)), schema)
+
+        monkeypatch.setattr(frame, method, watched)
+
+    watch("mapInArrow", lambda batch: batch.nbytes)
+    watch("mapInPandas", lambda batch: batch.memory_usage(deep=True).sum())
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A corpus of a few hundred structures."""

@@ -97,3 +97,17 @@ def test_solver_frames_are_charged_and_freed_of_copies_in_one_shuffle(
     readings = (plan.partition("structure_atoms.parquet") for plan in written_plans)
     (after_scan,) = (steps for steps, scan, _ in readings if scan and "radius#" in steps)
     assert shuffle_keys(after_scan) == [{"structure_id", "atom_pos"}]
+
+
+def test_a_task_that_writes_many_files_is_handed_few_at_a_time(spark, tmp_path, small_batches):
+    lines = F.array_repeat(F.lpad(F.col("id").cast("string"), 35, "é"), 1_000).alias("lines")
+    pieces = spark.range(400, numPartitions=1).select(
+        F.col("id").alias("structure_id"),
+        F.lit(1).cast("long").alias("first_line"),
+        lines,
+        F.lit(True).alias("is_whole"),
+    )
+    paths = dict(rows_of(write_pqr_files(pieces, str(tmp_path)), "structure_id", "path"))
+    for number in range(400):
+        with open(paths[number], encoding="utf-8") as file:
+            assert file.read() == f"{number:é>35}\n" * 1_000

@@ -28,13 +28,21 @@ def _bonds(terms: DataFrame) -> DataFrame:
     return terms.where((F.col("kind") == "bond") & (F.col("ai") != F.col("aj")))
 
 
+def _partitioned(per_atom: DataFrame) -> DataFrame:
+    """Keep a table with a row per atom from being broadcast to every task of a join.
+
+    Atom numbers take next to no room in Parquet, so Spark takes millions for a small table.
+    """
+    return per_atom.hint("merge")
+
+
 def bond_links(topology_atoms: DataFrame, terms: DataFrame) -> DataFrame:
     """The bonds between existing atoms as graph links (`graph`, `node`, `neighbour`)."""
     bonds = _bonds(terms)
     numbers = topology_atoms.select(*NODE_KEY).distinct()
     for end in ("ai", "aj"):
         key = ["topology_id", end]
-        bonds = lookup_join(bonds, numbers.toDF(*key), key, "left_semi")
+        bonds = lookup_join(bonds, _partitioned(numbers.toDF(*key)), key, "left_semi")
     return _both_ways(bonds)
 
 

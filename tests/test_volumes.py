@@ -111,3 +111,9 @@ def test_a_task_that_writes_many_files_is_handed_few_at_a_time(spark, tmp_path,
     for number in range(400):
         with open(paths[number], encoding="utf-8") as file:
             assert file.read() == f"{number:é>35}\n" * 1_000
+
+
+def test_fragments_are_found_without_broadcasting_atoms(spark, zigzag_dir, written_plans):
+    fragments = topologies.bond_fragments(spark, zigzag_dir)
+    assert "BroadcastExchange" not in written_plans[0]
+    assert rows_of(fragments) == [(1, number, 1, 4, True) for number in (1, 2, 3, 4)]

@@ -75,7 +75,7 @@ def core_shell_depth(
         F.bool_or(particle.is_ligand("resname")).alias("in_ligand"),
     )
     sources = nodes.where("in_ligand").select(*NODE_KEY).toDF("graph", "node")
-    reached = nearest_sources(bond_links(topology_atoms, terms), sources)
+    reached = nearest_sources(bond_links(topology_atoms, terms), _partitioned(sources))
     in_ligand = F.col("in_ligand")
     return (
         nodes.where("in_core")

@@ -117,3 +117,9 @@ def test_fragments_are_found_without_broadcasting_atoms(spark, zigzag_dir, writt
     fragments = topologies.bond_fragments(spark, zigzag_dir)
     assert "BroadcastExchange" not in written_plans[0]
     assert rows_of(fragments) == [(1, number, 1, 4, True) for number in (1, 2, 3, 4)]
+
+
+def test_depths_are_found_without_broadcasting_atoms(spark, zigzag_dir, written_plans):
+    depths = topologies.core_shell_depth(spark, zigzag_dir)
+    assert "BroadcastExchange" not in written_plans[0]
+    assert rows_of(depths) == [(1, 1, 3, 4), (1, 2, 2, 4), (1, 3, 1, 4)]

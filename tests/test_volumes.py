@@ -123,3 +123,9 @@ def test_depths_are_found_without_broadcasting_atoms(spark, zigzag_dir, written_
     depths = topologies.core_shell_depth(spark, zigzag_dir)
     assert "BroadcastExchange" not in written_plans[0]
     assert rows_of(depths) == [(1, 1, 3, 4), (1, 2, 2, 4), (1, 3, 1, 4)]
+
+
+def test_rings_are_found_without_broadcasting_atoms(spark, zigzag_dir, written_plans):
+    rings = topologies.smallest_rings(spark, zigzag_dir)
+    assert "BroadcastExchange" not in written_plans[0]
+    assert rows_of(rings) == [(1, number, number + 1, None) for number in (1, 2, 3)]

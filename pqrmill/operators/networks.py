@@ -119,7 +119,8 @@ def equivalent_atoms(topology_atoms: DataFrame, terms: DataFrame) -> DataFrame:
     first_row = F.min_by(F.struct("atomtype", "charge"), "atom_pos").alias("first")
     nodes = topology_atoms.groupBy(*NODE_KEY).agg(first_row).select(*NODE_KEY, "first.*")
     types = nodes.select(*NODE_KEY, F.xxhash64("atomtype")).toDF("graph", "node", "colour")
-    colours = refine_colours(bond_links(topology_atoms, terms), types).toDF(*NODE_KEY, "colour")
+    links = bond_links(topology_atoms, terms)
+    colours = refine_colours(links, _partitioned(types)).toDF(*NODE_KEY, "colour")
     # Nodes without bonds have no colour and are told apart by their type alone.
     members = materialize(
         nodes.join(colours, NODE_KEY, "left")

@@ -129,3 +129,9 @@ def test_rings_are_found_without_broadcasting_atoms(spark, zigzag_dir, written_p
     rings = topologies.smallest_rings(spark, zigzag_dir)
     assert "BroadcastExchange" not in written_plans[0]
     assert rows_of(rings) == [(1, number, number + 1, None) for number in (1, 2, 3)]
+
+
+def test_classes_are_found_without_broadcasting_atoms(spark, zigzag_dir, written_plans):
+    classes = topologies.equivalent_atoms(spark, zigzag_dir)
+    assert "BroadcastExchange" not in written_plans[0]
+    assert rows_of(classes, "atomnr", "class_id") == [(1, 1), (2, 2), (3, 2), (4, 1)]

@@ -135,3 +135,9 @@ def test_classes_are_found_without_broadcasting_atoms(spark, zigzag_dir, written
     classes = topologies.equivalent_atoms(spark, zigzag_dir)
     assert "BroadcastExchange" not in written_plans[0]
     assert rows_of(classes, "atomnr", "class_id") == [(1, 1), (2, 2), (3, 2), (4, 1)]
+
+
+def test_ingested_terms_are_named_once_and_without_their_text(spark, sample_dir, written_plans):
+    ingest.topology_ingest(spark, sample_dir)
+    (naming,) = (plan for plan in written_plans if "ai_atom#" in plan)
+    assert not re.search(r"\bline#", naming)

@@ -90,6 +90,12 @@ def test_placed_angles_are_summarised_without_being_shuffled(spark, zigzag_dir,
     assert rows_of(stats) == [(1, "C", "C", "C", 2, 90, 90, 90)]
 
 
+def test_placed_bonds_are_measured_without_being_shuffled(spark, zigzag_dir, no_broadcasts):
+    quantiles = geometry.bond_length_quantiles(spark, zigzag_dir)
+    assert not any("term_no" in keys for keys in shuffle_keys(plan_of(quantiles)))
+    assert rows_of(quantiles) == [("C", "C", 6, 1, 1, 1)]
+
+
 def test_solver_frames_are_charged_and_freed_of_copies_in_one_shuffle(
     spark, sample_dir, written_plans
 ):

@@ -18,6 +18,7 @@ from pqrmill.storage import materialize
 SLOTS = ("ai", "aj", "ak", "ah")
 ARITY = {"bond": 2, "angle": 3, "dihedral": 4}
 TERM_KEY = ["topology_id", "kind", "term_no"]
+TOPOLOGY_CHUNK = ["topology_id", "chunk"]
 
 
 def arity() -> Column:
@@ -99,27 +100,35 @@ def _sound_terms(kind: str, terms: DataFrame, topology_atoms: DataFrame) -> Data
     return resolved.where(F.isnull("unresolved"))
 
 
-def _atom_chunks(atoms: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per chunk of a structure, its `topology_id` and its atoms that have a position, as arrays."""
+def _atom_chunks(atoms: DataFrame, manifest: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per chunk of a structure, its `topology_id` and its atoms that have a position, as arrays.
+
+    Only the chunks in which the topology has any of the `terms` are packed.
+    """
     fields = ["atom_pos", "atom_name", *AXES]
     topologies = lookup_join(
         atoms.select("structure_id", atom_chunk()).distinct(),
         manifest.select("structure_id", "topology_id").distinct(),
         ["structure_id"],
     )
+    wanted = lookup_join(topologies, terms.select(*TOPOLOGY_CHUNK).distinct(), TOPOLOGY_CHUNK)
     return (
         atoms.where(has_position() & F.isnotnull("atom_pos") & F.isnotnull("atom_name"))
         .select("structure_id", atom_chunk(), *fields)
         .repartition(*CHUNK_KEY)
-        .groupBy(*CHUNK_KEY)
+        # A hash join drops the other atoms before they are sorted, and so before they can spill.
+        .join(wanted.hint("shuffle_hash"), CHUNK_KEY)
+        .groupBy(*CHUNK_KEY, "topology_id")
         .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("atoms"))
-        .select(*CHUNK_KEY, *(f"atoms.{name}" for name in fields))
-        .join(topologies.hint("merge"), CHUNK_KEY)
+        .select(*CHUNK_KEY, "topology_id", *(f"atoms.{name}" for name in fields))
     )
 
 
-def _look_up_atoms(chunks: DataFrame, resolved: DataFrame, slots: Sequence[str]) -> DataFrame:
+def _look_up_atoms(
+    resolved: DataFrame, slots: Sequence[str], atoms: DataFrame, manifest: DataFrame
+) -> DataFrame:
     """Each term in every structure that has its `chunk`, with the coordinates found there."""
+    chunks = _atom_chunks(atoms, manifest, resolved)
     indexes, coordinates = {}, {}
     for slot in slots:
         position, index = f"{slot}_atom.atom_pos", F.col(f"{slot}_index")
@@ -127,7 +136,7 @@ def _look_up_atoms(chunks: DataFrame, resolved: DataFrame, slots: Sequence[str])
         indexes[f"{slot}_index"] = F.when(in_chunk, index_in(F.col("atom_pos"), F.col(position)))
         fits = F.get("atom_name", index) == F.col(f"{slot}_atom.atomname")
         coordinates |= {f"{slot}_{axis}": F.when(fits, F.get(axis, index)) for axis in AXES}
-    met = lookup_join(chunks, resolved.hint("merge"), ["topology_id", "chunk"]).withColumns(indexes)
+    met = lookup_join(chunks, resolved.hint("merge"), TOPOLOGY_CHUNK).withColumns(indexes)
     columns = ["structure_id", *resolved.drop("chunk").columns, *coordinates]
     return with_columns_once(met, coordinates).select(*columns)
 
@@ -143,20 +152,20 @@ def place_terms(
 
     Atoms travel to their topology in chunks, from which each term picks its own. So no topology is
     copied per structure, and only the placed terms that span several chunks are ever shuffled.
+    These get a second copy of the chunks that they touch, and of no others.
     """
     slots = SLOTS[: ARITY[kind]]
     resolved = materialize(_sound_terms(kind, terms, topology_atoms).dropna(subset="term_no"))
-    chunks = _atom_chunks(atoms, manifest)
     coordinates = [f"{slot}_{axis}" for slot in slots for axis in AXES]
     touched = [chunk_of(f"{slot}_atom.atom_pos") for slot in slots]
     spans = F.least(*touched) < F.greatest(*touched)
     compact = resolved.where(~spans).withColumn("chunk", touched[0])
-    placed = _look_up_atoms(chunks, compact, slots).dropna(subset=coordinates)
+    placed = _look_up_atoms(compact, slots, atoms, manifest).dropna(subset=coordinates)
     if resolved.where(spans).isEmpty():
         return placed
-    each_chunk = F.explode(F.array_distinct(F.array(*touched)))
+    parts = resolved.where(spans).withColumn("chunk", F.explode(F.array_distinct(F.array(touched))))
     gathered = (
-        _look_up_atoms(chunks, resolved.where(spans).withColumn("chunk", each_chunk), slots)
+        _look_up_atoms(parts, slots, atoms, manifest)
         .groupBy("structure_id", "topology_id", "term_no")
         .agg(*(F.max(name).alias(name) for name in coordinates))
         .dropna()

@@ -22,6 +22,19 @@ def shuffle_keys(*plans: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles]
 
 
+def rows_shuffled(plan, *columns: str) -> int:
+    """How many rows with all of these columns the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan(), *columns)
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan(), *columns)
+    children = (plan.children().apply(n) for n in range(plan.children().size()))
+    below = sum(rows_shuffled(child, *columns) for child in children)
+    if plan.nodeName() == "Exchange" and set(columns) <= set(plan.schema().fieldNames()):
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
 @pytest.fixture
 def no_broadcasts(settings):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -90,6 +103,21 @@ def test_placed_angles_are_summarised_without_being_shuffled(spark, zigzag_dir,
     assert rows_of(stats) == [(1, "C", "C", "C", 2, 90, 90, 90)]
 
 
+def test_an_angle_across_chunks_moves_only_the_chunks_it_touches(spark, zigzag_dir, no_broadcasts):
+    points = {4_095: (0, 0, 0), 4_096: (1, 0, 0), 4_097: (2, 0, 0), 9_000: (5, 5, 5)}
+    ends = {"ai": 4_096, "aj": 4_097, "ak": 4_098}
+    add_rows(
+        zigzag_dir,
+        job_manifest=[job(3, topology_id=2)],
+        structure_atoms=[atom(3, pos, "C", at) for pos, at in points.items()],
+        topology_atoms=[topology_atom(pos, "C", 2) for pos in points],
+        bonded_terms=[{"topology_id": 2, "kind": "angle", "term_no": 1, **ends}],
+    )
+    stats = geometry.bond_angle_stats(spark, zigzag_dir)
+    assert rows_of(stats) == [(1, *"CCC", 2, 90, 90, 90), (2, *"CCC", 1, 180, 180, 180)]
+    assert rows_shuffled(stats._jdf.queryExecution().executedPlan(), "topology_id", "x") == 4
+
+
 def test_placed_bonds_are_measured_without_being_shuffled(spark, zigzag_dir, no_broadcasts):
     quantiles = geometry.bond_length_quantiles(spark, zigzag_dir)
     assert not any("term_no" in keys for keys in shuffle_keys(plan_of(quantiles)))

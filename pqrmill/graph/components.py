@@ -43,7 +43,7 @@ def solve_components(
 
     def taken_apart(large: DataFrame) -> DataFrame:
         components = _by_contraction(large.select(*NODE, "neighbour"), task_links, seed=0)
-        labelled = lookup_join(large, components, NODE)
+        labelled = lookup_join(large, components.hint("merge"), NODE)
         return solve_graphs(labelled, in_task, by_joins, schema, task_links, ["graph", "component"])
 
     return solve_graphs(links, in_task, taken_apart, schema, task_links)
@@ -77,7 +77,8 @@ def _by_contraction(links: DataFrame, task_links: int, seed: int) -> DataFrame:
     Each contraction removes a fixed share of the nodes on average, even on a long chain
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    leaders = materialize(pick_leaders(links, seed))
+    # A million leaders take so little room in Parquet that Spark would send them to every task.
+    leaders = materialize(pick_leaders(links, seed)).hint("merge")
     contracted = contract(links, leaders)
     merged = connected_components(contracted, task_links, seed + 1).toDF("graph", "leader", "label")
     labelled = materialize(

@@ -144,3 +144,15 @@ def test_refining_a_chain_in_a_task_looks_at_each_node_a_few_times(monkeypatch):
     chain = Adjacency(pd.DataFrame(rows, columns=["graph", "node", "neighbour", "colour"]))
     assert refinement._in_task(chain).colour.nunique() == 1_000
     assert sum(len(call.args[0]) for call in sort.call_args_list) < 6 * 2_000
+
+
+def test_a_large_graph_is_taken_apart_without_broadcasting_its_nodes(spark, written_plans):
+    pairs = [(node, node - node % 3 + (node + 1) % 3) for node in range(12)]
+    both_ways = [(1, *ends) for pair in pairs for ends in (pair, pair[::-1])]
+    links = spark.createDataFrame(both_ways, "graph bigint, node bigint, neighbour bigint")
+
+    rings = ring_sizes(links, task_links=6)
+
+    assert sorted(map(tuple, rings.collect())) == sorted((1, *sorted(pair), 3) for pair in pairs)
+    joins = [step for step in "\n".join(written_plans).splitlines() if "BroadcastHashJoin" in step]
+    assert not any("node#" in join or "neighbour#" in join for join in joins)

@@ -1,5 +1,7 @@
 """A damaged raw file costs only what depends on it. All files and their damage are made up."""
 
+import tracemalloc
+
 import pytest
 from pyspark import TaskContext
 
@@ -205,3 +207,17 @@ def test_a_passing_failure_of_the_storage_is_retried_and_blames_no_file(
 
     assert text.faults().isEmpty()
     assert rows_of(text.lines(), "file_path", "line") == [("a", "one"), ("b", "two")]
+
+
+def test_a_flat_folder_is_listed_without_being_held_in_memory(tmp_path):
+    for number in range(5_000):
+        (tmp_path / f"{number}.pdb").touch()
+    (tmp_path / "dangling.pdb").symlink_to("nowhere")
+    tracemalloc.start()
+    try:
+        entries = files._list_entries(TaskFolder(tmp_path.as_uri()), {"file_path": "."})
+        n_entries = sum(1 for _ in entries)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_entries == 5_000 and peak < 100_000

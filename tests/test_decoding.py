@@ -4,6 +4,7 @@ import codecs
 import errno
 import io
 import lzma
+import tracemalloc
 from unittest import mock
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from pqrmill.sources import decoding
 from pqrmill.sources.decoding import SIGNATURES, UnreadableFile
 from tests import mini
-from tests.raw import corrupt, pack
+from tests.raw import corrupt, pack, truncated
 
 PIECES = [b"\n", b"\r", b"\r\n", b"a", b" ", "é€".encode(), b"\xe9", b"\x0c", codecs.BOM_UTF8]
 
@@ -112,3 +113,16 @@ def test_a_failure_of_the_storage_is_not_blamed_on_a_packed_file():
 def test_lasting_errors_are_faults_of_the_file():
     with pytest.raises(UnreadableFile, match="forbidden"), decoding.lasting_errors():
         raise OSError(errno.EACCES, "denied")
+
+
+@pytest.mark.parametrize("codec", SIGNATURES)
+def test_damaged_files_leave_nothing_behind_in_memory(codec):
+    damaged = {"truncated": truncated(mini.PDB, codec), "corrupt": pack("END", codec) + b"?" * 64}
+    tracemalloc.start()
+    try:
+        for _ in range(100):
+            assert [fault_of(content) for content in damaged.values()] == list(damaged)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 10 * decoding.BLOCK_BYTES

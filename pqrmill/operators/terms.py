@@ -9,7 +9,7 @@ from pqrmill.functions.numbers import agreed
 from pqrmill.functions.vectors import AXES, has_position
 from pqrmill.scaling.chunks import CHUNK_KEY, atom_chunk, index_in
 from pqrmill.scaling.columns import with_columns_once
-from pqrmill.scaling.copies import distinct_terms
+from pqrmill.scaling.copies import distinct_rows, distinct_terms
 from pqrmill.scaling.groups import lookup_join, union_all
 from pqrmill.scaling.ordered import chunk_of
 from pqrmill.sources.records import any_null
@@ -26,11 +26,14 @@ def arity() -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind, n) for kind, n in ARITY.items()))
 
 
-def atoms_by_number(topology_atoms: DataFrame) -> DataFrame:
-    """Per atom number, a struct `atom`; its `atom_pos` is null if several atoms have the number."""
+def atoms_by_number(topology_atoms: DataFrame, *kept: str) -> DataFrame:
+    """Per atom number, a struct `atom`; its `atom_pos` is null if several atoms have the number.
+
+    Columns that follow from the number can be `kept`.
+    """
     texts = (F.min(name).alias(name) for name in ("atomname", "atomtype"))
     atom = F.struct(agreed("atom_pos").alias("atom_pos"), *texts).alias("atom")
-    return topology_atoms.groupBy("topology_id", "atomnr").agg(atom)
+    return topology_atoms.groupBy("topology_id", *kept, "atomnr").agg(atom)
 
 
 def resolve_terms(kind: str, terms: DataFrame, by_number: DataFrame) -> DataFrame:
@@ -44,6 +47,10 @@ def resolve_terms(kind: str, terms: DataFrame, by_number: DataFrame) -> DataFram
     for slot in slots:
         atoms = by_number.toDF("topology_id", slot, f"{slot}_atom")
         terms = lookup_join(terms, atoms, ["topology_id", slot], "left")
+    return _with_names(terms, slots)
+
+
+def _with_names(terms: DataFrame, slots: Sequence[str]) -> DataFrame:
     unknown, ambiguous = (
         any_null(f"{slot}_{part}" for slot in slots) for part in ("atom", "atom.atom_pos")
     )
@@ -91,12 +98,47 @@ def term_defects(terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
     )
 
 
+def _by_number_chunk(rows: DataFrame, number: str) -> DataFrame:
+    """Partition rows of topologies by the `chunk` of an atom number."""
+    numbered = rows.where(F.isnotnull("topology_id") & F.isnotnull(number))
+    return numbered.select("*", atom_chunk(number)).repartition(*TOPOLOGY_CHUNK)
+
+
+def _resolve_in_chunks(slots: Sequence[str], terms: DataFrame, by_number: DataFrame) -> DataFrame:
+    """As `resolve_terms` in a single join, for terms whose numbers all lie in their `chunk`."""
+    packs = (
+        by_number.groupBy(*TOPOLOGY_CHUNK)
+        .agg(F.sort_array(F.collect_list(F.struct("atomnr", "atom"))).alias("atoms"))
+        .select(*TOPOLOGY_CHUNK, "atoms.atomnr", "atoms.atom")
+    )
+    picked = {
+        f"{slot}_atom": F.get("atom", index_in(F.col("atomnr"), F.col(slot))) for slot in slots
+    }
+    met = with_columns_once(packs.hint("merge").join(terms, TOPOLOGY_CHUNK), picked)
+    return _with_names(met.select(*terms.drop("chunk").columns, *picked), slots)
+
+
 def _sound_terms(kind: str, terms: DataFrame, topology_atoms: DataFrame) -> DataFrame:
-    """The terms of one kind whose numbers differ and resolve, with their atoms and `name`."""
+    """The terms of one kind whose numbers differ and resolve, with their atoms and `name`.
+
+    One shuffle by chunks of atom numbers drops a term's copies and brings it all of its atoms.
+    Only terms that span several chunks take a join per number.
+    """
     slots = SLOTS[: ARITY[kind]]
     all_differ = F.size(F.array_distinct(F.array(*slots))) == len(slots)
-    of_kind = distinct_terms(terms.where((F.col("kind") == kind) & all_differ).drop("typ"))
-    resolved = resolve_terms(kind, of_kind, atoms_by_number(topology_atoms))
+    of_kind = terms.where((F.col("kind") == kind) & all_differ).drop("typ")
+    spans = F.least(*map(chunk_of, slots)) < F.greatest(*map(chunk_of, slots))
+    atoms = _by_number_chunk(topology_atoms, "atomnr")
+    compact = _by_number_chunk(of_kind.where(~spans), slots[0])
+    compact = distinct_rows(compact, [*TOPOLOGY_CHUNK, "kind"], "term_no")
+    resolved = _resolve_in_chunks(slots, compact, atoms_by_number(atoms, "chunk"))
+    if not (spanning := of_kind.where(spans)).isEmpty():
+        each_chunk = F.explode(F.array(*map(atom_chunk, slots))).alias("chunk")
+        wanted = spanning.select("topology_id", each_chunk).distinct().hint("shuffle_hash")
+        by_number = atoms_by_number(atoms.join(wanted, TOPOLOGY_CHUNK), "chunk").drop("chunk")
+        resolved = resolved.unionByName(
+            resolve_terms(kind, distinct_terms(spanning), by_number.hint("merge"))
+        )
     return resolved.where(F.isnull("unresolved"))
 
 

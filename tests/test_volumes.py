@@ -124,6 +124,28 @@ def test_placed_bonds_are_measured_without_being_shuffled(spark, zigzag_dir, no_
     assert rows_of(quantiles) == [("C", "C", 6, 1, 1, 1)]
 
 
+def test_bonds_get_both_atoms_in_one_partitioned_join(spark, zigzag_dir, written_plans):
+    quantiles = geometry.bond_length_quantiles(spark, zigzag_dir)
+    assert "BroadcastExchange" not in written_plans[0]
+    assert len(shuffle_keys(written_plans[0])) == 2
+    assert rows_of(quantiles) == [("C", "C", 6, 1, 1, 1)]
+
+
+def test_numbers_resolve_alike_within_and_across_chunks(spark, tmp_path):
+    """Number 7 belongs to two atoms, and numbers 8 and 20,000 to none."""
+    numbers = list(enumerate([1, 5, 9_000, -3, 7, 7]))
+    terms = bonds([(1, 5), (9_000, 1), (1, -3), (1, 7), (9_000, 7), (1, 8), (20_000, 1), (1, None)])
+    folder = add_rows(
+        tmp_path,
+        job_manifest=[job(1)],
+        structure_atoms=[atom(1, pos, "C", (pos * 3, 0, 0)) for pos, _ in numbers],
+        topology_atoms=[topology_atom(pos, "C", atomnr=number) for pos, number in numbers * 2],
+        bonded_terms=terms * 2,
+    )
+    found = rows_of(geometry.broken_bonds(spark, folder), "term_no", "length")
+    assert found == [(1, 3), (2, 6), (3, 9)]
+
+
 def test_solver_frames_are_charged_and_freed_of_copies_in_one_shuffle(
     spark, sample_dir, written_plans
 ):
